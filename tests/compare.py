@@ -1,4 +1,4 @@
-"""Comparing a job's result with its SQL statement."""
+"""Comparing results with each other and with SQL statements."""
 
 import math
 
@@ -8,6 +8,8 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from trackmart.sources.inputs import INPUT_SCHEMAS
+from trackmart.sources.tables import Table
+from trackmart.warehouse.store import Warehouse
 
 
 def run_in_duckdb(sql: str, data_dir: str) -> pa.Table:
@@ -20,7 +22,7 @@ def run_in_duckdb(sql: str, data_dir: str) -> pa.Table:
 
 
 def assert_same_table(result: DataFrame, expected: pa.Table) -> None:
-    """The same columns, types and rows in any order. Only doubles may differ, in the last digits."""
+    """The same columns, types and rows in any order. Doubles may differ in the last digits."""
     actual = result.toArrow()
     assert _columns(actual) == _columns(expected)
     actual_rows, expected_rows = _sorted_rows(actual), _sorted_rows(expected)
@@ -39,6 +41,12 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     return _sorted_rows(result.select(*(columns or ["*"])).toArrow())
 
 
+def stored_rows(warehouse: Warehouse) -> dict[str, list[tuple]]:
+    """Everything in a warehouse's tables."""
+    tables = {name: table for name, table in vars(warehouse).items() if isinstance(table, Table)}
+    return {name: rows_of(table.read()) for name, table in tables.items() if table.exists()}
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [
         (field.name, "timestamp" if pa.types.is_timestamp(field.type) else str(field.type))
@@ -47,7 +55,9 @@ def _columns(table: pa.Table) -> list[tuple[str, str]]:
 
 
 def _sorted_rows(table: pa.Table) -> list[tuple]:
-    exact_first = sorted(range(table.num_columns), key=lambda i: pa.types.is_floating(table[i].type))
+    exact_first = sorted(
+        range(table.num_columns), key=lambda i: pa.types.is_floating(table[i].type)
+    )
     rows = zip(*(column.to_pylist() for column in table.columns))
     return sorted(rows, key=lambda row: [(row[i] is None, row[i]) for i in exact_first])
 

@@ -35,7 +35,9 @@ def streams_cube(tracks: DataFrame) -> DataFrame:
 
 def _in_every_grouping(rows: DataFrame) -> DataFrame:
     groupings = F.explode(F.sequence(F.lit(0), F.lit(sum(DIMENSIONS.values()))))
-    kept = {name: F.expr(f"IF(rolled_up & {bit} = 0, {name}, NULL)") for name, bit in DIMENSIONS.items()}
+    kept = {
+        name: F.expr(f"IF(rolled_up & {bit} = 0, {name}, NULL)") for name, bit in DIMENSIONS.items()
+    }
     return rows.withColumn("rolled_up", groupings).withColumns(kept)
 
 

@@ -23,7 +23,7 @@ _DROP_KEY = ("drop_date", *STREAM_KEY)
 
 
 def in_comparisons(rows: DataFrame, drop_dates: Sequence[date]) -> DataFrame:
-    """Put each row into the comparisons that its drop takes part in, so that no self-join is needed.
+    """Put each row into the comparisons that its drop takes part in, in place of a self-join.
 
     A comparison is named by its later `drop_date`, and `is_later` says which side a row is on.
     """
@@ -74,7 +74,9 @@ def compare_drops(raw: DataFrame) -> DataFrame:
     repeated = balanced_join(
         rows, keys.where("is_repeated").select(*_DROP_KEY), _DROP_KEY, "left_semi", null_safe=True
     )
-    compared = keys.where("NOT is_repeated").drop("is_repeated").unionByName(_compare_sets(repeated))
+    compared = (
+        keys.where("NOT is_repeated").drop("is_repeated").unionByName(_compare_sets(repeated))
+    )
     is_changed = F.col("change_type") == "changed"
     return compared.where(~is_changed | (F.col("changed_columns") != "")).withColumn(
         "changed_columns", F.when(is_changed, F.col("changed_columns"))
@@ -119,11 +121,13 @@ def daily_play_gains(raw: DataFrame) -> DataFrame:
         .groupBy("drop_date", "artist_name")
         .agg(F.count("*").alias("entries"), F.sum("gain").alias("plays_gained"))
     )
-    return rank_within(artists, ["drop_date"], "plays_gained", skew=measure_skew(raw, ["drop_date"]))
+    return rank_within(
+        artists, ["drop_date"], "plays_gained", skew=measure_skew(raw, ["drop_date"])
+    )
 
 
 def distribution_drift(raw: DataFrame, columns: Sequence[str] = DRIFT_COLUMNS) -> DataFrame:
-    """Per drop and column: the total variation distance to the drop before, and values won or lost."""
+    """Per drop and column: total variation distance to the drop before, values won and lost."""
     values = _one_row_per_value(loadable_tracks(raw), ["drop_date"], columns)
     counts = values.groupBy("drop_date", "column_name", "value").count()
     before, after, group = F.col("before"), F.col("after"), ["drop_date", "column_name"]
@@ -137,7 +141,9 @@ def distribution_drift(raw: DataFrame, columns: Sequence[str] = DRIFT_COLUMNS) -
     )
     moved = F.abs(after / F.col("rows_after") - before / F.col("rows_before"))
     return (
-        over_groups(paired, group, ["value"], rows_before=Total("before"), rows_after=Total("after"))
+        over_groups(
+            paired, group, ["value"], rows_before=Total("before"), rows_after=Total("after")
+        )
         .where("rows_before > 0 AND rows_after > 0")
         .groupBy(*group)
         .agg(

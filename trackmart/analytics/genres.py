@@ -62,7 +62,7 @@ def market_affinity(tracks: DataFrame) -> DataFrame:
 
 
 def audio_profile(tracks: DataFrame) -> DataFrame:
-    """Per genre and audio feature: mean, spread, exact quartiles and correlation with popularity."""
+    """Per genre and feature: mean, spread, exact quartiles and correlation with popularity."""
     group = ["genre", "feature"]
     value, rows, rated = F.col("value"), F.col("rows"), F.col("rated")
     popularity = F.col("popularity").cast("long")

@@ -15,7 +15,9 @@ def top_tracks_per_market(spark: SparkSession, data_dir: str) -> DataFrame:
     return charts.top_tracks_per_market(staged_tracks(spark, data_dir))
 
 
-def sorted_catalog_export(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def sorted_catalog_export(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Export the whole catalogue as one chart, with positions and running plays."""
     path = Warehouse(spark, warehouse_dir).path("exports/all_time_chart")
     return charts.export_all_time_chart(staged_tracks(spark, data_dir), path)
@@ -83,7 +85,9 @@ def drop_distribution_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return drops.distribution_drift(landing_tracks(spark, data_dir))
 
 
-def approx_genre_reach(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def approx_genre_reach(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Store monthly sketches, and estimate each genre's tracks and artists from them."""
     stored = sketches.genre_reach_table(Warehouse(spark, warehouse_dir))
     stored.replace(sketches.genre_reach_sketches(staged_tracks(spark, data_dir)))

@@ -57,7 +57,9 @@ def track_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
 def releases_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of rows released in each month."""
     month, year = date_parts("release_date")
-    months = staged_tracks(spark, data_dir).groupBy(month.alias("release_month"), year.alias("release_year"))
+    months = staged_tracks(spark, data_dir).groupBy(
+        month.alias("release_month"), year.alias("release_year")
+    )
     return months.agg(F.count("*").alias("row_count"))
 
 
@@ -69,7 +71,9 @@ def stream_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def plays_per_market_and_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total plays by country and release year."""
-    groups = staged_tracks(spark, data_dir).groupBy("country", F.year("release_date").alias("release_year"))
+    groups = staged_tracks(spark, data_dir).groupBy(
+        "country", F.year("release_date").alias("release_year")
+    )
     return groups.agg(*sums(total_streams="stream_count"))
 
 
@@ -114,7 +118,9 @@ def artist_debuts(spark: SparkSession, data_dir: str) -> DataFrame:
 def artist_release_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day on which an artist released something, and the days since they last did."""
     days = distinct_values(staged_tracks(spark, data_dir), "artist_name", "release_date")
-    paired = days.withColumn("previous_release", lag_previous("release_date", ["artist_name"], "release_date"))
+    paired = days.withColumn(
+        "previous_release", lag_previous("release_date", ["artist_name"], "release_date")
+    )
     return paired.withColumn("days_since", F.date_diff("release_date", "previous_release"))
 
 
@@ -141,7 +147,9 @@ def top_albums_per_genre(spark: SparkSession, data_dir: str, n: int = 3) -> Data
 def albums_newest_first(spark: SparkSession, data_dir: str) -> DataFrame:
     """All albums, undated ones first and then from the latest release backwards."""
     albums = album_dimension(staged_tracks(spark, data_dir), DEFAULT_BUILD_TIME)
-    return sort_rows(albums.select("release_date", *ALBUM_KEY, "label"), ["release_date"], ALBUM_KEY)
+    return sort_rows(
+        albums.select("release_date", *ALBUM_KEY, "label"), ["release_date"], ALBUM_KEY
+    )
 
 
 def changes_with_artist_ids(spark: SparkSession, data_dir: str) -> DataFrame:

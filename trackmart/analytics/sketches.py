@@ -14,8 +14,10 @@ from trackmart.warehouse.store import MARTS, Warehouse
 
 # 2^13 registers or entries: a standard error near 1% for counts, and under 0.006 for overlaps.
 SKETCH_BITS = 13
-# Quantiles are off by at most 1 / 1000 of the group's rows.
-QUANTILE_ACCURACY = 1_000
+# KLL sketches of this size are off by under a thousandth of a group's rows. Unlike
+# `percentile_approx`, they keep bigints as they are, so an estimate is always a real value.
+QUANTILE_SKETCH_SIZE = 4096
+QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 _ARTIST_BUCKETS = 2**13
 
 GENRE_REACH_SKETCHES = schema_of(
@@ -47,7 +49,7 @@ def genre_reach_sketches(tracks: DataFrame) -> DataFrame:
 
 
 def genre_reach(sketches: DataFrame) -> DataFrame:
-    """Estimated tracks and artists per genre by month, year and all time, from the sketches alone."""
+    """Tracks and artists per genre by month, year and all time, from the sketches alone."""
     periods = (
         "stack(3, 'month', release_month, 'year', trunc(release_month, 'year'), 'all', NULL)"
         " AS (grain, period_start)"
@@ -65,13 +67,16 @@ def genre_reach(sketches: DataFrame) -> DataFrame:
 
 def stream_quantiles(tracks: DataFrame) -> DataFrame:
     """The estimated median, 90th and 99th percentile of plays per genre and release year."""
-    estimates = F.percentile_approx("stream_count", [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
+    sketch = F.kll_sketch_agg_bigint("stream_count", QUANTILE_SKETCH_SIZE)
     return (
         filter_not_null(tracks, "genre", "release_date", "stream_count")
         .groupBy("genre", F.year("release_date").alias("release_year"))
         .agg(
             F.count("*").alias("row_count"),
-            *(estimates[index].alias(name) for index, name in enumerate(("p50", "p90", "p99"))),
+            *(
+                F.kll_sketch_get_quantile_bigint(sketch, F.lit(share)).alias(name)
+                for name, share in QUANTILES.items()
+            ),
         )
     )
 

@@ -5,10 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from trackmart.functions.binding import let
+from trackmart.functions.text import stripped
+
 # Accepted release date layouts, in order of precedence: day-first wins over month-first.
 DATE_FORMATS = ("Y-M-D", "D/M/Y", "M/D/Y", "D-M-Y", "Y/M/D")
 
-_PART_PATTERNS = {"Y": r"(?<Y>(?!0000)\d{4})", "M": r"(?<M>\d\d?)", "D": r"(?<D>\d\d?)"}
+_PART_PATTERNS = {"Y": r"(?!0000)\d{4}", "M": r"\d\d?", "D": r"\d\d?"}
 
 
 def parse_date(text: Column, formats: Sequence[str] = DATE_FORMATS) -> Column:
@@ -19,12 +22,28 @@ def parse_date(text: Column, formats: Sequence[str] = DATE_FORMATS) -> Column:
     """
     attempts = []
     for layout in formats:
-        pattern = "^" + "".join(_PART_PATTERNS.get(part, part) for part in layout) + r"\z"
-        reordered = F.regexp_replace(text, pattern, "${Y}-${M}-${D}")
-        attempts.append(F.when(text.rlike(pattern), reordered.try_cast("date")))
+        pattern = "^" + "".join(_PART_PATTERNS.get(part, f"[{part}]") for part in layout) + r"\z"
+        attempts.append(F.when(text.rlike(pattern), _year_first(text, layout).try_cast("date")))
     return F.coalesce(*attempts)
 
 
+def _year_first(text: Column, layout: str) -> Column:
+    if layout == "Y-M-D":
+        return text
+    separator = layout[1]
+    positions = (layout.split(separator).index(part) + 1 for part in "YMD")
+    parts = (
+        F.substring_index(F.substring_index(text, separator, n), separator, -1) for n in positions
+    )
+    return F.concat_ws("-", *parts)
+
+
+def as_iso_text(raw: Column) -> Column:
+    """A raw date field rewritten as YYYY-MM-DD, or unchanged if it cannot be read."""
+    rewritten = F.coalesce(let(stripped(raw), parse_date).cast("string"), raw)
+    return F.when(raw.rlike(r"^\d{4}-\d\d-\d\d\z"), raw).otherwise(rewritten)
+
+
 def date_parts(day: Column | str) -> tuple[Column, Column]:
     """The first day of a date's month, and its calendar year."""
     return F.trunc(day, "month"), F.year(day)

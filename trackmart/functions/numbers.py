@@ -6,10 +6,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType
 
+from trackmart.functions.binding import let
+from trackmart.functions.text import stripped
+
 _DECIMAL_NUMBER = r"^[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
 
 # Far below half a unit in the last place of every decimal column.
 _NEGLIGIBLE = 1e-20
+_SHORT = 7
 
 
 def parse_number(text: Column) -> Column:
@@ -28,3 +32,12 @@ def number_as(text: Column, dtype: DataType) -> Column:
         # The cast sizes a value by its exponent, and so refuses zeros such as 0e50 and 1e-9999.
         text = F.when(F.abs(text.try_cast("double")) < _NEGLIGIBLE, "0").otherwise(text)
     return text.try_cast(dtype)
+
+
+def padded_number_as(raw: Column, dtype: DataType) -> Column:
+    """`number_as` for a field that has passed validation and still has its padding."""
+    # The plain cast does for nearly all values. A long decimal could hold a huge exponent.
+    plain = F.when(F.length(raw) <= _SHORT, raw) if isinstance(dtype, DecimalType) else raw
+    return F.coalesce(
+        plain.try_cast(dtype), let(stripped(raw), lambda text: number_as(text, dtype))
+    )

@@ -15,7 +15,7 @@ FIELD_PADDING = WHITE_SPACE + "\x1c\x1d\x1e\x1f"
 
 def stripped(text: Column | str) -> Column:
     """A field's value without its padding; empty text for null."""
-    return F.btrim(F.coalesce(text, F.lit("")), F.lit(FIELD_PADDING))
+    return F.trim(F.coalesce(text, F.lit("")), F.lit(FIELD_PADDING))
 
 
 def empty_as_null(text: Column | str) -> Column:

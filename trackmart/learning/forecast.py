@@ -29,7 +29,10 @@ def forecast_genre_streams(
     points = (
         totals.where(F.col("release_month") < latest)
         .withColumns(
-            {"x": month_number("release_month") - month_number(latest), "y": F.log1p("total_streams")}
+            {
+                "x": month_number("release_month") - month_number(latest),
+                "y": F.log1p("total_streams"),
+            }
         )
         # Only the ratios of weights matter. Starting at the genre's last month avoids underflow.
         .withColumn("weight", F.pow(F.lit(decay), F.max(x).over(genre) - x))

@@ -38,7 +38,9 @@ class GenreModel(StoredModel):
             return F.lit(None).cast("string")
         lines = (linear_sql(*line, _SOUND) for line in zip(self.intercepts, self.weights))
         scores = F.expr(f"array({', '.join(lines)})")
-        return F.get(F.lit(self.genres), (F.array_position(scores, F.array_max(scores)) - 1).cast("int"))
+        return F.get(
+            F.lit(self.genres), (F.array_position(scores, F.array_max(scores)) - 1).cast("int")
+        )
 
 
 def split_for_genres(
@@ -77,4 +79,6 @@ def predict_genres(model: GenreModel, rows: DataFrame) -> DataFrame:
 
 def accuracy(predictions: DataFrame) -> float | None:
     """The share of the rows with a stated genre whose prediction agrees with it."""
-    return predictions.agg(F.avg((F.col("genre") == F.col("predicted_genre")).cast("int"))).first()[0]
+    return predictions.agg(
+        F.avg((F.col("genre") == F.col("predicted_genre")).cast("int"))
+    ).first()[0]

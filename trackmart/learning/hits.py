@@ -17,7 +17,7 @@ from trackmart.sources.scratch import checkpointed
 DEFAULT_HIT_STREAMS = 1_000_000
 
 _CATEGORIES = ("genre", "country")
-# A genre or market gets an effect of its own from this share of the rows, so at most 200 of each do.
+# A genre or market needs this share of the rows for an effect of its own: at most 200 of each.
 _MIN_CATEGORY_SHARE = 0.005
 # How strongly such an effect is pulled to zero until its own rows outweigh that.
 _PRIOR_STRENGTH = 10.0
@@ -72,7 +72,9 @@ def fit_hit_model(training: DataFrame) -> HitModel:
 
     common = _common_values(cases, _MIN_CATEGORY_SHARE * (hits + others))
     indicators = (
-        F.transform(F.lit(values).cast("array<string>"), lambda value: value.eqNullSafe(F.col(column)))
+        F.transform(
+            F.lit(values).cast("array<string>"), lambda value: value.eqNullSafe(F.col(column))
+        )
         for column, values in common.items()
     )
     parts = (part.cast("array<double>") for part in (F.array("popularity"), *indicators))
@@ -83,12 +85,16 @@ def fit_hit_model(training: DataFrame) -> HitModel:
     fit = solver.fit(cases.select(features, F.col("is_hit").cast("double").alias("label"), "count"))
     weights = iter(fit.coefficients.toArray().tolist())
     slope = next(weights)
-    effects = {column: dict(zip(values, islice(weights, len(values)))) for column, values in common.items()}
+    effects = {
+        column: dict(zip(values, islice(weights, len(values)))) for column, values in common.items()
+    }
     return HitModel(fit.intercept, slope, effects)
 
 
 def _common_values(cases: DataFrame, min_rows: float) -> dict[str, list[str]]:
-    values = filter_not_null(cases.unpivot("count", list(_CATEGORIES), "category", "value"), "value")
+    values = filter_not_null(
+        cases.unpivot("count", list(_CATEGORIES), "category", "value"), "value"
+    )
     totals = values.groupBy("category", "value").agg(F.sum("count").alias("rows"))
     common = sorted(totals.where(F.col("rows") >= min_rows).collect())
     return {name: [row.value for row in common if row.category == name] for name in _CATEGORIES}
@@ -101,7 +107,7 @@ def score_hits(model: HitModel, rows: DataFrame) -> DataFrame:
 
 
 def ranking_quality(scored: DataFrame) -> float | None:
-    """The area under the ROC curve, with scores taken to four places; None without both outcomes."""
+    """The area under the ROC curve, on scores cut to four places; None without both outcomes."""
     steps = filter_not_null(scored, "hit_score").groupBy(F.floor(F.col("hit_score") * _SCORE_STEPS))
     counts = steps.agg(F.count_if("is_hit"), F.count_if(~F.col("is_hit"))).collect()
     area = hits_below = others_below = 0

@@ -8,7 +8,15 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from trackmart.clock import DEFAULT_BUILD_TIME
-from trackmart.learning import forecast, genres, hits, market_advice, market_effects, popularity, sound
+from trackmart.learning import (
+    forecast,
+    genres,
+    hits,
+    market_advice,
+    market_effects,
+    popularity,
+    sound,
+)
 from trackmart.sources.inputs import staged_tracks
 from trackmart.warehouse.marts import genre_month_totals
 from trackmart.warehouse.star import stream_facts
@@ -21,7 +29,9 @@ def _model_path(spark: SparkSession, warehouse_dir: str | None, name: str) -> st
     return Warehouse(spark, warehouse_dir).path(f"models/{name}")
 
 
-def cluster_tracks_by_sound(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def cluster_tracks_by_sound(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Group tracks into eight clusters of like sound, and store the centres for later drops."""
     tracks = staged_tracks(spark, data_dir)
     model = sound.fit_sound_clusters(tracks)
@@ -34,14 +44,18 @@ def similar_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     return sound.similar_tracks(staged_tracks(spark, data_dir))
 
 
-def fit_popularity_model(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def fit_popularity_model(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Fit and store the linear model of popularity, and list its coefficients."""
     model = popularity.fit_popularity_model(staged_tracks(spark, data_dir))
     model.save(spark, _model_path(spark, warehouse_dir, "popularity"))
     return model.summary(spark)
 
 
-def predict_missing_genres(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def predict_missing_genres(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Learn genres from older tracks, and predict them for newer tracks and those without one."""
     training, others = genres.split_for_genres(staged_tracks(spark, data_dir))
     model = genres.fit_genre_model(training)
@@ -55,8 +69,7 @@ def predict_hits(spark: SparkSession, data_dir: str, warehouse_dir: str | None =
     """Score recent releases by their chance of a million plays, learning from older ones."""
     training, recent = hits.split_for_hits(staged_tracks(spark, data_dir))
     model = hits.fit_hit_model(training)
-    if model is not None:
-        model.write().overwrite().save(_model_path(spark, warehouse_dir, "hits"))
+    model.save(spark, _model_path(spark, warehouse_dir, "hits"))
     scored = hits.score_hits(model, recent)
     log.info("area under the ROC curve on the scored rows: %s", hits.ranking_quality(scored))
     return scored

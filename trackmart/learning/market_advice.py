@@ -54,8 +54,12 @@ def _profiles(traits: DataFrame, established: list) -> DataFrame:
     # A faint trait that all artists share gives those with no other one the overall best markets.
     shared = F.struct(F.lit(len(established)).alias("index"), F.lit(1.0).alias("value"))
     own = F.collect_list(F.when(F.isnotnull("index"), F.struct("index", "value")))
-    length = F.sqrt(F.aggregate("entries", F.lit(0.0), lambda total, entry: total + entry["value"] ** 2))
-    unit = F.transform("entries", lambda entry: entry.withField("value", entry["value"] / F.col("length")))
+    length = F.sqrt(
+        F.aggregate("entries", F.lit(0.0), lambda total, entry: total + entry["value"] ** 2)
+    )
+    unit = F.transform(
+        "entries", lambda entry: entry.withField("value", entry["value"] / F.col("length"))
+    )
     return (
         strengths.groupBy("artist_name")
         .agg(F.array_append(own, shared).alias("entries"))

@@ -15,7 +15,9 @@ from trackmart.schemas import schema_of
 from trackmart.sources.scratch import checkpointed
 from trackmart.sources.tables import small_frame
 
-_EFFECTS = schema_of(kind=StringType(), name=StringType(), row_count=LongType(), effect=DoubleType())
+_EFFECTS = schema_of(
+    kind=StringType(), name=StringType(), row_count=LongType(), effect=DoubleType()
+)
 
 
 def artist_market_effects(
@@ -42,7 +44,9 @@ def artist_market_effects(
 
 
 def _totals(pairs: DataFrame, key: str, *more) -> DataFrame:
-    return pairs.groupBy(key).agg(F.sum("rows").alias("row_count"), F.sum("excess").alias("excess"), *more)
+    return pairs.groupBy(key).agg(
+        F.sum("rows").alias("row_count"), F.sum("excess").alias("excess"), *more
+    )
 
 
 def _solve_through_countries(pairs: DataFrame, countries: list[Row], penalty: float) -> DataFrame:
@@ -71,7 +75,9 @@ def _solve_through_countries(pairs: DataFrame, countries: list[Row], penalty: fl
 
     effect_of = F.lit(country_effects).cast("array<double>")
     explained = F.aggregate(
-        "markets", F.lit(0.0), lambda total, market: total + market["value"] * effect_of[market["index"]]
+        "markets",
+        F.lit(0.0),
+        lambda total, market: total + market["value"] * effect_of[market["index"]]
     )
     artist_effects = artists.select(
         F.lit("artist"), "artist_name", "row_count", (F.col("excess") - explained) / resistance
@@ -93,4 +99,6 @@ def _solve_iteratively(pairs: DataFrame, penalty: float) -> DataFrame:
         {"diagonal": F.col("row_count") + F.lit(float(penalty)), "target": F.col("excess")}
     )
     solved = solve_sparse(equations, both_ways.selectExpr("unknown", "other", "rows AS weight"))
-    return equations.join(solved, "unknown").selectExpr("unknown.*", "row_count", "solution AS effect")
+    return equations.join(solved, "unknown").selectExpr(
+        "unknown.*", "row_count", "solution AS effect"
+    )

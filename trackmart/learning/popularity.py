@@ -44,7 +44,9 @@ class PopularityModel(StoredModel):
     def summary(self, spark: SparkSession) -> DataFrame:
         """One row per term, with the size of the training set and the error on it."""
         fit = {"training_rows": self.training_rows, "rmse": self.rmse}
-        rows = ({"term": term, "coefficient": value, **fit} for term, value in self.coefficients.items())
+        rows = (
+            {"term": term, "coefficient": value, **fit} for term, value in self.coefficients.items()
+        )
         return small_frame(spark, rows, _SUMMARY)
 
 
@@ -53,7 +55,9 @@ def fit_popularity_model(tracks: DataFrame) -> PopularityModel:
     rows = with_sound(tracks).where(
         "popularity BETWEEN 0 AND 100 AND duration_ms > 0 AND explicit IS NOT NULL"
     )
-    count, means, covariances = rows.selectExpr(*moments_sql([*TERMS.values(), "popularity"])).first()
+    count, means, covariances = rows.selectExpr(
+        *moments_sql([*TERMS.values(), "popularity"])
+    ).first()
     if not count:
         return PopularityModel({}, 0)
     covariance = covariance_matrix(covariances, len(means))

@@ -35,7 +35,9 @@ class SoundClusters(StoredModel):
             " + ".join(f"pow({x} - {sql_double(c)}, 2)" for x, c in zip(point, centre))
             for centre in self.centres
         )
-        options = (f"struct({d} AS squared_distance, {i} AS cluster)" for i, d in enumerate(distances))
+        options = (
+            f"struct({d} AS squared_distance, {i} AS cluster)" for i, d in enumerate(distances)
+        )
         return F.expr(f"array_min(array({', '.join(options)}))")
 
     def assign(self, tracks: DataFrame) -> DataFrame:
@@ -85,4 +87,6 @@ def similar_tracks(tracks: DataFrame, k: int = 5, cell_size: int = DEFAULT_CELL_
         .agg(*((F.sum(name) / F.count("*")).cast("double").alias(name) for name in AUDIO_FEATURES))
     )
     points = sounds.selectExpr("id", *scaled_features(feature_scales(sounds))).toDF(*sounds.columns)
-    return nearest_neighbours(points, AUDIO_FEATURES, k, cell_size).withColumnRenamed("id", "track_id")
+    return nearest_neighbours(points, AUDIO_FEATURES, k, cell_size).withColumnRenamed(
+        "id", "track_id"
+    )

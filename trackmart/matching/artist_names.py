@@ -14,7 +14,9 @@ from trackmart.sources.scratch import checkpointed
 def _spellings(tracks: DataFrame) -> DataFrame:
     """Each name with its rows and its folded form. Names are counted first and folded once each."""
     names = filter_not_null(tracks, "artist_name").groupBy("artist_name")
-    return names.agg(F.count("*").alias("row_count")).withColumn("folded_name", folded("artist_name"))
+    return names.agg(F.count("*").alias("row_count")).withColumn(
+        "folded_name", folded("artist_name")
+    )
 
 
 def name_variants(tracks: DataFrame) -> DataFrame:
@@ -44,7 +46,8 @@ def similar_names(tracks: DataFrame) -> DataFrame:
         .agg(F.sum("row_count").alias("rows"))
         .withColumn("id", F.xxhash64("name"))
     ).where("name <> ''")
-    gaps = names.selectExpr("id", "name", "explode(sequence(1, length(name))) AS position").selectExpr(
+    positions = names.selectExpr("id", "name", "explode(sequence(1, length(name))) AS position")
+    gaps = positions.selectExpr(
         "id",
         "position",
         "substring(name, position, 1) AS taken",
@@ -53,7 +56,9 @@ def similar_names(tracks: DataFrame) -> DataFrame:
     other_gaps = gaps.withColumnsRenamed({"id": "other_id", "taken": "other_taken"})
     replaced = gaps.join(other_gaps, ["rest", "position"]).where("taken < other_taken")
     shortened = gaps.join(names.selectExpr("id AS rest", "id AS other_id"), "rest")
-    candidates = replaced.select("id", "other_id").union(shortened.select("id", "other_id")).distinct()
+    candidates = (
+        replaced.select("id", "other_id").union(shortened.select("id", "other_id")).distinct()
+    )
 
     entries = names.select("id", F.struct("name", "rows").alias("entry"))
     pairs = candidates.join(entries, "id").join(entries.toDF("other_id", "other"), "other_id")

@@ -31,7 +31,8 @@ def duplicate_recordings(tracks: DataFrame, max_gap_ms: int = 2000) -> DataFrame
     skew = measure_skew(listings, _TITLE)
     order = ["duration_ms", "track_id"]
     length, shorter = F.col("duration_ms"), F.col("shorter")
-    stepped = over_groups(listings, _TITLE, order, skew, shorter=Previous("duration_ms")).withColumn(
+    paired = over_groups(listings, _TITLE, order, skew, shorter=Previous("duration_ms"))
+    stepped = paired.withColumn(
         "start", F.when(shorter.isNull() | (length - shorter > max_gap_ms), length)
     )
     return (

@@ -31,7 +31,7 @@ def dense_reader(size: int):
 
 
 def gram_matrix(vectors: DataFrame, size: int) -> np.ndarray:
-    """The sum of the outer products of all rows' sparse `entries`. Each task adds up its own rows."""
+    """The sum of the outer products of all rows' sparse `entries`, added up task by task."""
     if size > MAX_GRAM_SIZE:
         raise ValueError(f"vectors of {size} entries are wider than {MAX_GRAM_SIZE}")
     to_dense = dense_reader(size)
@@ -64,7 +64,11 @@ def solve_sparse(
     skew = measure_skew(couplings, ["other"])
     diagonal, residual, direction = map(F.col, ("diagonal", "residual", "direction"))
     state = equations.selectExpr(
-        "unknown", "diagonal", "0D AS solution", "target AS residual", "target / diagonal AS direction"
+        "unknown",
+        "diagonal",
+        "0D AS solution",
+        "target AS residual",
+        "target / diagonal AS direction"
     )
     error = first_error = _total(state, residual * residual / diagonal)
     for _ in range(max_steps):
@@ -83,7 +87,9 @@ def solve_sparse(
             {"solution": F.col("solution") + step * direction, "residual": residual - step * image}
         ).drop("pull")
         error, error_before = _total(state, residual * residual / diagonal), error
-        state = state.withColumn("direction", residual / diagonal + error / error_before * direction)
+        state = state.withColumn(
+            "direction", residual / diagonal + error / error_before * direction
+        )
     raise ArithmeticError(f"no convergence in {max_steps} steps")
 
 

@@ -53,7 +53,9 @@ def nearest_neighbours(
     placed, levels = _tile(points.select("id", *axes), axes, cell_size)
     residents = placed.select("cell", "id", *axes)
     at_home = checkpointed(
-        _by_cell(residents).applyInArrow(_home_search(axes, k), _found_schema(residents, "reach double"))
+        _by_cell(residents).applyInArrow(
+            _home_search(axes, k), _found_schema(residents, "reach double")
+        )
     )
 
     visitors = at_home.where("reach > 0").selectExpr(
@@ -100,7 +102,9 @@ def _tile(points: DataFrame, axes: Sequence[str], cell_size: int) -> tuple[DataF
         position = F.col(axis) + shift
         borders = F.percentile_approx(position, [i / slabs for i in range(1, slabs)], 100 * slabs)
         level = _Level(axis, slabs, checkpointed(sample.groupBy("cell").agg(borders.alias("cuts"))))
-        sample, placed = (level.descend(level.with_cuts(rows), _slab_of(position)) for rows in (sample, placed))
+        sample, placed = (
+            level.descend(level.with_cuts(rows), _slab_of(position)) for rows in (sample, placed)
+        )
         levels.append(level)
     return placed, levels
 
@@ -127,9 +131,13 @@ def _visit_slabs(visitors: DataFrame, level: _Level) -> DataFrame:
 def _cell_search(axes: Sequence[str], k: int):
     """The search within one cell. It is a closure, so that tasks receive it by value."""
 
-    def search(queries: pa.Table, hosts: pa.Table, reach: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    def search(
+        queries: pa.Table, hosts: pa.Table, reach: np.ndarray
+    ) -> tuple[pa.Array, np.ndarray]:
         """Each query's nearest hosts within its reach, and the distance of the k-th."""
-        here, there = (np.column_stack([side[axis].to_numpy() for axis in axes]) for side in (queries, hosts))
+        here, there = (
+            np.column_stack([side[axis].to_numpy() for axis in axes]) for side in (queries, hosts)
+        )
         centre = there.mean(axis=0)
         centred = there - centre
         half_norms = (centred**2).sum(axis=1) / 2

@@ -23,7 +23,13 @@ def accumulated(
 ) -> DataFrame:
     """Add `rows_so_far` and `group_rows` to a table of `rows` per group and value."""
     return over_groups(
-        histogram, keys, [value], skew, rows_so_far=RunningSum("rows"), group_rows=Total("rows"), **measures
+        histogram,
+        keys,
+        [value],
+        skew,
+        rows_so_far=RunningSum("rows"),
+        group_rows=Total("rows"),
+        **measures
     )
 
 

@@ -1,7 +1,7 @@
 """Projections, filters, deduplication and ordering shared by the models and reports."""
 
-from collections.abc import Mapping, Sequence
-from datetime import datetime
+from collections.abc import Collection, Mapping, Sequence
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -36,10 +36,17 @@ def distinct_periods(rows: DataFrame, column: str) -> list:
     return sorted(periods, key=lambda period: (period is None, period))
 
 
-def among(column: str, values: Sequence) -> Column:
-    """Whether the column holds one of the values, which may include null. Never null itself."""
-    present = [value for value in values if value is not None]
-    return F.coalesce(F.when(F.isnotnull(column), F.col(column).isin(present)), F.lit(None in values))
+def among(column: str, periods: Collection[date | int | None]) -> Column:
+    """Whether the column holds one of some dates or years, which may include null. Never null."""
+    # One SQL text, because `isin` would make a call to the JVM for each of thousands of dates.
+    listed = ", ".join(
+        f"DATE '{period}'" if isinstance(period, date) else str(period)
+        for period in periods
+        if period is not None
+    )
+    found = f"`{column}` IN ({listed})" if listed else "false"
+    null_case = "IS NULL OR" if None in periods else "IS NOT NULL AND"
+    return F.expr(f"`{column}` {null_case} {found}")
 
 
 def audit_timestamp(rows: DataFrame, name: str, run_time: datetime) -> DataFrame:

@@ -44,7 +44,9 @@ class KeySkew:
 
     def tasks_for(self, keys: Sequence[str]) -> Column:
         """The number of tasks that a row's key is spread over: 1 unless it is hot."""
-        pairs = ", ".join(f"{bucket}, {tasks}" for bucket, tasks in self.tasks_per_hot_bucket.items())
+        pairs = ", ".join(
+            f"{bucket}, {tasks}" for bucket, tasks in self.tasks_per_hot_bucket.items()
+        )
         tasks = F.try_element_at(F.expr(f"map({pairs})"), _bucket(keys, self.buckets))
         return F.coalesce(tasks, F.lit(1))
 

@@ -172,7 +172,9 @@ def _with_one_retry(task: Callable[[], dict[str, Any]], delay_seconds: float) ->
 def run_report(warehouse: Warehouse, run_date: date) -> dict[str, Any]:
     """A `RUN_REPORT` record: what the run's journal says, and what is published right now."""
     journal = RunJournal(warehouse, run_date)
-    recorded = {name: value for outcome in journal.outcomes.values() for name, value in outcome.items()}
+    recorded = {
+        name: value for outcome in journal.outcomes.values() for name, value in outcome.items()
+    }
     figures = {
         "drop_date": run_date,
         "failed_check": journal.failure.get("check_name"),
@@ -190,7 +192,9 @@ def _published_figures(warehouse: Warehouse) -> dict[str, int]:
         "daily_rows": warehouse.daily_top_artists,
         "monthly_rows": warehouse.monthly_genre_trends,
     }
-    of_fact = F.count("*").alias("fact_rows"), sum_or_zero("stream_count").alias("published_streams")
+    of_fact = (
+        F.count("*").alias("fact_rows"), sum_or_zero("stream_count").alias("published_streams")
+    )
     counts, fact_figures = side_by_side(
         warehouse.spark,
         lambda: dict(row_counts({name: table.read() for name, table in tables.items()}).collect()),

@@ -52,9 +52,13 @@ def extract_and_validate(warehouse: Warehouse, landing_dir: str, run_date: date)
             lambda: warehouse.dead_letter.replace_partition(run_date, rejected),
         )
         if counts["malformed_rows"] or warehouse.malformed.exists():
-            warehouse.malformed.replace_partition(run_date, rejected.where("record_text IS NOT NULL"))
+            warehouse.malformed.replace_partition(
+                run_date, rejected.where("record_text IS NOT NULL")
+            )
     if counts["rejected_rows"]:
-        log.warning("%s: %d of %d rows rejected", run_date, counts["rejected_rows"], counts["total_rows"])
+        log.warning(
+            "%s: %d of %d rows rejected", run_date, counts["rejected_rows"], counts["total_rows"]
+        )
     return counts
 
 
@@ -90,8 +94,10 @@ def load_staging(warehouse: Warehouse, run_date: date) -> int:
 
 
 def replay_dead_letter_table(warehouse: Warehouse) -> Table:
-    """Corrected rows that failed again. Rows never corrected stay in the first dead-letter output."""
-    return warehouse.table("dead_letter_replay", DEAD_LETTER, partition_by=("drop_date",), format=CSV)
+    """Corrected rows that failed again. The first dead-letter output is left as it was."""
+    return warehouse.table(
+        "dead_letter_replay", DEAD_LETTER, partition_by=("drop_date",), format=CSV
+    )
 
 
 def replay_rejected(warehouse: Warehouse, valid: DataFrame, corrected: DataFrame) -> DataFrame:
@@ -127,7 +133,9 @@ def archive_drop(warehouse: Warehouse, landing_dir: str, run_date: date) -> bool
     if path is None:
         log.warning("%s: no drop in %s, nothing archived", run_date, landing_dir)
         return False
-    warehouse.archive.replace_partition(run_stamp(run_date), landing.read_drop(warehouse.spark, path))
+    warehouse.archive.replace_partition(
+        run_stamp(run_date), landing.read_drop(warehouse.spark, path)
+    )
     return True
 
 

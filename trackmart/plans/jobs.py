@@ -19,30 +19,40 @@ from trackmart.warehouse import incremental
 from trackmart.warehouse.store import Warehouse
 
 
-def cleansed_tracks(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def cleansed_tracks(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Write each drop's valid rows as CSV with ISO dates, and return them as read back."""
     warehouse = Warehouse(spark, warehouse_dir)
     intake.write_cleansed(warehouse, landing_tracks(spark, data_dir))
     return warehouse.cleansed.read()
 
 
-def cleansed_counts(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def cleansed_counts(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Write the cleansed CSV, and count the records that each drop's files hold."""
     written = cleansed_tracks(spark, data_dir, warehouse_dir)
     return written.groupBy("drop_date").agg(F.count("*").alias("row_count"))
 
 
-def dead_letter_tracks(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def dead_letter_tracks(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Write each drop's rejected rows as CSV with their reasons, and return them as read back."""
     warehouse = Warehouse(spark, warehouse_dir)
     intake.write_dead_letter(warehouse, landing_tracks(spark, data_dir))
     return warehouse.dead_letter.read()
 
 
-def dead_letter_counts(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def dead_letter_counts(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Write the dead-letter CSV, and count its records per run and reason."""
     written = dead_letter_tracks(spark, data_dir, warehouse_dir)
-    return written.groupBy("ingestion_timestamp", "error_reason").agg(F.count("*").alias("row_count"))
+    return written.groupBy("ingestion_timestamp", "error_reason").agg(
+        F.count("*").alias("row_count")
+    )
 
 
 def load_staging(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -55,21 +65,27 @@ def load_staging(spark: SparkSession, data_dir: str, warehouse_dir: str | None =
     return union_all(*snapshots)
 
 
-def archive_snapshots(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def archive_snapshots(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Archive every drop under its run date, and count the rows that the archive then holds."""
     warehouse = Warehouse(spark, warehouse_dir)
     intake.archive_snapshots(warehouse, landing_tracks(spark, data_dir))
     return warehouse.archive.read().groupBy("run_date").agg(F.count("*").alias("row_count"))
 
 
-def replay_rejected(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def replay_rejected(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Judge the `corrected_tracks` again, and list them with the rows that were valid at once."""
     valid, _ = split_valid_rejected(collect_errors(landing_tracks(spark, data_dir)))
     corrected = corrected_tracks(spark, data_dir)
     return intake.replay_rejected(Warehouse(spark, warehouse_dir), valid, corrected)
 
 
-def append_new_releases(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def append_new_releases(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Grow the fact drop by drop with the tracks released after all that it holds."""
     warehouse = Warehouse(spark, warehouse_dir)
     raw = landing_tracks(spark, data_dir)
@@ -79,7 +95,9 @@ def append_new_releases(spark: SparkSession, data_dir: str, warehouse_dir: str |
     return warehouse.fact_streams.read()
 
 
-def backfill_genre_trends(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def backfill_genre_trends(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """The monthly genre mart that each past drop would have published, stored by drop."""
     warehouse = Warehouse(spark, warehouse_dir)
     backfill.backfill_genre_trends(warehouse, landing_tracks(spark, data_dir))

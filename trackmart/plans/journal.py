@@ -18,9 +18,13 @@ class RunJournal:
     def __init__(self, warehouse: Warehouse, run_date: date):
         self._spark = warehouse.spark
         self._folder = warehouse.path(f"runs/{run_stamp(run_date)}")
-        notes = [name for name in files.entry_names(self._spark, self._folder) if name.endswith(".json")]
+        notes = [
+            name for name in files.entry_names(self._spark, self._folder) if name.endswith(".json")
+        ]
         self._notes = len(notes)
-        state = json.loads(files.read_note(self._spark, f"{self._folder}/{notes[-1]}")) if notes else {}
+        state = (
+            json.loads(files.read_note(self._spark, f"{self._folder}/{notes[-1]}")) if notes else {}
+        )
         self.outcomes: dict[str, dict[str, Any]] = state.get("outcomes", {})
         """What each finished task returned."""
         self.failure: dict[str, Any] = state.get("failure", {})

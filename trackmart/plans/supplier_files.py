@@ -39,7 +39,9 @@ class SupplierIngest(StreamJob):
     def __init__(self, warehouse: Warehouse, undated_as_of: date | None = None):
         super().__init__(warehouse, "supplier_files")
         self.undated_as_of = undated_as_of
-        self.staging = self.batch_table("staging", schema_of(*STAGING.names, "file_name", "batch_id"))
+        self.staging = self.batch_table(
+            "staging", schema_of(*STAGING.names, "file_name", "batch_id")
+        )
         self.rejected_rows = self.batch_table(
             "rejected_rows", raw_schema("error_reason", "ingestion_timestamp", *_ORIGIN)
         )

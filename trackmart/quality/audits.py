@@ -35,7 +35,9 @@ def _key_tests(
     Counting each value's rows per table answers both, with no join for a hot key to skew.
     """
     names = (owner, *users)
-    occurrences = union_all(*(tables[name].select(key, F.lit(name).alias("found_in")) for name in names))
+    occurrences = union_all(
+        *(tables[name].select(key, F.lit(name).alias("found_in")) for name in names)
+    )
     counts = (
         filter_not_null(occurrences, key)
         .groupBy(key)
@@ -86,7 +88,9 @@ def surrogate_key_collisions(tracks: DataFrame) -> DataFrame:
     """Different albums, or different track markets, that get the same surrogate key."""
     parts = ("first_part", "second_part")
     pairs = union_all(
-        filter_not_null(tracks, "album_name").select(F.lit("album_id"), *ALBUM_KEY).toDF("key_name", *parts),
+        filter_not_null(tracks, "album_name").select(F.lit("album_id"), *ALBUM_KEY).toDF(
+            "key_name", *parts
+        ),
         tracks.select(F.lit("stream_id"), *STREAM_KEY).toDF("key_name", *parts),
     )
     # Joined text can be read in a second way only if a part holds the separator or stands for null.

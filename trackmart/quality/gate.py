@@ -56,7 +56,9 @@ def null_keys() -> Column:
 def range_violations(among: Column | None = None) -> list[Column]:
     """Aggregates: the rows, optionally only `among` some, that break each range check."""
     counted = F.lit(True) if among is None else among
-    return [F.count_if(counted & F.expr(check.violation)).alias(check.name) for check in RANGE_CHECKS]
+    return [
+        F.count_if(counted & F.expr(check.violation)).alias(check.name) for check in RANGE_CHECKS
+    ]
 
 
 def row_count_check(staging: DataFrame, expected_rows: int) -> DataFrame:

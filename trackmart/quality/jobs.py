@@ -15,16 +15,20 @@ from trackmart.warehouse.store import Warehouse
 
 
 def quality_gate(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Store staging and report all six checks on it. `gate.enforce_gate` is the form that raises."""
+    """Store staging and report all six checks on it; `gate.enforce_gate` raises instead."""
     return gate.gate_report(*_store_staging(spark, data_dir, warehouse_dir))
 
 
-def stored_row_count_check(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def stored_row_count_check(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Store staging and confirm that it holds as many rows as were handed to it."""
     return gate.row_count_check(*_store_staging(spark, data_dir, warehouse_dir))
 
 
-def _store_staging(spark: SparkSession, data_dir: str, warehouse_dir: str | None) -> tuple[DataFrame, int]:
+def _store_staging(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None
+) -> tuple[DataFrame, int]:
     staging, tracks = Warehouse(spark, warehouse_dir).staging, staged_tracks(spark, data_dir)
     staging.replace(tracks)
     return staging.read(), tracks.count()
@@ -56,21 +60,27 @@ def duplicate_track_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return repair.duplicate_track_ids(staged_tracks(spark, data_dir))
 
 
-def quarantine_gate_violations(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def quarantine_gate_violations(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Set aside the rows that break a gate check, so that the rest can be published."""
     warehouse = Warehouse(spark, warehouse_dir)
     repair.quarantine_violations(warehouse, staged_tracks(spark, data_dir))
     return repair.quarantine_table(warehouse).read()
 
 
-def dedupe_staging(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def dedupe_staging(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Keep each track's most played row, and quarantine the others."""
     warehouse = Warehouse(spark, warehouse_dir)
     repair.keep_most_played(warehouse, staged_tracks(spark, data_dir))
     return repair.deduplicated_staging_table(warehouse).read().drop("_loaded_at")
 
 
-def warehouse_integrity_tests(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def warehouse_integrity_tests(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Store the star schema and test it for unique keys, missing values and broken links."""
     warehouse = Warehouse(spark, warehouse_dir)
     build.build_star(warehouse, staged_tracks(spark, data_dir), DEFAULT_BUILD_TIME)
@@ -78,7 +88,7 @@ def warehouse_integrity_tests(spark: SparkSession, data_dir: str, warehouse_dir:
 
 
 def reconcile_layers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Play totals per release year in staging, the fact and both marts, and what explains the gaps."""
+    """Plays per release year in staging, the fact and both marts, and what explains the gaps."""
     tracks = staged_tracks(spark, data_dir)
     fact = stream_facts(tracks, DEFAULT_BUILD_TIME)
     daily = marts.daily_top_artists(fact, artist_dimension(tracks, DEFAULT_BUILD_TIME))
@@ -86,7 +96,7 @@ def reconcile_layers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def surrogate_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Different albums or track markets that share a surrogate key, and so get mixed up in joins."""
+    """Different albums or track markets that share a key, and so get mixed up in joins."""
     return audits.surrogate_key_collisions(staged_tracks(spark, data_dir))
 
 

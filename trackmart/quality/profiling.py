@@ -33,7 +33,7 @@ def profile_columns(raw: DataFrame) -> DataFrame:
 
 
 def feed_lateness(changes: DataFrame, late_after: timedelta = timedelta(minutes=10)) -> DataFrame:
-    """Per UTC day of change: how many changes came twice, late, or after a newer one of their key."""
+    """Per UTC day: how many changes came twice, late, or after a newer one of their key."""
     distinct = changes.groupBy(*STREAM_KEY, "change_id", "changed_at", "published_at").agg(
         F.count("*").alias("deliveries")
     )

@@ -15,6 +15,7 @@ MAX_PARALLEL_STEPS = 4
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",

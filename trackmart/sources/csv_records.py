@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from trackmart.functions.text import empty_as_null
+from trackmart.sources.tables import CSV_QUOTING
 
 OK = "ok"
 MALFORMED = "malformed"
@@ -39,7 +40,9 @@ def positioned_lines(text: DataFrame) -> DataFrame:
     )
 
 
-def read_records(lines: DataFrame, file_key: Mapping[str, Column], columns: Sequence[str]) -> DataFrame:
+def read_records(
+    lines: DataFrame, file_key: Mapping[str, Column], columns: Sequence[str]
+) -> DataFrame:
     """Parse `positioned_lines` of headed CSV files into one row per record.
 
     `file_key` derives from `path` the columns that identify a file; a file with several paths is
@@ -52,7 +55,7 @@ def read_records(lines: DataFrame, file_key: Mapping[str, Column], columns: Sequ
     complete = text.rlike(rf"^(?:{_FIELD},){{{len(columns) - 1}}}{_FIELD}\z")
     status = F.when(~F.col("header_ok"), BAD_HEADER).when(complete, OK).otherwise(MALFORMED)
     is_ok = F.col("status") == OK
-    fields = F.from_csv(text, ", ".join(f"`{name}` string" for name in columns), {"escape": '"'})
+    fields = F.from_csv(text, ", ".join(f"`{name}` string" for name in columns), CSV_QUOTING)
     return (
         records.where((text != "") | (F.col("record_number") == 0))
         .withColumn("status", status)
@@ -84,14 +87,18 @@ def _assemble(lines: DataFrame, file_key: Mapping[str, Column], header_pattern:
             F.monotonically_increasing_id().alias("line"),
             text.rlike(header_pattern).alias("like_header"),
             (has_quote & text.rlike(_ENDS_INSIDE_QUOTES)).alias("from_outside"),
-            (~has_quote | F.concat(F.lit('"'), text).rlike(_ENDS_INSIDE_QUOTES)).alias("from_inside"),
+            (
+                ~has_quote | F.concat(F.lit('"'), text).rlike(_ENDS_INSIDE_QUOTES)
+            ).alias("from_inside"),
         ),
         in_split,
     )
     entered_inside = F.col("entered_inside")
     ends_inside = F.when(entered_inside, F.col("from_inside")).otherwise(F.col("from_outside"))
     starts_inside = F.coalesce(F.lag(ends_inside).over(in_split), entered_inside)
-    ended_before = F.count_if(~ends_inside).over(in_split.rowsBetween(Window.unboundedPreceding, -1))
+    ended_before = F.count_if(~ends_inside).over(
+        in_split.rowsBetween(Window.unboundedPreceding, -1)
+    )
     record_key = [*file_key, "header_ok", "record_number"]
     settled = traced.join(_split_entries(traced, file_key), list(_SPLIT_KEY)).withColumns(
         {

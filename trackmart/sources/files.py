@@ -1,10 +1,12 @@
 """The few file-system calls that Spark's readers and writers lack, on any Hadoop file system."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -37,31 +39,34 @@ def first_entry(spark: SparkSession, folder: str) -> str | None:
     return entries.next().getPath().getName() if entries.hasNext() else None
 
 
-def largest_file_size(spark: SparkSession, path: str) -> int:
-    """The size in bytes of a file, or of the largest file directly inside a folder."""
+def largest_file(spark: SparkSession, path: str) -> tuple[str, int]:
+    """The path and size in bytes of a file, or of the largest file directly inside a folder."""
+    system, location = _locate(spark, path)
+    entries = (entry for entry in system.listStatus(location) if entry.isFile())
+    largest = max(entries, key=lambda entry: entry.getLen())
+    return largest.getPath().toString(), largest.getLen()
+
+
+def read_start(spark: SparkSession, path: str, max_bytes: int) -> bytes:
+    """The first bytes of a file."""
     system, location = _locate(spark, path)
-    return max((entry.getLen() for entry in system.listStatus(location)), default=0)
+    with closing(system.open(location)) as stream:
+        return bytes(stream.readNBytes(max_bytes))
 
 
 def read_note(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     system, location = _locate(spark, path)
-    stream = system.open(location)
-    try:
+    with closing(system.open(location)) as stream:
         return bytes(stream.readAllBytes()).decode()
-    finally:
-        stream.close()
 
 
 def write_note(spark: SparkSession, path: str, text: str) -> None:
     """Create a small UTF-8 file. It appears under its name only once it is complete."""
     system, location = _locate(spark, path)
     unfinished = location.suffix(".unfinished")
-    stream = system.create(unfinished, True)
-    try:
+    with closing(system.create(unfinished, True)) as stream:
         stream.write(text.encode())
-    finally:
-        stream.close()
     if not system.rename(unfinished, location):
         raise OSError(f"could not create {path}")
 

@@ -29,7 +29,9 @@ def stream_input(
     # A file stream refuses the plain path of a single file, but takes a pattern for either kind.
     folder = re.sub(r"([*?\[\]{}\\])", r"\\\1", data_dir)
     reader = spark.readStream.schema(INPUT_SCHEMAS[name])
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(f"{folder}/{name}[.]parquet")
+    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(
+        f"{folder}/{name}[.]parquet"
+    )
 
 
 def landing_tracks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,8 +16,9 @@ from trackmart.sources.tables import CSV_DIALECT
 
 _DROP_PREFIX = "drop_date="
 
-# Up to this size a file is left to Spark's CSV reader, which needs no shuffle but one task per file.
+# Files up to this size are left to Spark's CSV reader: no shuffle, but one task per file.
 MAX_WHOLE_FILE_BYTES = 256 * 2**20
+_MAX_HEADER_BYTES = 512
 
 _SUPPLIER_OPTIONS = {**LINE_OPTIONS, "recursiveFileLookup": True}
 _DROP_DATE_IN_PATH = r".*/drop_date=(\d{4}-\d\d-\d\d)/"
@@ -48,15 +49,18 @@ def read_drop(
 
     A header that is not the declared one fails the read, since no row could then be trusted.
     """
-    if files.largest_file_size(spark, path) > max_whole_file_bytes:
-        return _read_large_drop(spark, path)
+    largest, size = files.largest_file(spark, path)
+    header_line = files.read_start(spark, largest, _MAX_HEADER_BYTES).partition(b"\n")[0]
+    # In a file with CRLF line ends, Spark's reader would also change the CRLFs inside values.
+    if size > max_whole_file_bytes or header_line.endswith(b"\r"):
+        return _read_drop_in_splits(spark, path)
     options = {**CSV_DIALECT, "enforceSchema": False, "columnNameOfCorruptRecord": "record_text"}
     parsed = spark.read.options(**options).csv(path, raw_schema("record_text"))
     fields = (f"IF(record_text IS NULL, `{name}`, NULL) AS `{name}`" for name in TRACK_COLUMNS)
     return parsed.selectExpr(*fields, "record_text")
 
 
-def _read_large_drop(spark: SparkSession, path: str) -> DataFrame:
+def _read_drop_in_splits(spark: SparkSession, path: str) -> DataFrame:
     lines = positioned_lines(spark.read.options(**LINE_OPTIONS).text(path))
     complaint = F.concat(F.lit("CSV header does not conform to the schema: "), "location")
     is_data = F.when(F.col("status") == BAD_HEADER, F.raise_error(complaint)).otherwise(
@@ -98,7 +102,9 @@ def supplier_records(lines: DataFrame) -> DataFrame:
 
 def _unescaped(text: Column) -> Column:
     """Undo percent escapes. A plus sign in a path stands for itself, not for a space."""
-    return F.url_decode(F.regexp_replace(F.regexp_replace(text, r"%(?!\p{XDigit}{2})", "%25"), r"\+", "%2B"))
+    return F.url_decode(
+        F.regexp_replace(F.regexp_replace(text, r"%(?!\p{XDigit}{2})", "%25"), r"\+", "%2B")
+    )
 
 
 def read_landing_csv(spark: SparkSession, landing_dir: str) -> DataFrame:

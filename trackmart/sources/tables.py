@@ -25,12 +25,13 @@ class FileFormat:
 
 PARQUET = FileFormat("parquet")
 
-# Headed UTF-8 CSV after RFC 4180. Spark's defaults would trim values, escape with a backslash
-# and split records at quoted line breaks.
+# Headed UTF-8 CSV after RFC 4180. Spark's defaults would give backslashes and NUL characters a
+# meaning, trim values, and split records at quoted line breaks.
+CSV_QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
 CSV_DIALECT = {
+    **CSV_QUOTING,
     "header": True,
     "encoding": "UTF-8",
-    "escape": '"',
     "multiLine": True,
     "emptyValue": "",
     "ignoreLeadingWhiteSpace": False,
@@ -43,7 +44,9 @@ def small_frame(
     spark: SparkSession, records: Iterable[Mapping[str, Any]], schema: StructType
 ) -> DataFrame:
     """A DataFrame of a few local records, such as run reports or model parameters."""
-    return spark.createDataFrame(pa.Table.from_pylist(list(records), to_arrow_schema(schema)), schema)
+    return spark.createDataFrame(
+        pa.Table.from_pylist(list(records), to_arrow_schema(schema)), schema
+    )
 
 
 @dataclass(frozen=True)
@@ -106,7 +109,9 @@ class Table:
 
         Partitions are swapped in only after all are written, so `rows` may come from this table.
         """
-        before = {value: files.first_entry(self.spark, self.partition_path(value)) for value in values}
+        before = {
+            value: files.first_entry(self.spark, self.partition_path(value)) for value in values
+        }
         writer = self._writer(self._laid_out(rows)).option("partitionOverwriteMode", "dynamic")
         writer.save(self.path, mode="overwrite")
         # Every write names its files anew, so a folder that looks as before has received no rows.
@@ -119,10 +124,13 @@ class Table:
         if not present:
             return small_frame(self.spark, [], self.schema)
         reader = self.spark.read.options(**self.format.options, basePath=self.path)
-        return reader.load(present, self.format.source, self.schema).select(*self.schema.names)
+        return self._own_columns(reader.load(present, self.format.source, self.schema))
+
+    def _own_columns(self, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr(*(f"`{name}`" for name in self.schema.names))
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:
-        rows = rows.select(*self.schema.names)
+        rows = self._own_columns(rows)
         if not self.cluster_by:
             return rows
         # Hashing scatters the many small partitions over the writers, while a large one spans

@@ -55,7 +55,9 @@ class LiveGenreTrends(StreamJob):
     def __init__(self, warehouse: Warehouse, max_deltas: int = DEFAULT_MAX_DELTAS):
         super().__init__(warehouse, "genre_trends")
         self.overlay = _winner_log(self, max_deltas)
-        self.versions = self.batch_table("versions", schema_of(*MONTHLY_GENRE_TRENDS.names, "batch_id"))
+        self.versions = self.batch_table(
+            "versions", schema_of(*MONTHLY_GENRE_TRENDS.names, "batch_id")
+        )
 
     @cached_property
     def _fact(self) -> DataFrame:
@@ -72,7 +74,9 @@ class LiveGenreTrends(StreamJob):
             self.overlay.store(batch, batch_id)
             months = self._touched_months(batch, batch_id)
         recounted = marts.genre_month_totals(self._current_facts(months))
-        carried = self.versions.read_partitions([batch_id - 1]).where(~among("release_month", months))
+        carried = self.versions.read_partitions([batch_id - 1]).where(
+            ~among("release_month", months)
+        )
         totals = recounted.unionByName(carried.select(*recounted.columns))
         self._store_version(marts.with_share_and_growth(totals), batch_id)
         latest = self.versions.read_partitions([batch_id])
@@ -83,21 +87,29 @@ class LiveGenreTrends(StreamJob):
         return marts.newest_month_first(self.warehouse.monthly_genre_trends.read())
 
     def _store_version(self, mart: DataFrame, batch_id: int) -> None:
-        """Batches build on these copies, so a stop while the mart is being replaced loses nothing."""
+        """Batches build on these copies, so a stop while the mart is replaced loses nothing."""
         self.versions.replace_partitions(mart.withColumn("batch_id", F.lit(batch_id)))
 
     def _touched_months(self, batch: DataFrame, batch_id: int) -> list:
         dated_key = (*STREAM_KEY, "release_date")
-        known = union_all(self._fact.select(*dated_key), self.overlay.read(batch_id).select(*dated_key))
-        left = balanced_join(known, batch.select(*STREAM_KEY).distinct(), how="left_semi", **self._on_key)
+        known = union_all(
+            self._fact.select(*dated_key), self.overlay.read(batch_id).select(*dated_key)
+        )
+        left = balanced_join(
+            known, batch.select(*STREAM_KEY).distinct(), how="left_semi", **self._on_key
+        )
         dates = union_all(left, batch.select(*dated_key))
-        return distinct_periods(dates.select(F.trunc("release_date", "month").alias("month")), "month")
+        return distinct_periods(
+            dates.select(F.trunc("release_date", "month").alias("month")), "month"
+        )
 
     def _current_facts(self, months: list) -> DataFrame:
         winners = self.overlay.read()
         in_months = among("release_month", months)
-        in_years = among("release_year", list({month and month.year for month in months}))
+        in_years = among("release_year", {month and month.year for month in months})
         stored = self._fact.where(in_years & in_months).select(*marts.GENRE_MONTH_INPUTS)
-        unchanged = balanced_join(stored, winners.select(*STREAM_KEY), how="left_anti", **self._on_key)
+        unchanged = balanced_join(
+            stored, winners.select(*STREAM_KEY), how="left_anti", **self._on_key
+        )
         changed = stream_facts(winners.where(~is_delete()), DEFAULT_MERGE_TIME).where(in_months)
         return unchanged.unionByName(changed.select(*marts.GENRE_MONTH_INPUTS))

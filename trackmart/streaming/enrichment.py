@@ -27,20 +27,26 @@ class ChangeEnricher(StreamJob):
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse, "enriched_changes")
-        schema = schema_of(*_KEYED, "stream_count", "change_date", "batch_id", album_label=StringType())
+        schema = schema_of(
+            *_KEYED, "stream_count", "change_date", "batch_id", album_label=StringType()
+        )
         self.output = ChangeLog(self.table("changes", schema, "change_date", "batch_id"))
         self.unknown_artists = self.batch_table("unknown_artists", schema_of(*_CARRIED, "batch_id"))
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         artists = self.warehouse.dim_artist.read().select("artist_name", "artist_id")
-        albums = self.warehouse.dim_album.read().selectExpr(*ALBUM_KEY, "album_id", "label AS album_label")
+        albums = self.warehouse.dim_album.read().selectExpr(
+            *ALBUM_KEY, "album_id", "label AS album_label"
+        )
         with cached(with_change_date(batch.where(~is_delete()).select(*_CARRIED))) as changes:
             rows = self.output.unseen(changes, distinct_periods(changes, "change_date"), batch_id)
             for dimension, key in ((artists, ["artist_name"]), (albums, ALBUM_KEY)):
                 rows = left_lookup(rows, dimension, key, measure_skew(changes, key))
             with cached(rows.withColumn("stream_id", surrogate_key(*STREAM_KEY))) as enriched:
                 self.output.store(enriched, batch_id)
-                self.unknown_artists.replace_partition(batch_id, enriched.where("artist_id IS NULL"))
+                self.unknown_artists.replace_partition(
+                    batch_id, enriched.where("artist_id IS NULL")
+                )
 
     def result(self) -> DataFrame:
         """Every change passed on so far."""

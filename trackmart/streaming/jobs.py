@@ -23,18 +23,24 @@ def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_input(spark, data_dir, "track_changes")
 
 
-def stream_validate_landing(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def stream_validate_landing(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Route arriving landing rows to staging or the dead-letter output, and count by reason."""
     job = LandingValidator(Warehouse(spark, warehouse_dir))
     return job.catch_up(stream_input(spark, data_dir, "landing_tracks"))
 
 
-def stream_apply_changes(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def stream_apply_changes(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Keep a current copy of the tracks that the feed has changed."""
     return CurrentTracks(Warehouse(spark, warehouse_dir)).catch_up(_feed(spark, data_dir))
 
 
-def stream_genre_trends(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def stream_genre_trends(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Start from the monthly genre mart of `staged_tracks` and keep it current from the feed."""
     warehouse = Warehouse(spark, warehouse_dir)
     job = LiveGenreTrends(warehouse)
@@ -48,7 +54,9 @@ def stream_genre_trends(spark: SparkSession, data_dir: str, warehouse_dir: str |
     return job.catch_up(_feed(spark, data_dir))
 
 
-def stream_enrich_changes(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def stream_enrich_changes(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Pass each change on once, with its keys from the dimensions of `staged_tracks`."""
     warehouse = Warehouse(spark, warehouse_dir)
     job = ChangeEnricher(warehouse)
@@ -57,16 +65,22 @@ def stream_enrich_changes(spark: SparkSession, data_dir: str, warehouse_dir: str
     return job.catch_up(_feed(spark, data_dir))
 
 
-def stream_quality_monitor(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def stream_quality_monitor(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Apply the gate's range checks to the feed by the hour."""
     return QualityMonitor(Warehouse(spark, warehouse_dir)).catch_up(_feed(spark, data_dir))
 
 
-def stream_play_gains(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def stream_play_gains(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Turn the feed's cumulative counts into plays gained per change."""
     return PlayGains(Warehouse(spark, warehouse_dir)).catch_up(_feed(spark, data_dir))
 
 
-def stream_trending_artists(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def stream_trending_artists(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Keep the top five artists by plays gained in sliding 24-hour windows."""
     return TrendingArtists(Warehouse(spark, warehouse_dir)).catch_up(_feed(spark, data_dir))

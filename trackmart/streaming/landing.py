@@ -20,7 +20,9 @@ class LandingValidator(StreamJob):
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse, "landing")
-        self.staging = self.batch_table("staging", schema_of(*STAGING.names, "drop_date", "batch_id"))
+        self.staging = self.batch_table(
+            "staging", schema_of(*STAGING.names, "drop_date", "batch_id")
+        )
         rejected = raw_schema("error_reason", "ingestion_timestamp", "drop_date", "batch_id")
         self.dead_letter = self.batch_table("dead_letter", rejected, format=CSV)
 

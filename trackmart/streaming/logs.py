@@ -78,5 +78,7 @@ class WinnerLog:
         return snapshots[-1:], [batch for batch in deltas if batch > max(snapshots, default=-1)]
 
     def _rows(self, snapshot: list[int], deltas: list[int]) -> DataFrame:
-        rows = self.snapshots.read_partitions(snapshot).unionByName(self.deltas.read_partitions(deltas))
+        rows = self.snapshots.read_partitions(snapshot).unionByName(
+            self.deltas.read_partitions(deltas)
+        )
         return rows.drop("batch_id")

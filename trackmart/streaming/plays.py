@@ -107,4 +107,6 @@ def _window_totals(gains: DataFrame) -> DataFrame:
     steps = gains.groupBy(F.window("changed_at", slide).alias("step"), "artist_name").agg(total)
     windows = steps.groupBy(F.window("step.start", length, slide), "artist_name").agg(total)
     start = F.col("window.start")
-    return windows.withColumns({"window_start": start, "window_date": utc_date(start)}).drop("window")
+    return windows.withColumns(
+        {"window_start": start, "window_date": utc_date(start)}
+    ).drop("window")

@@ -26,7 +26,9 @@ class Field:
         """`<name> <complaint>[: <shown>]` where the condition holds, else null."""
         if shown is None:
             return F.when(condition, f"{self.name} {complaint}")
-        return F.when(condition, F.concat(F.lit(f"{self.name} {complaint}: "), shown.cast("string")))
+        return F.when(
+            condition, F.concat(F.lit(f"{self.name} {complaint}: "), shown.cast("string"))
+        )
 
 
 Check = Callable[[Field], Column]

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackmart.functions.text import stripped
-from trackmart.validation.rules import DATE_RULE, TRACK_RULES, FieldRule, apply_rules
+from trackmart.validation.rules import DATE_RULE, TRACK_RULES, FieldRule
 
 
 def date_spellings(raw: DataFrame) -> DataFrame:
@@ -15,38 +15,39 @@ def date_spellings(raw: DataFrame) -> DataFrame:
     spellings = raw.groupBy("drop_date", stripped(DATE_RULE.field).alias(DATE_RULE.field)).agg(
         F.count("*").alias("row_count")
     )
-    return apply_rules(spellings, [DATE_RULE]).select(
+    text = F.col(DATE_RULE.field)
+    return spellings.select(
         "drop_date",
-        F.col(DATE_RULE.field).alias("raw_date"),
-        F.col(DATE_RULE.value_column).cast("string").alias("iso_date"),
-        F.col(DATE_RULE.message_column).alias("message"),
+        text.alias("raw_date"),
+        DATE_RULE.parse(text).cast("string").alias("iso_date"),
+        DATE_RULE.message.alias("message"),
         "row_count",
     )
 
 
 def failing_values(raw: DataFrame, rules: Sequence[FieldRule]) -> DataFrame:
     """Every distinct value that breaks one of the rules, with its message and row count."""
-    findings = [
-        f"named_struct('field', '{rule.field}', 'raw_value', {rule.text_column},"
-        f" 'message', {rule.message_column})"
-        for rule in rules
-    ]
+    fields = [rule.field for rule in rules]
+    position = F.col("pos")
     return (
-        apply_rules(raw, rules)
-        .selectExpr(f"inline(array({', '.join(findings)}))")
+        raw.select(*fields, F.array(*(rule.message for rule in rules)).alias("messages"))
+        .select(*fields, F.posexplode("messages").alias("pos", "message"))
         .where("message IS NOT NULL")
-        .groupBy("field", "raw_value", "message")
+        .groupBy(
+            F.lit(fields)[position].alias("field"),
+            stripped(F.array(*fields)[position]).alias("raw_value"),
+            "message",
+        )
         .agg(F.count("*").alias("row_count"))
     )
 
 
 def rule_failure_counts(raw: DataFrame, rules: Sequence[FieldRule] = TRACK_RULES) -> DataFrame:
     """Per drop and field: the rows that its rule rejects, and those that no other rule rejects."""
-    failing = F.array(*(F.when(F.isnotnull(rule.message_column), rule.field) for rule in rules))
+    failing = F.array(*(F.when(rule.message.isNotNull(), rule.field) for rule in rules))
     # Rows collapse into their combinations of failing fields before they are spread over fields.
     combinations = (
-        apply_rules(raw, rules)
-        .groupBy("drop_date", F.array_join(failing, ",").alias("failing"))
+        raw.groupBy("drop_date", F.array_join(failing, ",").alias("failing"))
         .agg(F.count("*").alias("rows"))
         .withColumn("field", F.explode(F.lit([rule.field for rule in rules])))
     )

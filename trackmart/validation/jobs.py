@@ -27,7 +27,8 @@ def tracks_per_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows, tracks and artists on the valid and on the rejected side of each drop."""
     valid, rejected = split_valid_rejected(judged_tracks(spark, data_dir))
     sides = union_all(
-        valid.withColumn("outcome", F.lit("valid")), rejected.withColumn("outcome", F.lit("rejected"))
+        valid.withColumn("outcome", F.lit("valid")),
+        rejected.withColumn("outcome", F.lit("rejected"))
     )
     return sides.groupBy("drop_date", "outcome").agg(
         F.count("*").alias("row_count"), *distinct_counts(tracks="track_id", artists="artist_name")

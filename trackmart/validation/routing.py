@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, StringType
 
 from trackmart.clock import run_time_of, utc_date
-from trackmart.functions.numbers import number_as
+from trackmart.functions.dates import as_iso_text
+from trackmart.functions.numbers import padded_number_as
 from trackmart.functions.text import empty_as_null, stripped
 from trackmart.schemas import TRACK_COLUMNS, TRACK_TYPES
-from trackmart.validation.rules import DATE_RULE, TRACK_RULES, TRUE_TOKENS, FieldRule, apply_rules
+from trackmart.validation.rules import TRACK_RULES, TRUE_TOKENS, FieldRule
 
 REASON_SEPARATOR = "; "
 MALFORMED_REASON = "malformed row"
@@ -23,16 +24,20 @@ def collect_errors(raw: DataFrame, rules: Sequence[FieldRule] = TRACK_RULES) ->
     A release date that parses is rewritten as YYYY-MM-DD, also in a rejected row. A row that has
     a `record_text` could not be split into fields, and gets that as its only reason.
     """
-    reason = empty_as_null(F.concat_ws(REASON_SEPARATOR, *(rule.message_column for rule in rules)))
+    reason = F.concat_ws(REASON_SEPARATOR, *(rule.message for rule in rules))
     if "record_text" in raw.columns:
         reason = F.when(F.isnotnull("record_text"), MALFORMED_REASON).otherwise(reason)
-    judged = apply_rules(raw, rules)
-    if DATE_RULE in rules:
-        iso_date = F.col(DATE_RULE.value_column).cast("string")
-        judged = judged.withColumn(DATE_RULE.field, F.coalesce(iso_date, DATE_RULE.field))
-    # As a generator's output, the reason is computed once. As a plain column, a filter on it
-    # would be pushed below the projections and parse every field again for each check.
-    return judged.select(*raw.columns, F.explode(F.array(reason)).alias("error_reason"))
+    # As a generator's output, the reason is computed once. As a plain column, it would be
+    # computed again in every filter on it that the optimizer pushes down.
+    judged = raw.withColumn("error_reason", reason).withColumn(
+        "error_reason", F.explode(F.array(empty_as_null("error_reason")))
+    )
+    return judged.withColumn("release_date", _iso_release_date())
+
+
+@cache
+def _iso_release_date() -> Column:
+    return as_iso_text(F.col("release_date"))
 
 
 def split_valid_rejected(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -62,7 +67,7 @@ def _typed_columns() -> dict[str, Column]:
         elif dtype == BooleanType():
             typed[name] = stripped(name).isin(*TRUE_TOKENS)
         else:
-            typed[name] = number_as(stripped(name), dtype)
+            typed[name] = padded_number_as(F.col(name), dtype)
     return typed
 
 

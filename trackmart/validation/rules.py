@@ -1,15 +1,16 @@
-"""The field rules for a raw track, and how a set of rules is applied to rows."""
+"""The field rules for a raw track. A row is judged as of its `drop_date`."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from trackmart.functions.binding import let
 from trackmart.functions.dates import parse_date
 from trackmart.functions.numbers import parse_number
-from trackmart.functions.text import stripped
+from trackmart.functions.text import FIELD_PADDING, stripped
 from trackmart.schemas import TRACK_TYPES
 from trackmart.validation.checks import (
     Check,
@@ -33,37 +34,36 @@ class FieldRule:
     field: str
     checks: tuple[Check, ...]
     parse: Callable[[Column], Column] | None = None
+    plainly_valid: str | None = None
+    """A shortcut: text in which this pattern is found is known to pass, and is not parsed."""
 
-    @property
-    def text_column(self) -> str:
-        """Where `apply_rules` puts the field without its padding."""
-        return f"_{self.field}_text"
+    @cached_property
+    def message(self) -> Column:
+        """Why a row's field fails; null if it passes."""
 
-    @property
-    def value_column(self) -> str:
-        """Where `apply_rules` puts the parsed value."""
-        return f"_{self.field}_value"
+        def first_failure(text: Column, value: Column) -> Column:
+            seen = Field(self.field, text, value, F.col("drop_date"))
+            return F.coalesce(*(check(seen) for check in self.checks))
 
-    @property
-    def message_column(self) -> str:
-        """Where `apply_rules` puts the message, which is null if the field passes."""
-        return f"_{self.field}_message"
+        def judge(text: Column) -> Column:
+            value = self.parse(text) if self.parse else text
+            return let(value, lambda parsed: first_failure(text, parsed))
+
+        message = let(stripped(self.field), judge)
+        if self.plainly_valid is None:
+            return message
+        return F.when(F.col(self.field).rlike(self.plainly_valid), None).otherwise(message)
 
-    @cached_property
-    def steps(self) -> tuple[Column, Column, Column]:
-        """The text, value and message columns. Each reads the ones before it by name."""
-        text = F.col(self.text_column)
-        seen = Field(self.field, text, F.col(self.value_column), F.col("drop_date"))
-        return (
-            stripped(self.field).alias(self.text_column),
-            (self.parse(text) if self.parse else text).alias(self.value_column),
-            F.coalesce(*(check(seen) for check in self.checks)).alias(self.message_column),
-        )
 
+def name_rule(field: str) -> FieldRule:
+    """A field that must not be blank."""
+    return FieldRule(field, (check_required,), plainly_valid=f"[^{FIELD_PADDING}]")
 
-def number_rule(field: str, bounds: Check) -> FieldRule:
-    """A field that must be a number, within its bounds, that fits its staging column."""
-    return FieldRule(field, (check_numeric, bounds, check_fits(TRACK_TYPES[field])), parse_number)
+
+def number_rule(field: str, bounds: Check, usual: str) -> FieldRule:
+    """A number within its bounds that fits its staging column. `usual` matches only such ones."""
+    checks = (check_numeric, bounds, check_fits(TRACK_TYPES[field]))
+    return FieldRule(field, checks, parse_number, plainly_valid=rf"^(?:{usual})\z")
 
 
 EARLIEST_RELEASE_YEAR = 1900
@@ -73,27 +73,27 @@ FALSE_TOKENS = ("0", "false", "False")
 TRUE_TOKENS = ("1", "true", "True")
 
 # The rules for a track, with their bounds and wording, in the order that messages are reported.
-NAME_RULES = (
-    FieldRule("track_id", (check_required,)),
-    FieldRule("track_name", (check_required,)),
-    FieldRule("artist_name", (check_required,)),
-)
+NAME_RULES = (name_rule("track_id"), name_rule("track_name"), name_rule("artist_name"))
 DATE_RULE = FieldRule(
     "release_date", (check_date_format, check_date_bounds(EARLIEST_RELEASE_YEAR)), parse_date
 )
 NUMBER_RULES = (
-    number_rule("duration_ms", check_lower_bound(0, strict=True)),
-    number_rule("popularity", check_range(0, 100, "0-100")),
-    number_rule("danceability", check_range(0, 1, "0-1")),
-    number_rule("energy", check_range(0, 1, "0-1")),
-    number_rule("instrumentalness", check_range(0, 1, "0-1")),
-    number_rule("loudness", check_range(-60, 0, "-60 to 0 dBFS")),
-    number_rule("tempo", check_lower_bound(0, strict=True)),
-    number_rule("key", check_int_domain(range(12), "0-11")),
-    number_rule("mode", check_int_domain((0, 1), "0 or 1")),
-    number_rule("stream_count", check_lower_bound(0, strict=False)),
+    number_rule("duration_ms", check_lower_bound(0, strict=True), usual=r"[1-9]\d{0,17}+"),
+    number_rule("popularity", check_range(0, 100, "0-100"), usual=r"\d\d?"),
+    number_rule("danceability", check_range(0, 1, "0-1"), usual=r"0\.\d++"),
+    number_rule("energy", check_range(0, 1, "0-1"), usual=r"0\.\d++"),
+    number_rule("instrumentalness", check_range(0, 1, "0-1"), usual=r"0\.\d++"),
+    number_rule("loudness", check_range(-60, 0, "-60 to 0 dBFS"), usual=r"-[1-5]?\d\.\d++"),
+    number_rule("tempo", check_lower_bound(0, strict=True), usual=r"[1-9]\d\d?\.\d++"),
+    number_rule("key", check_int_domain(range(12), "0-11"), usual=r"\d|1[01]"),
+    number_rule("mode", check_int_domain((0, 1), "0 or 1"), usual="[01]"),
+    number_rule("stream_count", check_lower_bound(0, strict=False), usual=r"\d{1,18}+"),
+)
+FLAG_RULE = FieldRule(
+    "explicit",
+    (check_allowed_values(FALSE_TOKENS + TRUE_TOKENS, "0 or 1"),),
+    plainly_valid=rf"^(?:{'|'.join(FALSE_TOKENS + TRUE_TOKENS)})\z",
 )
-FLAG_RULE = FieldRule("explicit", (check_allowed_values(FALSE_TOKENS + TRUE_TOKENS, "0 or 1"),))
 TRACK_RULES = (*NAME_RULES, DATE_RULE, *NUMBER_RULES, FLAG_RULE)
 
 
@@ -101,13 +101,3 @@ def rules_for(*fields: str) -> list[FieldRule]:
     """The track rules of some fields."""
     by_field = {rule.field: rule for rule in TRACK_RULES}
     return [by_field[field] for field in fields]
-
-
-def apply_rules(raw: DataFrame, rules: Sequence[FieldRule] = TRACK_RULES) -> DataFrame:
-    """Add each rule's text, value and message columns. Rows are judged as of their `drop_date`.
-
-    The three are separate projections, so each field is stripped and parsed only once.
-    """
-    for step in zip(*(rule.steps for rule in rules)):
-        raw = raw.select("*", *step)
-    return raw

@@ -44,4 +44,6 @@ def attribute_history(changes: DataFrame) -> DataFrame:
     periods = over_groups(
         turns, STREAM_KEY, [F.desc("valid_from")], skew, valid_to=Previous("valid_from")
     )
-    return periods.where("state IS NOT NULL").select(*STREAM_KEY, "state.*", "valid_from", "valid_to")
+    return periods.where("state IS NOT NULL").select(
+        *STREAM_KEY, "state.*", "valid_from", "valid_to"
+    )

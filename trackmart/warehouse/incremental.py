@@ -88,7 +88,7 @@ def _prepare_merge(warehouse: Warehouse, changes: DataFrame, merge_time: datetim
     moved = removed.select("release_date").union(incoming.fact.select("release_date"))
     dates = distinct_periods(moved, "release_date")
     years = {day and day.year for day in dates}
-    affected = stored.where(among("release_year", list(years)))
+    affected = stored.where(among("release_year", years))
     kept = balanced_join(affected, changed_keys, how="left_anti", **on_key)
     return _FactMerge(dates, years, kept.unionByName(incoming.fact))
 

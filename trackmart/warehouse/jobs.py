@@ -31,19 +31,25 @@ def _with_star(spark: SparkSession, data_dir: str, warehouse_dir: str | None) ->
     return warehouse
 
 
-def refresh_staging(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def refresh_staging(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Create the staging table or replace all its rows."""
     staging = Warehouse(spark, warehouse_dir).staging
     staging.replace(staged_tracks(spark, data_dir))
     return staging.read()
 
 
-def restamp_staging(spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_MERGE_TIME) -> DataFrame:
+def restamp_staging(
+    spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_MERGE_TIME
+) -> DataFrame:
     """Staging as a later run would load it again: the same rows under that run's time."""
     return audit_timestamp(staged_tracks(spark, data_dir), "_loaded_at", run_time)
 
 
-def stg_tracks_typed(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def stg_tracks_typed(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Store staging and read its named view, which adds minutes, release month and release year."""
     warehouse = Warehouse(spark, warehouse_dir)
     warehouse.staging.replace(staged_tracks(spark, data_dir))
@@ -51,14 +57,24 @@ def stg_tracks_typed(spark: SparkSession, data_dir: str, warehouse_dir: str | No
     return catalog.scan_named_table(warehouse, catalog.TYPED_VIEW)
 
 
-def dim_artist(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, run_time: datetime = DEFAULT_BUILD_TIME) -> DataFrame:
+def dim_artist(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    run_time: datetime = DEFAULT_BUILD_TIME,
+) -> DataFrame:
     """Rebuild the artist dimension."""
     table = Warehouse(spark, warehouse_dir).dim_artist
     table.replace(star.artist_dimension(staged_tracks(spark, data_dir), run_time))
     return table.read()
 
 
-def dim_album(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, run_time: datetime = DEFAULT_BUILD_TIME) -> DataFrame:
+def dim_album(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    run_time: datetime = DEFAULT_BUILD_TIME,
+) -> DataFrame:
     """Rebuild the album dimension."""
     table = Warehouse(spark, warehouse_dir).dim_album
     table.replace(star.album_dimension(staged_tracks(spark, data_dir), run_time))
@@ -77,35 +93,45 @@ def fact_streams(spark: SparkSession, data_dir: str, warehouse_dir: str | None =
     return _with_star(spark, data_dir, warehouse_dir).fact_streams.read()
 
 
-def daily_top_artists(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def daily_top_artists(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Rebuild the mart that ranks all artists for each release date."""
     warehouse = Warehouse(spark, warehouse_dir)
     build.build_daily_mart(warehouse, _fact(spark, data_dir), _artists(spark, data_dir))
     return build.stored_daily_mart(warehouse)
 
 
-def monthly_genre_trends(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def monthly_genre_trends(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Rebuild the mart of plays, sound, reach, share and growth per month and genre."""
     warehouse = Warehouse(spark, warehouse_dir)
     build.build_monthly_mart(warehouse, _fact(spark, data_dir))
     return build.stored_monthly_mart(warehouse)
 
 
-def layer_row_counts(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def layer_row_counts(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Build every layer and count its stored rows, to confirm a load."""
     warehouse = Warehouse(spark, warehouse_dir)
     build.build_all_layers(warehouse, staged_tracks(spark, data_dir), DEFAULT_BUILD_TIME)
     return build.layer_row_counts(warehouse)
 
 
-def query_named_tables(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def query_named_tables(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Build and name every layer, then ask in SQL which artists have led the daily chart."""
     warehouse = Warehouse(spark, warehouse_dir)
     build.build_all_layers(warehouse, staged_tracks(spark, data_dir), DEFAULT_BUILD_TIME)
     return catalog.run_sql(warehouse, reports.CHART_LEADERS_SQL)
 
 
-def named_artist_table(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def named_artist_table(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Publish the artist dimension in the catalog and read it by its name."""
     warehouse = Warehouse(spark, warehouse_dir)
     warehouse.dim_artist.replace(_artists(spark, data_dir))
@@ -113,14 +139,18 @@ def named_artist_table(spark: SparkSession, data_dir: str, warehouse_dir: str |
     return catalog.scan_named_table(warehouse, "dim_artist")
 
 
-def write_clustered_fact(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def write_clustered_fact(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Store the fact by release year, sorted by date and artist, and summarise each year."""
     table = Warehouse(spark, warehouse_dir).fact_streams
     table.replace(_fact(spark, data_dir))
     return reports.release_year_summary(table.read())
 
 
-def write_fact_by_artist(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def write_fact_by_artist(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Store a copy of the fact in which looking up one artist or album opens only a few files."""
     table = Warehouse(spark, warehouse_dir).table(
         f"{CORE}/fact_streams_by_artist", FACT_STREAMS, cluster_by=("artist_id", "album_id")
@@ -162,14 +192,18 @@ def genre_share_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.labelled_genre_shares(totals).select("month", "genre", "share_pct")
 
 
-def upsert_dim_artist(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def upsert_dim_artist(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Store the artist dimension and merge the artists of `track_changes` into it."""
     warehouse = Warehouse(spark, warehouse_dir)
     warehouse.dim_artist.replace(_artists(spark, data_dir))
     return incremental.upsert_artists(warehouse, track_changes(spark, data_dir), DEFAULT_MERGE_TIME)
 
 
-def upsert_dim_album(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def upsert_dim_album(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Store the album dimension and merge the albums of `track_changes` into it."""
     warehouse = Warehouse(spark, warehouse_dir)
     dim_album(spark, data_dir, warehouse.root)
@@ -177,23 +211,31 @@ def upsert_dim_album(spark: SparkSession, data_dir: str, warehouse_dir: str | No
     return warehouse.dim_album.read()
 
 
-def upsert_fact_streams(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def upsert_fact_streams(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Store the star schema and merge `track_changes` into it by track and country."""
     warehouse = _with_star(spark, data_dir, warehouse_dir)
     incremental.merge_into_fact(warehouse, track_changes(spark, data_dir), DEFAULT_MERGE_TIME)
     return warehouse.fact_streams.read()
 
 
-def update_daily_top_artists(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Store the star schema and the daily mart, merge `track_changes`, and refresh touched dates."""
+def update_daily_top_artists(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Store the daily mart, merge `track_changes`, and refresh only the touched dates."""
     warehouse = _with_star(spark, data_dir, warehouse_dir)
     build.build_daily_mart(warehouse, warehouse.fact_streams.read(), warehouse.dim_artist.read())
     feed = track_changes(spark, data_dir)
     touched = incremental.merge_into_fact_and_daily_mart(warehouse, feed, DEFAULT_MERGE_TIME)
-    return build.stored_daily_mart(warehouse).withColumn("refreshed", among("release_date", touched))
+    return build.stored_daily_mart(warehouse).withColumn(
+        "refreshed", among("release_date", touched)
+    )
 
 
-def track_attribute_history(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def track_attribute_history(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Store the periods in which each changed track had one artist, album, genre and label."""
     history = changes.attribute_history(track_changes(spark, data_dir))
     return full_refresh(history, Warehouse(spark, warehouse_dir).path(f"{CORE}/track_history"))

@@ -63,7 +63,9 @@ def with_share_and_growth(totals: DataFrame, within: Sequence[str] = ()) -> Data
     return totals.withColumns(
         {
             "genre_share_pct": share_of_total("total_streams", [*within, "release_month"]),
-            "prev_month_streams": lag_previous("total_streams", [*within, "genre"], "release_month"),
+            "prev_month_streams": lag_previous(
+                "total_streams", [*within, "genre"], "release_month"
+            ),
         }
     ).withColumn(
         "mom_growth_pct", percent_change(F.col("total_streams"), F.col("prev_month_streams"))

@@ -127,7 +127,7 @@ def genre_growth(monthly: DataFrame, k: int = 20) -> DataFrame:
 
 
 def release_year_summary(fact: DataFrame) -> DataFrame:
-    """Rows, date range, artists and plays of each release year: what each folder of the fact holds."""
+    """What each year's folder of the fact holds: rows, date range, artists and plays."""
     return fact.groupBy("release_year").agg(
         F.count("*").alias("row_count"),
         F.min("release_date").alias("first_date"),
