@@ -182,9 +182,8 @@ def test_replay_adds_recovered_rows_to_the_stored_cleansed_output(spark, warehou
     )
     intake.replay_rejected(warehouse, warehouse.cleansed.read(), corrected)
     assert rows_of(warehouse.cleansed.read(), "track_id") == [("T1",), ("T2",), ("T3",)]
-    assert rows_of(intake.replay_dead_letter_table(warehouse).read(), "track_id", "error_reason") == [
-        ("T4", "mode must be 0 or 1: 2.0")
-    ]
+    failed_again = intake.replay_dead_letter_table(warehouse).read()
+    assert rows_of(failed_again, "track_id", "error_reason") == [("T4", "mode must be 0 or 1: 2.0")]
     assert warehouse.dead_letter.read().count() == 2
 
 

@@ -142,9 +142,8 @@ def test_a_merge_equals_a_rebuild_and_repeating_it_changes_nothing(spark, wareho
     untouched_files = warehouse.fact_streams.read_partitions([2000]).inputFiles()
 
     def merge():
-        return incremental.merge_into_fact_and_daily_mart(
-            warehouse, feed_frame(spark, feed), RUN_TIME
-        )
+        incremental.merge_into_fact(warehouse, feed_frame(spark, feed), RUN_TIME)
+        return incremental.refresh_daily_mart(warehouse)
 
     assert merge() == [old, new, JANUARY]
     rebuilt = star_schema(staging_frame(spark, [kept, track("moved", **moved)]), RUN_TIME)

@@ -71,9 +71,12 @@ def artist_rank_movement(tracks: DataFrame) -> DataFrame:
     return ranked.withColumns({"prev_rank": prev_rank, "movement": movement})
 
 
-def artist_chart_streaks(daily: DataFrame, max_rank: int = 5) -> DataFrame:
-    """Each artist's unbroken runs of calendar days at the top of the daily mart."""
-    listed = filter_not_null(daily, "release_date").where(F.col("rank_by_streams") <= max_rank)
+def artist_chart_streaks(tracks: DataFrame, max_rank: int = 5) -> DataFrame:
+    """Each artist's unbroken runs of calendar days at the top, ranked as in the daily mart."""
+    dated = filter_not_null(tracks, "release_date", "artist_name")
+    totals = dated.groupBy("release_date", "artist_name").agg(*sums(total_streams="stream_count"))
+    date_skew = measure_skew(dated, ["release_date"])
+    listed = top_n_per_group(totals, ["release_date"], "total_streams", max_rank, date_skew)
     # An artist has one row per day, and along a streak the day and the row number rise together.
     nth_day = F.row_number().over(Window.partitionBy("artist_name").orderBy("release_date"))
     return (
@@ -83,7 +86,7 @@ def artist_chart_streaks(daily: DataFrame, max_rank: int = 5) -> DataFrame:
             F.min("release_date").alias("start_date"),
             F.max("release_date").alias("end_date"),
             F.count("*").alias("days"),
-            F.min("rank_by_streams").alias("best_rank"),
+            F.min("rank").alias("best_rank"),
             *sums(total_streams="total_streams"),
         )
         .drop("streak")

@@ -5,8 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from trackmart.analytics import artists, charts, cube, drops, genres, sketches
 from trackmart.clock import DEFAULT_BUILD_TIME
 from trackmart.sources.inputs import landing_tracks, staged_tracks
-from trackmart.warehouse.marts import daily_top_artists
-from trackmart.warehouse.star import album_dimension, star_schema
+from trackmart.warehouse.star import album_dimension
 from trackmart.warehouse.store import Warehouse
 
 
@@ -30,8 +29,7 @@ def artist_rank_movement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def artist_chart_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each artist's unbroken runs of days in the daily top five."""
-    star = star_schema(staged_tracks(spark, data_dir), DEFAULT_BUILD_TIME)
-    return charts.artist_chart_streaks(daily_top_artists(star.fact, star.artists))
+    return charts.artist_chart_streaks(staged_tracks(spark, data_dir))
 
 
 def label_market_share(spark: SparkSession, data_dir: str) -> DataFrame:

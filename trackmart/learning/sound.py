@@ -1,6 +1,7 @@
 """Tracks that sound alike: clusters for playlists, and each track's nearest others."""
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -18,7 +19,11 @@ from trackmart.operators.neighbours import DEFAULT_CELL_SIZE, nearest_neighbours
 from trackmart.operators.rows import filter_not_null
 from trackmart.schemas import AUDIO_FEATURES
 from trackmart.session import side_by_side
-from trackmart.sources.scratch import cached, checkpointed
+from trackmart.sources.scratch import checkpointed
+
+# Grid cells in standard deviations. The last is finer than the features' own digits.
+_CELL_WIDTHS = (0.4, 0.1, 0.01, 1e-4, 1e-9)
+_MAX_HIDDEN_COST_SHARE = 0.06
 
 
 @dataclass(frozen=True)
@@ -46,20 +51,42 @@ class SoundClusters(StoredModel):
         return with_sound(tracks).select("track_id", "country", *AUDIO_FEATURES, cluster)
 
 
-def fit_sound_clusters(tracks: DataFrame, k: int = 8, starts: int = 2) -> SoundClusters:
-    """k-means on the standardised audio features: the best of a few starts."""
+def fit_sound_clusters(tracks: DataFrame, k: int = 8, starts: int = 3) -> SoundClusters:
+    """k-means on the standardised audio features: the best of a few starts.
+
+    Its many passes run over the occupied cells of a grid, each weighted by its rows, so the rows
+    themselves are read only a few times. The grid is refined until it hides little of the fit.
+    """
     sounds = with_sound(tracks).select(*AUDIO_FEATURES)
-    with cached(sounds):
-        scales = feature_scales(sounds)
-        if not any(scales):
-            return SoundClusters(scales, [scales])
-        point = F.array(*map(F.expr, scaled_features(scales)))
-        vectors = sounds.select(array_to_vector(point).alias("features"))
-        trainers = [KMeans(k=k, seed=seed, maxIter=100, tol=0.02) for seed in range(starts)]
-        fits = side_by_side(tracks.sparkSession, *(lambda t=t: t.fit(vectors) for t in trainers))
+    scales = feature_scales(sounds)
+    if not any(scales):
+        return SoundClusters(scales, [scales])
+    point = scaled_features(scales)
+    # Spark's default block solver fails when there are fewer distinct points than clusters.
+    settings = {"k": k, "maxIter": 100, "tol": 0.02, "weightCol": "rows", "solver": "row"}
+    trainers = [KMeans(seed=seed, **settings) for seed in range(starts)]
+    for cell_width in _CELL_WIDTHS:
+        cells = _grid_cells(sounds, point, cell_width)
+        fits = side_by_side(sounds.sparkSession, *(partial(each.fit, cells) for each in trainers))
         best = min(fits, key=lambda fit: fit.summary.trainingCost)
-        model = SoundClusters(scales, [centre.tolist() for centre in best.clusterCenters()])
-        return _with_all_clusters_used(model, sounds.withColumn("point", point), k)
+        (hidden_cost,) = cells.agg(F.sum("inner_cost")).first()
+        if hidden_cost <= _MAX_HIDDEN_COST_SHARE * best.summary.trainingCost:
+            break
+    model = SoundClusters(scales, [centre.tolist() for centre in best.clusterCenters()])
+    return _with_all_clusters_used(
+        model, sounds.withColumn("point", F.array(*map(F.expr, point))), k
+    )
+
+
+def _grid_cells(sounds: DataFrame, point: list[str], width: float) -> DataFrame:
+    """Each occupied cell's `rows`, their mean as `features`, and their squared distances to it."""
+    variance = " + ".join(f"var_pop({x})" for x in point)
+    cells = sounds.groupBy(*(F.floor(F.expr(x) / width) for x in point)).agg(
+        F.count("*").alias("rows"),
+        array_to_vector(F.array(*(F.avg(F.expr(x)) for x in point))).alias("features"),
+        F.expr(f"count(*) * ({variance})").alias("inner_cost"),
+    )
+    return checkpointed(cells.select("rows", "features", "inner_cost"))
 
 
 def _with_all_clusters_used(model: SoundClusters, sounds: DataFrame, k: int) -> SoundClusters:
@@ -86,7 +113,8 @@ def similar_tracks(tracks: DataFrame, k: int = 5, cell_size: int = DEFAULT_CELL_
         .groupBy(F.col("track_id").alias("id"))
         .agg(*((F.sum(name) / F.count("*")).cast("double").alias(name) for name in AUDIO_FEATURES))
     )
-    points = sounds.selectExpr("id", *scaled_features(feature_scales(sounds))).toDF(*sounds.columns)
-    return nearest_neighbours(points, AUDIO_FEATURES, k, cell_size).withColumnRenamed(
-        "id", "track_id"
-    )
+    scales = feature_scales(sounds)
+    points = sounds.selectExpr("id", *scaled_features(scales)).toDF(*sounds.columns)
+    varying = [name for name, scale in zip(AUDIO_FEATURES, scales) if scale]
+    neighbours = nearest_neighbours(points, varying or AUDIO_FEATURES[:1], k, cell_size)
+    return neighbours.withColumnRenamed("id", "track_id")

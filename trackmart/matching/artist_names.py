@@ -38,7 +38,7 @@ def similar_names(tracks: DataFrame) -> DataFrame:
 
     Every name is listed with each character taken out in turn. Two names are one edit apart
     exactly if that leaves the same text at the same position, or leaves the other name. So the
-    joins form only pairs of the result, and they carry hashes, whatever the names' length.
+    join forms only pairs of the result, and it carries hashes, whatever the names' length.
     """
     names = checkpointed(
         _spellings(tracks)
@@ -46,18 +46,19 @@ def similar_names(tracks: DataFrame) -> DataFrame:
         .agg(F.sum("row_count").alias("rows"))
         .withColumn("id", F.xxhash64("name"))
     ).where("name <> ''")
-    positions = names.selectExpr("id", "name", "explode(sequence(1, length(name))) AS position")
+    # Position 0 takes nothing out, and so lists the name itself.
+    positions = names.selectExpr("id", "name", "explode(sequence(0, length(name))) AS position")
     gaps = positions.selectExpr(
         "id",
         "position",
         "substring(name, position, 1) AS taken",
-        "xxhash64(overlay(name, '', position, 1)) AS rest",
+        "IF(position = 0, id, xxhash64(overlay(name, '', position, 1))) AS rest",
     )
-    other_gaps = gaps.withColumnsRenamed({"id": "other_id", "taken": "other_taken"})
-    replaced = gaps.join(other_gaps, ["rest", "position"]).where("taken < other_taken")
-    shortened = gaps.join(names.selectExpr("id AS rest", "id AS other_id"), "rest")
+    replaced = "a.position = b.position AND a.taken < b.taken"
+    inserted = "a.position = 0 AND b.position > 0"
+    matches = gaps.alias("a").join(gaps.alias("b").hint("merge"), "rest")
     candidates = (
-        replaced.select("id", "other_id").union(shortened.select("id", "other_id")).distinct()
+        matches.where(f"{replaced} OR {inserted}").selectExpr("a.id", "b.id AS other_id").distinct()
     )
 
     entries = names.select("id", F.struct("name", "rows").alias("entry"))

@@ -25,6 +25,7 @@ _SAMPLED_PER_CELL = 128
 # Points are shifted by less than this when cells are cut, so that equal points can be separated.
 _JITTER = 1e-7
 _QUERIES_PER_STEP = 256
+_MAX_BROADCAST_CUTS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -34,9 +35,13 @@ class _Level:
     axis: str
     slabs: int
     cuts: DataFrame
+    is_first: bool
 
     def with_cuts(self, rows: DataFrame) -> DataFrame:
-        joined = rows.join(self.cuts, "cell", "left")
+        if self.is_first:
+            joined = rows.withColumn("cuts", self.cuts.select("cuts").scalar())
+        else:
+            joined = rows.join(self.cuts, "cell", "left")
         return joined.withColumn("cuts", F.coalesce("cuts", F.array().cast("array<double>")))
 
     def descend(self, rows: DataFrame, slab: Column) -> DataFrame:
@@ -93,7 +98,7 @@ def _tile(points: DataFrame, axes: Sequence[str], cell_size: int) -> tuple[DataF
     placed = points.withColumn("cell", F.lit(0).cast("long"))
     sample = placed.sample(min(1.0, _SAMPLED_PER_CELL / cell_size), seed=0)
     cells_wanted = points.count() / cell_size
-    levels = []
+    levels, cells_so_far = [], 1
     for done, axis in enumerate(axes):
         slabs = int(cells_wanted ** (1 / (len(axes) - done)) + 0.5)
         if slabs < 2:
@@ -101,7 +106,12 @@ def _tile(points: DataFrame, axes: Sequence[str], cell_size: int) -> tuple[DataF
         cells_wanted /= slabs
         position = F.col(axis) + shift
         borders = F.percentile_approx(position, [i / slabs for i in range(1, slabs)], 100 * slabs)
-        level = _Level(axis, slabs, checkpointed(sample.groupBy("cell").agg(borders.alias("cuts"))))
+        cuts = checkpointed(sample.groupBy("cell").agg(borders.alias("cuts")))
+        cells_so_far *= slabs
+        # Upper levels have too few cells to spread a shuffle; lower ones, too many to broadcast.
+        if levels and cells_so_far <= _MAX_BROADCAST_CUTS:
+            cuts = F.broadcast(cuts)
+        level = _Level(axis, slabs, cuts, is_first=not levels)
         sample, placed = (
             level.descend(level.with_cuts(rows), _slab_of(position)) for rows in (sample, placed)
         )

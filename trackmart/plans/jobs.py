@@ -10,10 +10,8 @@ from trackmart.clock import run_time_on
 from trackmart.operators.aggregates import union_all
 from trackmart.operators.rows import distinct_periods
 from trackmart.plans import backfill, intake
-from trackmart.schemas import STAGING
 from trackmart.sources.inputs import corrected_tracks, landing_tracks
 from trackmart.sources.scratch import checkpointed
-from trackmart.sources.tables import small_frame
 from trackmart.validation.routing import collect_errors, loadable_tracks, split_valid_rejected
 from trackmart.warehouse import incremental
 from trackmart.warehouse.store import Warehouse
@@ -58,7 +56,7 @@ def dead_letter_counts(
 def load_staging(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Load each drop's cleansed CSV into staging in turn; returns what it held after each load."""
     warehouse = Warehouse(spark, warehouse_dir)
-    snapshots = [small_frame(spark, [], STAGING)]
+    snapshots = [warehouse.staging.no_rows()]
     for drop_date in intake.write_cleansed(warehouse, landing_tracks(spark, data_dir)):
         intake.load_staging(warehouse, drop_date)
         snapshots.append(checkpointed(warehouse.staging.read()))

@@ -85,7 +85,6 @@ def _assemble(lines: DataFrame, file_key: Mapping[str, Column], header_pattern:
             *_SPLIT_KEY,
             "value",
             F.monotonically_increasing_id().alias("line"),
-            text.rlike(header_pattern).alias("like_header"),
             (has_quote & text.rlike(_ENDS_INSIDE_QUOTES)).alias("from_outside"),
             (
                 ~has_quote | F.concat(F.lit('"'), text).rlike(_ENDS_INSIDE_QUOTES)
@@ -100,7 +99,8 @@ def _assemble(lines: DataFrame, file_key: Mapping[str, Column], header_pattern:
         in_split.rowsBetween(Window.unboundedPreceding, -1)
     )
     record_key = [*file_key, "header_ok", "record_number"]
-    settled = traced.join(_split_entries(traced, file_key), list(_SPLIT_KEY)).withColumns(
+    entries = _split_entries(traced, file_key, header_pattern)
+    settled = traced.join(entries, list(_SPLIT_KEY)).withColumns(
         {
             "record_number": F.col("records_before") + ended_before,
             "is_fragment": starts_inside | ends_inside,
@@ -117,10 +117,14 @@ def _assemble(lines: DataFrame, file_key: Mapping[str, Column], header_pattern:
     return records.select(*record_key, bare.alias("record_text"))
 
 
-def _split_entries(traced: DataFrame, file_key: Mapping[str, Column]) -> DataFrame:
+def _split_entries(
+    traced: DataFrame, file_key: Mapping[str, Column], header_pattern: str
+) -> DataFrame:
     """Per split: whether it starts inside quotes, the records before it, and its file's header."""
+    # Looking at the text here makes this share the lines' shuffle. A second scan would cost more,
+    # and could split the files differently if executors come or go in between.
     summaries = traced.groupBy(*_SPLIT_KEY).agg(
-        F.min_by("like_header", "line").alias("like_header"),
+        F.min_by(F.col("value").rlike(header_pattern), "line").alias("like_header"),
         F.max_by("from_outside", "line").alias("from_outside"),
         F.max_by("from_inside", "line").alias("from_inside"),
         F.count_if(~F.col("from_outside")).alias("records_from_outside"),

@@ -80,6 +80,10 @@ class Table:
         values = [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
         return [value for value in values if value != _NULL_PARTITION]
 
+    def no_rows(self) -> DataFrame:
+        """An empty DataFrame with the table's columns."""
+        return small_frame(self.spark, [], self.schema)
+
     def read(self) -> DataFrame:
         """All stored rows, with the declared column order and types."""
         return self._load([self.path])
@@ -117,12 +121,12 @@ class Table:
         # Every write names its files anew, so a folder that looks as before has received no rows.
         for value, old_entry in before.items():
             if files.first_entry(self.spark, self.partition_path(value)) == old_entry:
-                self.replace_partition(value, small_frame(self.spark, [], self.schema))
+                self.replace_partition(value, self.no_rows())
 
     def _load(self, folders: list[str]) -> DataFrame:
         present = [folder for folder in folders if files.exists(self.spark, folder)]
         if not present:
-            return small_frame(self.spark, [], self.schema)
+            return self.no_rows()
         reader = self.spark.read.options(**self.format.options, basePath=self.path)
         return self._own_columns(reader.load(present, self.format.source, self.schema))
 

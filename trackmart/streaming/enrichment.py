@@ -43,10 +43,10 @@ class ChangeEnricher(StreamJob):
             for dimension, key in ((artists, ["artist_name"]), (albums, ALBUM_KEY)):
                 rows = left_lookup(rows, dimension, key, measure_skew(changes, key))
             with cached(rows.withColumn("stream_id", surrogate_key(*STREAM_KEY))) as enriched:
+                unknown = enriched.where("artist_id IS NULL")
+                self.unknown_artists.replace_partition(batch_id, unknown)
+                # Last, because writing to a table makes Spark drop what it has cached from it.
                 self.output.store(enriched, batch_id)
-                self.unknown_artists.replace_partition(
-                    batch_id, enriched.where("artist_id IS NULL")
-                )
 
     def result(self) -> DataFrame:
         """Every change passed on so far."""

@@ -12,7 +12,7 @@ from trackmart.functions.dates import as_iso_text
 from trackmart.functions.numbers import padded_number_as
 from trackmart.functions.text import empty_as_null, stripped
 from trackmart.schemas import TRACK_COLUMNS, TRACK_TYPES
-from trackmart.validation.rules import TRACK_RULES, TRUE_TOKENS, FieldRule
+from trackmart.validation.rules import TRACK_RULES, FieldRule
 
 REASON_SEPARATOR = "; "
 MALFORMED_REASON = "malformed row"
@@ -65,7 +65,7 @@ def _typed_columns() -> dict[str, Column]:
         elif dtype == DateType():
             typed[name] = F.col(name).try_cast(dtype)
         elif dtype == BooleanType():
-            typed[name] = stripped(name).isin(*TRUE_TOKENS)
+            typed[name] = F.coalesce(F.col(name).try_cast(dtype), stripped(name).try_cast(dtype))
         else:
             typed[name] = padded_number_as(F.col(name), dtype)
     return typed

@@ -69,8 +69,7 @@ def number_rule(field: str, bounds: Check, usual: str) -> FieldRule:
 EARLIEST_RELEASE_YEAR = 1900
 
 # The accepted spellings of the explicit flag.
-FALSE_TOKENS = ("0", "false", "False")
-TRUE_TOKENS = ("1", "true", "True")
+FLAG_TOKENS = ("0", "1", "true", "false", "True", "False")
 
 # The rules for a track, with their bounds and wording, in the order that messages are reported.
 NAME_RULES = (name_rule("track_id"), name_rule("track_name"), name_rule("artist_name"))
@@ -91,8 +90,8 @@ NUMBER_RULES = (
 )
 FLAG_RULE = FieldRule(
     "explicit",
-    (check_allowed_values(FALSE_TOKENS + TRUE_TOKENS, "0 or 1"),),
-    plainly_valid=rf"^(?:{'|'.join(FALSE_TOKENS + TRUE_TOKENS)})\z",
+    (check_allowed_values(FLAG_TOKENS, "0 or 1"),),
+    plainly_valid=rf"^(?:{'|'.join(FLAG_TOKENS)})\z",
 )
 TRACK_RULES = (*NAME_RULES, DATE_RULE, *NUMBER_RULES, FLAG_RULE)
 

@@ -1,7 +1,6 @@
 """Keeping a stored warehouse current without rebuilding it. Repeating any step changes nothing."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
@@ -10,7 +9,7 @@ from pyspark.sql import functions as F
 from trackmart.operators.joins import balanced_join, join_on
 from trackmart.operators.rows import among, distinct_periods
 from trackmart.operators.skew import measure_skew
-from trackmart.schemas import ALBUM_KEY, STREAM_KEY
+from trackmart.schemas import ALBUM_KEY, STREAM_KEY, schema_of
 from trackmart.session import side_by_side
 from trackmart.sources.scratch import cached, checkpointed
 from trackmart.sources.tables import Table
@@ -64,18 +63,20 @@ def add_new_members(warehouse: Warehouse, incoming: Star) -> None:
     )
 
 
-@dataclass(frozen=True)
-class _FactMerge:
-    """A merge that is worked out but not yet stored."""
+def _stale_dates(warehouse: Warehouse) -> Table:
+    """The release dates that merges have touched since the daily mart was last refreshed."""
+    return warehouse.table("stale_release_dates", schema_of("release_date"))
 
-    dates: list[date | None]
-    """The release dates that lose or gain a row."""
-    years: set[int | None]
-    rows: DataFrame
-    """The whole of those years after the merge."""
 
+def _years_of(dates: Sequence[date | None]) -> set[int | None]:
+    return {day and day.year for day in dates}
 
-def _prepare_merge(warehouse: Warehouse, changes: DataFrame, merge_time: datetime) -> _FactMerge:
+
+def merge_into_fact(warehouse: Warehouse, changes: DataFrame, merge_time: datetime) -> None:
+    """Apply each key's winning change to the stored fact, rewriting only the years it affects.
+
+    All stored rows of a changed key go; unless it was deleted, one new row takes their place.
+    """
     winners = checkpointed(winning_changes(changes))
     incoming = star_schema(winners.where(~is_delete()), merge_time)
     add_new_members(warehouse, incoming)
@@ -86,35 +87,28 @@ def _prepare_merge(warehouse: Warehouse, changes: DataFrame, merge_time: datetim
     dated_keys = stored.select(*STREAM_KEY, "release_date")
     removed = balanced_join(dated_keys, changed_keys, how="left_semi", **on_key)
     moved = removed.select("release_date").union(incoming.fact.select("release_date"))
-    dates = distinct_periods(moved, "release_date")
-    years = {day and day.year for day in dates}
+    touched = checkpointed(moved.distinct())
+    # Noted first: once the fact is merged, nothing else tells which dates have lost rows.
+    _stale_dates(warehouse).append(touched)
+
+    years = _years_of(distinct_periods(touched, "release_date"))
     affected = stored.where(among("release_year", years))
     kept = balanced_join(affected, changed_keys, how="left_anti", **on_key)
-    return _FactMerge(dates, years, kept.unionByName(incoming.fact))
-
-
-def merge_into_fact(warehouse: Warehouse, changes: DataFrame, merge_time: datetime) -> None:
-    """Apply each key's winning change to the stored fact, rewriting only the years it affects.
-
-    All stored rows of a changed key go; unless it was deleted, one new row takes their place.
-    """
-    merge = _prepare_merge(warehouse, changes, merge_time)
-    warehouse.fact_streams.replace_partitions(merge.rows, merge.years)
-
-
-def merge_into_fact_and_daily_mart(
-    warehouse: Warehouse, changes: DataFrame, merge_time: datetime
-) -> list[date | None]:
-    """`merge_into_fact`, and rank again the release dates that it touches. Returns those dates."""
-    merge = _prepare_merge(warehouse, changes, merge_time)
-    touched = among("release_date", merge.dates)
-    refreshed = marts.daily_top_artists(merge.rows.where(touched), warehouse.dim_artist.read())
-    mart = warehouse.daily_top_artists
-    untouched = mart.read_partitions(merge.years).where(~touched)
-    # The mart goes first: once the fact is merged, a repeat could not tell which dates lost rows.
-    mart.replace_partitions(untouched.unionByName(with_release_year(refreshed)), merge.years)
-    warehouse.fact_streams.replace_partitions(merge.rows, merge.years)
-    return merge.dates
+    warehouse.fact_streams.replace_partitions(kept.unionByName(incoming.fact), years)
+
+
+def refresh_daily_mart(warehouse: Warehouse) -> list[date | None]:
+    """Rank again the release dates that merges have touched, and only those. Returns the dates."""
+    stale, mart = _stale_dates(warehouse), warehouse.daily_top_artists
+    dates = distinct_periods(stale.read(), "release_date")
+    years, is_stale = _years_of(dates), among("release_date", dates)
+    facts = warehouse.fact_streams.read_partitions(years).where(is_stale)
+    refreshed = with_release_year(marts.daily_top_artists(facts, warehouse.dim_artist.read()))
+    mart.replace_partitions(
+        mart.read_partitions(years).where(~is_stale).unionByName(refreshed), years
+    )
+    stale.replace(stale.no_rows())
+    return dates
 
 
 def latest_release(warehouse: Warehouse) -> date | None:

@@ -177,8 +177,8 @@ def top_tracks_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_artists_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top five artists of the latest release dates."""
-    daily = marts.daily_top_artists(_fact(spark, data_dir), _artists(spark, data_dir))
-    return reports.top_artists(daily)
+    fact = reports.on_latest_chart_dates(_fact(spark, data_dir))
+    return reports.top_artists(marts.daily_top_artists(fact, _artists(spark, data_dir)))
 
 
 def genre_growth_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -226,8 +226,8 @@ def update_daily_top_artists(
     """Store the daily mart, merge `track_changes`, and refresh only the touched dates."""
     warehouse = _with_star(spark, data_dir, warehouse_dir)
     build.build_daily_mart(warehouse, warehouse.fact_streams.read(), warehouse.dim_artist.read())
-    feed = track_changes(spark, data_dir)
-    touched = incremental.merge_into_fact_and_daily_mart(warehouse, feed, DEFAULT_MERGE_TIME)
+    incremental.merge_into_fact(warehouse, track_changes(spark, data_dir), DEFAULT_MERGE_TIME)
+    touched = incremental.refresh_daily_mart(warehouse)
     return build.stored_daily_mart(warehouse).withColumn(
         "refreshed", among("release_date", touched)
     )

@@ -16,6 +16,8 @@ from trackmart.session import side_by_side
 from trackmart.sources.scratch import checkpointed
 from trackmart.warehouse.star import Star
 
+TOP_ARTISTS_ROWS = 25
+
 # Each side is reduced to one row per artist before the joins, so a huge artist costs nothing extra.
 CHART_LEADERS_SQL = """
 WITH leaders AS (
@@ -96,7 +98,7 @@ def _top_of_star(star: Star, k: int) -> DataFrame:
     return top_k(rows, k, ["stream_count"], rows.drop("stream_count").columns)
 
 
-def top_artists(daily: DataFrame, max_rank: int = 5, k: int = 25) -> DataFrame:
+def top_artists(daily: DataFrame, max_rank: int = 5, k: int = TOP_ARTISTS_ROWS) -> DataFrame:
     """The first `k` rows of the daily top lists, from the latest release date backwards."""
     listed = daily.where(F.col("rank_by_streams") <= max_rank).selectExpr(
         "release_date",
@@ -109,6 +111,17 @@ def top_artists(daily: DataFrame, max_rank: int = 5, k: int = 25) -> DataFrame:
     return top_k(listed, k, ["release_date"], ["rank", "artist_name"])
 
 
+def on_latest_chart_dates(fact: DataFrame, k: int = TOP_ARTISTS_ROWS) -> DataFrame:
+    """The facts that the first `k` rows of `top_artists` can come from.
+
+    Every date with an artist gives the report a row, and dates are ranked independently, so
+    older dates need not be ranked at all.
+    """
+    dates = filter_not_null(fact, "artist_id", "release_date").select("release_date").distinct()
+    oldest_needed = top_k(dates, k, ["release_date"]).agg(F.min("release_date")).first()[0]
+    return fact.where(F.isnull("release_date") | (F.col("release_date") >= F.lit(oldest_needed)))
+
+
 def labelled_genre_shares(monthly: DataFrame) -> DataFrame:
     """Add a YYYY-MM `month` and `share_pct`, a percentage rounded once from the exact share."""
     month_total = F.sum(widened("total_streams")).over(Window.partitionBy("release_month"))
