@@ -1,16 +1,24 @@
 """The command line, in the tests' own Spark session."""
 
 import json
+from pathlib import Path
 
 from tests.builders import RUN_DATE, deliver, raw
 from trackmart.cli import main
 from trackmart.registry import JOBS
 
 
-def test_a_daily_run_can_then_be_queried(warehouse, tmp_path, capsys):
-    landing = deliver(tmp_path / "landing", RUN_DATE, [raw(artist_name="Headliner")])
-    assert main(["daily", landing, warehouse.root, str(RUN_DATE)]) == 0
-    assert json.loads(capsys.readouterr().out)["fact_rows"] == 1
+def test_a_corrected_row_can_be_published_and_queried(warehouse, tmp_path, capsys):
+    rows = [raw(), raw("T2", artist_name="Headliner", mode="major")]
+    daily = ["daily", deliver(tmp_path / "landing", RUN_DATE, rows), warehouse.root, str(RUN_DATE)]
+    assert main([*daily, "--stop-after", "extract_and_validate"]) == 0
+    assert json.loads(capsys.readouterr().out)["rejected_rows"] == 1
+
+    (dead_letter,) = Path(warehouse.dead_letter.partition_path(RUN_DATE)).glob("*.csv")
+    corrected = tmp_path / "corrected.csv"
+    corrected.write_text(dead_letter.read_text().replace("major", "1"))
+    assert main([*daily, "--corrected", str(corrected)]) == 0
+    assert json.loads(capsys.readouterr().out)["fact_rows"] == 2
     assert main(["sql", warehouse.root, "SELECT artist_name FROM {marts}.daily_top_artists"]) == 0
     assert "Headliner" in capsys.readouterr().out
 

@@ -151,6 +151,17 @@ def test_replacing_a_table_removes_old_partitions_in_any_session(spark, tmp_path
     assert rows_of(table.read()) == [(2, "b")]
 
 
+def test_a_rewrite_recovers_a_table_that_the_last_one_left_unfinished(spark, tmp_path):
+    table = Table(spark, str(tmp_path / "table"), spark.range(0).schema)
+    table.rewrite(lambda stored: stored.union(spark.range(2)))
+    with pytest.raises(PySparkException, match="power cut"):
+        table.replace(spark.range(1).selectExpr("IF(id = 0, raise_error('power cut'), id) AS id"))
+    assert rows_of(table.read()) == []
+
+    table.rewrite(lambda stored: stored.selectExpr("id + 10 AS id"))
+    assert rows_of(table.read()) == [(10,), (11,)]
+
+
 def test_scratch_space_is_the_folder_that_the_cluster_names(spark):
     assert new_folder(spark, "x").startswith(shared_folder(spark) + "/x_")
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)

@@ -74,9 +74,8 @@ def compare_drops(raw: DataFrame) -> DataFrame:
     repeated = balanced_join(
         rows, keys.where("is_repeated").select(*_DROP_KEY), _DROP_KEY, "left_semi", null_safe=True
     )
-    compared = (
-        keys.where("NOT is_repeated").drop("is_repeated").unionByName(_compare_sets(repeated))
-    )
+    single = keys.where("NOT is_repeated").drop("is_repeated")
+    compared = single.unionByName(_compare_sets(repeated))
     is_changed = F.col("change_type") == "changed"
     return compared.where(~is_changed | (F.col("changed_columns") != "")).withColumn(
         "changed_columns", F.when(is_changed, F.col("changed_columns"))
@@ -121,9 +120,8 @@ def daily_play_gains(raw: DataFrame) -> DataFrame:
         .groupBy("drop_date", "artist_name")
         .agg(F.count("*").alias("entries"), F.sum("gain").alias("plays_gained"))
     )
-    return rank_within(
-        artists, ["drop_date"], "plays_gained", skew=measure_skew(raw, ["drop_date"])
-    )
+    drop_skew = measure_skew(raw, ["drop_date"])
+    return rank_within(artists, ["drop_date"], "plays_gained", skew=drop_skew)
 
 
 def distribution_drift(raw: DataFrame, columns: Sequence[str] = DRIFT_COLUMNS) -> DataFrame:
@@ -139,11 +137,10 @@ def distribution_drift(raw: DataFrame, columns: Sequence[str] = DRIFT_COLUMNS) -
             sum_or_zero(_later(F.col("count"))).alias("after"),
         )
     )
+    totals = {"rows_before": Total("before"), "rows_after": Total("after")}
     moved = F.abs(after / F.col("rows_after") - before / F.col("rows_before"))
     return (
-        over_groups(
-            paired, group, ["value"], rows_before=Total("before"), rows_after=Total("after")
-        )
+        over_groups(paired, group, ["value"], **totals)
         .where("rows_before > 0 AND rows_after > 0")
         .groupBy(*group)
         .agg(

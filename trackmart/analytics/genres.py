@@ -14,6 +14,9 @@ from trackmart.operators.windows import Total, share_of_total
 from trackmart.schemas import AUDIO_FEATURES
 from trackmart.sources.scratch import checkpointed
 
+QUARTILES = {"p25": Fraction(1, 4), "median": Fraction(1, 2), "p75": Fraction(3, 4)}
+_PROFILE_KEY = ("genre", "feature")
+
 
 def calendar_trends(tracks: DataFrame) -> DataFrame:
     """Each genre's plays in every month since its first, with a rolling year and true growth.
@@ -63,52 +66,57 @@ def market_affinity(tracks: DataFrame) -> DataFrame:
 
 def audio_profile(tracks: DataFrame) -> DataFrame:
     """Per genre and feature: mean, spread, exact quartiles and correlation with popularity."""
-    group = ["genre", "feature"]
-    value, rows, rated = F.col("value"), F.col("rows"), F.col("rated")
-    popularity = F.col("popularity").cast("long")
-    # Features have few digits, so a count per value is small and holds all that is needed.
-    histogram = checkpointed(
+    values = accumulated(
+        checkpointed(_feature_histogram(tracks)),
+        _PROFILE_KEY,
+        "value",
+        group_sum=Total("value_sum"),
+        group_rated=Total("rated"),
+        group_rated_sum=Total("rated_sum"),
+    )
+    rows, deviation = F.col("rows"), _deviation("group_sum", "group_rows")
+    return values.groupBy(*_PROFILE_KEY).agg(
+        F.sum(rows).alias("value_count"),
+        fraction(F.sum("value_sum"), F.sum(rows)).alias("mean"),
+        F.sqrt(fraction(F.sum(rows * deviation**2), F.sum(rows) - 1)).alias("stddev"),
+        *(quantile("value", share).cast("double").alias(name) for name, share in QUARTILES.items()),
+        _popularity_correlation().alias("popularity_corr"),
+    )
+
+
+def _feature_histogram(tracks: DataFrame) -> DataFrame:
+    """Features have few digits, so one row per value is small and holds all that is needed.
+
+    `rated` counts the rows that also have a popularity.
+    """
+    value, popularity = F.col("value"), F.col("popularity").cast("long")
+    return (
         filter_not_null(tracks, "genre")
         .unpivot(["genre", "popularity"], list(AUDIO_FEATURES), "feature", "value")
         .where(value.isNotNull())
-        .groupBy(*group, "value")
+        .groupBy(*_PROFILE_KEY, "value")
         .agg(
             F.count("*").alias("rows"),
             F.count(popularity).alias("rated"),
-            F.sum(popularity).alias("popularity"),
-            F.sum(popularity * popularity).alias("popularity_squared"),
+            F.sum(popularity).alias("popularity_sum"),
+            F.sum(popularity * popularity).alias("popularity_squares"),
         )
-        .withColumns({"value_sum": value * rows, "rated_sum": value * rated})
-    )
-    spread = accumulated(
-        histogram,
-        group,
-        "value",
-        group_sum=Total("value_sum"),
-        group_rated=Total("rated"),
-        group_rated_sum=Total("rated_sum"),
+        .withColumns({"value_sum": value * F.col("rows"), "rated_sum": value * F.col("rated")})
     )
-    deviation = _deviation(value, "group_sum", "group_rows")
-    rated_deviation = _deviation(value, "group_rated_sum", "group_rated")
-    popularity_sum = widened(F.sum("popularity"))
-    popularity_squares = fraction(
-        widened(F.sum("popularity_squared")) * F.sum(rated) - popularity_sum * popularity_sum,
-        F.sum(rated),
-    )
-    correlation = F.try_divide(
-        F.sum(rated_deviation * F.col("popularity")),
-        F.sqrt(F.sum(rated * rated_deviation * rated_deviation) * popularity_squares),
-    )
-    quartiles = {"p25": Fraction(1, 4), "median": Fraction(1, 2), "p75": Fraction(3, 4)}
-    return spread.groupBy(*group).agg(
-        F.sum(rows).alias("value_count"),
-        fraction(F.sum("value_sum"), F.sum(rows)).alias("mean"),
-        F.sqrt(fraction(F.sum(rows * deviation * deviation), F.sum(rows) - 1)).alias("stddev"),
-        *(quantile("value", share).cast("double").alias(name) for name, share in quartiles.items()),
-        correlation.alias("popularity_corr"),
+
+
+def _popularity_correlation() -> Column:
+    """Aggregate: Pearson's r over the rated rows; null if either side has no variation."""
+    deviation = _deviation("group_rated_sum", "group_rated")
+    rated, total = F.sum("rated"), widened(F.sum("popularity_sum"))
+    popularity_variation = fraction(
+        widened(F.sum("popularity_squares")) * rated - total * total, rated
     )
+    value_variation = F.sum(F.col("rated") * deviation**2)
+    covariation = F.sum(deviation * F.col("popularity_sum"))
+    return F.try_divide(covariation, F.sqrt(value_variation * popularity_variation))
 
 
-def _deviation(value: Column, total: str, count: str) -> Column:
+def _deviation(total: str, count: str) -> Column:
     """value - total / count, subtracted in decimals so that a constant feature gives exactly 0."""
-    return fraction(value * F.col(count) - F.col(total), F.col(count))
+    return fraction(F.col("value") * F.col(count) - F.col(total), F.col(count))

@@ -14,6 +14,7 @@ from trackmart.plans.supplier_files import SupplierIngest
 from trackmart.quality.gate import QualityGateError
 from trackmart.registry import JOBS
 from trackmart.session import build_session
+from trackmart.sources.landing import read_corrections
 from trackmart.warehouse.catalog import run_sql
 from trackmart.warehouse.store import Warehouse
 
@@ -40,6 +41,7 @@ def _daily(options: argparse.Namespace) -> None:
         options.date,
         resume=options.resume,
         stop_after=options.stop_after,
+        corrected=read_corrections(spark, options.corrected) if options.corrected else None,
         namespace=options.namespace,
         retry_delay_seconds=options.retry_delay,
     )
@@ -96,6 +98,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("date", type=date.fromisoformat, help="run date, YYYY-MM-DD")
     run.add_argument("--resume", action="store_true", help="skip the tasks that have finished")
     run.add_argument("--stop-after", choices=daily.TASKS, default=daily.TASKS[-1])
+    run.add_argument("--corrected", help="dead-letter CSV, fixed by hand, to add to the drop")
     run.add_argument("--retry-delay", type=float, default=300, help="seconds before the one retry")
 
     ingest = add("ingest", _ingest, "load the supplier files not loaded yet", folders, results)

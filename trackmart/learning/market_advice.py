@@ -7,7 +7,7 @@ is the same as multiplying by the profiles' Gram matrix, so no pair of artists i
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType
 
@@ -41,10 +41,11 @@ def recommend_markets(tracks: DataFrame, per_artist: int = 3) -> DataFrame:
     return profiles.mapInArrow(_adviser(affinity, markets, per_artist), _ADVICE)
 
 
-def _profiles(traits: DataFrame, established: list) -> DataFrame:
+def _profiles(traits: DataFrame, established: list[Row]) -> DataFrame:
     """Each artist's unit vector over the established traits, markets first."""
     schema = schema_of(kind=StringType(), trait=StringType(), index=IntegerType())
     numbered = ({**row.asDict(), "index": index} for index, row in enumerate(established))
+    # MIN_TRAIT_SHARE allows fewer than MAX_GRAM_SIZE traits, which also bounds each artist's list.
     numbers = F.broadcast(small_frame(traits.sparkSession, numbered, schema))
     strengths = (
         traits.join(numbers, ["kind", "trait"], "left")

@@ -5,7 +5,7 @@ on the effects. An effect is reported as the factor by which it multiplies plays
 """
 
 import numpy as np
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType
 
@@ -43,7 +43,7 @@ def artist_market_effects(
     return effects.select("kind", "name", "row_count", F.exp("effect").alias("multiplier"))
 
 
-def _totals(pairs: DataFrame, key: str, *more) -> DataFrame:
+def _totals(pairs: DataFrame, key: str, *more: Column) -> DataFrame:
     return pairs.groupBy(key).agg(
         F.sum("rows").alias("row_count"), F.sum("excess").alias("excess"), *more
     )
@@ -77,7 +77,7 @@ def _solve_through_countries(pairs: DataFrame, countries: list[Row], penalty: fl
     explained = F.aggregate(
         "markets",
         F.lit(0.0),
-        lambda total, market: total + market["value"] * effect_of[market["index"]]
+        lambda total, market: total + market["value"] * effect_of[market["index"]],
     )
     artist_effects = artists.select(
         F.lit("artist"), "artist_name", "row_count", (F.col("excess") - explained) / resistance

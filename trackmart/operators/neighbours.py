@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from trackmart.operators.rows import first_rows_per_key
@@ -69,6 +69,7 @@ def nearest_neighbours(
     for level in levels:
         visitors = _visit_slabs(visitors, level)
     visitors = visitors.where("cell <> home").select("cell", "id", *axes, "reach")
+    # Renamed to themselves, so that Spark can tell the two sides of the cogroup apart.
     hosts = at_home.select(*residents.columns).toDF(*residents.columns)
     elsewhere = (
         _by_cell(visitors)
@@ -82,7 +83,7 @@ def nearest_neighbours(
     )
 
 
-def _by_cell(rows: DataFrame):
+def _by_cell(rows: DataFrame) -> GroupedData:
     # The search costs far more than its input size suggests, so tasks are not merged by size.
     return rows.repartition(shuffle_tasks(rows.sparkSession), "cell").groupBy("cell")
 
@@ -155,6 +156,7 @@ def _cell_search(axes: Sequence[str], k: int):
         exists = np.empty((len(here), k), dtype=bool)
         for start in range(0, len(here), _QUERIES_PER_STEP):
             step = slice(start, start + _QUERIES_PER_STEP)
+            # Orders the hosts like their distance, less a term that is the same for all of them.
             remoteness = half_norms - (here[step] - centre) @ centred.T
             rows = np.arange(len(remoteness))
             if queries is hosts:

@@ -1,6 +1,6 @@
 """Projections, filters, deduplication and ordering shared by the models and reports."""
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, Window
@@ -54,6 +54,11 @@ def audit_timestamp(rows: DataFrame, name: str, run_time: datetime) -> DataFrame
     return rows.withColumn(name, F.lit(run_time))
 
 
+def sort_key(order: Sequence[str]) -> Column:
+    """One value that compares like the columns in ascending order, nulls last."""
+    return F.struct(*(part for name in order for part in (F.isnull(name), name)))
+
+
 def first_row_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's whole first row by ascending `order`, nulls last.
 
@@ -67,10 +72,11 @@ def last_row_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
     return _row_per_key(rows, keys, order, F.max_by)
 
 
-def _row_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick) -> DataFrame:
-    place = F.struct(*(part for name in order for part in (F.isnull(name), name)))
+def _row_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick: Callable[..., Column]
+) -> DataFrame:
     rest = F.struct(*(name for name in rows.columns if name not in keys))
-    picked = rows.groupBy(*keys).agg(pick(rest, place).alias("_row"))
+    picked = rows.groupBy(*keys).agg(pick(rest, sort_key(order)).alias("_row"))
     return picked.select(*keys, "_row.*").select(*rows.columns)
 
 

@@ -69,15 +69,24 @@ def log_failure(task: str, run_date: date, error: Exception) -> None:
 class DailyRun:
     """One date's run. It has a method for each of `TASKS`, which returns the task's outcome."""
 
-    def __init__(self, warehouse: Warehouse, landing_dir: str, run_date: date):
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        landing_dir: str,
+        run_date: date,
+        corrected: DataFrame | None = None,
+    ):
         self.warehouse = warehouse
         self.landing_dir = landing_dir
         self.run_date = run_date
+        self.corrected = corrected
         self.journal = RunJournal(warehouse, run_date)
 
     def extract_and_validate(self) -> dict[str, Any]:
         """Route the drop's rows to the cleansed and the dead-letter output."""
-        return intake.extract_and_validate(self.warehouse, self.landing_dir, self.run_date)
+        return intake.extract_and_validate(
+            self.warehouse, self.landing_dir, self.run_date, self.corrected
+        )
 
     def load_staging(self) -> dict[str, Any]:
         """Replace staging with the cleansed rows."""
@@ -124,6 +133,7 @@ def run_daily(
     *,
     resume: bool = False,
     stop_after: str = TASKS[-1],
+    corrected: DataFrame | None = None,
     namespace: str | None = None,
     retry_delay_seconds: float = 0,
     on_failure: FailureHandler = log_failure,
@@ -133,8 +143,11 @@ def run_daily(
     With `resume`, tasks that the journal shows as finished are skipped. A task that fails is
     retried once and then raises `TaskFailedError`. A failed check raises `QualityGateError` and
     leaves the published tables as they were. Either way, `on_failure` is told first.
+
+    To publish rows that were rejected and then fixed by hand, run their date again with them as
+    `corrected`.
     """
-    run = DailyRun(Warehouse(spark, warehouse_dir, namespace), landing_dir, run_date)
+    run = DailyRun(Warehouse(spark, warehouse_dir, namespace), landing_dir, run_date, corrected)
     journal = run.journal
     wanted = TASKS[: TASKS.index(stop_after) + 1]
     if not resume:

@@ -33,15 +33,20 @@ DROP_COUNTS = schema_of(
 )
 
 
-def extract_and_validate(warehouse: Warehouse, landing_dir: str, run_date: date) -> dict[str, int]:
+def extract_and_validate(
+    warehouse: Warehouse, landing_dir: str, run_date: date, corrected: DataFrame | None = None
+) -> dict[str, int]:
     """Judge a drop and replace its cleansed and dead-letter outputs. Returns the row counts.
 
     Records of the wrong width are rejected, and their text is kept in `warehouse.malformed`.
+    `corrected` dead-letter rows of this date are judged along with the drop.
     """
     path = landing.drop_path(warehouse.spark, landing_dir, run_date)
     if path is None:
         raise FileNotFoundError(f"no drop for {run_date} in {landing_dir}")
     raw = landing.read_drop(warehouse.spark, path).withColumn("drop_date", F.lit(run_date))
+    if corrected is not None:
+        raw = union_all(raw, resubmitted(corrected).where(F.col("drop_date") == run_date))
     with cached(collect_errors(raw)) as checked:
         malformed_rows = F.count("record_text").alias("malformed_rows")
         counts = checked.agg(*outcome_counts(), malformed_rows).first().asDict()
@@ -52,9 +57,8 @@ def extract_and_validate(warehouse: Warehouse, landing_dir: str, run_date: date)
             lambda: warehouse.dead_letter.replace_partition(run_date, rejected),
         )
         if counts["malformed_rows"] or warehouse.malformed.exists():
-            warehouse.malformed.replace_partition(
-                run_date, rejected.where("record_text IS NOT NULL")
-            )
+            malformed = rejected.where("record_text IS NOT NULL")
+            warehouse.malformed.replace_partition(run_date, malformed)
     if counts["rejected_rows"]:
         log.warning(
             "%s: %d of %d rows rejected", run_date, counts["rejected_rows"], counts["total_rows"]
@@ -133,9 +137,8 @@ def archive_drop(warehouse: Warehouse, landing_dir: str, run_date: date) -> bool
     if path is None:
         log.warning("%s: no drop in %s, nothing archived", run_date, landing_dir)
         return False
-    warehouse.archive.replace_partition(
-        run_stamp(run_date), landing.read_drop(warehouse.spark, path)
-    )
+    drop = landing.read_drop(warehouse.spark, path)
+    warehouse.archive.replace_partition(run_stamp(run_date), drop)
     return True
 
 

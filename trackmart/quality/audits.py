@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from trackmart.functions.keys import KEY_SEPARATOR, NULL_KEY_PART, surrogate_key
 from trackmart.operators.aggregates import sum_or_zero, union_all
-from trackmart.operators.rows import filter_not_null
+from trackmart.operators.rows import filter_not_null, sort_key
 from trackmart.schemas import ALBUM_KEY, STREAM_KEY
 from trackmart.warehouse.star import ALBUM_TRACK_ORDER, Star
 
@@ -87,12 +87,9 @@ def reconcile_layers(
 def surrogate_key_collisions(tracks: DataFrame) -> DataFrame:
     """Different albums, or different track markets, that get the same surrogate key."""
     parts = ("first_part", "second_part")
-    pairs = union_all(
-        filter_not_null(tracks, "album_name").select(F.lit("album_id"), *ALBUM_KEY).toDF(
-            "key_name", *parts
-        ),
-        tracks.select(F.lit("stream_id"), *STREAM_KEY).toDF("key_name", *parts),
-    )
+    albums = filter_not_null(tracks, "album_name").select(F.lit("album_id"), *ALBUM_KEY)
+    markets = tracks.select(F.lit("stream_id"), *STREAM_KEY)
+    pairs = albums.union(markets).toDF("key_name", *parts)
     # Joined text can be read in a second way only if a part holds the separator or stands for null.
     joined = F.concat(*parts)
     ambiguous = joined.isNull() | joined.contains(KEY_SEPARATOR) | joined.contains(NULL_KEY_PART)
@@ -108,11 +105,10 @@ def surrogate_key_collisions(tracks: DataFrame) -> DataFrame:
 
 def album_attribute_conflicts(tracks: DataFrame) -> DataFrame:
     """Albums whose tracks disagree on label or genre, and the rows that the dimension overrules."""
-    place = F.struct(*(part for name in ALBUM_TRACK_ORDER for part in (F.isnull(name), name)))
     variants = (
         filter_not_null(tracks, "album_name")
         .groupBy(*ALBUM_KEY, "label", "genre")
-        .agg(F.count("*").alias("rows"), F.min(place).alias("place"))
+        .agg(F.count("*").alias("rows"), F.min(sort_key(ALBUM_TRACK_ORDER)).alias("place"))
     )
     # Wrapped in a struct, null counts as a value of its own.
     albums = variants.groupBy(*ALBUM_KEY).agg(

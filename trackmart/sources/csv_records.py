@@ -80,25 +80,18 @@ def _assemble(lines: DataFrame, file_key: Mapping[str, Column], header_pattern:
     in_split = Window.partitionBy(*_SPLIT_KEY).orderBy("line")
     text = F.col("value")
     has_quote = text.contains('"')
-    traced = _chain(
-        lines.select(
-            *_SPLIT_KEY,
-            "value",
-            F.monotonically_increasing_id().alias("line"),
-            (has_quote & text.rlike(_ENDS_INSIDE_QUOTES)).alias("from_outside"),
-            (
-                ~has_quote | F.concat(F.lit('"'), text).rlike(_ENDS_INSIDE_QUOTES)
-            ).alias("from_inside"),
-        ),
-        in_split,
-    )
+    each_line = {
+        "line": F.monotonically_increasing_id(),
+        "from_outside": has_quote & text.rlike(_ENDS_INSIDE_QUOTES),
+        "from_inside": ~has_quote | F.concat(F.lit('"'), text).rlike(_ENDS_INSIDE_QUOTES),
+    }
+    traced = _chain(lines.select(*_SPLIT_KEY, "value").withColumns(each_line), in_split)
+
     entered_inside = F.col("entered_inside")
     ends_inside = F.when(entered_inside, F.col("from_inside")).otherwise(F.col("from_outside"))
     starts_inside = F.coalesce(F.lag(ends_inside).over(in_split), entered_inside)
-    ended_before = F.count_if(~ends_inside).over(
-        in_split.rowsBetween(Window.unboundedPreceding, -1)
-    )
-    record_key = [*file_key, "header_ok", "record_number"]
+    earlier_lines = in_split.rowsBetween(Window.unboundedPreceding, -1)
+    ended_before = F.count_if(~ends_inside).over(earlier_lines)
     entries = _split_entries(traced, file_key, header_pattern)
     settled = traced.join(entries, list(_SPLIT_KEY)).withColumns(
         {
@@ -106,6 +99,8 @@ def _assemble(lines: DataFrame, file_key: Mapping[str, Column], header_pattern:
             "is_fragment": starts_inside | ends_inside,
         }
     )
+
+    record_key = [*file_key, "header_ok", "record_number"]
     pieces = F.sort_array(F.collect_list(F.struct("path", "split", "line", "value")))
     stitched = (
         settled.where("is_fragment")

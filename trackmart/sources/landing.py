@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trackmart.schemas import TRACK_COLUMNS, raw_schema
+from trackmart.schemas import CORRECTED_TRACKS, TRACK_COLUMNS, raw_schema
 from trackmart.sources import files
 from trackmart.sources.csv_records import BAD_HEADER, LINE_OPTIONS, positioned_lines, read_records
 from trackmart.sources.tables import CSV_DIALECT
@@ -70,6 +70,12 @@ def _read_drop_in_splits(spark: SparkSession, path: str) -> DataFrame:
     return records.where(is_data).select(*TRACK_COLUMNS, "record_text")
 
 
+def read_corrections(spark: SparkSession, path: str) -> DataFrame:
+    """Dead-letter CSV that was corrected by hand, with its header and audit columns intact."""
+    reader = spark.read.options(**CSV_DIALECT, enforceSchema=False, mode="FAILFAST")
+    return reader.csv(path, CORRECTED_TRACKS)
+
+
 def supplier_lines(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The lines of all supplier files, for `supplier_records`."""
     return positioned_lines(spark.read.options(**_SUPPLIER_OPTIONS).text(landing_dir))
@@ -102,9 +108,8 @@ def supplier_records(lines: DataFrame) -> DataFrame:
 
 def _unescaped(text: Column) -> Column:
     """Undo percent escapes. A plus sign in a path stands for itself, not for a space."""
-    return F.url_decode(
-        F.regexp_replace(F.regexp_replace(text, r"%(?!\p{XDigit}{2})", "%25"), r"\+", "%2B")
-    )
+    literal_percents = F.regexp_replace(text, r"%(?!\p{XDigit}{2})", "%25")
+    return F.url_decode(F.regexp_replace(literal_percents, r"\+", "%2B"))
 
 
 def read_landing_csv(spark: SparkSession, landing_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Stored tables: a folder, a declared schema and a layout, on Spark's plain file sources."""
 
-from collections.abc import Collection, Iterable, Mapping
-from dataclasses import dataclass, field
+import dataclasses
+from collections.abc import Callable, Collection, Iterable, Mapping
 from typing import Any
 
 import pyarrow as pa
@@ -15,12 +15,12 @@ from trackmart.sources import files
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
-@dataclass(frozen=True)
+@dataclasses.dataclass(frozen=True)
 class FileFormat:
     """A Spark file source with the options that make it read back what it wrote."""
 
     source: str
-    options: Mapping[str, Any] = field(default_factory=dict)
+    options: Mapping[str, Any] = dataclasses.field(default_factory=dict)
 
 
 PARQUET = FileFormat("parquet")
@@ -49,7 +49,7 @@ def small_frame(
     )
 
 
-@dataclass(frozen=True)
+@dataclasses.dataclass(frozen=True)
 class Table:
     """A table in a folder. It reads as empty until it is first written.
 
@@ -97,6 +97,21 @@ class Table:
         writer = self._writer(self._laid_out(rows)).option("partitionOverwriteMode", "static")
         writer.save(self.path, mode="overwrite")
 
+    def rewrite(self, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Replace all rows with `change(stored rows)`, and return that with all its columns.
+
+        Overwriting starts by removing the old files, so the new rows first go to a copy beside
+        the table. If the table is then left unfinished, the next call starts from that copy.
+        """
+        copy = dataclasses.replace(self, path=f"{self.path}_last_rewrite")
+        if copy._is_complete() and not self._is_complete():
+            self.replace(copy.read())
+        rows = change(self.read())
+        copy = dataclasses.replace(copy, schema=rows.schema)
+        copy.replace(rows)
+        self.replace(copy.read())
+        return copy.read()
+
     def append(self, rows: DataFrame) -> None:
         """Add rows in new files, leaving the stored files as they are."""
         self._writer(self._laid_out(rows)).save(self.path, mode="append")
@@ -123,6 +138,9 @@ class Table:
             if files.first_entry(self.spark, self.partition_path(value)) == old_entry:
                 self.replace_partition(value, self.no_rows())
 
+    def _is_complete(self) -> bool:
+        return files.exists(self.spark, f"{self.path}/_SUCCESS")
+
     def _load(self, folders: list[str]) -> DataFrame:
         present = [folder for folder in folders if files.exists(self.spark, folder)]
         if not present:

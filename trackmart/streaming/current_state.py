@@ -1,22 +1,23 @@
 """Tables that follow the change feed: a copy of the changed tracks, and the monthly genre mart."""
 
+from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackmart.clock import DEFAULT_MERGE_TIME
 from trackmart.operators.aggregates import union_all
 from trackmart.operators.joins import balanced_join
 from trackmart.operators.rows import among, distinct_periods
-from trackmart.operators.skew import measure_skew
+from trackmart.operators.skew import KeySkew, measure_skew
 from trackmart.schemas import MONTHLY_GENRE_TRENDS, STREAM_KEY, TRACK_COLUMNS, schema_of
 from trackmart.sources.scratch import cached
 from trackmart.streaming.base import StreamJob
 from trackmart.streaming.logs import DEFAULT_MAX_DELTAS, WinnerLog
 from trackmart.warehouse import marts
+from trackmart.warehouse.build import stored_monthly_mart, years_of
 from trackmart.warehouse.changes import is_delete
-from trackmart.warehouse.star import stream_facts
+from trackmart.warehouse.star import keyed_tracks
 from trackmart.warehouse.store import Warehouse
 
 _WINNERS = schema_of(*TRACK_COLUMNS, "change_id", "changed_at", "op", "batch_id")
@@ -64,8 +65,8 @@ class LiveGenreTrends(StreamJob):
         return self.warehouse.fact_streams.read()
 
     @cached_property
-    def _on_key(self) -> dict:
-        return {"keys": STREAM_KEY, "null_safe": True, "skew": measure_skew(self._fact, STREAM_KEY)}
+    def _key_skew(self) -> KeySkew:
+        return measure_skew(self._fact, STREAM_KEY)
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         if not self.versions.partition_names():
@@ -74,42 +75,33 @@ class LiveGenreTrends(StreamJob):
             self.overlay.store(batch, batch_id)
             months = self._touched_months(batch, batch_id)
         recounted = marts.genre_month_totals(self._current_facts(months))
-        carried = self.versions.read_partitions([batch_id - 1]).where(
-            ~among("release_month", months)
-        )
-        totals = recounted.unionByName(carried.select(*recounted.columns))
+        previous = self.versions.read_partitions([batch_id - 1]).select(*recounted.columns)
+        totals = recounted.unionByName(previous.where(~among("release_month", months)))
         self._store_version(marts.with_share_and_growth(totals), batch_id)
         latest = self.versions.read_partitions([batch_id])
         self.warehouse.monthly_genre_trends.replace(marts.newest_month_first(latest))
 
     def result(self) -> DataFrame:
         """The stored mart."""
-        return marts.newest_month_first(self.warehouse.monthly_genre_trends.read())
+        return stored_monthly_mart(self.warehouse)
 
     def _store_version(self, mart: DataFrame, batch_id: int) -> None:
         """Batches build on these copies, so a stop while the mart is replaced loses nothing."""
         self.versions.replace_partitions(mart.withColumn("batch_id", F.lit(batch_id)))
 
-    def _touched_months(self, batch: DataFrame, batch_id: int) -> list:
-        dated_key = (*STREAM_KEY, "release_date")
-        known = union_all(
-            self._fact.select(*dated_key), self.overlay.read(batch_id).select(*dated_key)
-        )
-        left = balanced_join(
-            known, batch.select(*STREAM_KEY).distinct(), how="left_semi", **self._on_key
-        )
-        dates = union_all(left, batch.select(*dated_key))
-        return distinct_periods(
-            dates.select(F.trunc("release_date", "month").alias("month")), "month"
-        )
+    def _match_keys(self, facts: DataFrame, changes: DataFrame, how: str) -> DataFrame:
+        keys = changes.select(*STREAM_KEY).distinct()
+        return balanced_join(facts, keys, STREAM_KEY, how, null_safe=True, skew=self._key_skew)
+
+    def _touched_months(self, batch: DataFrame, batch_id: int) -> list[date | None]:
+        known = union_all(self._fact, self.overlay.read(before_batch=batch_id))
+        replaced = self._match_keys(known.select(*STREAM_KEY, "release_date"), batch, "left_semi")
+        months = union_all(replaced, batch).select(F.trunc("release_date", "month").alias("month"))
+        return distinct_periods(months, "month")
 
-    def _current_facts(self, months: list) -> DataFrame:
+    def _current_facts(self, months: list[date | None]) -> DataFrame:
         winners = self.overlay.read()
-        in_months = among("release_month", months)
-        in_years = among("release_year", {month and month.year for month in months})
-        stored = self._fact.where(in_years & in_months).select(*marts.GENRE_MONTH_INPUTS)
-        unchanged = balanced_join(
-            stored, winners.select(*STREAM_KEY), how="left_anti", **self._on_key
-        )
-        changed = stream_facts(winners.where(~is_delete()), DEFAULT_MERGE_TIME).where(in_months)
-        return unchanged.unionByName(changed.select(*marts.GENRE_MONTH_INPUTS))
+        in_months = among("release_year", years_of(months)) & among("release_month", months)
+        stored = self._fact.where(in_months).select(*marts.GENRE_MONTH_INPUTS)
+        changed = keyed_tracks(winners.where(~is_delete())).where(in_months).select(*stored.columns)
+        return self._match_keys(stored, winners, "left_anti").unionByName(changed)

@@ -1,5 +1,6 @@
 """Storing the star schema and the marts, and reading them back."""
 
+from collections.abc import Iterable
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
@@ -41,6 +42,11 @@ def with_release_year(rows: DataFrame) -> DataFrame:
     return rows.withColumn("release_year", F.year("release_date"))
 
 
+def years_of(dates: Iterable[date | None]) -> set[int | None]:
+    """The partitions of the fact and the daily mart that hold some release dates."""
+    return {None if day is None else day.year for day in dates}
+
+
 def build_daily_mart(warehouse: Warehouse, fact: DataFrame, artists: DataFrame) -> None:
     """Replace the stored daily artist mart."""
     warehouse.daily_top_artists.replace(with_release_year(marts.daily_top_artists(fact, artists)))

@@ -14,7 +14,7 @@ from trackmart.session import side_by_side
 from trackmart.sources.scratch import cached, checkpointed
 from trackmart.sources.tables import Table
 from trackmart.warehouse import marts
-from trackmart.warehouse.build import with_release_year
+from trackmart.warehouse.build import with_release_year, years_of
 from trackmart.warehouse.changes import is_delete, winning_changes
 from trackmart.warehouse.star import Star, album_dimension, artist_dimension, star_schema
 from trackmart.warehouse.store import Warehouse
@@ -25,29 +25,31 @@ def upsert_artists(warehouse: Warehouse, changes: DataFrame, merge_time: datetim
 
     Returns the new dimension with each row's `action`: inserted, replaced or kept.
     """
-    stored = warehouse.dim_artist.read().withColumn("incoming", F.lit(False))
     incoming = artist_dimension(changes.where(~is_delete()), merge_time)
     action = (
         F.when(F.bool_and("incoming"), "inserted")
         .when(F.bool_or("incoming"), "replaced")
         .otherwise("kept")
     )
-    merged = checkpointed(
-        stored.unionByName(incoming.withColumn("incoming", F.lit(True)))
-        .groupBy("artist_id", "artist_name")
-        .agg(F.max_by("updated_at", "incoming").alias("updated_at"), action.alias("action"))
-    )
-    warehouse.dim_artist.replace(merged)
-    return merged
+
+    def merged(stored: DataFrame) -> DataFrame:
+        return (
+            stored.withColumn("incoming", F.lit(False))
+            .unionByName(incoming.withColumn("incoming", F.lit(True)))
+            .groupBy("artist_id", "artist_name")
+            .agg(F.max_by("updated_at", "incoming").alias("updated_at"), action.alias("action"))
+        )
+
+    return warehouse.dim_artist.rewrite(merged)
 
 
 def upsert_albums(warehouse: Warehouse, changes: DataFrame, merge_time: datetime) -> None:
     """Replace stored albums, by id, with those that the feed's surviving tracks describe."""
     incoming = album_dimension(winning_changes(changes).where(~is_delete()), merge_time)
     with cached(incoming):
-        kept = warehouse.dim_album.read().join(incoming, "album_id", "left_anti")
-        # The table is about to be overwritten, so the new rows must no longer depend on it.
-        warehouse.dim_album.replace(checkpointed(kept.unionByName(incoming)))
+        warehouse.dim_album.rewrite(
+            lambda stored: stored.join(incoming, "album_id", "left_anti").unionByName(incoming)
+        )
 
 
 def add_new_members(warehouse: Warehouse, incoming: Star) -> None:
@@ -68,10 +70,6 @@ def _stale_dates(warehouse: Warehouse) -> Table:
     return warehouse.table("stale_release_dates", schema_of("release_date"))
 
 
-def _years_of(dates: Sequence[date | None]) -> set[int | None]:
-    return {day and day.year for day in dates}
-
-
 def merge_into_fact(warehouse: Warehouse, changes: DataFrame, merge_time: datetime) -> None:
     """Apply each key's winning change to the stored fact, rewriting only the years it affects.
 
@@ -91,7 +89,7 @@ def merge_into_fact(warehouse: Warehouse, changes: DataFrame, merge_time: dateti
     # Noted first: once the fact is merged, nothing else tells which dates have lost rows.
     _stale_dates(warehouse).append(touched)
 
-    years = _years_of(distinct_periods(touched, "release_date"))
+    years = years_of(distinct_periods(touched, "release_date"))
     affected = stored.where(among("release_year", years))
     kept = balanced_join(affected, changed_keys, how="left_anti", **on_key)
     warehouse.fact_streams.replace_partitions(kept.unionByName(incoming.fact), years)
@@ -101,7 +99,7 @@ def refresh_daily_mart(warehouse: Warehouse) -> list[date | None]:
     """Rank again the release dates that merges have touched, and only those. Returns the dates."""
     stale, mart = _stale_dates(warehouse), warehouse.daily_top_artists
     dates = distinct_periods(stale.read(), "release_date")
-    years, is_stale = _years_of(dates), among("release_date", dates)
+    years, is_stale = years_of(dates), among("release_date", dates)
     facts = warehouse.fact_streams.read_partitions(years).where(is_stale)
     refreshed = with_release_year(marts.daily_top_artists(facts, warehouse.dim_artist.read()))
     mart.replace_partitions(

@@ -2,7 +2,7 @@ WITH tracks AS ${warehouse.merged_tracks},
 touched AS (
     SELECT staged.release_date
     FROM staged_tracks AS staged
-    JOIN track_changes AS change
+    SEMI JOIN track_changes AS change
         ON staged.track_id = change.track_id AND staged.country IS NOT DISTINCT FROM change.country
     UNION
     SELECT release_date FROM ${warehouse.incoming_tracks}

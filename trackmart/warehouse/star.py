@@ -75,20 +75,25 @@ def date_dimension(tracks: DataFrame) -> DataFrame:
     )
 
 
-def stream_facts(tracks: DataFrame, run_time: datetime) -> DataFrame:
-    """One fact row per track row, with its own key and those of its artist and album.
+def keyed_tracks(tracks: DataFrame) -> DataFrame:
+    """`typed_tracks`, each with its own key and those of its artist and album.
 
     A dimension's id is a hash of names that the track already carries. Computing it in place
     gives what a lookup would, without shuffling the widest table twice on skewed keys.
     """
-    keyed = typed_tracks(tracks).withColumns(
+    return typed_tracks(tracks).withColumns(
         {
             "stream_id": surrogate_key(*schemas.STREAM_KEY),
             "artist_id": foreign_key("artist_name"),
             "album_id": foreign_key(*schemas.ALBUM_KEY),
         }
     )
-    return audit_timestamp(keyed, "loaded_at", run_time).select(*schemas.FACT_STREAMS.names)
+
+
+def stream_facts(tracks: DataFrame, run_time: datetime) -> DataFrame:
+    """The fact: one row per track row, with keys in place of the artist's and album's details."""
+    stamped = audit_timestamp(keyed_tracks(tracks), "loaded_at", run_time)
+    return stamped.select(*schemas.FACT_STREAMS.names)
 
 
 @dataclass(frozen=True)
