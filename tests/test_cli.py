@@ -3,7 +3,7 @@
 import json
 from pathlib import Path
 
-from tests.builders import RUN_DATE, deliver, raw
+from tests.builders import RUN_DATE, deliver, raw, staging_frame, track
 from trackmart.cli import main
 from trackmart.registry import JOBS
 
@@ -39,6 +39,13 @@ def test_a_job_stores_in_the_warehouse_and_writes_its_result(
     assert spark.read.parquet(output).count() == warehouse.dim_artist.read().count() > 0
 
 
+def test_an_audit_shows_layers_that_are_behind_staging(spark, warehouse, tmp_path):
+    warehouse.staging.replace(staging_frame(spark, [track()]))
+    output = str(tmp_path / "totals")
+    assert main(["audit", warehouse.root, "totals", "--output", output]) == 0
+    assert spark.read.parquet(output).collect() == [(2023, 1000, 0, 0, 0, 0, 0)]
+
+
 def test_every_job_is_listed_with_its_purpose(capsys):
     assert main(["jobs"]) == 0
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(JOBS)

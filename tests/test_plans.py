@@ -168,7 +168,8 @@ def test_outputs_without_rows_still_have_their_header(spark, warehouse, landing_
         return [file.read_text() for file in Path(table.partition_path(day)).glob("*.csv")]
 
     header = ",".join(TRACK_COLUMNS)
-    assert rows_of(intake.validate_drops(warehouse, landing_dir))[0] == (EARLIER, 1, 1, 0)
+    counts = daily.validate_drops(spark, landing_dir, warehouse.root)
+    assert rows_of(counts)[0] == (EARLIER, 1, 1, 0)
     assert lines(warehouse.dead_letter, EARLIER) == [f"{header},error_reason,ingestion_timestamp\n"]
     intake.write_cleansed(warehouse, landing_frame(spark, [raw("")]))
     assert lines(warehouse.cleansed, RUN_DATE) == [f"{header}\n"]

@@ -54,7 +54,8 @@ def test_any_text_survives_being_stored_as_csv(spark, warehouse):
     "whole_file_limit", [landing.MAX_WHOLE_FILE_BYTES, 0], ids=["whole", "split"]
 )
 def test_a_drop_reads_the_same_whole_and_in_splits(spark, tmp_path, line_end, whole_file_limit):
-    rows = [*hostile_rows(200, seed=2), dict.fromkeys(TRACK_COLUMNS)]
+    like_the_header = dict(zip(TRACK_COLUMNS, TRACK_COLUMNS))
+    rows = [*hostile_rows(200, seed=2), dict.fromkeys(TRACK_COLUMNS), like_the_header]
     malformed = ["too,short", " ", ",".join("x" * 20), 'one,"two\nlines"']
     deliver(tmp_path, RUN_DATE, [*rows, "", *malformed], line_end=line_end)
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "999"}):
@@ -108,7 +109,7 @@ def test_supplier_files_are_judged_one_by_one(spark, tmp_path):
     (parts / "part-0").write_text(csv_record(TRACK_COLUMNS, quoting=csv.QUOTE_ALL) + '\nT2,"two\n')
     (parts / "part-1").write_text('parts"' + "," * 17 + "\n")
 
-    records = landing.read_landing_csv(spark, str(tmp_path))
+    records = landing.store_landing_records(spark, str(tmp_path), new_folder(spark, "records"))
     assert rows_of(records, "file_name", "status", "track_name", "record_text") == [
         ("good 100%+.csv", "malformed", None, "a,b"),
         ("good 100%+.csv", "ok", "Song", None),

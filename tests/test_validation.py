@@ -150,9 +150,11 @@ def test_shortcuts_never_pass_what_the_checks_would_reject(spark):
     rows = frame(spark, [(text,) for text in texts], "text string")
     rows = rows.withColumns({rule.field: F.col("text") for rule in TRACK_RULES})
     shortened = [rule for rule in TRACK_RULES if rule.plainly_valid]
-    with_shortcut = F.array(*(rule.message for rule in shortened))
-    without = F.array(*(replace(rule, plainly_valid=None).message for rule in shortened))
-    assert rows.where(with_shortcut != without).select("text").collect() == []
+    missed = (
+        F.when(F.col("text").rlike(rule.plainly_valid), replace(rule, plainly_valid=None).message)
+        for rule in shortened
+    )
+    assert rows.select("text", F.coalesce(*missed).alias("message")).dropna().collect() == []
 
 
 def test_numbers_are_the_finite_plain_floats_of_python(spark):

@@ -11,13 +11,21 @@ from pyspark.sql import DataFrame
 
 from trackmart.plans import daily
 from trackmart.plans.supplier_files import SupplierIngest
+from trackmart.quality.audits import integrity_tests, reconcile_warehouse
 from trackmart.quality.gate import QualityGateError
 from trackmart.registry import JOBS
 from trackmart.session import build_session
 from trackmart.sources.landing import read_corrections
+from trackmart.warehouse.build import layer_row_counts, stored_star
 from trackmart.warehouse.catalog import run_sql
 from trackmart.warehouse.store import Warehouse
 
+AUDITS = {
+    "counts": layer_row_counts,
+    "keys": lambda warehouse: integrity_tests(stored_star(warehouse)),
+    "totals": reconcile_warehouse,
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
@@ -59,6 +67,11 @@ def _sql(options: argparse.Namespace) -> None:
     _deliver(run_sql(warehouse, options.statement), options)
 
 
+def _audit(options: argparse.Namespace) -> None:
+    warehouse = Warehouse(build_session(), options.warehouse)
+    _deliver(AUDITS[options.audit](warehouse), options)
+
+
 def _job(options: argparse.Namespace) -> None:
     job = JOBS[options.name]
     stores = "warehouse_dir" in inspect.signature(job).parameters
@@ -108,6 +121,10 @@ def _parser() -> argparse.ArgumentParser:
     sql.add_argument("warehouse", help="root folder of the warehouse")
     sql.add_argument("statement", help="Spark SQL; {core} and {marts} stand for the namespaces")
 
+    audit = add("audit", _audit, "check a stored warehouse without changing it", results)
+    audit.add_argument("warehouse", help="root folder of the warehouse")
+    audit.add_argument("audit", choices=AUDITS, help="rows per layer, key tests or play totals")
+
     job = add("job", _job, "run a ready-made job on a folder of Parquet tables", results)
     job.add_argument("name", choices=JOBS, metavar="name", help="as listed by `jobs`")
     job.add_argument("data", help="folder of input tables")

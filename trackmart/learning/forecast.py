@@ -18,7 +18,7 @@ def forecast_genre_streams(
     """
     usable = filter_not_null(monthly, "release_month").where("total_streams >= 0")
     totals = checkpointed(usable.select("genre", "release_month", "total_streams"))
-    latest = F.lit(totals.agg(F.max("release_month")).first()[0]).cast("date")
+    latest = totals.agg(F.max("release_month")).scalar()
 
     genre = Window.partitionBy("genre")
     x, y, weight = F.col("x"), F.col("y"), F.col("weight")

@@ -21,6 +21,9 @@ from trackmart.sources.tables import small_frame
 # codes from being recommended, and lets both kinds together fit in a Gram matrix.
 MIN_TRAIT_SHARE = 2 / (MAX_GRAM_SIZE - 1)
 
+# A shared genre says more about two artists than a shared market does.
+_GENRE_WEIGHT = 4
+
 _ADVICE = "artist_name string, rank int, country string, score double"
 
 
@@ -47,10 +50,12 @@ def _profiles(traits: DataFrame, established: list[Row]) -> DataFrame:
     numbered = ({**row.asDict(), "index": index} for index, row in enumerate(established))
     # MIN_TRAIT_SHARE allows fewer than MAX_GRAM_SIZE traits, which also bounds each artist's list.
     numbers = F.broadcast(small_frame(traits.sparkSession, numbered, schema))
+    log_plays = F.log1p(F.sum(F.col("stream_count").cast("double")))
+    weight = F.when(F.col("kind") == "genre", _GENRE_WEIGHT).otherwise(1)
     strengths = (
         traits.join(numbers, ["kind", "trait"], "left")
-        .groupBy("artist_name", "index")
-        .agg(F.log1p(F.sum(F.col("stream_count").cast("double"))).alias("value"))
+        .groupBy("artist_name", "kind", "index")
+        .agg((weight * log_plays).alias("value"))
     )
     # A faint trait that all artists share gives those with no other one the overall best markets.
     shared = F.struct(F.lit(len(established)).alias("index"), F.lit(1.0).alias("value"))

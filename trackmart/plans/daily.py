@@ -9,6 +9,7 @@ import time
 from collections.abc import Callable
 from contextlib import suppress
 from datetime import date
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -216,6 +217,22 @@ def _published_figures(warehouse: Warehouse) -> dict[str, int]:
     return counts | fact_figures
 
 
+def validate_drops(spark: SparkSession, landing_dir: str, warehouse_dir: str) -> DataFrame:
+    """Run only the first task of every dated drop, and report each one's row counts.
+
+    That task touches nothing shared, so the drops go side by side. Each run can be resumed later.
+    """
+
+    def validate(run_date: date) -> dict[str, Any]:
+        run_daily(spark, landing_dir, warehouse_dir, run_date, stop_after=TASKS[0])
+        journal = RunJournal(Warehouse(spark, warehouse_dir), run_date)
+        return {"drop_date": run_date, **journal.outcomes[TASKS[0]]}
+
+    runs = (partial(validate, run_date) for run_date in drop_dates(spark, landing_dir))
+    reports = small_frame(spark, side_by_side(spark, *runs), RUN_REPORT)
+    return reports.select("drop_date", "total_rows", "valid_rows", "rejected_rows")
+
+
 def refresh_warehouse(
     spark: SparkSession, landing_dir: str, warehouse_dir: str, **options: Any
 ) -> DataFrame:

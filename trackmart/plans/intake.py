@@ -3,20 +3,18 @@
 import logging
 from collections.abc import Sequence
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
 
 from trackmart.functions.text import empty_as_null
 from trackmart.operators.aggregates import union_all
 from trackmart.operators.rows import distinct_periods
-from trackmart.schemas import DEAD_LETTER, TRACK_COLUMNS, schema_of
+from trackmart.schemas import DEAD_LETTER, TRACK_COLUMNS
 from trackmart.session import side_by_side
 from trackmart.sources import landing
 from trackmart.sources.scratch import cached, checkpointed
-from trackmart.sources.tables import CSV, Table, small_frame
+from trackmart.sources.tables import CSV, Table
 from trackmart.validation.routing import (
     collect_errors,
     outcome_counts,
@@ -28,10 +26,6 @@ from trackmart.warehouse.store import Warehouse
 
 log = logging.getLogger(__name__)
 
-DROP_COUNTS = schema_of(
-    "drop_date", total_rows=LongType(), valid_rows=LongType(), rejected_rows=LongType()
-)
-
 
 def extract_and_validate(
     warehouse: Warehouse, landing_dir: str, run_date: date, corrected: DataFrame | None = None
@@ -66,15 +60,6 @@ def extract_and_validate(
     return counts
 
 
-def validate_drops(warehouse: Warehouse, landing_dir: str) -> DataFrame:
-    """`extract_and_validate` for every dated drop, with one row of counts for each."""
-    dates = landing.drop_dates(warehouse.spark, landing_dir)
-    runs = (partial(extract_and_validate, warehouse, landing_dir, day) for day in dates)
-    counts = side_by_side(warehouse.spark, *runs)
-    records = ({"drop_date": day, **figures} for day, figures in zip(dates, counts))
-    return small_frame(warehouse.spark, records, DROP_COUNTS)
-
-
 def write_cleansed(warehouse: Warehouse, raw: DataFrame) -> list[date]:
     """Replace the cleansed CSV of every drop in `raw`, in one pass. Returns the drops' dates."""
     valid, _ = split_valid_rejected(collect_errors(raw))

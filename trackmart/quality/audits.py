@@ -8,6 +8,7 @@ from trackmart.operators.aggregates import sum_or_zero, union_all
 from trackmart.operators.rows import filter_not_null, sort_key
 from trackmart.schemas import ALBUM_KEY, STREAM_KEY
 from trackmart.warehouse.star import ALBUM_TRACK_ORDER, Star
+from trackmart.warehouse.store import Warehouse
 
 REQUIRED_FACT_COLUMNS = ("track_id", "artist_id", "album_id", "release_date")
 
@@ -84,6 +85,12 @@ def reconcile_layers(
     )
 
 
+def reconcile_warehouse(warehouse: Warehouse) -> DataFrame:
+    """`reconcile_layers` for the tables as stored, which shows a mart that has fallen behind."""
+    layers = (warehouse.staging, warehouse.fact_streams, *warehouse.mart_tables.values())
+    return reconcile_layers(*(table.read() for table in layers))
+
+
 def surrogate_key_collisions(tracks: DataFrame) -> DataFrame:
     """Different albums, or different track markets, that get the same surrogate key."""
     parts = ("first_part", "second_part")

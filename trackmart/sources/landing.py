@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from trackmart.schemas import CORRECTED_TRACKS, TRACK_COLUMNS, raw_schema
 from trackmart.sources import files
 from trackmart.sources.csv_records import BAD_HEADER, LINE_OPTIONS, positioned_lines, read_records
-from trackmart.sources.tables import CSV_DIALECT
+from trackmart.sources.tables import CSV_DIALECT, Table
 
 _DROP_PREFIX = "drop_date="
 
@@ -120,3 +120,11 @@ def read_landing_csv(spark: SparkSession, landing_dir: str) -> DataFrame:
     """
     records = supplier_records(supplier_lines(spark, landing_dir)).where("record_number > 0")
     return records.select("file_name", "status", *TRACK_COLUMNS, "record_text")
+
+
+def store_landing_records(spark: SparkSession, landing_dir: str, path: str) -> DataFrame:
+    """Store `read_landing_csv` with one folder per status, so that the bad records are at hand."""
+    records = read_landing_csv(spark, landing_dir)
+    table = Table(spark, path, records.schema, partition_by=("status",))
+    table.replace(records)
+    return table.read()

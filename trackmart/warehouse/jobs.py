@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from trackmart.clock import DEFAULT_BUILD_TIME, DEFAULT_MERGE_TIME
 from trackmart.operators.rows import among, audit_timestamp
 from trackmart.schemas import FACT_STREAMS
+from trackmart.session import side_by_side
 from trackmart.sources.inputs import staged_tracks, track_changes
 from trackmart.sources.tables import full_refresh
 from trackmart.warehouse import build, catalog, changes, incremental, marts, reports, star
@@ -99,6 +100,7 @@ def daily_top_artists(
     """Rebuild the mart that ranks all artists for each release date."""
     warehouse = Warehouse(spark, warehouse_dir)
     build.build_daily_mart(warehouse, _fact(spark, data_dir), _artists(spark, data_dir))
+    catalog.publish_names(warehouse)
     return build.stored_daily_mart(warehouse)
 
 
@@ -108,6 +110,7 @@ def monthly_genre_trends(
     """Rebuild the mart of plays, sound, reach, share and growth per month and genre."""
     warehouse = Warehouse(spark, warehouse_dir)
     build.build_monthly_mart(warehouse, _fact(spark, data_dir))
+    catalog.publish_names(warehouse)
     return build.stored_monthly_mart(warehouse)
 
 
@@ -224,8 +227,14 @@ def update_daily_top_artists(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Store the daily mart, merge `track_changes`, and refresh only the touched dates."""
-    warehouse = _with_star(spark, data_dir, warehouse_dir)
-    build.build_daily_mart(warehouse, warehouse.fact_streams.read(), warehouse.dim_artist.read())
+    warehouse = Warehouse(spark, warehouse_dir)
+    side_by_side(
+        spark,
+        lambda: build.build_star(warehouse, staged_tracks(spark, data_dir), DEFAULT_BUILD_TIME),
+        lambda: build.build_daily_mart(
+            warehouse, _fact(spark, data_dir), _artists(spark, data_dir)
+        ),
+    )
     incremental.merge_into_fact(warehouse, track_changes(spark, data_dir), DEFAULT_MERGE_TIME)
     touched = incremental.refresh_daily_mart(warehouse)
     return build.stored_daily_mart(warehouse).withColumn(

@@ -10,7 +10,7 @@ from trackmart.functions.arithmetic import percentage, widened
 from trackmart.functions.dates import month_label
 from trackmart.operators.aggregates import distinct_counts, sum_or_zero, sums
 from trackmart.operators.joins import balanced_join
-from trackmart.operators.rows import filter_not_null, top_k
+from trackmart.operators.rows import among, filter_not_null, top_k
 from trackmart.operators.skew import measure_skew
 from trackmart.session import side_by_side
 from trackmart.sources.scratch import checkpointed
@@ -117,9 +117,9 @@ def on_latest_chart_dates(fact: DataFrame, k: int = TOP_ARTISTS_ROWS) -> DataFra
     Every date with an artist gives the report a row, and dates are ranked independently, so
     older dates need not be ranked at all.
     """
-    dates = filter_not_null(fact, "artist_id", "release_date").select("release_date").distinct()
-    oldest_needed = top_k(dates, k, ["release_date"]).agg(F.min("release_date")).first()[0]
-    return fact.where(F.isnull("release_date") | (F.col("release_date") >= F.lit(oldest_needed)))
+    dates = filter_not_null(fact, "artist_id").select("release_date").distinct()
+    latest = top_k(dates, k, ["release_date"]).collect()
+    return fact.where(among("release_date", [day for (day,) in latest]))
 
 
 def labelled_genre_shares(monthly: DataFrame) -> DataFrame:
