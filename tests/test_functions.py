@@ -14,12 +14,7 @@ from pyspark.sql.types import DecimalType
 from tests.builders import NO_BREAK_SPACE, WIDE_SPACE, frame, session_settings
 from tests.compare import rows_of
 from trackmart.clock import run_time_of, utc_date
-from trackmart.functions.arithmetic import (
-    duration_minutes,
-    exact_mean,
-    percent_change,
-    rounded_ratio,
-)
+from trackmart.functions.arithmetic import duration_minutes, exact_mean, percent_change
 from trackmart.functions.dates import date_parts, month_label
 from trackmart.functions.keys import NULL_KEY_PART, foreign_key, surrogate_key
 from trackmart.functions.text import FIELD_PADDING, folded, is_padded, stripped
@@ -58,9 +53,23 @@ def test_a_mean_just_under_a_half_is_rounded_only_once(spark):
     assert values.agg(exact_mean("x", DecimalType(5, 3))).first()[0] == Decimal("0.000")
 
 
-def test_a_ratio_too_large_for_its_type_is_null(spark):
-    ratios = (rounded_ratio(F.lit(n), F.lit(1000), DecimalType(5, 2)) for n in (999_994, 999_995))
-    assert tuple(spark.range(1).select(*ratios).first()) == (Decimal("999.99"), None)
+def test_means_round_halves_away_from_zero_and_are_null_when_too_large(spark):
+    groups = {
+        "half up": [1] + [0] * 7,
+        "half down": [-1] + [0] * 7,
+        "just fits": [1000] * 165 + [999],
+        "too large": [1000] * 199 + [999],
+        "no values": [None],
+    }
+    rows = [(name, x) for name, values in groups.items() for x in values]
+    means = frame(spark, rows, "name string, x smallint").groupBy("name")
+    assert dict(means.agg(exact_mean("x", DecimalType(5, 2))).collect()) == {
+        "half up": Decimal("0.13"),
+        "half down": Decimal("-0.13"),
+        "just fits": Decimal("999.99"),
+        "too large": None,
+        "no values": None,
+    }
 
 
 def test_field_padding_is_what_python_strips():

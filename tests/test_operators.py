@@ -29,7 +29,7 @@ from trackmart.operators.windows import (
     over_groups,
 )
 
-NO_HOT_KEYS = KeySkew(1, {})
+NO_HOT_KEYS = KeySkew(("key",), 1, {})
 
 
 @pytest.fixture(scope="module")
@@ -111,6 +111,11 @@ def test_joins_that_would_repeat_the_copied_side_are_refused(skewed):
         balanced_join(skewed, skewed, ["key"], "full")
 
 
+def test_a_measurement_of_other_keys_is_refused(skewed):
+    with pytest.raises(ValueError, match="was measured on"):
+        over_groups(skewed, ["value"], ["n"], NO_HOT_KEYS, number=RowNumber())
+
+
 def test_first_and_last_rows_are_whole_rows_with_null_last(spark):
     rows = frame(
         spark, [("a", None, "x"), ("a", 2, None), ("a", 3, "z")], "key string, n int, tag string"

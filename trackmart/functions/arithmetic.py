@@ -4,6 +4,8 @@ Spark's `avg` and decimal division round to a working scale first, and a second
 then tip a value just under a half the wrong way. These functions divide whole numbers instead.
 """
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
@@ -16,29 +18,22 @@ def widened(count: Column | str) -> Column:
     return (F.col(count) if isinstance(count, str) else count).cast("decimal(20,0)")
 
 
-def rounded_ratio(numerator: Column, denominator: Column, dtype: DecimalType) -> Column:
-    """The exact quotient rounded to `dtype`; null if the divisor is 0 or the result too large.
-
-    The denominator is a whole number and the numerator has at most `dtype.scale` places.
-    """
-    unit = 10**dtype.scale
-    dividend = (numerator.cast(DecimalType(32, dtype.scale)) * unit).cast("decimal(33,0)")
-    divisor = F.nullif(denominator.cast("decimal(30,0)"), F.lit(0))
-    # Doubling the remainder reaches the next multiple exactly when it is at least a half.
-    nudged = dividend + dividend % divisor
-    return ((nudged - nudged % divisor) / (divisor * unit)).try_cast(dtype)
-
-
 def exact_mean(column: str, dtype: DecimalType) -> Column:
-    """Aggregate: the unweighted mean of a score or audio feature, rounded once to `dtype`."""
+    """Aggregate: the mean of a score or audio feature as `dtype`; null if it does not fit."""
     # Eight digits hold every such column and are the most that Spark still sums as 64-bit integers.
     total = F.sum(F.col(column).cast(DecimalType(8, dtype.scale)))
-    return rounded_ratio(total, F.count(column), dtype)
+    halves = whole_quotient((total * 10**dtype.scale).cast("long") * 2, F.count(column))
+    return _from_halves(halves, dtype)
 
 
 def percentage(part: Column, whole: Column, dtype: DecimalType = PERCENT) -> Column:
-    """100 * part / whole; null when the whole is null or 0."""
-    return rounded_ratio(widened(part) * 100, whole, dtype)
+    """100 * part / whole for two whole numbers; null when the whole is null or 0."""
+    unit = 10**dtype.scale
+    dividend = widened(part) * (100 * unit)
+    divisor = F.nullif(whole, F.lit(0)).cast("decimal(30,0)")
+    # Doubling the remainder reaches the next multiple exactly when it is at least a half.
+    nudged = dividend + dividend % divisor
+    return ((nudged - nudged % divisor) / (divisor * unit)).cast(dtype)
 
 
 def percent_change(current: Column, previous: Column) -> Column:
@@ -57,6 +52,11 @@ def whole_quotient(dividend: Column, divisor: Column | int) -> Column:
 
 
 def duration_minutes(milliseconds: Column) -> Column:
-    """Milliseconds as minutes to two places. It runs on every fact row, so it stays in integers."""
-    hundredths = whole_quotient(milliseconds, 600) + whole_quotient(milliseconds % 600, 300)
-    return (widened(hundredths) * F.expr("0.01")).cast("decimal(22,2)")
+    """Milliseconds as minutes to two places; 300 of them are half a hundredth."""
+    return _from_halves(whole_quotient(milliseconds, 300), DecimalType(22, 2))
+
+
+def _from_halves(halves: Column, dtype: DecimalType) -> Column:
+    """Round a value given in whole halves of the last place: an odd half counts as a full unit."""
+    units = halves - whole_quotient(halves, 2)
+    return (widened(units) * F.lit(Decimal(10) ** -dtype.scale)).try_cast(dtype)

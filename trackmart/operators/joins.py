@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackmart.operators.skew import KeySkew, measure_skew
+from trackmart.operators.skew import KeySkew, given_or_measured
 
 _SALT = "_salt"
 
@@ -34,9 +34,9 @@ def balanced_join(
     """
     if how not in _SUPPORTED:
         raise ValueError(f"how must be one of {_SUPPORTED}, not {how!r}")
-    skew = skew or measure_skew(rows, keys)
+    skew = given_or_measured(skew, rows, keys)
     if skew.has_hot_keys:
-        tasks = skew.tasks_for(keys)
+        tasks = skew.tasks()
         # A retried task salts its rows the same way; the input split tells identical rows apart.
         salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), tasks)
         rows = rows.withColumn(_SALT, salt)

@@ -32,8 +32,9 @@ def _bucket(keys: Sequence[str], buckets: int) -> Column:
 
 @dataclass(frozen=True)
 class KeySkew:
-    """Which hash buckets of a key are hot, and over how many tasks each should be spread."""
+    """Which hash buckets of some key columns are hot, and over how many tasks to spread each."""
 
+    keys: tuple[str, ...]
     buckets: int
     tasks_per_hot_bucket: Mapping[int, int]
 
@@ -42,13 +43,15 @@ class KeySkew:
         """Whether any key has to be split."""
         return bool(self.tasks_per_hot_bucket)
 
-    def tasks_for(self, keys: Sequence[str]) -> Column:
+    def is_hot(self) -> Column:
+        """Whether a row's key is in a hot bucket."""
+        return _bucket(self.keys, self.buckets).isin(list(self.tasks_per_hot_bucket))
+
+    def tasks(self) -> Column:
         """The number of tasks that a row's key is spread over: 1 unless it is hot."""
-        pairs = ", ".join(
-            f"{bucket}, {tasks}" for bucket, tasks in self.tasks_per_hot_bucket.items()
-        )
-        tasks = F.try_element_at(F.expr(f"map({pairs})"), _bucket(keys, self.buckets))
-        return F.coalesce(tasks, F.lit(1))
+        pairs = ", ".join(f"{bucket}, {n}" for bucket, n in self.tasks_per_hot_bucket.items())
+        tasks = F.try_element_at(F.expr(f"map({pairs})"), _bucket(self.keys, self.buckets))
+        return F.when(self.is_hot(), tasks).otherwise(1)
 
 
 def measure_skew(rows: DataFrame, keys: Sequence[str]) -> KeySkew:
@@ -65,4 +68,13 @@ def measure_skew(rows: DataFrame, keys: Sequence[str]) -> KeySkew:
     min_hot_rows = int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(DEFAULT_MIN_HOT_ROWS)))
     limit = max(min_hot_rows, 2 * even_share)
     hot = {bucket: math.ceil(size / even_share) for bucket, size in largest.items() if size > limit}
-    return KeySkew(buckets, hot)
+    return KeySkew(tuple(keys), buckets, hot)
+
+
+def given_or_measured(skew: KeySkew | None, rows: DataFrame, keys: Sequence[str]) -> KeySkew:
+    """A caller's own measurement of these keys, or else a new one."""
+    if skew is None:
+        return measure_skew(rows, keys)
+    if skew.keys != tuple(keys):
+        raise ValueError(f"skew was measured on {skew.keys}, not on {tuple(keys)}")
+    return skew

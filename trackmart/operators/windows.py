@@ -1,8 +1,8 @@
 """Window functions that never put a whole large group into one task.
 
-`over_groups` measures the groups first. If all are small it is a plain Spark window. Otherwise
-the rows are cut into ordered slices of even size, each slice is windowed on its own, and what a
-slice needs from the ones before it (a row count, a sum, a last value) is worked out from the
+`over_groups` measures the groups first, and gives the ordinary ones a plain Spark window. The rows
+of hot groups are cut into ordered slices of even size, each slice is windowed on its own, and what
+a slice needs from the ones before it (a row count, a sum, a last value) is worked out from the
 slices' first and last rows and handed back to it.
 """
 
@@ -15,13 +15,15 @@ from pyspark.sql import functions as F
 
 from trackmart.functions.arithmetic import fraction, widened
 from trackmart.operators.joins import join_on
-from trackmart.operators.skew import KeySkew, measure_skew, shuffle_tasks
+from trackmart.operators.skew import KeySkew, given_or_measured, shuffle_tasks
 from trackmart.sources.scratch import checkpointed
 
 _SLICE = "_slice"
 _POSITION = "_position"
 
-# Slices are hashed onto tasks, which only comes out even with several slices per task.
+# Hot rows are cut finer than a task's even share of the table, to keep the cluster busy while
+# they are worked on alone, but never into more than a few slices for each task that it has.
+_SLICES_PER_SHARE = 8
 _SLICES_PER_TASK = 2
 
 
@@ -165,13 +167,19 @@ def over_groups(
     No keys make the whole table one group. `skew` saves computing `rows` twice: measure it on
     the table that they are aggregated from, whose groups are at least as large.
     """
+    most_slices = shuffle_tasks(rows.sparkSession) * _SLICES_PER_TASK
     if not keys:
         whole = rows.withColumn("_whole", F.lit(True))
-        return _over_slices(whole, ["_whole"], order, measures).drop("_whole")
-    if (skew or measure_skew(rows, keys)).has_hot_keys:
-        return _over_slices(rows, keys, order, measures)
+        return _over_slices(whole, ["_whole"], order, measures, most_slices).drop("_whole")
+
+    skew = given_or_measured(skew, rows, keys)
     group = Window.partitionBy(*keys).orderBy(*order)
-    return rows.withColumns({name: measure.within(group) for name, measure in measures.items()})
+    plain = {name: measure.within(group) for name, measure in measures.items()}
+    if not skew.has_hot_keys:
+        return rows.withColumns(plain)
+    slice_count = min(most_slices, _SLICES_PER_SHARE * sum(skew.tasks_per_hot_bucket.values()))
+    hot = _over_slices(rows.where(skew.is_hot()), keys, order, measures, slice_count)
+    return rows.where(~skew.is_hot()).withColumns(plain).unionByName(hot)
 
 
 def _over_slices(
@@ -179,8 +187,8 @@ def _over_slices(
     keys: Sequence[str],
     order: Sequence[Column | str],
     measures: Mapping[str, Measure],
+    slice_count: int,
 ) -> DataFrame:
-    slice_count = shuffle_tasks(rows.sparkSession) * _SLICES_PER_TASK
     part = Window.partitionBy(_SLICE, *keys).orderBy(*order)
     # Slice borders are sampled. The checkpoint fixes them for both readers below.
     sliced = checkpointed(
@@ -234,7 +242,7 @@ def top_n_per_group(
     rows: DataFrame, keys: Sequence[str], measure: str, n: int, skew: KeySkew | None = None
 ) -> DataFrame:
     """Each group's rows with a `rank` of at most `n`. Ties can make that more than `n` rows."""
-    skew = skew or measure_skew(rows, keys)
+    skew = given_or_measured(skew, rows, keys)
     if skew.has_hot_keys:
         # Only a task's own top n can be in the group's top n, which leaves few rows to slice.
         in_task = Window.partitionBy(*keys, "_task").orderBy(F.desc_nulls_first(measure))

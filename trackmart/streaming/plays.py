@@ -17,8 +17,8 @@ from trackmart.streaming.logs import ChangeLog, with_change_date
 from trackmart.warehouse.changes import CHANGE_ORDER, is_delete
 from trackmart.warehouse.store import Warehouse
 
-WINDOW_HOURS = 24
-SLIDE_HOURS = 6
+_LENGTH = "24 hours"
+_SLIDE = "6 hours"
 
 _READING = ("change_id", *STREAM_KEY, "artist_name", "changed_at")
 
@@ -85,14 +85,17 @@ class TrendingArtists(PlayGains):
     def refresh_from(self, first_day: date) -> None:
         super().refresh_from(first_day)
         # Windows that start on the day before still reach into the first day.
-        first_window_day = first_day - timedelta(hours=WINDOW_HOURS)
+        first_window_day = first_day - timedelta(days=1)
         gains = filter_not_null(self.gains.read(), "artist_name", "plays_gained").where(
             F.col("change_date") >= first_window_day
         )
         totals = _window_totals(gains).where(F.col("window_date") >= first_window_day)
-        day_skew = measure_skew(gains, ["change_date"])
+        windows = gains.select(
+            F.window("changed_at", _LENGTH, _SLIDE)["start"].alias("window_start")
+        )
+        skew = measure_skew(windows, ["window_start"])
         self.chart.replace_partitions(
-            top_n_per_group(totals, ["window_start"], "plays_gained", self.chart_size, day_skew)
+            top_n_per_group(totals, ["window_start"], "plays_gained", self.chart_size, skew)
         )
 
     def result(self) -> DataFrame:
@@ -103,9 +106,8 @@ class TrendingArtists(PlayGains):
 def _window_totals(gains: DataFrame) -> DataFrame:
     # Summed per step first, so that it is the steps and not the gains that enter four windows.
     total = F.sum("plays_gained").alias("plays_gained")
-    length, slide = f"{WINDOW_HOURS} hours", f"{SLIDE_HOURS} hours"
-    steps = gains.groupBy(F.window("changed_at", slide).alias("step"), "artist_name").agg(total)
-    windows = steps.groupBy(F.window("step.start", length, slide), "artist_name").agg(total)
+    steps = gains.groupBy(F.window("changed_at", _SLIDE).alias("step"), "artist_name").agg(total)
+    windows = steps.groupBy(F.window("step.start", _LENGTH, _SLIDE), "artist_name").agg(total)
     start = F.col("window.start")
     return windows.withColumns(
         {"window_start": start, "window_date": utc_date(start)}
