@@ -52,8 +52,8 @@ def empty_dir(tmp_path_factory) -> str:
 
 @pytest.fixture
 def new_warehouse(spark, tmp_path):
-    """Makes empty warehouses, each with a namespace of its own."""
-    return lambda: Warehouse(spark, str(tmp_path / f"warehouse_{uuid.uuid4().hex}"))
+    """Makes empty warehouses, each with a namespace of its own and a space in its path."""
+    return lambda: Warehouse(spark, str(tmp_path / f"ware house {uuid.uuid4().hex}"))
 
 
 @pytest.fixture

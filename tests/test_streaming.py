@@ -1,5 +1,6 @@
 """Streams end the same whatever the batches, the arrival order, the stops and the crashes."""
 
+import os
 import random
 from functools import partial
 
@@ -56,9 +57,10 @@ def test_shuffled_batches_with_a_crash_give_the_specified_result(
 
     # The last batch is tiny, so that most of what is stored has to be carried over.
     for number, arrived in enumerate([rows[:150], rows[150:-3], rows[-3:]]):
-        write_parquet(
-            tmp_path / f"{source}.parquet" / f"{number}.parquet", arrived, INPUT_SCHEMAS[source]
-        )
+        file = tmp_path / f"{source}.parquet" / f"{number}.parquet"
+        write_parquet(file, arrived, INPUT_SCHEMAS[source])
+        a_month_older_each_time = file.stat().st_mtime - number * 30 * 86_400
+        os.utime(file, (a_month_older_each_time, a_month_older_each_time))
         stream = stream_input(spark, str(tmp_path), source)
         if number == 1:
             with pytest.raises(StreamingQueryException, match="power cut"):

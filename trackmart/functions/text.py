@@ -30,4 +30,4 @@ def is_padded(text: Column | str) -> Column:
 
 def folded(name: Column | str) -> Column:
     """A name in lower case, stripped, with each run of white space as one space."""
-    return F.lower(F.trim(F.regexp_replace(name, f"[{WHITE_SPACE}]+", " ")))
+    return F.lower(F.trim(F.regexp_replace(name, r"\p{IsWhite_Space}+", " ")))

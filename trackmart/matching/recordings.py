@@ -26,17 +26,15 @@ def duplicate_recordings(tracks: DataFrame, max_gap_ms: int = 2000) -> DataFrame
             "duration_ms",
             "track_id",
         )
-        .distinct()
     ).where("folded_artist <> '' AND folded_title <> ''")
     skew = measure_skew(listings, _TITLE)
-    order = ["duration_ms", "track_id"]
     length, shorter = F.col("duration_ms"), F.col("shorter")
-    paired = over_groups(listings, _TITLE, order, skew, shorter=Previous("duration_ms"))
-    stepped = paired.withColumn(
-        "start", F.when(shorter.isNull() | (length - shorter > max_gap_ms), length)
-    )
+    paired = over_groups(listings, _TITLE, [length], skew, shorter=Previous("duration_ms"))
+    starts = shorter.isNull() | (length - shorter > max_gap_ms)
+    marked = paired.withColumn("start", F.when(starts, length))
+    starter_first = [length, F.asc_nulls_last("start")]
     return (
-        over_groups(stepped, _TITLE, order, skew, min_duration_ms=RunningMax("start"))
+        over_groups(marked, _TITLE, starter_first, skew, min_duration_ms=RunningMax("start"))
         .groupBy(*_TITLE, "min_duration_ms")
         .agg(
             F.max(length).alias("max_duration_ms"),

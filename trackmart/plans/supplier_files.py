@@ -12,7 +12,7 @@ from trackmart.schemas import STAGING, raw_schema, schema_of
 from trackmart.session import side_by_side
 from trackmart.sources.csv_records import BAD_HEADER, MALFORMED, OK
 from trackmart.sources.landing import arriving_supplier_lines, supplier_records
-from trackmart.sources.scratch import cached
+from trackmart.sources.scratch import checkpointed
 from trackmart.streaming.base import StreamJob
 from trackmart.validation.routing import collect_errors, split_valid_rejected, to_staging
 from trackmart.warehouse.store import Warehouse
@@ -58,18 +58,17 @@ class SupplierIngest(StreamJob):
         undated = F.raise_error(F.concat(F.lit("no delivery date for the file "), "file_name"))
         drop_date = F.coalesce("drop_date", F.lit(self.undated_as_of), undated)
         records = supplier_records(batch).withColumn("drop_date", drop_date)
-        with cached(collect_errors(records)) as checked:
-            self.loaded_files.replace_partition(batch_id, _file_figures(checked))
-            in_bad_file = F.col("status") == BAD_HEADER
-            valid, rejected = split_valid_rejected(
-                checked.where(~in_bad_file & (F.col("record_number") > 0))
-            )
-            side_by_side(
-                self.spark,
-                lambda: self.staging.replace_partition(batch_id, to_staging(valid)),
-                lambda: self.rejected_rows.replace_partition(batch_id, rejected),
-                lambda: self.rejected_files.replace_partition(batch_id, checked.where(in_bad_file)),
-            )
+        checked = checkpointed(collect_errors(records))
+        in_bad_file = F.col("status") == BAD_HEADER
+        judged = checked.where(~in_bad_file & (F.col("record_number") > 0))
+        valid, rejected = split_valid_rejected(judged)
+        side_by_side(
+            self.spark,
+            lambda: self.staging.replace_partition(batch_id, to_staging(valid)),
+            lambda: self.rejected_rows.replace_partition(batch_id, rejected),
+            lambda: self.rejected_files.replace_partition(batch_id, checked.where(in_bad_file)),
+        )
+        self.loaded_files.replace_partition(batch_id, _file_figures(checked))
 
     def result(self) -> DataFrame:
         """One row of figures per loaded file."""

@@ -16,6 +16,9 @@ INPUT_SCHEMAS = {
 
 DEFAULT_FILES_PER_BATCH = 10_000
 
+# By default a file stream ignores a file whose time stamp is a week older than the newest one's.
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
+
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table under its declared schema."""
@@ -28,10 +31,8 @@ def stream_input(
     """An input table as a stream of its files, under its declared schema."""
     # A file stream refuses the plain path of a single file, but takes a pattern for either kind.
     folder = re.sub(r"([*?\[\]{}\\])", r"\\\1", data_dir)
-    reader = spark.readStream.schema(INPUT_SCHEMAS[name])
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(
-        f"{folder}/{name}[.]parquet"
-    )
+    reader = spark.readStream.options(**ANY_FILE_AGE, maxFilesPerTrigger=files_per_batch)
+    return reader.schema(INPUT_SCHEMAS[name]).parquet(f"{folder}/{name}[.]parquet")
 
 
 def landing_tracks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from trackmart.schemas import CORRECTED_TRACKS, TRACK_COLUMNS, raw_schema
 from trackmart.sources import files
 from trackmart.sources.csv_records import BAD_HEADER, LINE_OPTIONS, positioned_lines, read_records
+from trackmart.sources.inputs import ANY_FILE_AGE
 from trackmart.sources.tables import CSV_DIALECT, Table
 
 _DROP_PREFIX = "drop_date="
@@ -83,7 +84,7 @@ def supplier_lines(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def arriving_supplier_lines(spark: SparkSession, landing_dir: str) -> DataFrame:
     """`supplier_lines` as a stream that yields each file once, however old it is when it comes."""
-    reader = spark.readStream.options(**_SUPPLIER_OPTIONS, maxFileAge="36500d")
+    reader = spark.readStream.options(**_SUPPLIER_OPTIONS, **ANY_FILE_AGE)
     return positioned_lines(reader.text(landing_dir))
 
 

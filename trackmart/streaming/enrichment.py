@@ -1,6 +1,7 @@
 """Passing each change on once, with its warehouse keys."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from trackmart.functions.keys import surrogate_key
@@ -15,22 +16,27 @@ from trackmart.warehouse.changes import is_delete
 from trackmart.warehouse.store import Warehouse
 
 _CARRIED = ("change_id", "changed_at", *STREAM_KEY, *ALBUM_KEY, "stream_count")
-_KEYED = ("change_id", "changed_at", "stream_id", *STREAM_KEY, "artist_id", "album_id")
+_ENRICHED = schema_of(
+    *_CARRIED,
+    "stream_id",
+    "artist_id",
+    "album_id",
+    "change_date",
+    "batch_id",
+    album_label=StringType()
+)
 
 
 class ChangeEnricher(StreamJob):
     """Looks up the artist and album of every insert and update in the stored dimensions.
 
     A change whose artist is not known yet is passed on with null keys, and is also written to
-    `unknown_artists` with its names so that it can be followed up.
+    `unknown_artists` so that it can be followed up.
     """
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse, "enriched_changes")
-        schema = schema_of(
-            *_KEYED, "stream_count", "change_date", "batch_id", album_label=StringType()
-        )
-        self.output = ChangeLog(self.table("changes", schema, "change_date", "batch_id"))
+        self.output = ChangeLog(self.table("changes", _ENRICHED, "change_date", "batch_id"))
         self.unknown_artists = self.batch_table("unknown_artists", schema_of(*_CARRIED, "batch_id"))
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
@@ -39,15 +45,17 @@ class ChangeEnricher(StreamJob):
             *ALBUM_KEY, "album_id", "label AS album_label"
         )
         with cached(with_change_date(batch.where(~is_delete()).select(*_CARRIED))) as changes:
-            rows = self.output.unseen(changes, distinct_periods(changes, "change_date"), batch_id)
+            days = distinct_periods(changes, "change_date")
+            rows = self.output.unseen(changes, days, batch_id)
             for dimension, key in ((artists, ["artist_name"]), (albums, ALBUM_KEY)):
                 rows = left_lookup(rows, dimension, key, measure_skew(changes, key))
-            with cached(rows.withColumn("stream_id", surrogate_key(*STREAM_KEY))) as enriched:
-                unknown = enriched.where("artist_id IS NULL")
-                self.unknown_artists.replace_partition(batch_id, unknown)
-                # Last, because writing to a table makes Spark drop what it has cached from it.
-                self.output.store(enriched, batch_id)
+            self.output.store(rows.withColumn("stream_id", surrogate_key(*STREAM_KEY)), batch_id)
+        passed_on = self.output.table.read_partitions(days).where(F.col("batch_id") == batch_id)
+        self.unknown_artists.replace_partition(batch_id, passed_on.where("artist_id IS NULL"))
 
     def result(self) -> DataFrame:
         """Every change passed on so far."""
-        return self.output.table.read().select(*_KEYED, "album_label", "stream_count")
+        keys = ("stream_id", *STREAM_KEY, "artist_id", "album_id")
+        return self.output.table.read().select(
+            "change_id", "changed_at", *keys, "album_label", "stream_count"
+        )

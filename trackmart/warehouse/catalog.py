@@ -1,5 +1,8 @@
 """Giving the stored tables names in the Spark catalog, so that analysts can use plain SQL."""
 
+from functools import partial
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 
 from trackmart.schemas import TRACK_COLUMNS
@@ -26,7 +29,7 @@ def publish_names(warehouse: Warehouse) -> None:
     for namespace, folder, tables in layers:
         _create_namespace(spark, namespace, warehouse.path(folder))
         named = {f"`{namespace}`.{name}": table for name, table in tables.items() if table.exists()}
-        steps += [lambda entry=entry: _name_table(*entry) for entry in named.items()]
+        steps += [partial(_name_table, name, table) for name, table in named.items()]
     side_by_side(spark, *steps)
     if warehouse.staging.exists():
         _create_typed_view(spark, warehouse.namespace)
@@ -53,7 +56,7 @@ def _location(spark: SparkSession, path: str) -> str:
 def _create_namespace(spark: SparkSession, namespace: str, folder: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}` {_location(spark, folder)}")
     details = dict(spark.sql(f"DESCRIBE DATABASE `{namespace}`").collect())
-    if details["Location"] != files.qualified(spark, folder):
+    if unquote(details["Location"]) != files.qualified(spark, folder):
         raise ValueError(f"namespace {namespace} already belongs to {details['Location']}")
 
 
