@@ -3,9 +3,22 @@
 import json
 from pathlib import Path
 
-from tests.builders import RUN_DATE, deliver, raw, staging_frame, track
-from trackmart.cli import main
+import pytest
+
+from tests.builders import (
+    RUN_DATE,
+    RUN_TIME,
+    change,
+    deliver,
+    raw,
+    staging_frame,
+    track,
+    write_parquet,
+)
+from trackmart.cli import REPORTS, main
 from trackmart.registry import JOBS
+from trackmart.schemas import TRACK_CHANGES
+from trackmart.warehouse.build import build_all_layers
 
 
 def test_a_corrected_row_can_be_published_and_queried(warehouse, tmp_path, capsys):
@@ -39,13 +52,32 @@ def test_a_job_stores_in_the_warehouse_and_writes_its_result(
     assert spark.read.parquet(output).count() == warehouse.dim_artist.read().count() > 0
 
 
-def test_an_audit_shows_layers_that_are_behind_staging(spark, warehouse, tmp_path):
+def test_play_totals_show_layers_that_are_behind_staging(spark, warehouse, tmp_path):
     warehouse.staging.replace(staging_frame(spark, [track()]))
     output = str(tmp_path / "totals")
-    assert main(["audit", warehouse.root, "totals", "--output", output]) == 0
+    assert main(["report", warehouse.root, "play_totals", "--output", output]) == 0
     assert spark.read.parquet(output).collect() == [(2023, 1000, 0, 0, 0, 0, 0)]
 
 
+def test_a_merge_reaches_every_report(spark, warehouse, tmp_path, capsys):
+    build_all_layers(warehouse, staging_frame(spark, [track()]), RUN_TIME)
+    feed = tmp_path / "changes.parquet"
+    write_parquet(feed, [change(1, 1, stream_count=424242)], TRACK_CHANGES)
+    assert main(["merge", warehouse.root, str(feed), "2026-05-16"]) == 0
+
+    showing_the_new_count = set()
+    for name in REPORTS:
+        assert main(["report", warehouse.root, name]) == 0
+        if "424242" in capsys.readouterr().out:
+            showing_the_new_count.add(name)
+    assert showing_the_new_count == {"top_tracks", "top_artists", "genre_growth", "play_totals"}
+
+
+def test_an_option_that_a_job_would_ignore_is_refused(sample_dir):
+    with pytest.raises(SystemExit, match="fk_match_rate takes no run_time"):
+        main(["job", "fk_match_rate", sample_dir, "--date", "2026-05-16"])
+
+
 def test_every_job_is_listed_with_its_purpose(capsys):
     assert main(["jobs"]) == 0
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(JOBS)

@@ -4,26 +4,35 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 
+from trackmart.clock import run_time_on
 from trackmart.plans import daily
 from trackmart.plans.supplier_files import SupplierIngest
 from trackmart.quality.audits import integrity_tests, reconcile_warehouse
 from trackmart.quality.gate import QualityGateError
 from trackmart.registry import JOBS
+from trackmart.schemas import TRACK_CHANGES
 from trackmart.session import build_session
 from trackmart.sources.landing import read_corrections
-from trackmart.warehouse.build import layer_row_counts, stored_star
+from trackmart.warehouse import build, reports
 from trackmart.warehouse.catalog import run_sql
+from trackmart.warehouse.incremental import apply_changes
 from trackmart.warehouse.store import Warehouse
 
-AUDITS = {
-    "counts": layer_row_counts,
-    "keys": lambda warehouse: integrity_tests(stored_star(warehouse)),
-    "totals": reconcile_warehouse,
+REPORTS: dict[str, Callable[[Warehouse], DataFrame]] = {
+    "top_tracks": lambda stored: reports.top_tracks(build.stored_star(stored)),
+    "top_artists": lambda stored: reports.top_artists(build.stored_daily_mart(stored)),
+    "genre_growth": lambda stored: reports.genre_growth(stored.monthly_genre_trends.read()),
+    "artist_match_rate": lambda stored: reports.fk_match_rate(
+        stored.fact_streams.read(), stored.dim_artist.read()
+    ),
+    "row_counts": build.layer_row_counts,
+    "key_tests": lambda stored: integrity_tests(build.stored_star(stored)),
+    "play_totals": reconcile_warehouse,
 }
 
 
@@ -62,21 +71,30 @@ def _ingest(options: argparse.Namespace) -> None:
     _deliver(job.ingest(options.landing), options)
 
 
+def _merge(options: argparse.Namespace) -> None:
+    warehouse = Warehouse(build_session(), options.warehouse, options.namespace)
+    changes = warehouse.spark.read.schema(TRACK_CHANGES).parquet(options.changes)
+    apply_changes(warehouse, changes, run_time_on(options.date))
+
+
 def _sql(options: argparse.Namespace) -> None:
     warehouse = Warehouse(build_session(), options.warehouse, options.namespace)
     _deliver(run_sql(warehouse, options.statement), options)
 
 
-def _audit(options: argparse.Namespace) -> None:
-    warehouse = Warehouse(build_session(), options.warehouse)
-    _deliver(AUDITS[options.audit](warehouse), options)
+def _report(options: argparse.Namespace) -> None:
+    _deliver(REPORTS[options.name](Warehouse(build_session(), options.warehouse)), options)
 
 
 def _job(options: argparse.Namespace) -> None:
-    job = JOBS[options.name]
-    stores = "warehouse_dir" in inspect.signature(job).parameters
-    target = {"warehouse_dir": options.warehouse} if stores else {}
-    _deliver(job(build_session(), options.data, **target), options)
+    job, given = JOBS[options.name], {}
+    if options.warehouse:
+        given["warehouse_dir"] = options.warehouse
+    if options.date:
+        given["run_time"] = run_time_on(options.date)
+    if unused := given.keys() - inspect.signature(job).parameters:
+        raise SystemExit(f"{options.name} takes no {' and no '.join(sorted(unused))}")
+    _deliver(job(build_session(), options.data, **given), options)
 
 
 def _list_jobs(_: argparse.Namespace) -> None:
@@ -95,40 +113,43 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="trackmart")
     commands = parser.add_subparsers(required=True)
 
-    def add(name: str, command, summary: str, *parents) -> argparse.ArgumentParser:
+    def add(name: str, command: Callable, summary: str, *parents) -> argparse.ArgumentParser:
         subparser = commands.add_parser(name, help=summary, description=summary, parents=parents)
         subparser.set_defaults(command=command)
         return subparser
 
-    folders, naming, results = (argparse.ArgumentParser(add_help=False) for _ in range(3))
-    folders.add_argument("landing", help="folder of delivered CSV files")
-    folders.add_argument("warehouse", help="root folder of the warehouse")
-    naming.add_argument("--namespace", help="SQL name of the warehouse (default: its folder's)")
-    results.add_argument("--output", help="write the result to this new Parquet folder")
-    results.add_argument("--show", type=int, default=25, help="rows to print otherwise")
+    landing, stored, named, shown = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    landing.add_argument("landing", help="folder of delivered CSV files")
+    stored.add_argument("warehouse", help="root folder of the warehouse")
+    named.add_argument("--namespace", help="SQL name of the warehouse (default: its folder's)")
+    shown.add_argument("--output", help="write the result to this new Parquet folder")
+    shown.add_argument("--show", type=int, default=25, help="rows to print otherwise")
 
-    run = add("daily", _daily, "take one date's drop from CSV to the marts", folders, naming)
+    run = add("daily", _daily, "take one date's drop from CSV to the marts", landing, stored, named)
     run.add_argument("date", type=date.fromisoformat, help="run date, YYYY-MM-DD")
     run.add_argument("--resume", action="store_true", help="skip the tasks that have finished")
     run.add_argument("--stop-after", choices=daily.TASKS, default=daily.TASKS[-1])
     run.add_argument("--corrected", help="dead-letter CSV, fixed by hand, to add to the drop")
     run.add_argument("--retry-delay", type=float, default=300, help="seconds before the one retry")
 
-    ingest = add("ingest", _ingest, "load the supplier files not loaded yet", folders, results)
+    ingest = add("ingest", _ingest, "load new supplier files", landing, stored, shown)
     ingest.add_argument("--date", type=date.fromisoformat, help="date of files in no dated folder")
 
-    sql = add("sql", _sql, "query the warehouse's tables by name", naming, results)
-    sql.add_argument("warehouse", help="root folder of the warehouse")
+    merge = add("merge", _merge, "merge changes into the fact and the marts", stored, named)
+    merge.add_argument("changes", help="Parquet file or folder of the change feed")
+    merge.add_argument("date", type=date.fromisoformat, help="run date, YYYY-MM-DD")
+
+    sql = add("sql", _sql, "query the warehouse's tables by name", stored, named, shown)
     sql.add_argument("statement", help="Spark SQL; {core} and {marts} stand for the namespaces")
 
-    audit = add("audit", _audit, "check a stored warehouse without changing it", results)
-    audit.add_argument("warehouse", help="root folder of the warehouse")
-    audit.add_argument("audit", choices=AUDITS, help="rows per layer, key tests or play totals")
+    report = add("report", _report, "run a standard report on the warehouse", stored, shown)
+    report.add_argument("name", choices=REPORTS)
 
-    job = add("job", _job, "run a ready-made job on a folder of Parquet tables", results)
+    job = add("job", _job, "run a ready-made job on a folder of Parquet tables", shown)
     job.add_argument("name", choices=JOBS, metavar="name", help="as listed by `jobs`")
     job.add_argument("data", help="folder of input tables")
     job.add_argument("--warehouse", help="where the job stores its tables (default: scratch space)")
+    job.add_argument("--date", type=date.fromisoformat, help="run date, for jobs that stamp rows")
 
     add("jobs", _list_jobs, "list the ready-made jobs")
     return parser

@@ -14,7 +14,8 @@ from trackmart.session import side_by_side
 from trackmart.sources.scratch import cached, checkpointed
 from trackmart.sources.tables import Table
 from trackmart.warehouse import marts
-from trackmart.warehouse.build import with_release_year, years_of
+from trackmart.warehouse.build import build_monthly_mart, with_release_year, years_of
+from trackmart.warehouse.catalog import publish_names
 from trackmart.warehouse.changes import is_delete, winning_changes
 from trackmart.warehouse.star import Star, album_dimension, artist_dimension, star_schema
 from trackmart.warehouse.store import Warehouse
@@ -109,6 +110,21 @@ def refresh_daily_mart(warehouse: Warehouse) -> list[date | None]:
     return dates
 
 
+def apply_changes(warehouse: Warehouse, changes: DataFrame, merge_time: datetime) -> None:
+    """Merge changes into the fact, and bring both marts and the SQL names up to date.
+
+    The fact does not remember when its rows changed, so a later call must not bring a key an
+    older change without also bringing the newer one. The streaming jobs have no such limit.
+    """
+    merge_into_fact(warehouse, changes, merge_time)
+    side_by_side(
+        warehouse.spark,
+        lambda: refresh_daily_mart(warehouse),
+        lambda: build_monthly_mart(warehouse, warehouse.fact_streams.read()),
+    )
+    publish_names(warehouse)
+
+
 def latest_release(warehouse: Warehouse) -> date | None:
     """The latest release date in the stored fact. Only the newest year with rows is read."""
     fact = warehouse.fact_streams

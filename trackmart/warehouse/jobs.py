@@ -26,9 +26,14 @@ def _fact(spark: SparkSession, data_dir: str) -> DataFrame:
     return star.stream_facts(staged_tracks(spark, data_dir), DEFAULT_BUILD_TIME)
 
 
-def _with_star(spark: SparkSession, data_dir: str, warehouse_dir: str | None) -> Warehouse:
+def _with_star(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None,
+    run_time: datetime = DEFAULT_BUILD_TIME,
+) -> Warehouse:
     warehouse = Warehouse(spark, warehouse_dir)
-    build.build_star(warehouse, staged_tracks(spark, data_dir), DEFAULT_BUILD_TIME)
+    build.build_star(warehouse, staged_tracks(spark, data_dir), run_time)
     return warehouse
 
 
@@ -89,9 +94,14 @@ def dim_date(spark: SparkSession, data_dir: str, warehouse_dir: str | None = Non
     return table.read()
 
 
-def fact_streams(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def fact_streams(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    run_time: datetime = DEFAULT_BUILD_TIME,
+) -> DataFrame:
     """Rebuild both dimensions and the fact, and return the fact."""
-    return _with_star(spark, data_dir, warehouse_dir).fact_streams.read()
+    return _with_star(spark, data_dir, warehouse_dir, run_time).fact_streams.read()
 
 
 def daily_top_artists(
@@ -196,35 +206,47 @@ def genre_share_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_dim_artist(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    run_time: datetime = DEFAULT_MERGE_TIME,
 ) -> DataFrame:
     """Store the artist dimension and merge the artists of `track_changes` into it."""
     warehouse = Warehouse(spark, warehouse_dir)
     warehouse.dim_artist.replace(_artists(spark, data_dir))
-    return incremental.upsert_artists(warehouse, track_changes(spark, data_dir), DEFAULT_MERGE_TIME)
+    return incremental.upsert_artists(warehouse, track_changes(spark, data_dir), run_time)
 
 
 def upsert_dim_album(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    run_time: datetime = DEFAULT_MERGE_TIME,
 ) -> DataFrame:
     """Store the album dimension and merge the albums of `track_changes` into it."""
     warehouse = Warehouse(spark, warehouse_dir)
     dim_album(spark, data_dir, warehouse.root)
-    incremental.upsert_albums(warehouse, track_changes(spark, data_dir), DEFAULT_MERGE_TIME)
+    incremental.upsert_albums(warehouse, track_changes(spark, data_dir), run_time)
     return warehouse.dim_album.read()
 
 
 def upsert_fact_streams(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    run_time: datetime = DEFAULT_MERGE_TIME,
 ) -> DataFrame:
     """Store the star schema and merge `track_changes` into it by track and country."""
     warehouse = _with_star(spark, data_dir, warehouse_dir)
-    incremental.merge_into_fact(warehouse, track_changes(spark, data_dir), DEFAULT_MERGE_TIME)
+    incremental.merge_into_fact(warehouse, track_changes(spark, data_dir), run_time)
     return warehouse.fact_streams.read()
 
 
 def update_daily_top_artists(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    run_time: datetime = DEFAULT_MERGE_TIME,
 ) -> DataFrame:
     """Store the daily mart, merge `track_changes`, and refresh only the touched dates."""
     warehouse = Warehouse(spark, warehouse_dir)
@@ -235,7 +257,7 @@ def update_daily_top_artists(
             warehouse, _fact(spark, data_dir), _artists(spark, data_dir)
         ),
     )
-    incremental.merge_into_fact(warehouse, track_changes(spark, data_dir), DEFAULT_MERGE_TIME)
+    incremental.merge_into_fact(warehouse, track_changes(spark, data_dir), run_time)
     touched = incremental.refresh_daily_mart(warehouse)
     return build.stored_daily_mart(warehouse).withColumn(
         "refreshed", among("release_date", touched)
