@@ -2,6 +2,7 @@
 
 import os
 import random
+from datetime import timedelta
 from functools import partial
 
 import pytest
@@ -97,6 +98,16 @@ def test_a_late_reading_corrects_its_successor_and_leaves_earlier_days_alone(spa
     assert job.gains.read_partitions(["2026-05-15"]).inputFiles() == first_day
 
 
+def test_a_reading_that_is_too_late_for_a_summary_still_counts(spark, warehouse):
+    job = PlayGains(warehouse, summary_interval=timedelta(days=3))
+    readings = [(0, 10), (4 * 24, 50), (2 * 24, 30), (4 * 24 + 1, 51), (8 * 24, 60)]
+    for number, (hour, count) in enumerate(readings):
+        job.apply_batch(feed_frame(spark, [change(number, hour, stream_count=count)]), number)
+    assert job.summaries.partition_names() == ["2026-05-19", "2026-05-23"]
+    gains = rows_of(job.result(), "change_id", "plays_gained")
+    assert gains == [(0, None), (1, 20), (2, 20), (3, 1), (4, 9)]
+
+
 def test_a_change_of_an_unknown_artist_is_also_set_aside_once(spark, warehouse):
     job = ChangeEnricher(warehouse)
     for batch_id in range(2):

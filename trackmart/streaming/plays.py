@@ -12,6 +12,7 @@ from trackmart.operators.skew import measure_skew
 from trackmart.operators.windows import Previous, over_groups, top_n_per_group
 from trackmart.schemas import STREAM_KEY, schema_of
 from trackmart.sources.scratch import cached
+from trackmart.sources.tables import Table
 from trackmart.streaming.base import StreamJob
 from trackmart.streaming.logs import ChangeLog, with_change_date
 from trackmart.warehouse.changes import CHANGE_ORDER, is_delete
@@ -20,27 +21,44 @@ from trackmart.warehouse.store import Warehouse
 _LENGTH = "24 hours"
 _SLIDE = "6 hours"
 
-_READING = ("change_id", *STREAM_KEY, "artist_name", "changed_at")
+DEFAULT_SUMMARY_INTERVAL = timedelta(days=7)
+
+_IDENTITY = ("change_id", *STREAM_KEY, "artist_name", "changed_at")
+_READINGS = schema_of(*_IDENTITY, "stream_count", "change_date", "batch_id")
+_SUMMARIES = schema_of(*_READINGS.names, before_date=DateType())
+_GAINS = schema_of(*_IDENTITY, "change_date", plays_gained=LongType())
+_CHART = schema_of(
+    "artist_name",
+    window_start=TimestampType(),
+    plays_gained=LongType(),
+    rank=LongType(),
+    window_date=DateType(),
+)
 
 
 class PlayGains(StreamJob):
     """Keeps the plays gained by every reading: its count minus that of its key's reading before.
 
     A late reading changes the gain of the one after it, so each batch works out the gains again
-    from the day of its oldest reading. Earlier days only supply each key's last count.
+    from the day of its oldest reading. Earlier days only supply each key's last reading. Those
+    are stored as a summary every `summary_interval`, so a batch never reads the whole history.
     """
 
-    def __init__(self, warehouse: Warehouse, name: str = "play_gains"):
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        name: str = "play_gains",
+        summary_interval: timedelta = DEFAULT_SUMMARY_INTERVAL,
+    ):
         super().__init__(warehouse, name)
-        schema = schema_of(*_READING, "stream_count", "change_date", "batch_id")
-        self.readings = ChangeLog(self.table("readings", schema, "change_date", "batch_id"))
-        self.gains = self.table(
-            "gains", schema_of(*_READING, "change_date", plays_gained=LongType()), "change_date"
-        )
+        self.summary_interval = summary_interval
+        self.readings = ChangeLog(self.table("readings", _READINGS, "change_date", "batch_id"))
+        self.summaries = self.table("summaries", _SUMMARIES, "before_date")
+        self.gains = self.table("gains", _GAINS, "change_date")
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         counted = filter_not_null(batch.where(~is_delete()), "stream_count")
-        with cached(with_change_date(counted.select(*_READING, "stream_count"))) as readings:
+        with cached(with_change_date(counted.select(*_IDENTITY, "stream_count"))) as readings:
             days = distinct_periods(readings, "change_date")
             self.readings.store(self.readings.unseen(readings, days, batch_id), batch_id)
         if days:
@@ -51,9 +69,8 @@ class PlayGains(StreamJob):
         readings = self.readings.table.read()
         is_recent = F.col("change_date") >= first_day
         recent = readings.where(is_recent)
-        opening = last_row_per_key(readings.where(~is_recent), STREAM_KEY, CHANGE_ORDER)
         paired = over_groups(
-            recent.unionByName(opening),
+            recent.unionByName(self._last_readings_before(first_day, readings)),
             STREAM_KEY,
             CHANGE_ORDER,
             measure_skew(recent, STREAM_KEY),
@@ -66,6 +83,29 @@ class PlayGains(StreamJob):
         """One row per reading. A key's first reading has no gain."""
         return self.gains.read().drop("change_date")
 
+    def _last_readings_before(self, day: date, readings: DataFrame) -> DataFrame:
+        candidates = readings.where(F.col("change_date") < day)
+        usable = [summarised for summarised in _days_of(self.summaries) if summarised <= day]
+        start = usable[-1] if usable else _days_of(self.readings.table)[0]
+        if usable:
+            summary = self._summary(start)
+            (newest_batch,) = summary.agg(F.max("batch_id")).first()
+            # A summary lacks the later days, and what has come late for its own days since.
+            is_lacking = (F.col("change_date") >= start) | (F.col("batch_id") > newest_batch)
+            candidates = summary.unionByName(candidates.where(is_lacking))
+        last_readings = last_row_per_key(candidates, STREAM_KEY, CHANGE_ORDER)
+        if day - start < self.summary_interval:
+            return last_readings
+        self.summaries.replace_partitions(last_readings.withColumn("before_date", F.lit(day)))
+        return self._summary(day)
+
+    def _summary(self, before_date: date) -> DataFrame:
+        return self.summaries.read_partitions([before_date]).drop("before_date")
+
+
+def _days_of(table: Table) -> list[date]:
+    return [date.fromisoformat(name) for name in table.partition_names()]
+
 
 class TrendingArtists(PlayGains):
     """Keeps the artists who gained most in each 24-hour window; a window starts every 6 hours."""
@@ -73,27 +113,17 @@ class TrendingArtists(PlayGains):
     def __init__(self, warehouse: Warehouse, chart_size: int = 5):
         super().__init__(warehouse, "trending_artists")
         self.chart_size = chart_size
-        schema = schema_of(
-            "artist_name",
-            window_start=TimestampType(),
-            plays_gained=LongType(),
-            rank=LongType(),
-            window_date=DateType(),
-        )
-        self.chart = self.table("chart", schema, "window_date")
+        self.chart = self.table("chart", _CHART, "window_date")
 
     def refresh_from(self, first_day: date) -> None:
         super().refresh_from(first_day)
         # Windows that start on the day before still reach into the first day.
-        first_window_day = first_day - timedelta(days=1)
-        gains = filter_not_null(self.gains.read(), "artist_name", "plays_gained").where(
-            F.col("change_date") >= first_window_day
-        )
-        totals = _window_totals(gains).where(F.col("window_date") >= first_window_day)
-        windows = gains.select(
-            F.window("changed_at", _LENGTH, _SLIDE)["start"].alias("window_start")
-        )
-        skew = measure_skew(windows, ["window_start"])
+        day_before = first_day - timedelta(days=1)
+        recent = self.gains.read().where(F.col("change_date") >= day_before)
+        gains = filter_not_null(recent, "artist_name", "plays_gained")
+        totals = _window_totals(gains).where(F.col("window_date") >= day_before)
+        window_start = F.window("changed_at", _LENGTH, _SLIDE)["start"].alias("window_start")
+        skew = measure_skew(gains.select(window_start), ["window_start"])
         self.chart.replace_partitions(
             top_n_per_group(totals, ["window_start"], "plays_gained", self.chart_size, skew)
         )
@@ -108,7 +138,5 @@ def _window_totals(gains: DataFrame) -> DataFrame:
     total = F.sum("plays_gained").alias("plays_gained")
     steps = gains.groupBy(F.window("changed_at", _SLIDE).alias("step"), "artist_name").agg(total)
     windows = steps.groupBy(F.window("step.start", _LENGTH, _SLIDE), "artist_name").agg(total)
-    start = F.col("window.start")
-    return windows.withColumns(
-        {"window_start": start, "window_date": utc_date(start)}
-    ).drop("window")
+    started = windows.withColumn("window_start", F.col("window.start")).drop("window")
+    return started.withColumn("window_date", utc_date("window_start"))
