@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests.builders import change, feed_frame, read_rows, write_parquet
 from tests.compare import assert_same_table, rows_of, run_in_duckdb
+from tests.together import check_together
 from trackmart.clock import DEFAULT_BUILD_TIME
 from trackmart.sources.inputs import INPUT_SCHEMAS, staged_tracks, stream_input
 from trackmart.specifications import specification_of
@@ -20,6 +21,7 @@ from trackmart.streaming.landing import LandingValidator
 from trackmart.streaming.monitor import QualityMonitor
 from trackmart.streaming.plays import PlayGains, TrendingArtists
 from trackmart.warehouse import build
+from trackmart.warehouse.store import Warehouse
 
 STREAMS = {
     jobs.stream_validate_landing: LandingValidator,
@@ -45,10 +47,8 @@ def crashing(job):
     return job
 
 
-@pytest.mark.parametrize("ready_made", STREAMS, ids=lambda job: job.__name__)
-def test_shuffled_batches_with_a_crash_give_the_specified_result(
-    spark, awkward_dir, warehouse, tmp_path, ready_made
-):
+def check_in_shuffled_batches(spark, awkward_dir, folder, ready_made):
+    arrivals, warehouse = folder / ready_made.__name__, Warehouse(spark)
     source = "landing_tracks" if ready_made is jobs.stream_validate_landing else "track_changes"
     rows = read_rows(awkward_dir, source)
     random.Random(11).shuffle(rows)
@@ -58,11 +58,11 @@ def test_shuffled_batches_with_a_crash_give_the_specified_result(
 
     # The last batch is tiny, so that most of what is stored has to be carried over.
     for number, arrived in enumerate([rows[:150], rows[150:-3], rows[-3:]]):
-        file = tmp_path / f"{source}.parquet" / f"{number}.parquet"
+        file = arrivals / f"{source}.parquet" / f"{number}.parquet"
         write_parquet(file, arrived, INPUT_SCHEMAS[source])
         a_month_older_each_time = file.stat().st_mtime - number * 30 * 86_400
         os.utime(file, (a_month_older_each_time, a_month_older_each_time))
-        stream = stream_input(spark, str(tmp_path), source)
+        stream = stream_input(spark, str(arrivals), source)
         if number == 1:
             with pytest.raises(StreamingQueryException, match="power cut"):
                 crashing(STREAMS[ready_made](warehouse)).catch_up(stream)
@@ -71,6 +71,17 @@ def test_shuffled_batches_with_a_crash_give_the_specified_result(
     assert_same_table(result, run_in_duckdb(specification_of(ready_made), awkward_dir))
 
 
+@pytest.fixture(scope="module")
+def in_shuffled_batches(request, spark, awkward_dir, tmp_path_factory):
+    check = partial(check_in_shuffled_batches, spark, awkward_dir, tmp_path_factory.mktemp("feed"))
+    return check_together(request, "job", check)
+
+
+@pytest.mark.parametrize("job", STREAMS, ids=lambda job: job.__name__)
+def test_shuffled_batches_with_a_crash_give_the_specified_result(in_shuffled_batches, job):
+    in_shuffled_batches[job].result()
+
+
 def test_a_late_older_change_neither_overwrites_nor_revives(spark, warehouse):
     job = CurrentTracks(warehouse, max_deltas=1)
     batches = [

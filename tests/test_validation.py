@@ -50,6 +50,10 @@ REJECTED = [
     ("key", "5\x00", "is not numeric"),
     ("mode", "2", "must be 0 or 1: 2.0"),
     ("stream_count", "-100", "must be >= 0: -100.0"),
+    ("stream_count", "-15000000", "must be >= 0: -15000000.0"),
+    ("stream_count", "-25e19", "must be >= 0: -2.5e+20"),
+    ("energy", "-0.0001", "out of range (0-1): -0.0001"),
+    ("energy", "-0.00001", "out of range (0-1): -1e-05"),
     ("stream_count", str(2**63), "does not fit bigint"),
     ("explicit", "yes", "must be 0 or 1: yes"),
     ("explicit", " TRUE", "must be 0 or 1: TRUE"),

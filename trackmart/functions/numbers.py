@@ -22,6 +22,16 @@ def parse_number(text: Column) -> Column:
     return F.when(text.rlike(_DECIMAL_NUMBER) & (F.abs(number) <= sys.float_info.max), number)
 
 
+def number_text(number: Column) -> Column:
+    """A double as Python prints it: 150.0, -15000000.0, 1e-05, 2.5e+20."""
+    plain = F.regexp_replace(number.cast("decimal(38,21)").cast("string"), r"(\.\d+?)0*$", "$1")
+    other = number.cast("string")
+    for pattern, replacement in ((r"(\.0)?E", "e"), (r"e(?=\d)", "e+"), (r"e-(?=\d$)", "e-0")):
+        other = F.regexp_replace(other, pattern, replacement)
+    size = F.abs(number)
+    return F.when((size >= 1e-4) & (size < 1e16), plain).otherwise(other)
+
+
 def number_as(text: Column, dtype: DataType) -> Column:
     """Text that `parse_number` accepts, as an integer or decimal; null where it does not fit.
 

@@ -43,7 +43,9 @@ def largest_file(spark: SparkSession, path: str) -> tuple[str, int]:
     """The path and size in bytes of a file, or of the largest file directly inside a folder."""
     system, location = _locate(spark, path)
     entries = (entry for entry in system.listStatus(location) if entry.isFile())
-    largest = max(entries, key=lambda entry: entry.getLen())
+    largest = max(entries, key=lambda entry: entry.getLen(), default=None)
+    if largest is None:
+        raise FileNotFoundError(f"no files in {path}")
     return largest.getPath().toString(), largest.getLen()
 
 

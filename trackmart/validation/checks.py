@@ -7,7 +7,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from trackmart.functions.numbers import number_as
+from trackmart.functions.numbers import number_as, number_text
 
 
 @dataclass(frozen=True)
@@ -26,9 +26,11 @@ class Field:
         """`<name> <complaint>[: <shown>]` where the condition holds, else null."""
         if shown is None:
             return F.when(condition, f"{self.name} {complaint}")
-        return F.when(
-            condition, F.concat(F.lit(f"{self.name} {complaint}: "), shown.cast("string"))
-        )
+        return F.when(condition, F.concat(F.lit(f"{self.name} {complaint}: "), shown))
+
+    def number_fails(self, condition: Column, complaint: str) -> Column:
+        """`fails`, showing the number that the field stands for."""
+        return self.fails(condition, complaint, number_text(self.value))
 
 
 Check = Callable[[Field], Column]
@@ -60,14 +62,14 @@ def check_date_bounds(min_year: int) -> Check:
 def check_lower_bound(low: int, *, strict: bool) -> Check:
     """The number is above `low`, or equal to it unless `strict`."""
     if strict:
-        return lambda field: field.fails(field.value <= low, f"must be > {low}", field.value)
-    return lambda field: field.fails(field.value < low, f"must be >= {low}", field.value)
+        return lambda field: field.number_fails(field.value <= low, f"must be > {low}")
+    return lambda field: field.number_fails(field.value < low, f"must be >= {low}")
 
 
 def check_range(low: int, high: int, wording: str) -> Check:
     """The number lies from `low` to `high`, both included."""
     complaint = f"out of range ({wording})"
-    return lambda field: field.fails(~field.value.between(low, high), complaint, field.value)
+    return lambda field: field.number_fails(~field.value.between(low, high), complaint)
 
 
 def check_int_domain(allowed: Sequence[int], wording: str) -> Check:
@@ -75,7 +77,7 @@ def check_int_domain(allowed: Sequence[int], wording: str) -> Check:
 
     def check(field: Field) -> Column:
         known = F.coalesce(field.value.try_cast("int").isin(list(allowed)), F.lit(False))
-        return field.fails(~known, f"must be {wording}", field.value)
+        return field.number_fails(~known, f"must be {wording}")
 
     return check
 
