@@ -80,6 +80,12 @@ def test_a_drop_with_another_header_is_refused(spark, tmp_path, header, whole_fi
         landing.read_drop(spark, f"{tmp_path}/drop_date={RUN_DATE}", whole_file_limit).collect()
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"], ids=["LF", "CRLF"])
+def test_a_byte_order_mark_before_the_header_is_ignored(spark, tmp_path, line_end):
+    (tmp_path / "tracks.csv").write_bytes(csv_text([raw()], line_end=line_end).encode("utf-8-sig"))
+    assert [row.track_id for row in landing.read_drop(spark, str(tmp_path)).collect()] == ["T1"]
+
+
 def test_records_are_those_of_pythons_reader_wherever_the_splits_fall(spark, tmp_path):
     stray_quotes = [
         csv_record(raw(track_name="_").values())[:-11].replace("_", text)

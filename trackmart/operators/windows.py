@@ -246,9 +246,8 @@ def top_n_per_group(
     if skew.has_hot_keys:
         # Only a task's own top n can be in the group's top n, which leaves few rows to slice.
         in_task = Window.partitionBy(*keys, "_task").orderBy(F.desc_nulls_first(measure))
-        ranked = rows.withColumn("_task", F.spark_partition_id()).withColumn(
-            "rank", F.rank().over(in_task)
-        )
+        by_task = rows.withColumn("_task", F.spark_partition_id())
+        ranked = by_task.withColumn("rank", F.rank().over(in_task))
         rows = ranked.where(F.col("rank") <= n).select(*rows.columns)
     return rank_within(rows, keys, measure, skew=skew).where(F.col("rank") <= n)
 
