@@ -65,10 +65,15 @@ def read_note(spark: SparkSession, path: str) -> str:
 
 def write_note(spark: SparkSession, path: str, text: str) -> None:
     """Create a small UTF-8 file. It appears under its name only once it is complete."""
+    write_bytes(spark, path, text.encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file. It appears under its name only once it is complete."""
     system, location = _locate(spark, path)
     unfinished = location.suffix(".unfinished")
     with closing(system.create(unfinished, True)) as stream:
-        stream.write(text.encode())
+        stream.write(content)
     if not system.rename(unfinished, location):
         raise OSError(f"could not create {path}")
 
