@@ -53,6 +53,22 @@ def test_a_mean_just_under_a_half_is_rounded_only_once(spark):
     assert values.agg(exact_mean("x", DecimalType(5, 3))).first()[0] == Decimal("0.000")
 
 
+@pytest.mark.parametrize(
+    "column, values",
+    [
+        ("decimal(7,4)", [Decimal("0.0005"), Decimal("0.0004")]),
+        ("decimal(7,4)", [Decimal("-0.9999"), Decimal("0.0004"), Decimal("-0.5020")]),
+        ("long", [2**63 - 1, 2**63 - 1, 2**63 - 2]),
+        ("long", [5 * 10**9, -7, 0, 1, 1, 1, 1]),
+    ],
+)
+def test_a_mean_in_any_scale_is_the_exact_fraction_rounded_once(spark, column, values):
+    rows = frame(spark, [(value,) for value in [*values, None]], f"x {column}")
+    places = (0, 3, 9)
+    means = rows.agg(*(exact_mean("x", DecimalType(20 + n, n)) for n in places)).first()
+    assert list(means) == [half_away(Fraction(sum(values)) / len(values), n) for n in places]
+
+
 def test_means_round_halves_away_from_zero_and_are_null_when_too_large(spark):
     groups = {
         "half up": [1] + [0] * 7,

@@ -18,22 +18,33 @@ def widened(count: Column | str) -> Column:
     return (F.col(count) if isinstance(count, str) else count).cast("decimal(20,0)")
 
 
+def exact_sum(value: Column) -> Column:
+    """Aggregate: the sum of an integer or decimal column in its own scale, safe from overflow."""
+    # Adding a decimal zero turns any such column into a decimal with just one digit more.
+    return F.sum(value + F.lit(Decimal(0)))
+
+
 def exact_mean(column: str, dtype: DecimalType) -> Column:
-    """Aggregate: the mean of a score or audio feature as `dtype`; null if it does not fit."""
-    # Eight digits hold every such column and are the most that Spark still sums as 64-bit integers.
-    total = F.sum(F.col(column).cast(DecimalType(8, dtype.scale)))
-    halves = whole_quotient((total * 10**dtype.scale).cast("long") * 2, F.count(column))
-    return _from_halves(halves, dtype)
+    """Aggregate: the mean of an integer or decimal column as `dtype`; null if it does not fit."""
+    return rounded_quotient(exact_sum(F.col(column)), F.count(column), dtype)
 
 
-def percentage(part: Column, whole: Column, dtype: DecimalType = PERCENT) -> Column:
-    """100 * part / whole for two whole numbers; null when the whole is null or 0."""
-    unit = 10**dtype.scale
-    dividend = widened(part) * (100 * unit)
+def rounded_quotient(total: Column, whole: Column, dtype: DecimalType) -> Column:
+    """A decimal over a whole number as `dtype`; null if that is 0 or the result does not fit."""
+    if dtype.precision + dtype.scale > 38:
+        raise ValueError(f"Spark's 38 digits are too few to compute {dtype.simpleString()} exactly")
+    unit = F.lit(Decimal(10**dtype.scale))
+    dividend = total * unit
     divisor = F.nullif(whole, F.lit(0)).cast("decimal(30,0)")
     # Doubling the remainder reaches the next multiple exactly when it is at least a half.
     nudged = dividend + dividend % divisor
-    return ((nudged - nudged % divisor) / (divisor * unit)).cast(dtype)
+    units = ((nudged - nudged % divisor) / divisor).try_cast(DecimalType(dtype.precision, 0))
+    return (units / unit).cast(dtype)
+
+
+def percentage(part: Column, whole: Column, dtype: DecimalType = PERCENT) -> Column:
+    """100 * part / whole for two whole numbers; null when the whole is null or 0."""
+    return rounded_quotient(widened(part) * 100, whole, dtype)
 
 
 def percent_change(current: Column, previous: Column) -> Column:
@@ -53,10 +64,7 @@ def whole_quotient(dividend: Column, divisor: Column | int) -> Column:
 
 def duration_minutes(milliseconds: Column) -> Column:
     """Milliseconds as minutes to two places; 300 of them are half a hundredth."""
-    return _from_halves(whole_quotient(milliseconds, 300), DecimalType(22, 2))
-
-
-def _from_halves(halves: Column, dtype: DecimalType) -> Column:
-    """Round a value given in whole halves of the last place: an odd half counts as a full unit."""
-    units = halves - whole_quotient(halves, 2)
-    return (widened(units) * F.lit(Decimal(10) ** -dtype.scale)).try_cast(dtype)
+    halves = whole_quotient(milliseconds, 300)
+    # An odd half counts as a full hundredth.
+    hundredths = halves - whole_quotient(halves, 2)
+    return (widened(hundredths) * F.lit(Decimal("0.01"))).cast(DecimalType(22, 2))
