@@ -10,10 +10,12 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from trackmart.clock import run_time_on
+from trackmart.operators.key_sets import MAX_BROADCAST_SETTING
 from trackmart.operators.skew import MIN_HOT_ROWS_SETTING
 from trackmart.schemas import LANDING_TRACKS, STAGING, TRACK_CHANGES, TRACK_COLUMNS
 from trackmart.sources.inputs import INPUT_SCHEMAS
@@ -25,7 +27,17 @@ NO_BREAK_SPACE = "\N{NO-BREAK SPACE}"
 WIDE_SPACE = "\N{IDEOGRAPHIC SPACE}"
 
 # Makes small inputs take the plans of huge ones: hot keys are split and joins are shuffled.
-CLUSTER_PLANS = {MIN_HOT_ROWS_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+CLUSTER_PLANS = {
+    MIN_HOT_ROWS_SETTING: "0",
+    MAX_BROADCAST_SETTING: "0",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
+# Gives a small table as many files as a large one would get.
+SIXTEEN_FILES = {
+    "spark.sql.shuffle.partitions": "16",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
 
 VALID_TRACK = {
     "track_id": "T1",
@@ -78,6 +90,18 @@ def staging_frame(spark, rows):
     return small_frame(spark, rows, STAGING)
 
 
+def many_tracks(spark, count: int):
+    """Staging rows `T0`, `T1` and so on, each of another artist, released throughout one year."""
+    columns = {
+        "track_id": "'T' || id",
+        "artist_name": "'Artist ' || id",
+        "release_date": "DATE '2023-01-01' + int(id % 365)",
+    }
+    ids = f"explode(sequence(0, {count - 1})) AS id"
+    numbered = staging_frame(spark, [track()]).selectExpr("*", ids)
+    return numbered.withColumns({name: F.expr(sql) for name, sql in columns.items()}).drop("id")
+
+
 def landing_frame(spark, rows):
     return small_frame(spark, rows, LANDING_TRACKS)
 

@@ -18,6 +18,7 @@ from tests.builders import (
 from trackmart.cli import REPORTS, main
 from trackmart.registry import JOBS
 from trackmart.schemas import TRACK_CHANGES
+from trackmart.sources.tables import MissingTableError
 from trackmart.warehouse.build import build_all_layers
 
 
@@ -53,12 +54,19 @@ def test_a_job_stores_in_the_warehouse_and_writes_its_result(
 
 
 def test_play_totals_show_layers_that_are_behind_staging(spark, warehouse, tmp_path):
+    build_all_layers(warehouse, staging_frame(spark, []), RUN_TIME)
     warehouse.staging.replace(staging_frame(spark, [track()]))
     output = str(tmp_path / "totals")
     assert main(["report", warehouse.root, "play_totals", "--output", output]) == 0
     assert spark.read.parquet(output).collect() == [(2023, 1000, 0, 0, 0, 0, 0)]
 
 
+@pytest.mark.parametrize("name", REPORTS)
+def test_a_report_on_a_missing_warehouse_is_an_error(warehouse, name):
+    with pytest.raises(MissingTableError):
+        main(["report", warehouse.root, name])
+
+
 def test_a_merge_reaches_every_report(spark, warehouse, tmp_path, capsys):
     build_all_layers(warehouse, staging_frame(spark, [track()]), RUN_TIME)
     feed = tmp_path / "changes.parquet"

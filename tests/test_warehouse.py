@@ -1,5 +1,6 @@
 """The models on a catalogue small enough to work out by hand, their storage, and merges."""
 
+import random
 from dataclasses import replace
 from datetime import date
 from decimal import Decimal
@@ -8,14 +9,27 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from tests.builders import RUN_TIME, change, feed_frame, staging_frame, track
-from tests.compare import assert_same_rows, rows_of, stored_rows
+from tests.builders import (
+    RUN_TIME,
+    SIXTEEN_FILES,
+    change,
+    feed_frame,
+    many_tracks,
+    read_rows,
+    session_settings,
+    staging_frame,
+    track,
+)
+from tests.compare import assert_same_rows, assert_same_table, rows_of, run_in_duckdb, stored_rows
+from tests.traffic import traffic
 from trackmart.clock import DEFAULT_MERGE_TIME
 from trackmart.operators.joins import left_lookup
 from trackmart.quality.audits import integrity_tests
 from trackmart.schemas import ALBUM_KEY
 from trackmart.sources.inputs import staged_tracks
-from trackmart.warehouse import build, catalog, incremental, marts, reports
+from trackmart.specifications import specification_of
+from trackmart.warehouse import build, catalog, incremental, jobs, marts, reports
+from trackmart.warehouse.lookups import FactLookup
 from trackmart.warehouse.star import star_schema, typed_tracks
 from trackmart.warehouse.store import Warehouse
 
@@ -98,13 +112,15 @@ def test_reports_notice_artists_missing_from_the_dimension(star):
 def test_fact_files_are_sorted_and_a_date_range_opens_only_its_years(spark, awkward_dir, warehouse):
     fact = star_schema(staged_tracks(spark, awkward_dir), RUN_TIME).fact
     warehouse.fact_streams.replace(fact)
-    for file in Path(warehouse.fact_streams.path).glob("release_year=*/*.parquet"):
+    stored_files = list(Path(warehouse.fact_streams.path).glob("release_year=*/*/*.parquet"))
+    assert stored_files
+    for file in stored_files:
         keys = pq.ParquetFile(file).read(["release_date", "artist_id"])
         ascending = [(name, "ascending") for name in keys.column_names]
         assert keys == keys.sort_by(ascending, null_placement="at_start")
 
     ranged = build.facts_released_between(warehouse, date(2023, 1, 2), date(2023, 12, 31))
-    assert {Path(file).parent.name for file in ranged.inputFiles()} == {"release_year=2023"}
+    assert {Path(file).parents[1].name for file in ranged.inputFiles()} == {"release_year=2023"}
     assert_same_rows(ranged, fact.where("release_date BETWEEN '2023-01-02' AND '2023-12-31'"))
 
 
@@ -159,6 +175,56 @@ def test_a_merge_equals_a_rebuild_and_repeating_it_changes_nothing(spark, wareho
     assert stored_rows(warehouse) == once
 
 
+def test_a_change_of_one_key_rewrites_one_file_of_its_year(spark, warehouse):
+    tables = (warehouse.fact_streams, warehouse.daily_top_artists)
+    with session_settings(spark, SIXTEEN_FILES):
+        build.build_star(warehouse, many_tracks(spark, 8000), RUN_TIME)
+        build.build_marts(warehouse)
+    before = [set(table.read().inputFiles()) for table in tables]
+    with traffic(spark) as moved:
+        incremental.merge_into_fact(warehouse, feed_frame(spark, [change(1, 1, "T7")]), RUN_TIME)
+    incremental.refresh_daily_mart(warehouse)
+    for table, old_files in zip(tables, before):
+        assert (len(old_files), len(old_files - set(table.read().inputFiles()))) == (16, 1)
+        assert table.read().count() == 8000
+    assert 0 < max(moved.values()) < 1000
+
+
+def test_a_feed_in_shuffled_parts_gives_the_rows_of_one_merge(spark, awkward_dir, warehouse):
+    feed = read_rows(awkward_dir, "track_changes")
+    random.Random(4).shuffle(feed)
+    build.build_star(warehouse, staged_tracks(spark, awkward_dir), RUN_TIME)
+    for part in range(3):
+        incremental.merge_into_fact(warehouse, feed_frame(spark, feed[part::3]), DEFAULT_MERGE_TIME)
+    expected = run_in_duckdb(specification_of(jobs.upsert_fact_streams), awkward_dir)
+    assert_same_table(warehouse.fact_streams.read(), expected)
+
+
+def test_an_older_update_revives_no_deleted_track_until_a_full_build(spark, warehouse):
+    def merged(*changes) -> list[tuple]:
+        incremental.merge_into_fact(warehouse, feed_frame(spark, changes), RUN_TIME)
+        return rows_of(warehouse.fact_streams.read(), "stream_count")
+
+    older_update = change(2, 1, stream_count=7)
+    build.build_star(warehouse, staging_frame(spark, [track()]), RUN_TIME)
+    assert merged(change(1, 5, op="delete")) == merged(older_update) == []
+    build.build_star(warehouse, staging_frame(spark, [track()]), RUN_TIME)
+    assert merged(older_update) == [(7,)]
+
+
+@pytest.mark.parametrize("column", ["album_id", "artist_id"])
+def test_a_lookup_by_id_opens_at_most_two_of_sixteen_files(spark, warehouse, column):
+    fact = star_schema(many_tracks(spark, 800), RUN_TIME).fact
+    lookup = FactLookup(warehouse, column)
+    with session_settings(spark, SIXTEEN_FILES):
+        lookup.replace(fact.union(fact))
+    assert len(lookup.table.read().inputFiles()) == 16
+    for row in fact.take(3):
+        found = lookup.rows_of([row[column]] * 2)
+        assert found.collect() == [row] * 2 and len(found.inputFiles()) <= 2
+    assert lookup.rows_of(["unknown"]).collect() == lookup.rows_of([]).collect() == []
+
+
 def test_upserting_dimensions_twice_changes_nothing(spark, star, warehouse):
     feed = feed_frame(
         spark, [change(1, 1, artist_name="A", album_name="X", label=None), change(2, 1, "T2")]

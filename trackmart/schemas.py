@@ -47,6 +47,7 @@ COLUMN_TYPES: dict[str, DataType] = {
     "drop_date": DateType(),
     "run_date": StringType(),
     "file_name": StringType(),
+    "location": StringType(),
     "record_id": LongType(),
     "record_number": LongType(),
     "record_text": StringType(),
@@ -56,6 +57,7 @@ COLUMN_TYPES: dict[str, DataType] = {
     "loaded_at": TimestampType(),
     "updated_at": TimestampType(),
     "batch_id": LongType(),
+    "key_bucket": IntegerType(),
     # The change feed.
     "change_id": LongType(),
     "op": StringType(),

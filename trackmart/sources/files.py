@@ -1,5 +1,6 @@
 """The few file-system calls that Spark's readers and writers lack, on any Hadoop file system."""
 
+import re
 from contextlib import closing
 
 from pyspark.sql import SparkSession
@@ -39,21 +40,19 @@ def first_entry(spark: SparkSession, folder: str) -> str | None:
     return entries.next().getPath().getName() if entries.hasNext() else None
 
 
-def largest_file(spark: SparkSession, path: str) -> tuple[str, int]:
-    """The path and size in bytes of a file, or of the largest file directly inside a folder."""
-    system, location = _locate(spark, path)
-    entries = (entry for entry in system.listStatus(location) if entry.isFile())
-    largest = max(entries, key=lambda entry: entry.getLen(), default=None)
-    if largest is None:
-        raise FileNotFoundError(f"no files in {path}")
-    return largest.getPath().toString(), largest.getLen()
+def data_files(spark: SparkSession, folder: str) -> list[tuple[str, int, int]]:
+    """The path, size and time stamp of each file in a folder that Spark's readers would take."""
+    system, location = _locate(spark, folder)
+    return sorted(
+        (entry.getPath().toString(), entry.getLen(), entry.getModificationTime())
+        for entry in system.listStatus(location)
+        if not entry.getPath().getName().startswith(("_", "."))
+    )
 
 
-def read_start(spark: SparkSession, path: str, max_bytes: int) -> bytes:
-    """The first bytes of a file."""
-    system, location = _locate(spark, path)
-    with closing(system.open(location)) as stream:
-        return bytes(stream.readNBytes(max_bytes))
+def without_wildcards(path: str) -> str:
+    """A path as a pattern that matches only itself, since Spark's readers take patterns."""
+    return re.sub(r"([*?\[\]{}\\])", r"\\\1", path)
 
 
 def read_note(spark: SparkSession, path: str) -> str:

@@ -1,10 +1,9 @@
 """The input tables of a data folder. Each is `<name>.parquet`: a file or a folder of files."""
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 
 from trackmart import schemas
+from trackmart.sources.files import without_wildcards
 
 INPUT_SCHEMAS = {
     "landing_tracks": schemas.LANDING_TRACKS,
@@ -30,7 +29,7 @@ def stream_input(
 ) -> DataFrame:
     """An input table as a stream of its files, under its declared schema."""
     # A file stream refuses the plain path of a single file, but takes a pattern for either kind.
-    folder = re.sub(r"([*?\[\]{}\\])", r"\\\1", data_dir)
+    folder = without_wildcards(data_dir)
     reader = spark.readStream.options(**ANY_FILE_AGE, maxFilesPerTrigger=files_per_batch)
     return reader.schema(INPUT_SCHEMAS[name]).parquet(f"{folder}/{name}[.]parquet")
 

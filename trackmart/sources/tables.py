@@ -1,20 +1,29 @@
 """Stored tables: a folder, a declared schema and a layout, on Spark's plain file sources."""
 
 import dataclasses
-from collections.abc import Callable, Collection, Iterable, Mapping
-from typing import Any
+import uuid
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
+from functools import partial
+from typing import Any, Self
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
+from trackmart.session import side_by_side
 from trackmart.sources import files
 
+SEGMENT = "_segment"
+
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
+class MissingTableError(FileNotFoundError):
+    """A table was read that has never been written."""
+
+
 @dataclasses.dataclass(frozen=True)
 class FileFormat:
     """A Spark file source with the options that make it read back what it wrote."""
@@ -51,7 +60,7 @@ def small_frame(
 
 @dataclasses.dataclass(frozen=True)
 class Table:
-    """A table in a folder. It reads as empty until it is first written.
+    """A table in a folder. Reading it before it is written is an error, unless it `starts_empty`.
 
     `partition_by` gives one subfolder per value. `cluster_by` gives each file its own sorted
     range of those columns, so that filters on them skip whole files by their statistics.
@@ -64,14 +73,29 @@ class Table:
     partition_by: tuple[str, ...] = ()
     cluster_by: tuple[str | Column, ...] = ()
     format: FileFormat = PARQUET
+    starts_empty: bool = False
+
+    @property
+    def folder_columns(self) -> tuple[str, ...]:
+        """The columns that name subfolders, outermost first."""
+        return self.partition_by
+
+    @property
+    def stored_schema(self) -> StructType:
+        """All columns that the files and folders hold."""
+        return self.schema
 
     def exists(self) -> bool:
         """Whether the table has been written."""
         return files.exists(self.spark, self.path)
 
+    def or_empty(self) -> Self:
+        """The same table, read as empty while it is absent."""
+        return dataclasses.replace(self, starts_empty=True)
+
     def partition_path(self, value: Any) -> str:
         """The folder of one partition."""
-        return f"{self.path}/{self.partition_by[0]}={_NULL_PARTITION if value is None else value}"
+        return self._folder([value])
 
     def partition_names(self) -> list[str]:
         """The non-null values that have a partition folder, as sorted text."""
@@ -86,11 +110,11 @@ class Table:
 
     def read(self) -> DataFrame:
         """All stored rows, with the declared column order and types."""
-        return self._load([self.path])
+        return self._own_columns(self._load([self.path]))
 
     def read_partitions(self, values: Iterable[Any]) -> DataFrame:
         """The rows of some partitions. No other folder is listed or opened."""
-        return self._load([self.partition_path(value) for value in set(values)])
+        return self._own_columns(self._load([self.partition_path(value) for value in set(values)]))
 
     def replace(self, rows: DataFrame) -> None:
         """Create the table, or replace all its rows."""
@@ -106,7 +130,7 @@ class Table:
         copy = dataclasses.replace(self, path=f"{self.path}_last_rewrite")
         if copy._is_complete() and not self._is_complete():
             self.replace(copy.read())
-        rows = change(self.read())
+        rows = change(self.or_empty().read())
         copy = dataclasses.replace(copy, schema=rows.schema)
         copy.replace(rows)
         self.replace(copy.read())
@@ -121,40 +145,52 @@ class Table:
         column, *inner = self.partition_by
         schema = StructType([item for item in self.schema if item.name != column])
         path = self.partition_path(value)
-        Table(self.spark, path, schema, tuple(inner), self.cluster_by, self.format).replace(rows)
+        dataclasses.replace(self, path=path, schema=schema, partition_by=tuple(inner)).replace(rows)
 
     def replace_partitions(self, rows: DataFrame, values: Collection[Any] = ()) -> None:
         """Replace the partitions that `rows` fall in, and empty those of `values` that get none.
 
         Partitions are swapped in only after all are written, so `rows` may come from this table.
         """
-        before = {
-            value: files.first_entry(self.spark, self.partition_path(value)) for value in values
-        }
-        writer = self._writer(self._laid_out(rows)).option("partitionOverwriteMode", "dynamic")
+        self._swap_in(self._laid_out(rows), [self.partition_path(value) for value in values])
+
+    def _swap_in(self, laid_out: DataFrame, folders: Sequence[str]) -> None:
+        before = [files.first_entry(self.spark, folder) for folder in folders]
+        writer = self._writer(laid_out).option("partitionOverwriteMode", "dynamic")
         writer.save(self.path, mode="overwrite")
         # Every write names its files anew, so a folder that looks as before has received no rows.
-        for value, old_entry in before.items():
-            if files.first_entry(self.spark, self.partition_path(value)) == old_entry:
-                self.replace_partition(value, self.no_rows())
+        schema = StructType([item for item in self.schema if item.name not in self.partition_by])
+        left_out = [
+            Table(self.spark, folder, schema, format=self.format)
+            for folder, old_entry in zip(folders, before)
+            if files.first_entry(self.spark, folder) == old_entry
+        ]
+        side_by_side(self.spark, *(partial(table.replace, table.no_rows()) for table in left_out))
 
     def _is_complete(self) -> bool:
         return files.exists(self.spark, f"{self.path}/_SUCCESS")
 
+    def _folder(self, values: Sequence[Any]) -> str:
+        texts = (_NULL_PARTITION if value is None else value for value in values)
+        return "/".join([self.path, *map("{}={}".format, self.folder_columns, texts)])
+
     def _load(self, folders: list[str]) -> DataFrame:
         present = [folder for folder in folders if files.exists(self.spark, folder)]
         if not present:
-            return self.no_rows()
+            if not (self.starts_empty or self.exists()):
+                raise MissingTableError(f"there is no table in {self.path}")
+            return small_frame(self.spark, [], self.stored_schema)
         reader = self.spark.read.options(**self.format.options, basePath=self.path)
-        return self._own_columns(reader.load(present, self.format.source, self.schema))
+        return reader.load(present, self.format.source, self.stored_schema)
 
     def _own_columns(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(*(f"`{name}`" for name in self.schema.names))
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:
         rows = self._own_columns(rows)
-        if not self.cluster_by:
-            return rows
+        return self._sorted(self._in_ranges(rows)) if self.cluster_by else rows
+
+    def _in_ranges(self, rows: DataFrame) -> DataFrame:
         # Hashing scatters the many small partitions over the writers, while a large one spans
         # several ranges. The input split, as the last key, divides even rows that are all equal.
         scatter = [F.hash(*self.partition_by)] if self.partition_by else []
@@ -162,12 +198,59 @@ class Table:
             rows.withColumn("_split", F.spark_partition_id())
             .repartitionByRange(*scatter, *self.cluster_by, "_split")
             .drop("_split")
-            .sortWithinPartitions(*self.partition_by, *self.cluster_by)
         )
 
+    def _sorted(self, rows: DataFrame) -> DataFrame:
+        return rows.sortWithinPartitions(*self.folder_columns, *self.cluster_by)
+
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         writer = rows.write.format(self.format.source).options(**self.format.options)
-        return writer.partitionBy(*self.partition_by) if self.partition_by else writer
+        return writer.partitionBy(*self.folder_columns) if self.folder_columns else writer
+
+
+class SegmentedTable(Table):
+    """A clustered table in which each file has a subfolder of its own, named by `SEGMENT`.
+
+    Spark replaces and lists by folder, so this lets a change or a lookup touch single files.
+    A segment is given as its values of `folder_columns`.
+    """
+
+    @property
+    def folder_columns(self) -> tuple[str, ...]:
+        return (*self.partition_by, SEGMENT)
+
+    @property
+    def stored_schema(self) -> StructType:
+        return StructType([*self.schema, StructField(SEGMENT, StringType())])
+
+    def read_segments(self, segments: Iterable[Sequence[Any]] | None = None) -> DataFrame:
+        """The rows of some or all segments, with the column `SEGMENT`."""
+        return self._load([self.path] if segments is None else list(map(self._folder, segments)))
+
+    def segments_of(self, rows: DataFrame) -> list[Sequence[Any]]:
+        """The segments that some of the stored rows lie in. The table's files bound the list."""
+        return rows.select(*self.folder_columns).distinct().collect()
+
+    def patch(
+        self,
+        segments: Collection[Sequence[Any]],
+        keep: Callable[[DataFrame], DataFrame],
+        added: DataFrame,
+    ) -> None:
+        """Cut some segments down to the rows that `keep` returns, and add rows in new segments.
+
+        No other file is read or written, and only the added rows are sorted into ranges.
+        """
+        kept = keep(self.read_segments(segments)).repartition(*self.folder_columns)
+        rows = self._in_ranges(self._own_columns(added)).unionByName(kept)
+        self._swap_in(self._sorted(rows), list(map(self._folder, segments)))
+
+    def replace_partitions(self, rows: DataFrame, values: Collection[Any] = ()) -> None:
+        raise TypeError("a segmented table is changed by `patch`")
+
+    def _in_ranges(self, rows: DataFrame) -> DataFrame:
+        name = F.concat(F.lit(f"{uuid.uuid4().hex[:12]}-"), F.spark_partition_id().cast("string"))
+        return super()._in_ranges(rows).withColumn(SEGMENT, name)
 
 
 def full_refresh(rows: DataFrame, path: str) -> DataFrame:

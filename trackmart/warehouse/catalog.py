@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from trackmart.schemas import TRACK_COLUMNS
 from trackmart.session import side_by_side
 from trackmart.sources import files
-from trackmart.sources.tables import Table
+from trackmart.sources.tables import SEGMENT, Table
 from trackmart.warehouse.store import CORE, MARTS, Warehouse
 
 TYPED_VIEW = "stg_tracks_typed"
@@ -38,7 +38,7 @@ def publish_names(warehouse: Warehouse) -> None:
 def scan_named_table(warehouse: Warehouse, name: str) -> DataFrame:
     """A published table or view by its bare name, from whichever namespace holds it."""
     namespace = warehouse.marts_namespace if name in warehouse.mart_tables else warehouse.namespace
-    return warehouse.spark.table(f"`{namespace}`.{name}")
+    return warehouse.spark.table(f"`{namespace}`.{name}").drop(SEGMENT)
 
 
 def run_sql(warehouse: Warehouse, sql: str) -> DataFrame:
@@ -62,12 +62,13 @@ def _create_namespace(spark: SparkSession, namespace: str, folder: str) -> None:
 
 def _name_table(name: str, table: Table) -> None:
     spark = table.spark
-    partitioning = f"PARTITIONED BY ({', '.join(table.partition_by)})" if table.partition_by else ""
+    folders = ", ".join(table.folder_columns)
+    partitioning = f"PARTITIONED BY ({folders})" if folders else ""
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {name} ({table.schema.toDDL()}) USING parquet"
+        f"CREATE TABLE IF NOT EXISTS {name} ({table.stored_schema.toDDL()}) USING parquet"
         f" {partitioning} {_location(spark, table.path)}"
     )
-    if table.partition_by:
+    if folders:
         spark.sql(f"MSCK REPAIR TABLE {name} SYNC PARTITIONS")
     spark.catalog.refreshTable(name)
 

@@ -6,9 +6,9 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackmart.operators.joins import balanced_join, join_on
+from trackmart.operators.joins import join_on
+from trackmart.operators.key_sets import KeySet
 from trackmart.operators.rows import among, distinct_periods
-from trackmart.operators.skew import measure_skew
 from trackmart.schemas import ALBUM_KEY, STREAM_KEY, schema_of
 from trackmart.session import side_by_side
 from trackmart.sources.scratch import cached, checkpointed
@@ -16,7 +16,7 @@ from trackmart.sources.tables import Table
 from trackmart.warehouse import marts
 from trackmart.warehouse.build import build_monthly_mart, with_release_year, years_of
 from trackmart.warehouse.catalog import publish_names
-from trackmart.warehouse.changes import is_delete, winning_changes
+from trackmart.warehouse.changes import CHANGE_ORDER, is_delete, winning_changes
 from trackmart.warehouse.star import Star, album_dimension, artist_dimension, star_schema
 from trackmart.warehouse.store import Warehouse
 
@@ -57,7 +57,9 @@ def add_new_members(warehouse: Warehouse, incoming: Star) -> None:
     """Append the artists and albums that the stored dimensions lack, so that new facts resolve."""
 
     def add(table: Table, members: DataFrame, key: Sequence[str]) -> None:
-        table.append(join_on(members, table.read().select(*key), key, "left_anti", null_safe=True))
+        with cached(members):
+            known = KeySet(members, key).matching(table.or_empty().read().select(*key))
+            table.append(join_on(members, known, key, "left_anti", null_safe=True))
 
     side_by_side(
         warehouse.spark,
@@ -68,32 +70,48 @@ def add_new_members(warehouse: Warehouse, incoming: Star) -> None:
 
 def _stale_dates(warehouse: Warehouse) -> Table:
     """The release dates that merges have touched since the daily mart was last refreshed."""
-    return warehouse.table("stale_release_dates", schema_of("release_date"))
+    return warehouse.table("stale_release_dates", schema_of("release_date"), starts_empty=True)
+
+
+def _applied_changes(warehouse: Warehouse) -> Table:
+    """Which changes, deletes included, the fact reflects. A full build clears it with the fact."""
+    path = f"{warehouse.fact_streams.path}/_merges/applied"
+    return Table(warehouse.spark, path, schema_of(*STREAM_KEY, *CHANGE_ORDER))
+
+
+def _newer_than_applied(winners: DataFrame, applied: Table) -> DataFrame:
+    if not applied.exists():
+        return winners
+    order = F.struct(*CHANGE_ORDER)
+    known = KeySet(winners, STREAM_KEY).matching(applied.read())
+    latest = known.groupBy(*STREAM_KEY).agg(F.max(order).alias("applied"))
+    paired = join_on(winners, latest, STREAM_KEY, "left", null_safe=True)
+    newer = paired.where(F.isnull("applied") | (order > F.col("applied")))
+    return checkpointed(newer.drop("applied"))
 
 
 def merge_into_fact(warehouse: Warehouse, changes: DataFrame, merge_time: datetime) -> None:
-    """Apply each key's winning change to the stored fact, rewriting only the years it affects.
+    """Apply each key's winning change to the stored fact, rewriting only the files that hold it.
 
-    All stored rows of a changed key go; unless it was deleted, one new row takes their place.
+    All stored rows of a changed key go; unless it was deleted, one new row takes their place. A
+    change no newer than one merged before is ignored, so a feed may come in any parts and order.
     """
-    winners = checkpointed(winning_changes(changes))
+    fact, applied = warehouse.fact_streams, _applied_changes(warehouse)
+    stored = fact.read_segments().select(*STREAM_KEY, "release_date", *fact.folder_columns)
+    winners = _newer_than_applied(checkpointed(winning_changes(changes)), applied)
     incoming = star_schema(winners.where(~is_delete()), merge_time)
-    add_new_members(warehouse, incoming)
-
-    stored = warehouse.fact_streams.read()
-    changed_keys = winners.select(*STREAM_KEY)
-    on_key = {"keys": STREAM_KEY, "null_safe": True, "skew": measure_skew(stored, STREAM_KEY)}
-    dated_keys = stored.select(*STREAM_KEY, "release_date")
-    removed = balanced_join(dated_keys, changed_keys, how="left_semi", **on_key)
-    moved = removed.select("release_date").union(incoming.fact.select("release_date"))
-    touched = checkpointed(moved.distinct())
+    changed = KeySet(winners, STREAM_KEY)
+    removed, _ = side_by_side(
+        warehouse.spark,
+        lambda: checkpointed(changed.matching(stored).drop(*STREAM_KEY).distinct()),
+        lambda: add_new_members(warehouse, incoming),
+    )
     # Noted first: once the fact is merged, nothing else tells which dates have lost rows.
-    _stale_dates(warehouse).append(touched)
-
-    years = years_of(distinct_periods(touched, "release_date"))
-    affected = stored.where(among("release_year", years))
-    kept = balanced_join(affected, changed_keys, how="left_anti", **on_key)
-    warehouse.fact_streams.replace_partitions(kept.unionByName(incoming.fact), years)
+    moved = removed.select("release_date").union(incoming.fact.select("release_date"))
+    _stale_dates(warehouse).append(moved.distinct())
+    fact.patch(fact.segments_of(removed), changed.others, incoming.fact)
+    # Noted last, so that a merge that dies is done in full when it is repeated.
+    applied.append(winners)
 
 
 def refresh_daily_mart(warehouse: Warehouse) -> list[date | None]:
@@ -103,19 +121,14 @@ def refresh_daily_mart(warehouse: Warehouse) -> list[date | None]:
     years, is_stale = years_of(dates), among("release_date", dates)
     facts = warehouse.fact_streams.read_partitions(years).where(is_stale)
     refreshed = with_release_year(marts.daily_top_artists(facts, warehouse.dim_artist.read()))
-    mart.replace_partitions(
-        mart.read_partitions(years).where(~is_stale).unionByName(refreshed), years
-    )
+    outdated = mart.read_segments().where(among("release_year", years) & is_stale)
+    mart.patch(mart.segments_of(outdated), lambda rows: rows.where(~is_stale), refreshed)
     stale.replace(stale.no_rows())
     return dates
 
 
 def apply_changes(warehouse: Warehouse, changes: DataFrame, merge_time: datetime) -> None:
-    """Merge changes into the fact, and bring both marts and the SQL names up to date.
-
-    The fact does not remember when its rows changed, so a later call must not bring a key an
-    older change without also bringing the newer one. The streaming jobs have no such limit.
-    """
+    """Merge changes into the fact, and bring both marts and the SQL names up to date."""
     merge_into_fact(warehouse, changes, merge_time)
     side_by_side(
         warehouse.spark,

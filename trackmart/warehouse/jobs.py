@@ -4,17 +4,20 @@ No gate applies here. Jobs that store something write to `warehouse_dir`, or to
 the shared scratch space, and return the rows as stored.
 """
 
+from collections.abc import Collection
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from trackmart.clock import DEFAULT_BUILD_TIME, DEFAULT_MERGE_TIME
-from trackmart.operators.rows import among, audit_timestamp
-from trackmart.schemas import FACT_STREAMS
+from trackmart.functions.arithmetic import widened
+from trackmart.operators.aggregates import sum_or_zero
+from trackmart.operators.rows import among, audit_timestamp, filter_not_null, top_k
 from trackmart.session import side_by_side
 from trackmart.sources.inputs import staged_tracks, track_changes
 from trackmart.sources.tables import full_refresh
 from trackmart.warehouse import build, catalog, changes, incremental, marts, reports, star
+from trackmart.warehouse.lookups import FactLookup
 from trackmart.warehouse.store import CORE, Warehouse
 
 
@@ -161,15 +164,30 @@ def write_clustered_fact(
     return reports.release_year_summary(table.read())
 
 
-def write_fact_by_artist(
+def write_fact_lookups(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Store a copy of the fact in which looking up one artist or album opens only a few files."""
-    table = Warehouse(spark, warehouse_dir).table(
-        f"{CORE}/fact_streams_by_artist", FACT_STREAMS, cluster_by=("artist_id", "album_id")
-    )
-    table.replace(_fact(spark, data_dir))
-    return table.read()
+    """Store two copies of the fact, in which one artist's or one album's rows lie in few files."""
+    warehouse, fact = Warehouse(spark, warehouse_dir), _fact(spark, data_dir)
+    by_artist, by_album = FactLookup(warehouse, "artist_id"), FactLookup(warehouse, "album_id")
+    side_by_side(spark, lambda: by_artist.replace(fact), lambda: by_album.replace(fact))
+    return by_artist.table.read()
+
+
+def lookup_album_facts(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    album_ids: Collection[str] | None = None,
+) -> DataFrame:
+    """Store the fact by album, and fetch some albums' rows: by default the ten most played."""
+    by_album = FactLookup(Warehouse(spark, warehouse_dir), "album_id")
+    by_album.replace(_fact(spark, data_dir))
+    if album_ids is None:
+        albums = filter_not_null(by_album.table.read(), "album_id").groupBy("album_id")
+        totals = albums.agg(sum_or_zero(widened("stream_count")).alias("plays"))
+        album_ids = [row.album_id for row in top_k(totals, 10, ["plays"], ["album_id"]).collect()]
+    return by_album.rows_of(album_ids)
 
 
 def star_join(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:

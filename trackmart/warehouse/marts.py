@@ -14,6 +14,11 @@ from trackmart.operators.windows import lag_previous, rank_within, share_of_tota
 
 GENRE_MONTH = ("release_month", "release_year", "genre")
 GENRE_MONTH_MEANS = ("popularity", "danceability", "energy", "tempo")
+GENRE_MONTH_REACH = {
+    "unique_tracks": "track_id",
+    "unique_artists": "artist_id",
+    "market_reach": "country",
+}
 # Every fact column that the monthly mart reads.
 GENRE_MONTH_INPUTS = (
     *GENRE_MONTH,
@@ -51,9 +56,7 @@ def genre_month_totals(fact: DataFrame, within: Sequence[str] = ()) -> DataFrame
         .agg(
             *sums(total_streams="stream_count"),
             *published_means(*GENRE_MONTH_MEANS),
-            *distinct_counts(
-                unique_tracks="track_id", unique_artists="artist_id", market_reach="country"
-            ),
+            *distinct_counts(**GENRE_MONTH_REACH),
         )
     )
 

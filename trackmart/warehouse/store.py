@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from trackmart import schemas
 from trackmart.sources.scratch import new_folder
-from trackmart.sources.tables import CSV, Table
+from trackmart.sources.tables import CSV, SegmentedTable, Table
 
 CORE = "core"
 MARTS = "marts"
@@ -40,16 +40,18 @@ class Warehouse:
         self.dim_artist = self.table(f"{CORE}/dim_artist", schemas.DIM_ARTIST)
         self.dim_album = self.table(f"{CORE}/dim_album", schemas.DIM_ALBUM)
         self.dim_date = self.table(f"{CORE}/dim_date", schemas.DIM_DATE)
-        self.fact_streams = self.table(
-            f"{CORE}/fact_streams",
+        self.fact_streams = SegmentedTable(
+            spark,
+            self.path(f"{CORE}/fact_streams"),
             schemas.FACT_STREAMS,
             partition_by=("release_year",),
             cluster_by=("release_date", "artist_id"),
         )
 
-        # Stored with its year, so that refreshing some dates leaves the other years' files alone.
-        self.daily_top_artists = self.table(
-            f"{MARTS}/daily_top_artists",
+        # Stored with its year, so that reading some dates skips the other years' folders.
+        self.daily_top_artists = SegmentedTable(
+            spark,
+            self.path(f"{MARTS}/daily_top_artists"),
             schemas.schema_of(*schemas.DAILY_TOP_ARTISTS.names, "release_year"),
             partition_by=("release_year",),
             cluster_by=("release_date", "rank_by_streams"),
