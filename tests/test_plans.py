@@ -116,15 +116,57 @@ def test_a_run_resumed_after_every_task_ends_the_same_and_redoes_none(run, wareh
         assert list(RunJournal(warehouse, RUN_DATE).outcomes)[-1] == task
         assert warehouse.archive.exists() == (task == "archive")
         files_before, files = files, set(Path(warehouse.root).rglob("*.parquet"))
-        assert files_before <= files
+        discarded = {str(file.parents[1]) for file in files_before - files}
+        working_folder = intake.parsed_folder(warehouse, RUN_DATE)
+        assert discarded == ({working_folder} if task == "archive" else set())
     assert stored_rows(warehouse) == stored_rows(finished)
 
 
-def test_a_resumed_run_checks_staging_against_the_count_from_before_the_stop(spark, run, warehouse):
-    run(stop_after="load_staging")
+@pytest.mark.parametrize("stop", ["load_staging", "quality_gate"])
+def test_a_resumed_run_checks_staging_against_the_count_from_before(spark, run, warehouse, stop):
+    run(stop_after=stop)
     warehouse.staging.replace(staging_frame(spark, [track()]))
     with pytest.raises(QualityGateError, match=r"expected 2\) — got 1"):
         run(resume=True)
+    assert not warehouse.fact_streams.exists()
+
+
+def test_a_resumed_run_reloads_staging_that_a_day_without_valid_rows_has_emptied(
+    spark, run, warehouse, tmp_path
+):
+    run(stop_after="quality_gate")
+    all_rejected = deliver(tmp_path / "landing", LATER, [raw("")])
+    daily.run_daily(spark, all_rejected, warehouse.root, LATER, stop_after="load_staging")
+    run(resume=True, stop_after="star_schema")
+    assert rows_of(warehouse.fact_streams.read(), "track_id") == [("T1",), ("T2",)]
+
+
+def test_an_undated_drop_waits_until_it_is_published_and_no_longer(spark, warehouse, tmp_path):
+    (landing := tmp_path / "landing").mkdir()
+    days, alerts = [date(2026, 6, day) for day in range(1, 6)], []
+
+    def run_on(day: date) -> tuple:
+        options = {"on_failure": lambda task, day, error: alerts.append(day)}
+        report = daily.publish_waiting_drop(spark, str(landing), warehouse.root, day, **options)
+        return tuple(report[name] for name in daily.DELIVERY_REPORT.names[1:])
+
+    assert run_on(days[0]) == ("no_delivery", None, None, 0, 0)
+    (landing / "tracks.csv").write_text(csv_text([raw(), raw()]))
+    assert run_on(days[1]) == run_on(days[2]) == ("gate_failed", 2, None, 0, 0)
+    (landing / "tracks.csv").write_text(csv_text([raw(), raw("")]))
+    assert run_on(days[3]) == ("published", 1, days[3], 1, 2)
+    published = stored_rows(warehouse)
+    assert run_on(days[4]) == ("no_delivery", None, days[3], 1, 2)
+    assert stored_rows(warehouse) == published and alerts == [*days[:3], days[4]]
+
+
+def test_a_run_archives_what_it_judged_without_reading_the_files_again(spark, warehouse, tmp_path):
+    landing = deliver(tmp_path / "landing", RUN_DATE, [raw("judged")])
+    daily.run_daily(spark, landing, warehouse.root, RUN_DATE, stop_after="extract_and_validate")
+    deliver(tmp_path / "landing", RUN_DATE, [raw("delivered later")])
+    for _ in range(2):
+        daily.DailyRun(warehouse, landing, RUN_DATE).archive()
+        assert rows_of(warehouse.archive.read(), "track_id") == [("judged",)]
 
 
 def test_a_resumed_run_reloads_staging_if_another_date_has_used_it(run, warehouse):
@@ -227,3 +269,25 @@ def test_supplier_files_are_loaded_once_each(warehouse, tmp_path):
         ("b.csv", 0),
         ("b.csv", 1),
     ]
+
+
+@pytest.mark.parametrize("order", [(0, 1), (1, 0)], ids=["in order", "last part first"])
+def test_a_file_whose_parts_come_in_two_calls_is_loaded_as_one(warehouse, tmp_path, order):
+    inbox = tmp_path / "in box"
+    folder = inbox / f"drop_date={RUN_DATE}" / "file_name=[é].csv"
+    folder.mkdir(parents=True)
+    text = csv_text([raw("T1"), raw("T2", track_name="across\nparts"), raw("T3"), raw("")])
+    parts = text[: text.index("parts")], text[text.index("parts") :]
+    job = SupplierIngest(warehouse)
+    for number in order:
+        (folder / f"part-{number}").write_text(parts[number])
+        deliver(inbox, RUN_DATE, [raw(f"beside {number}")], name=f"{number}.csv")
+        report = job.ingest(str(inbox))
+    assert rows_of(report) == [
+        ("0.csv", True, 1, 0, 1, 0, 1000),
+        ("1.csv", True, 1, 0, 1, 0, 1000),
+        ("[é].csv", True, 4, 0, 3, 1, 3000),
+    ]
+    loaded = [track_id for (track_id,) in rows_of(job.staging.read(), "track_id")]
+    assert loaded == ["T1", "T2", "T3", "beside 0", "beside 1"]
+    assert (job.rejected_rows.read().count(), job.rejected_files.read().count()) == (1, 0)

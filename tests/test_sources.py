@@ -9,7 +9,6 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
-from py4j.protocol import Py4JJavaError
 
 from tests.builders import (
     RUN_DATE,
@@ -22,13 +21,18 @@ from tests.builders import (
     session_settings,
 )
 from tests.compare import assert_same_rows, rows_of
+from tests.traffic import traffic
 from trackmart.schemas import TRACK_COLUMNS
 from trackmart.sources import landing
+from trackmart.sources.csv_records import ParsedCsv
 from trackmart.sources.scratch import IterationStore, new_folder, shared_folder
-from trackmart.sources.tables import Table
+from trackmart.sources.tables import MissingTableError, Table
 
 PIECES = ["a", "é🎵", ",", '"', '""', "\n", "\r\n", "\r", "\\", " ", "\t", "#", "NULL", "\x00", "'"]
 
+SPLIT_BYTES = "spark.sql.files.maxPartitionBytes"
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}
+
 
 def hostile_rows(count: int, seed: int) -> list[dict]:
     rng = random.Random(seed)
@@ -50,34 +54,71 @@ def test_any_text_survives_being_stored_as_csv(spark, warehouse):
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"], ids=["LF", "CRLF"])
-@pytest.mark.parametrize(
-    "whole_file_limit", [landing.MAX_WHOLE_FILE_BYTES, 0], ids=["whole", "split"]
-)
-def test_a_drop_reads_the_same_whole_and_in_splits(spark, tmp_path, line_end, whole_file_limit):
+@pytest.mark.parametrize("split_bytes", ["128m", "999"], ids=["whole", "split"])
+def test_a_drop_reads_the_same_whole_and_in_splits(spark, tmp_path, line_end, split_bytes):
     like_the_header = dict(zip(TRACK_COLUMNS, TRACK_COLUMNS))
     rows = [*hostile_rows(200, seed=2), dict.fromkeys(TRACK_COLUMNS), like_the_header]
     malformed = ["too,short", " ", ",".join("x" * 20), 'one,"two\nlines"']
     deliver(tmp_path, RUN_DATE, [*rows, "", *malformed], line_end=line_end)
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "999"}):
-        drop = landing.read_drop(
-            spark, f"{tmp_path}/drop_date={RUN_DATE}", whole_file_limit
-        ).collect()
+    with session_settings(spark, {**SMALL_BATCHES, SPLIT_BYTES: split_bytes}):
+        drop = landing.read_drop(spark, f"{tmp_path}/drop_date={RUN_DATE}").collect()
     assert as_tuples(row.asDict() for row in drop if row.record_text is None) == as_tuples(rows)
     assert sorted(
         row.record_text for row in drop if row.record_text is not None
     ) == sorted(malformed)
 
 
-@pytest.mark.parametrize(
-    "whole_file_limit", [landing.MAX_WHOLE_FILE_BYTES, 0], ids=["whole", "split"]
-)
 @pytest.mark.parametrize(
     "header", [TRACK_COLUMNS[::-1], TRACK_COLUMNS[:-1]], ids=["reordered", "short"]
 )
-def test_a_drop_with_another_header_is_refused(spark, tmp_path, header, whole_file_limit):
+def test_a_drop_with_another_header_is_refused(spark, tmp_path, header):
     deliver(tmp_path, RUN_DATE, [raw()], header=header)
-    with pytest.raises((PySparkException, Py4JJavaError), match="CSV header"):
-        landing.read_drop(spark, f"{tmp_path}/drop_date={RUN_DATE}", whole_file_limit).collect()
+    with pytest.raises(ValueError, match="CSV header"):
+        landing.read_drop(spark, f"{tmp_path}/drop_date={RUN_DATE}")
+
+
+def test_each_file_has_its_own_line_ends_and_no_record_is_too_wide(spark, tmp_path):
+    deliver(tmp_path, RUN_DATE, [raw("LF"), "," * 30_000], name="large.csv")
+    deliver(tmp_path, RUN_DATE, [raw("CRLF", track_name="a\r\nb")], "b.csv", line_end="\r\n")
+    deliver(tmp_path, RUN_DATE, [raw("CR"), raw("CR", track_name="a\rb")], "c.csv", line_end="\r")
+    drop = landing.read_drop(spark, f"{tmp_path}/drop_date={RUN_DATE}")
+    assert rows_of(drop, "track_id", "track_name", "record_text") == [
+        ("CR", "Song", None),
+        ("CR", "a\rb", None),
+        ("CRLF", "a\r\nb", None),
+        ("LF", "Song", None),
+        (None, None, "," * 30_000),
+    ]
+
+
+@pytest.mark.parametrize("split_bytes", ["128m", "700"], ids=["whole", "split"])
+@pytest.mark.parametrize("max_record_bytes", [10**6, 1000])
+def test_a_runaway_quote_gives_a_malformed_row_per_line(
+    spark, tmp_path, split_bytes, max_record_bytes
+):
+    swallowed = ['X,"never closed', *csv_text(raw(f"T{n}") for n in range(40)).splitlines()[1:]]
+    before = raw("before", track_name="two\nlines")
+    (tmp_path / "open.csv").write_text(csv_text([before, *swallowed]))
+    closed_late = [*swallowed, 'at last"' + "," * 17]
+    (tmp_path / "late.csv").write_text(csv_text([*closed_late, raw("after")]))
+
+    parsed = ParsedCsv(spark, new_folder(spark, "records"), TRACK_COLUMNS, max_record_bytes)
+    with session_settings(spark, {**SMALL_BATCHES, SPLIT_BYTES: split_bytes}):
+        parsed.parse(landing.supplier_lines(spark, str(tmp_path)), landing.file_location())
+    fits = len("\n".join(closed_late)) < max_record_bytes
+    good, bad = (["X"], swallowed) if fits else ([], swallowed + closed_late)
+    assert rows_of(landing.data_records(parsed), "track_id", "record_text") == [
+        *((track_id, None) for track_id in [*good, "after", "before"]),
+        *((None, line) for line in sorted(bad)),
+    ]
+
+
+def test_only_the_lines_of_records_that_span_lines_are_shuffled(spark, tmp_path):
+    rows = [raw(f"T{n}", track_name="a,b") for n in range(3000)] + [raw(track_name="a\nb")] * 5
+    deliver(tmp_path, RUN_DATE, rows)
+    with session_settings(spark, {SPLIT_BYTES: "50k"}), traffic(spark) as moved:
+        assert len(landing.read_drop(spark, f"{tmp_path}/drop_date={RUN_DATE}").collect()) == 3005
+    assert 0 < moved["shuffled"] < 30
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"], ids=["LF", "CRLF"])
@@ -96,7 +137,7 @@ def test_records_are_those_of_pythons_reader_wherever_the_splits_fall(spark, tmp
         [*hostile_rows(15, 3), *stray_quotes, spanning_splits, "", *hostile_rows(15, 4)]
     )
     (tmp_path / "tracks.csv").write_bytes(text.encode())
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "97"}):
+    with session_settings(spark, {SPLIT_BYTES: "97"}):
         records = landing.supplier_records(landing.supplier_lines(spark, str(tmp_path)))
         actual = rows_of(records, "record_number", *TRACK_COLUMNS)
     expected = enumerate(csv.reader(io.StringIO(text, newline="")))
@@ -138,7 +179,9 @@ def test_a_landing_folder_holds_dated_drops_or_just_the_current_one(spark, tmp_p
 def test_replacing_partitions_empties_the_named_ones_and_leaves_the_others(spark, tmp_path):
     rows = frame(spark, [(1, "a"), (2, "b"), (3, "c"), (None, "d")], "part int, value string")
     table = Table(spark, str(tmp_path / "table"), rows.schema, partition_by=("part",))
-    assert table.read().collect() == []
+    with pytest.raises(MissingTableError):
+        table.read()
+    assert table.or_empty().read().collect() == []
     table.replace(rows)
     untouched = sorted(Path(table.partition_path(3)).iterdir())
 

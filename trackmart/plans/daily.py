@@ -14,11 +14,12 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType, StringType
+from pyspark.sql.types import BooleanType, DateType, LongType, StringType
 
 from trackmart.clock import run_time_on
 from trackmart.operators.aggregates import row_counts, sum_or_zero
 from trackmart.plans import intake
+from trackmart.plans.deliveries import NoDeliveryError, leave_receipt
 from trackmart.plans.journal import RunJournal
 from trackmart.quality.gate import QualityGateError, enforce_gate
 from trackmart.schemas import schema_of
@@ -50,6 +51,15 @@ RUN_REPORT = schema_of(
     archived=BooleanType(),
 )
 
+DELIVERY_REPORT = schema_of(
+    run_date=DateType(),
+    outcome=StringType(),
+    valid_rows=LongType(),
+    published_on=DateType(),
+    fact_rows=LongType(),
+    archived_rows=LongType(),
+)
+
 FailureHandler = Callable[[str, date, Exception], None]
 
 
@@ -111,19 +121,34 @@ class DailyRun:
         return {"namespace": self.warehouse.marts_namespace}
 
     def archive(self) -> dict[str, Any]:
-        """Archive the drop and discard the cleansed files that this run's first task wrote."""
-        archived = intake.archive_drop(self.warehouse, self.landing_dir, self.run_date)
-        if "extract_and_validate" in self.journal.outcomes:
-            own_output = self.warehouse.cleansed.partition_path(self.run_date)
-            files.remove_own_folder(self.warehouse.spark, own_output)
-        return {"archived": archived}
-
-    def lost_its_staging(self) -> bool:
-        """Whether another date was loaded into staging while this run was stopped halfway."""
-        if "load_staging" not in self.journal.outcomes or "marts" in self.journal.outcomes:
-            return False
-        any_row = self.warehouse.staging.read().limit(1)
-        return not any_row.where(F.col("_loaded_at") != run_time_on(self.run_date)).isEmpty()
+        """Archive the drop and discard the working files that this run's first task wrote."""
+        warehouse, run_date = self.warehouse, self.run_date
+        extracted = self.journal.outcomes.get("extract_and_validate")
+        if extracted is None:
+            return {"archived": intake.archive_drop(warehouse, self.landing_dir, run_date)}
+        intake.archive_parsed_drop(warehouse, run_date)
+        leave_receipt(warehouse, extracted["delivery"], run_date)
+        files.remove_own_folder(warehouse.spark, warehouse.cleansed.partition_path(run_date))
+        files.remove_own_folder(warehouse.spark, intake.parsed_folder(warehouse, run_date))
+        return {"archived": True}
+
+    def tasks_still_done(self) -> tuple[str, ...]:
+        """The finished tasks that a resumed run can rely on, going by what staging holds now.
+
+        Staging that is gone, emptied or used by another date is loaded again. If it holds the
+        wrong number of this run's own rows, it goes before the gate again.
+        """
+        finished = tuple(self.journal.outcomes)
+        if "load_staging" not in finished or "marts" in finished:
+            return finished
+        if self.warehouse.staging.exists():
+            is_own = F.col("_loaded_at") == run_time_on(self.run_date)
+            rows, own = self.warehouse.staging.read().agg(F.count("*"), F.count_if(is_own)).first()
+            if rows == own == self.journal.outcomes["load_staging"]["staging_rows"]:
+                return finished
+            if rows == own > 0:
+                return TASKS[: TASKS.index("quality_gate")]
+        return TASKS[: TASKS.index("load_staging")]
 
 
 def run_daily(
@@ -143,7 +168,8 @@ def run_daily(
 
     With `resume`, tasks that the journal shows as finished are skipped. A task that fails is
     retried once and then raises `TaskFailedError`. A failed check raises `QualityGateError` and
-    leaves the published tables as they were. Either way, `on_failure` is told first.
+    leaves the published tables as they were. Either way, `on_failure` is told first. The first
+    task fails, before it writes anything, if no drop waits or another date has published it.
 
     To publish rows that were rejected and then fixed by hand, run their date again with them as
     `corrected`.
@@ -153,8 +179,8 @@ def run_daily(
     wanted = TASKS[: TASKS.index(stop_after) + 1]
     if not resume:
         journal.record_start()
-    elif run.lost_its_staging():
-        journal.record_start(keeping=("extract_and_validate",))
+    elif (done := run.tasks_still_done()) != tuple(journal.outcomes):
+        journal.record_start(keeping=done)
 
     for task in wanted:
         if task in journal.outcomes:
@@ -206,13 +232,14 @@ def _published_figures(warehouse: Warehouse) -> dict[str, int]:
         "daily_rows": warehouse.daily_top_artists,
         "monthly_rows": warehouse.monthly_genre_trends,
     }
+    stored = {name: table.or_empty().read() for name, table in tables.items()}
     of_fact = (
         F.count("*").alias("fact_rows"), sum_or_zero("stream_count").alias("published_streams")
     )
     counts, fact_figures = side_by_side(
         warehouse.spark,
-        lambda: dict(row_counts({name: table.read() for name, table in tables.items()}).collect()),
-        lambda: warehouse.fact_streams.read().agg(*of_fact).first().asDict(),
+        lambda: dict(row_counts(stored).collect()),
+        lambda: warehouse.fact_streams.or_empty().read().agg(*of_fact).first().asDict(),
     )
     return counts | fact_figures
 
@@ -246,3 +273,33 @@ def refresh_warehouse(
             run_daily(spark, landing_dir, warehouse_dir, run_date, **options)
         reports.append(run_report(Warehouse(spark, warehouse_dir), run_date))
     return small_frame(spark, reports, RUN_REPORT)
+
+
+def publish_waiting_drop(
+    spark: SparkSession, landing_dir: str, warehouse_dir: str, run_date: date, **options: Any
+) -> dict[str, Any]:
+    """Run one date and return a `DELIVERY_REPORT` record. `options` go to `run_daily`.
+
+    The `outcome` is `published`, `gate_failed` or `no_delivery`; the last two have been reported to
+    `on_failure`, and any other failure is raised. The figures are those of the stored tables.
+    """
+    try:
+        run_daily(spark, landing_dir, warehouse_dir, run_date, **options)
+        outcome = "published"
+    except QualityGateError:
+        outcome = "gate_failed"
+    except TaskFailedError as error:
+        if not isinstance(error.__cause__, NoDeliveryError):
+            raise
+        outcome = "no_delivery"
+    warehouse = Warehouse(spark, warehouse_dir)
+    tables = {"fact_rows": warehouse.fact_streams, "archived_rows": warehouse.archive}
+    counts = row_counts({name: table.or_empty().read() for name, table in tables.items()})
+    published = map(date.fromisoformat, warehouse.archive.partition_names())
+    return {
+        "run_date": run_date,
+        "outcome": outcome,
+        "valid_rows": RunJournal(warehouse, run_date).outcomes.get(TASKS[0], {}).get("valid_rows"),
+        "published_on": max(published, default=None),
+        **dict(counts.collect()),
+    }

@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Sequence
 from datetime import date
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,14 +11,19 @@ from pyspark.sql import functions as F
 from trackmart.functions.text import empty_as_null
 from trackmart.operators.aggregates import union_all
 from trackmart.operators.rows import distinct_periods
+from trackmart.plans.deliveries import waiting_delivery
 from trackmart.schemas import DEAD_LETTER, TRACK_COLUMNS
 from trackmart.session import side_by_side
 from trackmart.sources import landing
-from trackmart.sources.scratch import cached, checkpointed
+from trackmart.sources.csv_records import ParsedCsv
+from trackmart.sources.scratch import checkpointed
 from trackmart.sources.tables import CSV, Table
 from trackmart.validation.routing import (
+    MALFORMED_REASON,
+    as_checked,
     collect_errors,
     outcome_counts,
+    record_error_reason,
     resubmitted,
     split_valid_rejected,
     to_staging,
@@ -27,37 +33,44 @@ from trackmart.warehouse.store import Warehouse
 log = logging.getLogger(__name__)
 
 
+def parsed_folder(warehouse: Warehouse, run_date: date) -> str:
+    """Where a run keeps its drop, parsed and judged, until it is archived."""
+    return warehouse.path(f"parsed/{run_stamp(run_date)}")
+
+
 def extract_and_validate(
     warehouse: Warehouse, landing_dir: str, run_date: date, corrected: DataFrame | None = None
-) -> dict[str, int]:
-    """Judge a drop and replace its cleansed and dead-letter outputs. Returns the row counts.
+) -> dict[str, Any]:
+    """Judge the waiting drop and replace its cleansed and dead-letter outputs.
 
+    Returns the row counts and the digest of the `delivery`. The files are read, parsed and judged
+    once; both outputs, and later the archive, are fed from the stored result.
     Records of the wrong width are rejected, and their text is kept in `warehouse.malformed`.
     `corrected` dead-letter rows of this date are judged along with the drop.
     """
-    path = landing.drop_path(warehouse.spark, landing_dir, run_date)
-    if path is None:
-        raise FileNotFoundError(f"no drop for {run_date} in {landing_dir}")
-    raw = landing.read_drop(warehouse.spark, path).withColumn("drop_date", F.lit(run_date))
+    delivery = waiting_delivery(warehouse, landing_dir, run_date)
+    verdict = {"drop_date": F.lit(run_date), "error_reason": record_error_reason()}
+    folder = parsed_folder(warehouse, run_date)
+    parsed = landing.parse_drop(warehouse.spark, delivery.path, folder, verdict)
+    checked = as_checked(landing.data_records(parsed))
     if corrected is not None:
-        raw = union_all(raw, resubmitted(corrected).where(F.col("drop_date") == run_date))
-    with cached(collect_errors(raw)) as checked:
-        malformed_rows = F.count("record_text").alias("malformed_rows")
-        counts = checked.agg(*outcome_counts(), malformed_rows).first().asDict()
-        valid, rejected = split_valid_rejected(checked)
-        side_by_side(
-            warehouse.spark,
-            lambda: warehouse.cleansed.replace_partition(run_date, valid),
-            lambda: warehouse.dead_letter.replace_partition(run_date, rejected),
-        )
-        if counts["malformed_rows"] or warehouse.malformed.exists():
-            malformed = rejected.where("record_text IS NOT NULL")
-            warehouse.malformed.replace_partition(run_date, malformed)
+        own = resubmitted(corrected).where(F.col("drop_date") == run_date)
+        checked = union_all(checked, checkpointed(collect_errors(own)))
+    valid, rejected = split_valid_rejected(checked)
+    malformed_rows = F.count_if(F.col("error_reason") == MALFORMED_REASON).alias("malformed_rows")
+    counts, *_ = side_by_side(
+        warehouse.spark,
+        lambda: checked.agg(*outcome_counts(), malformed_rows).first().asDict(),
+        lambda: warehouse.cleansed.replace_partition(run_date, valid),
+        lambda: warehouse.dead_letter.replace_partition(run_date, rejected),
+    )
+    if counts["malformed_rows"] or warehouse.malformed.exists():
+        warehouse.malformed.replace_partition(run_date, rejected.where("record_text IS NOT NULL"))
     if counts["rejected_rows"]:
         log.warning(
             "%s: %d of %d rows rejected", run_date, counts["rejected_rows"], counts["total_rows"]
         )
-    return counts
+    return {**counts, "delivery": delivery.digest}
 
 
 def write_cleansed(warehouse: Warehouse, raw: DataFrame) -> list[date]:
@@ -114,7 +127,7 @@ def replay_rejected(warehouse: Warehouse, valid: DataFrame, corrected: DataFrame
 
 
 def archive_drop(warehouse: Warehouse, landing_dir: str, run_date: date) -> bool:
-    """Copy a run's raw rows to the archive, replacing that date only. The delivery stays in place.
+    """Copy a delivery to the archive without judging it, replacing that date only.
 
     Returns whether there was anything to archive.
     """
@@ -127,6 +140,14 @@ def archive_drop(warehouse: Warehouse, landing_dir: str, run_date: date) -> bool
     return True
 
 
+def archive_parsed_drop(warehouse: Warehouse, run_date: date) -> None:
+    """Archive the very rows that a run has judged, whatever lies in the landing folder by now."""
+    parsed = ParsedCsv(warehouse.spark, parsed_folder(warehouse, run_date), TRACK_COLUMNS)
+    # A run that stopped just after archiving may already have discarded its parsed drop.
+    if parsed.exists() or run_stamp(run_date) not in warehouse.archive.partition_names():
+        warehouse.archive.replace_partition(run_stamp(run_date), landing.data_records(parsed))
+
+
 def archive_snapshots(warehouse: Warehouse, raw: DataFrame) -> None:
     """Archive all drops of a table in one pass, replacing only their dates."""
     archived = {

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from trackmart.clock import run_time_on
 from trackmart.operators.aggregates import union_all
 from trackmart.operators.rows import distinct_periods
-from trackmart.plans import backfill, intake
+from trackmart.plans import backfill, backlog, intake
 from trackmart.sources.inputs import corrected_tracks, landing_tracks
 from trackmart.sources.scratch import checkpointed
+from trackmart.sources.tables import full_refresh
 from trackmart.validation.routing import collect_errors, loadable_tracks, split_valid_rejected
 from trackmart.warehouse import incremental
 from trackmart.warehouse.store import Warehouse
@@ -81,6 +82,21 @@ def replay_rejected(
     return intake.replay_rejected(Warehouse(spark, warehouse_dir), valid, corrected)
 
 
+def dead_letter_backlog(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Store which rejected tracks were fixed, withdrawn or recovered, and which still wait."""
+    warehouse, raw = Warehouse(spark, warehouse_dir), landing_tracks(spark, data_dir)
+    (latest_date,) = raw.agg(F.max("drop_date")).first()
+    tracks = backlog.rejection_backlog(
+        dead_letter_tracks(spark, data_dir, warehouse.root),
+        corrected_tracks(spark, data_dir),
+        raw.where(F.col("drop_date") == latest_date),
+        latest_date,
+    )
+    return full_refresh(tracks, warehouse.path("dead_letter_backlog"))
+
+
 def append_new_releases(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
@@ -90,7 +106,7 @@ def append_new_releases(
     for drop_date in distinct_periods(raw, "drop_date"):
         tracks = loadable_tracks(raw.where(F.col("drop_date") == drop_date))
         incremental.append_new_releases(warehouse, tracks, run_time_on(drop_date))
-    return warehouse.fact_streams.read()
+    return warehouse.fact_streams.or_empty().read()
 
 
 def backfill_genre_trends(

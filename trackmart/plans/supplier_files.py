@@ -1,5 +1,6 @@
 """Loading a folder of supplier files, each exactly once."""
 
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -8,13 +9,20 @@ from pyspark.sql.types import BooleanType, LongType
 
 from trackmart.functions.text import stripped
 from trackmart.operators.aggregates import sum_or_zero
-from trackmart.schemas import STAGING, raw_schema, schema_of
+from trackmart.operators.rows import last_row_per_key
+from trackmart.schemas import STAGING, TRACK_COLUMNS, raw_schema, schema_of
 from trackmart.session import side_by_side
-from trackmart.sources.csv_records import BAD_HEADER, MALFORMED, OK
-from trackmart.sources.landing import arriving_supplier_lines, supplier_records
-from trackmart.sources.scratch import checkpointed
+from trackmart.sources import files, landing
+from trackmart.sources.csv_records import BAD_HEADER, MALFORMED, OK, ParsedCsv
+from trackmart.sources.scratch import new_folder
+from trackmart.sources.tables import Table, small_frame
 from trackmart.streaming.base import StreamJob
-from trackmart.validation.routing import collect_errors, split_valid_rejected, to_staging
+from trackmart.validation.routing import (
+    as_checked,
+    record_error_reason,
+    split_valid_rejected,
+    to_staging,
+)
 from trackmart.warehouse.store import Warehouse
 
 FILE_FIGURES = {
@@ -25,7 +33,8 @@ FILE_FIGURES = {
     "rejected_rows": LongType(),
     "loaded_streams": LongType(),
 }
-_ORIGIN = ("drop_date", "file_name", "record_number", "record_text", "batch_id")
+_FILE = ("location", "file_name", "batch_id")
+_ORIGIN = ("drop_date", "record_number", "record_text", *_FILE)
 
 
 class SupplierIngest(StreamJob):
@@ -34,31 +43,58 @@ class SupplierIngest(StreamJob):
     Spark's file stream keeps the list of files taken so far, so a later call opens only new
     files, and a call that is interrupted is redone over the same ones. `loaded_files` holds the
     figures of each. Files outside a dated subfolder are judged as of `undated_as_of`.
+
+    The parts of a file may come in any order and over several calls. When a further part comes,
+    the rows loaded from that file so far are taken back, and the file is read again as a whole.
     """
 
     def __init__(self, warehouse: Warehouse, undated_as_of: date | None = None):
         super().__init__(warehouse, "supplier_files")
         self.undated_as_of = undated_as_of
-        self.staging = self.batch_table(
-            "staging", schema_of(*STAGING.names, "file_name", "batch_id")
-        )
+        self.staging = self.batch_table("staging", schema_of(*STAGING.names, *_FILE))
         self.rejected_rows = self.batch_table(
             "rejected_rows", raw_schema("error_reason", "ingestion_timestamp", *_ORIGIN)
         )
         self.rejected_files = self.batch_table("rejected_files", schema_of(*_ORIGIN))
         self.loaded_files = self.batch_table(
-            "loaded_files", schema_of("drop_date", "file_name", "batch_id", **FILE_FIGURES)
+            "loaded_files", schema_of("drop_date", *_FILE, **FILE_FIGURES)
         )
 
     def ingest(self, landing_dir: str) -> DataFrame:
         """Load the folder's new files, and report on every file loaded so far."""
-        return self.catch_up(arriving_supplier_lines(self.spark, landing_dir))
+        return self.catch_up(landing.arriving_supplier_lines(self.spark, landing_dir))
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
+        parsed = ParsedCsv(self.spark, new_folder(self.spark, "supplier_files"), TRACK_COLUMNS)
+        earlier = self.loaded_files.read().where(F.col("batch_id") < batch_id)
+        arrived = self._locations(self._parse(parsed, batch))
+        if loads := earlier.join(arrived, "location").select("location", "batch_id").collect():
+            locations, batch_ids = map(set, zip(*loads))
+            continued = self._locations(locations)
+            others = batch.join(continued, landing.file_location() == F.col("location"), "anti")
+            self._parse(parsed, others.union(landing.lines_at(self.spark, locations)))
+            for table in (self.staging, self.rejected_rows, self.rejected_files):
+                _take_back(table, continued, batch_ids)
+        self._route(as_checked(parsed.records()), batch_id)
+        files.remove_own_folder(self.spark, parsed.folder)
+
+    def result(self) -> DataFrame:
+        """One row of figures per loaded file."""
+        latest = last_row_per_key(self.loaded_files.read(), ["location"], ["batch_id"])
+        return latest.select("file_name", *FILE_FIGURES)
+
+    def _locations(self, locations: Collection[str]) -> DataFrame:
+        return small_frame(self.spark, ({"location": x} for x in locations), schema_of("location"))
+
+    def _parse(self, parsed: ParsedCsv, lines: DataFrame) -> Collection[str]:
+        """Parse and judge some lines, and return the locations of their files."""
+        identity = landing.file_identity()
         undated = F.raise_error(F.concat(F.lit("no delivery date for the file "), "file_name"))
-        drop_date = F.coalesce("drop_date", F.lit(self.undated_as_of), undated)
-        records = supplier_records(batch).withColumn("drop_date", drop_date)
-        checked = checkpointed(collect_errors(records))
+        drop_date = F.coalesce(identity["drop_date"], F.lit(self.undated_as_of), undated)
+        derived = {**identity, "drop_date": drop_date, "error_reason": record_error_reason()}
+        return parsed.parse(lines, landing.file_location(), derived).keys()
+
+    def _route(self, checked: DataFrame, batch_id: int) -> None:
         in_bad_file = F.col("status") == BAD_HEADER
         judged = checked.where(~in_bad_file & (F.col("record_number") > 0))
         valid, rejected = split_valid_rejected(judged)
@@ -70,9 +106,10 @@ class SupplierIngest(StreamJob):
         )
         self.loaded_files.replace_partition(batch_id, _file_figures(checked))
 
-    def result(self) -> DataFrame:
-        """One row of figures per loaded file."""
-        return self.loaded_files.read().select("file_name", *FILE_FIGURES)
+
+def _take_back(table: Table, locations: DataFrame, batch_ids: Collection[int]) -> None:
+    others = table.read_partitions(batch_ids).join(locations, "location", "left_anti")
+    table.replace_partitions(others, batch_ids)
 
 
 def _file_figures(checked: DataFrame) -> DataFrame:

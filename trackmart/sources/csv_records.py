@@ -1,20 +1,28 @@
 """Reading delivered CSV files of any size, record by record.
 
 Spark reads a file that may hold quoted line breaks in a single task, because it cannot tell
-whether a line in mid-file starts a record. Here files are read as lines, in ordinary splits. Each
-split works out where its records end under both assumptions (that it starts outside a quoted
-field, or inside one), a one-row summary per split settles which assumption holds, and only the
-few records that span lines are shuffled again to be put together.
+whether a line in mid-file starts a record. Here files are scanned once, as lines in ordinary
+splits. Each line is parsed where it is read, as if it were a record, and is stored with its place
+under both assumptions: that its split starts outside a quoted field, or inside one. A one-row
+summary per split then settles which assumption holds, and only the lines of the few records that
+span lines are shuffled, to be put together and parsed again.
 """
 
+import itertools
+import json
 import re
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, LongType, StringType, StructType
 
-from trackmart.functions.text import empty_as_null
-from trackmart.sources.tables import CSV_QUOTING
+from trackmart.schemas import schema_of
+from trackmart.sources import files
+from trackmart.sources.tables import CSV_QUOTING, Table, full_refresh, small_frame
 
 OK = "ok"
 MALFORMED = "malformed"
@@ -23,137 +31,255 @@ BAD_HEADER = "bad_header"
 # Only a line feed ends a line; a carriage return before it is dealt with per record.
 LINE_OPTIONS = {"lineSep": "\n"}
 
-_SPLIT_KEY = ("path", "split")
+# Lines are put together only up to this size, so that a stray quote cannot fill a task's memory.
+DEFAULT_MAX_RECORD_BYTES = 16 << 20
 
 # A quote opens a field only as its first character. Anywhere else it is ordinary text.
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_QUOTED_TEXT}"[^,]*+|[^",][^,]*+|)'
 _ENDS_INSIDE_QUOTES = rf'^(?:{_FIELD},)*+"{_QUOTED_TEXT}\z'
 
+# A line's place in its split: the records that have ended before it, the bytes of its own record
+# before it, and whether that record is still open at the line's end.
+_PLACE = "struct<ended:long,held:long,open:boolean>"
+_SPLITS = schema_of(
+    path=StringType(),
+    split=LongType(),
+    header_ok=BooleanType(),
+    ended_before=LongType(),
+    held_before=LongType(),
+)
+
 
 def positioned_lines(text: DataFrame) -> DataFrame:
     """The rows of Spark's text source with the `path` and the `split` that they were read from."""
     return text.select(
-        "*",
+        "value",
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("split"),
     )
 
 
-def read_records(
-    lines: DataFrame, file_key: Mapping[str, Column], columns: Sequence[str]
-) -> DataFrame:
-    """Parse `positioned_lines` of headed CSV files into one row per record.
+@dataclass(frozen=True)
+class ParsedCsv:
+    """Headed CSV files, parsed once into a folder that all their consumers then read."""
 
-    `file_key` derives from `path` the columns that identify a file; a file with several paths is
-    read in path order. The result has those columns, `record_number` (0 for the header), `status`
-    and `columns` as text. A record's fields are null unless its status is `OK`, and its
-    `record_text` is kept unless it is. Empty records after the header are left out.
-    """
-    records = _assemble(lines, file_key, _header_pattern(columns))
-    text = F.col("record_text")
-    complete = text.rlike(rf"^(?:{_FIELD},){{{len(columns) - 1}}}{_FIELD}\z")
-    status = F.when(~F.col("header_ok"), BAD_HEADER).when(complete, OK).otherwise(MALFORMED)
-    is_ok = F.col("status") == OK
-    fields = F.from_csv(text, ", ".join(f"`{name}` string" for name in columns), CSV_QUOTING)
-    return (
-        records.where((text != "") | (F.col("record_number") == 0))
-        .withColumn("status", status)
-        .withColumn("fields", F.when(is_ok, fields))
-        .select(
-            *file_key,
-            "record_number",
-            "status",
-            *(empty_as_null(f"fields.{name}").alias(name) for name in columns),
-            F.when(~is_ok, text).alias("record_text"),
+    spark: SparkSession
+    folder: str
+    columns: Sequence[str]
+    max_record_bytes: int = DEFAULT_MAX_RECORD_BYTES
+
+    def parse(
+        self,
+        lines: DataFrame,
+        location: Column,
+        derived: Mapping[str, Column] | None = None,
+    ) -> dict[str, bool]:
+        """Replace the content with some `positioned_lines`. Returns whether each header is right.
+
+        `location` gives the file that a `path` belongs to; a file with several paths is read in
+        path order. The `derived` columns are stored with each record. They are computed in turn
+        from its `path`, `location`, fields and `record_text`.
+        """
+        derived = {"location": location, **(derived or {})}
+        text = F.col("value")
+        like_header = (F.col("line") == 0) & text.rlike(rf"{self._header}\r?\z")
+        traced = _traced(lines, self._header).withColumn("like_header", like_header)
+        # Most lines are just their fields with commas between, and need not be stored twice.
+        is_plain = F.isnull("record_text") & ~text.contains('"')
+        slim = {"has_return": text.endswith("\r"), "value": F.when(~is_plain, text)}
+        parsed = self._with_fields(traced, F.lit(True), derived).withColumns(slim)
+        stored = full_refresh(parsed, f"{self.folder}/lines")
+
+        splits = _settle(stored)
+        mended = self._mended(self._placed(stored, splits).where("NOT is_record"), derived)
+        full_refresh(mended, f"{self.folder}/mended")
+        note = {"splits": splits, "lines": stored.schema.json(), "mended": mended.schema.json()}
+        # Inside the folder that is replaced first, so it never outlives the rows it describes.
+        files.write_note(self.spark, self._note_path, json.dumps(note))
+        return {split["location"]: split["header_ok"] for split in splits}
+
+    def exists(self) -> bool:
+        """Whether a parse has finished."""
+        return files.exists(self.spark, self._note_path)
+
+    def records(self) -> DataFrame:
+        """One row per record: `record_number` (0 for the header), `status`, and what was stored.
+
+        A record's fields are null unless its status is `OK`, and its `record_text` is kept unless
+        it is. Empty records after the header are left out. A record whose quote never closes, or
+        closes only beyond `max_record_bytes`, gives one malformed row for each of its lines.
+        """
+        note = json.loads(files.read_note(self.spark, self._note_path))
+        lines, mended = (
+            Table(self.spark, f"{self.folder}/{name}", StructType.fromJson(json.loads(note[name])))
+            for name in ("lines", "mended")
         )
-    )
+        single = self._placed(lines.read(), note["splits"]).where(
+            "is_record AND (record_text IS DISTINCT FROM '' OR record_number = 0)"
+        )
+        records = single.select(*mended.schema.names).union(mended.read())
+        return records.withColumns(
+            {
+                **{name: F.expr(f"IF(header_ok, `{name}`, NULL)") for name in self.columns},
+                "status": F.when(~F.col("header_ok"), BAD_HEADER)
+                .when(F.isnull("record_text"), OK)
+                .otherwise(MALFORMED),
+                "record_text": F.when(F.col("header_ok"), F.col("record_text")).otherwise(_bare()),
+            }
+        ).drop("header_ok", "value")
 
+    @property
+    def _note_path(self) -> str:
+        return f"{self.folder}/lines/_splits.json"
 
-def _header_pattern(columns: Sequence[str]) -> str:
-    names = (re.escape(name) for name in columns)
-    return "^" + ",".join(f'(?:{name}|"{name}")' for name in names) + r"\r?\z"
+    @property
+    def _header(self) -> str:
+        return "^" + ",".join(f'(?:{name}|"{name}")' for name in map(re.escape, self.columns))
 
+    def _with_fields(
+        self, texts: DataFrame, may_parse: Column, derived: Mapping[str, Column]
+    ) -> DataFrame:
+        """Add the fields of each `value` that has the right number, and else its `record_text`."""
+        text, width = F.col("record_text"), len(self.columns)
+        has_quote = text.contains('"')
+        complete = text.rlike(rf"^(?:{_FIELD},){{{width - 1}}}{_FIELD}\z")
+        as_text = ", ".join(f"`{name}` string" for name in self.columns)
+        split = texts.withColumn("record_text", _bare()).withColumns(
+            {
+                "plain": F.when(may_parse & ~has_quote, F.split(text, ",", width + 1)),
+                "quoted": F.when(
+                    may_parse & has_quote & complete, F.from_csv(text, as_text, CSV_QUOTING)
+                ),
+            }
+        )
+        is_plain = f"size(plain) = {width}"
+        fields = {
+            name: F.expr(f"nullif(IF({is_plain}, plain[{place}], quoted.`{name}`), '')")
+            for place, name in enumerate(self.columns)
+        }
+        unparsed = F.expr(f"IF({is_plain} OR quoted IS NOT NULL, NULL, record_text)")
+        rows = split.withColumns({**fields, "record_text": unparsed}).drop("plain", "quoted")
+        for name, value in derived.items():
+            rows = rows.withColumn(name, value)
+        return rows
 
-def _assemble(lines: DataFrame, file_key: Mapping[str, Column], header_pattern: str) -> DataFrame:
-    """Join lines into records, each with its number and its file's `header_ok`."""
-    in_split = Window.partitionBy(*_SPLIT_KEY).orderBy("line")
-    text = F.col("value")
-    has_quote = text.contains('"')
-    each_line = {
-        "line": F.monotonically_increasing_id(),
-        "from_outside": has_quote & text.rlike(_ENDS_INSIDE_QUOTES),
-        "from_inside": ~has_quote | F.concat(F.lit('"'), text).rlike(_ENDS_INSIDE_QUOTES),
-    }
-    traced = _chain(lines.select(*_SPLIT_KEY, "value").withColumns(each_line), in_split)
-
-    entered_inside = F.col("entered_inside")
-    ends_inside = F.when(entered_inside, F.col("from_inside")).otherwise(F.col("from_outside"))
-    starts_inside = F.coalesce(F.lag(ends_inside).over(in_split), entered_inside)
-    earlier_lines = in_split.rowsBetween(Window.unboundedPreceding, -1)
-    ended_before = F.count_if(~ends_inside).over(earlier_lines)
-    entries = _split_entries(traced, file_key, header_pattern)
-    settled = traced.join(entries, list(_SPLIT_KEY)).withColumns(
-        {
-            "record_number": F.col("records_before") + ended_before,
-            "is_fragment": starts_inside | ends_inside,
+    def _placed(self, lines: DataFrame, splits: list[dict]) -> DataFrame:
+        """Stored lines with their whole `value` again, and their true place in their file."""
+        place = "IF(held_before > 0, from_inside, from_outside)"
+        held = f"{place}.held + IF({place}.ended = 0, held_before, 0)"
+        fields = ", ".join(f"nvl(`{name}`, '')" for name in self.columns)
+        columns = {
+            "value": f"nvl(value, concat_ws(',', {fields}) || IF(has_return, '\\r', ''))",
+            "record_number": f"ended_before + {place}.ended",
+            "is_record": f"{held} = 0 AND NOT {place}.open",
+            "fits": f"{held} + size <= {self.max_record_bytes}",
+            "closes": f"NOT {place}.open",
         }
-    )
+        joined = lines.join(small_frame(self.spark, splits, _SPLITS), ["path", "split"])
+        return joined.withColumns({name: F.expr(sql) for name, sql in columns.items()})
 
-    record_key = [*file_key, "header_ok", "record_number"]
-    pieces = F.sort_array(F.collect_list(F.struct("path", "split", "line", "value")))
-    stitched = (
-        settled.where("is_fragment")
-        .groupBy(*record_key)
-        .agg(F.array_join(pieces["value"], "\n").alias("value"))
-    )
-    records = settled.where("NOT is_fragment").select(*record_key, "value").unionByName(stitched)
-    bare = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
-    return records.select(*record_key, bare.alias("record_text"))
-
-
-def _split_entries(
-    traced: DataFrame, file_key: Mapping[str, Column], header_pattern: str
-) -> DataFrame:
-    """Per split: whether it starts inside quotes, the records before it, and its file's header."""
-    # Looking at the text here makes this share the lines' shuffle. A second scan would cost more,
-    # and could split the files differently if executors come or go in between.
-    summaries = traced.groupBy(*_SPLIT_KEY).agg(
-        F.min_by(F.col("value").rlike(header_pattern), "line").alias("like_header"),
-        F.max_by("from_outside", "line").alias("from_outside"),
-        F.max_by("from_inside", "line").alias("from_inside"),
-        F.count_if(~F.col("from_outside")).alias("records_from_outside"),
-        F.count_if(~F.col("from_inside")).alias("records_from_inside"),
-    )
-    in_file = Window.partitionBy(*file_key).orderBy("path", "split")
-    entered_inside = F.lag("from_outside", default=False).over(in_file)
-    records = F.when(entered_inside, F.col("records_from_inside")).otherwise(
-        F.col("records_from_outside")
-    )
-    return _chain(summaries.withColumns(dict(file_key)), in_file).select(
-        *_SPLIT_KEY,
-        *file_key,
-        entered_inside.alias("entered_inside"),
-        (F.sum(records).over(in_file) - records).alias("records_before"),
-        F.first("like_header").over(in_file).alias("header_ok"),
+    def _mended(self, fragments: DataFrame, derived: Mapping[str, Column]) -> DataFrame:
+        """The records that span lines. A line beyond the size limit makes a group of its own."""
+        alone = F.expr("IF(fits, NULL, struct(path, split, line))").alias("alone")
+        groups = fragments.groupBy("location", "header_ok", "record_number", alone).agg(
+            F.expr("sort_array(collect_list(struct(path, split, line, value))).value AS lines"),
+            F.expr("bool_or(closes AND fits) AS whole"),
+            F.min("path").alias("path"),
+            F.min("line_end").alias("line_end"),
+        )
+        texts = groups.withColumn(
+            "value", F.expr("explode(IF(whole, array(array_join(lines, line_end)), lines))")
+        )
+        return self._with_fields(texts, F.col("whole"), derived).select(
+            *derived, "header_ok", "record_number", *self.columns, "record_text", "value"
+        )
+
+
+def _bare() -> Column:
+    """A `value` without the carriage return of a CRLF line end."""
+    return F.expr(r"IF(endswith(value, '\r'), left(value, length(value) - 1), value)")
+
+
+def _traced(lines: DataFrame, header: str) -> DataFrame:
+    """Each line with its number in its split, and its places `from_outside` and `from_inside`."""
+    text = F.col("value")
+    # A file whose lines end in bare carriage returns comes as one line, which starts with a header.
+    line_end = F.when(text.rlike(rf"(?s){header}\r."), "\r").otherwise("\n")
+    lines = lines.withColumn("line_end", line_end).withColumn(
+        "value", F.expr(r"explode(IF(line_end = '\r', split(value, '\r'), array(value)))")
     )
+    has_quote = text.contains('"')
+    sized = lines.withColumn("size", F.octet_length(text).cast("long") + 1)
+    hints = {
+        "split_id": F.xxhash64("path", "split"),
+        "opens": has_quote & text.rlike(_ENDS_INSIDE_QUOTES),
+        "stays_open": ~has_quote | F.concat(F.lit('"'), text).rlike(_ENDS_INSIDE_QUOTES),
+    }
+    schema = f"{sized.schema.toDDL()}, line long, from_outside {_PLACE}, from_inside {_PLACE}"
+    return sized.withColumns(hints).mapInArrow(_tracer(list(hints)), schema)
 
 
-def _chain(pieces: DataFrame, order: WindowSpec) -> DataFrame:
-    """Extend what is known of each piece of text to all the text from the first piece up to it.
+def _tracer(hints: list[str]):
+    """Follows the quotes through a task's lines in the order read, which SQL does only by sorting.
 
-    `from_outside` and `from_inside` say whether the text ends inside quotes if it starts outside
-    and inside them. Where the two agree, the piece fixes the state; where it ends inside only
-    from outside, it flips the state; otherwise it leaves the state alone.
+    It is a closure, so tasks receive it by value and need not have this package installed.
     """
-    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    from_outside, from_inside = F.col("from_outside"), F.col("from_inside")
-    flips = F.count_if(from_outside & ~from_inside).over(so_far)
-    fixed = F.when(from_outside == from_inside, from_outside.cast("long") + flips)
-    last_fixed = F.last(fixed, ignorenulls=True).over(so_far)
-    return pieces.withColumns(
-        {
-            "from_outside": (flips + F.coalesce(last_fixed, F.lit(0))) % 2 == 1,
-            "from_inside": (flips + F.coalesce(last_fixed, F.lit(1))) % 2 == 1,
-        }
+
+    def follow(lines: pa.RecordBatch, ended: int, held: int, was_open: bool):
+        """The lines' places after a given state, and the state after them."""
+        opens, stays_open, sizes = map(np.asarray, lines.select(["opens", "stays_open", "size"]))
+        # A line either fixes the state, whatever it was, or flips it, or leaves it alone.
+        flips = np.cumsum(opens & ~stays_open)
+        last_fix = np.maximum.accumulate(np.where(opens == stays_open, np.arange(len(lines)), -1))
+        is_open = (np.where(last_fix < 0, was_open, (opens + flips)[last_fix]) + flips) % 2 == 1
+        ends, offsets = np.cumsum(np.r_[ended, ~is_open]), np.cumsum(np.r_[held, sizes])
+        holds = offsets - np.maximum.accumulate(offsets * np.r_[False, ~is_open])
+        places = pa.record_batch({"ended": ends[:-1], "held": holds[:-1], "open": is_open})
+        return places.to_struct_array(), (ends[-1], holds[-1], is_open[-1])
+
+    def trace(batches):
+        split_id = None
+        for batch in filter(len, batches):
+            ids = batch["split_id"].to_numpy()
+            borders = [0, *np.flatnonzero(ids[1:] != ids[:-1]) + 1, len(ids)]
+            for start, stop in itertools.pairwise(borders):
+                if ids[start] != split_id:
+                    split_id, count, states = ids[start], 0, [(0, 0, False), (0, 0, True)]
+                lines = batch.slice(start, stop - start)
+                (outside, inside), states = zip(*(follow(lines, *state) for state in states))
+                lines = lines.drop_columns(hints)
+                numbers = pa.array(np.arange(count, count := count + len(lines)))
+                names = [*lines.schema.names, "line", "from_outside", "from_inside"]
+                yield pa.record_batch([*lines.columns, numbers, outside, inside], names)
+
+    return trace
+
+
+def _settle(lines: DataFrame) -> list[dict]:
+    """What precedes each split in its file. It fetches a row per split, as planning a scan does."""
+    summaries = lines.groupBy("location", "path", "split").agg(
+        F.bool_or("like_header").alias("like_header"),
+        F.max_by("size", "line").alias("size"),
+        *(
+            F.max_by(f"{side}.{part}", "line").alias(f"{side}_{part}")
+            for side in ("from_outside", "from_inside")
+            for part in ("ended", "held", "open")
+        ),
     )
+    settled = []
+    for _, splits in itertools.groupby(sorted(summaries.collect()), lambda split: split.location):
+        settled += _settle_file(list(splits))
+    return settled
+
+
+def _settle_file(splits: list[Row]) -> list[dict]:
+    settled, ended, held = [], 0, 0
+    for split in splits:
+        known = {"header_ok": splits[0].like_header, "ended_before": ended, "held_before": held}
+        settled.append({name: split[name] for name in ("location", "path", "split")} | known)
+        side = "from_inside" if held else "from_outside"
+        own_ended, own_held, is_open = (split[f"{side}_{p}"] for p in ("ended", "held", "open"))
+        ended += own_ended + (not is_open)
+        held = (0 if own_ended else held) + own_held + split.size if is_open else 0
+    return settled

@@ -4,23 +4,22 @@ A daily drop is all files of one date. Supplier files are judged one by one; a s
 exports in consecutive parts puts them in a subfolder `file_name=<name>/`.
 """
 
+from collections.abc import Iterable, Mapping
 from datetime import date
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trackmart.schemas import CORRECTED_TRACKS, TRACK_COLUMNS, raw_schema
+from trackmart.schemas import CORRECTED_TRACKS, TRACK_COLUMNS
 from trackmart.sources import files
-from trackmart.sources.csv_records import BAD_HEADER, LINE_OPTIONS, positioned_lines, read_records
+from trackmart.sources.csv_records import LINE_OPTIONS, ParsedCsv, positioned_lines
 from trackmart.sources.inputs import ANY_FILE_AGE
+from trackmart.sources.scratch import new_folder
 from trackmart.sources.tables import CSV_DIALECT, Table
 
 _DROP_PREFIX = "drop_date="
 
-# Files up to this size are left to Spark's CSV reader: no shuffle, but one task per file.
-MAX_WHOLE_FILE_BYTES = 256 * 2**20
-_MAX_HEADER_BYTES = 512
-
 _SUPPLIER_OPTIONS = {**LINE_OPTIONS, "recursiveFileLookup": True}
 _DROP_DATE_IN_PATH = r".*/drop_date=(\d{4}-\d\d-\d\d)/"
 
@@ -43,32 +42,29 @@ def drop_path(spark: SparkSession, landing_dir: str, run_date: date) -> str | No
     return path if delivered else None
 
 
-def read_drop(
-    spark: SparkSession, path: str, max_whole_file_bytes: int = MAX_WHOLE_FILE_BYTES
-) -> DataFrame:
-    """A drop's track columns as text, and `record_text` for records of the wrong width.
+def parse_drop(
+    spark: SparkSession, path: str, folder: str, derived: Mapping[str, Column] | None = None
+) -> ParsedCsv:
+    """Parse a drop's files into a folder, along with any `derived` columns.
 
-    A header that is not the declared one fails the read, since no row could then be trusted.
+    A header that is not the declared one is an error, since no row could then be trusted.
     """
-    largest, size = files.largest_file(spark, path)
-    header_line = files.read_start(spark, largest, _MAX_HEADER_BYTES).partition(b"\n")[0]
-    # In a file with CRLF line ends, Spark's reader would also change the CRLFs inside values.
-    if size > max_whole_file_bytes or header_line.endswith(b"\r"):
-        return _read_drop_in_splits(spark, path)
-    options = {**CSV_DIALECT, "enforceSchema": False, "columnNameOfCorruptRecord": "record_text"}
-    parsed = spark.read.options(**options).csv(path, raw_schema("record_text"))
-    fields = (f"IF(record_text IS NULL, `{name}`, NULL) AS `{name}`" for name in TRACK_COLUMNS)
-    return parsed.selectExpr(*fields, "record_text")
-
-
-def _read_drop_in_splits(spark: SparkSession, path: str) -> DataFrame:
+    parsed = ParsedCsv(spark, folder, TRACK_COLUMNS)
     lines = positioned_lines(spark.read.options(**LINE_OPTIONS).text(path))
-    complaint = F.concat(F.lit("CSV header does not conform to the schema: "), "location")
-    is_data = F.when(F.col("status") == BAD_HEADER, F.raise_error(complaint)).otherwise(
-        F.col("record_number") > 0
-    )
-    records = read_records(lines, {"location": F.col("path")}, TRACK_COLUMNS)
-    return records.where(is_data).select(*TRACK_COLUMNS, "record_text")
+    for location, header_ok in parsed.parse(lines, F.col("path"), derived).items():
+        if not header_ok:
+            raise ValueError(f"CSV header does not conform to the schema: {location}")
+    return parsed
+
+
+def data_records(parsed: ParsedCsv) -> DataFrame:
+    """The records of a parsed drop without its headers."""
+    return parsed.records().where("record_number > 0").drop("location", "record_number", "status")
+
+
+def read_drop(spark: SparkSession, path: str) -> DataFrame:
+    """A drop's track columns as text, and `record_text` for records of the wrong width."""
+    return data_records(parse_drop(spark, path, new_folder(spark, "drop")))
 
 
 def read_corrections(spark: SparkSession, path: str) -> DataFrame:
@@ -88,23 +84,33 @@ def arriving_supplier_lines(spark: SparkSession, landing_dir: str) -> DataFrame:
     return positioned_lines(reader.text(landing_dir))
 
 
-def supplier_records(lines: DataFrame) -> DataFrame:
-    """`read_records` of supplier files, with each file's `location`, `file_name` and `drop_date`.
+def lines_at(spark: SparkSession, locations: Iterable[str]) -> DataFrame:
+    """The lines of the supplier files with the given values of `file_location`."""
+    paths = [files.without_wildcards(unquote(location)) for location in locations]
+    return positioned_lines(spark.read.options(**_SUPPLIER_OPTIONS).text(paths))
 
-    `drop_date` is null for a file outside the dated subfolders.
-    """
-    folder_of_parts = F.regexp_extract("path", r"^(.*/file_name=[^/]+)/[^/]+$", 1)
-    in_parts = folder_of_parts != ""
-    location = F.when(in_parts, folder_of_parts).otherwise(F.col("path"))
-    name = _unescaped(F.substring_index(location, "/", -1))
+
+def file_location() -> Column:
+    """The supplier file that a `path` belongs to: itself, or the folder of which it is a part."""
+    return F.regexp_replace("path", r"(/file_name=[^/]+)/[^/]+$", "$1")
+
+
+def file_identity() -> dict[str, Column]:
+    """The `file_name` of a `location`, and its `drop_date`: null outside the dated subfolders."""
+    name = _unescaped(F.substring_index("location", "/", -1))
     # Spark escapes the value in a `column=value` folder name, and the path's URI does so again.
     name_in_folder = _unescaped(F.regexp_replace(name, "^file_name=", ""))
-    identity = {
-        "location": location,
-        "file_name": F.when(in_parts, name_in_folder).otherwise(name),
+    return {
+        "file_name": F.when(F.col("location") == F.col("path"), name).otherwise(name_in_folder),
         "drop_date": F.regexp_extract("path", _DROP_DATE_IN_PATH, 1).try_cast("date"),
     }
-    return read_records(lines, identity, TRACK_COLUMNS)
+
+
+def supplier_records(lines: DataFrame) -> DataFrame:
+    """`ParsedCsv.records` of supplier files, with each file's `location` and `file_identity`."""
+    parsed = ParsedCsv(lines.sparkSession, new_folder(lines.sparkSession, "records"), TRACK_COLUMNS)
+    parsed.parse(lines, file_location(), file_identity())
+    return parsed.records()
 
 
 def _unescaped(text: Column) -> Column:

@@ -24,9 +24,7 @@ def collect_errors(raw: DataFrame, rules: Sequence[FieldRule] = TRACK_RULES) ->
     A release date that parses is rewritten as YYYY-MM-DD, also in a rejected row. A row that has
     a `record_text` could not be split into fields, and gets that as its only reason.
     """
-    reason = F.concat_ws(REASON_SEPARATOR, *(rule.message for rule in rules))
-    if "record_text" in raw.columns:
-        reason = F.when(F.isnotnull("record_text"), MALFORMED_REASON).otherwise(reason)
+    reason = record_error_reason(rules) if "record_text" in raw.columns else _error_reason(rules)
     # As a generator's output, the reason is computed once. As a plain column, it would be
     # computed again in every filter on it that the optimizer pushes down.
     judged = raw.withColumn("error_reason", reason).withColumn(
@@ -35,6 +33,22 @@ def collect_errors(raw: DataFrame, rules: Sequence[FieldRule] = TRACK_RULES) ->
     return judged.withColumn("release_date", _iso_release_date())
 
 
+def record_error_reason(rules: Sequence[FieldRule] = TRACK_RULES) -> Column:
+    """The `error_reason` of a CSV record, to be stored with its raw fields; empty if valid."""
+    return F.when(F.isnotnull("record_text"), MALFORMED_REASON).otherwise(_error_reason(rules))
+
+
+def as_checked(records: DataFrame) -> DataFrame:
+    """Records that were stored with their `record_error_reason`, as `collect_errors` gives them."""
+    return records.withColumns(
+        {"error_reason": empty_as_null("error_reason"), "release_date": _iso_release_date()}
+    )
+
+
+def _error_reason(rules: Sequence[FieldRule]) -> Column:
+    return F.concat_ws(REASON_SEPARATOR, *(rule.message for rule in rules))
+
+
 @cache
 def _iso_release_date() -> Column:
     return as_iso_text(F.col("release_date"))
