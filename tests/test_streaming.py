@@ -2,15 +2,16 @@
 
 import os
 import random
-from datetime import timedelta
 from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.builders import change, feed_frame, read_rows, write_parquet
+from tests.builders import change, feed_frame, many_tracks, read_rows, staging_frame, write_parquet
 from tests.compare import assert_same_table, rows_of, run_in_duckdb
 from tests.together import check_together
+from tests.traffic import traffic
 from trackmart.clock import DEFAULT_BUILD_TIME
 from trackmart.sources.inputs import INPUT_SCHEMAS, staged_tracks, stream_input
 from trackmart.specifications import specification_of
@@ -82,6 +83,29 @@ def test_shuffled_batches_with_a_crash_give_the_specified_result(in_shuffled_bat
     in_shuffled_batches[job].result()
 
 
+@pytest.fixture(scope="module")
+def with_a_large_state(request, spark):
+    def check(kind):
+        warehouse, tracks = Warehouse(spark), many_tracks(spark, 5000)
+        build.build_star(warehouse, tracks, DEFAULT_BUILD_TIME)
+        job = kind(warehouse)
+        long_ago = "TIMESTAMP '2026-01-01' AS changed_at"
+        inserts = tracks.selectExpr("*", "xxhash64(track_id) AS change_id", "'insert' op", long_ago)
+        job.apply_batch(inserts.union(inserts.withColumn("change_id", -inserts.change_id)), 0)
+        with traffic(spark) as moved:
+            job.apply_batch(feed_frame(spark, [change(n, n, f"T{n}") for n in range(3)]), 1)
+        assert 0 < moved["shuffled"] < 500 and 0 < moved["written"] < 100
+
+    return check_together(request, "kind", check)
+
+
+@pytest.mark.parametrize(
+    "kind", [CurrentTracks, LiveGenreTrends, ChangeEnricher, PlayGains, TrendingArtists]
+)
+def test_a_batch_of_three_rows_neither_shuffles_nor_rewrites_the_state(with_a_large_state, kind):
+    with_a_large_state[kind].result()
+
+
 def test_a_late_older_change_neither_overwrites_nor_revives(spark, warehouse):
     job = CurrentTracks(warehouse, max_deltas=1)
     batches = [
@@ -99,27 +123,30 @@ def test_a_late_reading_corrects_its_successor_and_leaves_earlier_days_alone(spa
     job.apply_batch(
         feed_frame(spark, [change(1, 0, stream_count=10), change(2, 120, stream_count=50)]), 0
     )
-    first_day = job.gains.read_partitions(["2026-05-15"]).inputFiles()
+    first_files = job.gains.table.read().inputFiles()
 
     job.apply_batch(feed_frame(spark, [change(3, 48, stream_count=45)]), 1)
     assert rows_of(job.gains.read(), "change_id", "plays_gained") == [(1, None), (2, 5), (3, 35)]
     assert [
         gain for _, gain in rows_of(job.result(), "window_start", "plays_gained")
     ] == [35] * 4 + [5] * 4
-    assert job.gains.read_partitions(["2026-05-15"]).inputFiles() == first_day
+    assert job.gains.table.read_partitions([0]).inputFiles() == first_files
+    assert rows_of(job.gains.table.read_partitions([1]), "change_id") == [(2,), (3,)]
 
 
-def test_a_reading_that_is_too_late_for_a_summary_still_counts(spark, warehouse):
-    job = PlayGains(warehouse, summary_interval=timedelta(days=3))
+def test_a_late_reading_corrects_gains_whose_batches_were_combined(spark, warehouse):
+    job = PlayGains(warehouse, max_deltas=1)
     readings = [(0, 10), (4 * 24, 50), (2 * 24, 30), (4 * 24 + 1, 51), (8 * 24, 60)]
     for number, (hour, count) in enumerate(readings):
         job.apply_batch(feed_frame(spark, [change(number, hour, stream_count=count)]), number)
-    assert job.summaries.partition_names() == ["2026-05-19", "2026-05-23"]
+    folders = {Path(file).parent.name for file in job.result().inputFiles()}
+    assert folders == {"batch_id=3", "batch_id=4"}
     gains = rows_of(job.result(), "change_id", "plays_gained")
     assert gains == [(0, None), (1, 20), (2, 20), (3, 1), (4, 9)]
 
 
 def test_a_change_of_an_unknown_artist_is_also_set_aside_once(spark, warehouse):
+    build.build_star(warehouse, staging_frame(spark, []), DEFAULT_BUILD_TIME)
     job = ChangeEnricher(warehouse)
     for batch_id in range(2):
         job.apply_batch(feed_frame(spark, [change(1, 0), change(2, 0, op="delete")]), batch_id)

@@ -7,21 +7,27 @@ batch again under the same number, and every write of a batch replaces that batc
 """
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from trackmart.schemas import schema_of
 from trackmart.sources import files
 from trackmart.sources.tables import Table
+from trackmart.streaming.logs import DEFAULT_MAX_DELTAS, KeyedLog
 from trackmart.warehouse.store import Warehouse
 
 
 class StreamJob(ABC):
     """A job with its tables and its checkpoint in one folder of the warehouse."""
 
-    def __init__(self, warehouse: Warehouse, name: str):
+    def __init__(self, warehouse: Warehouse, name: str, max_deltas: int = DEFAULT_MAX_DELTAS):
+        if max_deltas < 1:
+            raise ValueError("max_deltas must be at least 1")
+        self._max_deltas = max_deltas
         self.spark = warehouse.spark
         self.warehouse = warehouse
         self._folder = f"streams/{name}"
@@ -36,14 +42,26 @@ class StreamJob(ABC):
         """What the job has published so far."""
 
     def table(self, name: str, schema: StructType, *partition_by: str, **layout: Any) -> Table:
-        """A table in the job's folder."""
+        """A table in the job's folder. It is empty until a batch writes to it."""
         folder = f"{self._folder}/{name}"
-        return self.warehouse.table(folder, schema, partition_by=partition_by, **layout)
+        return self.warehouse.table(folder, schema, partition_by=partition_by, **layout).or_empty()
 
     def batch_table(self, name: str, schema: StructType, **layout: Any) -> Table:
         """A table that grows by one partition per batch."""
         return self.table(name, schema, "batch_id", **layout)
 
+    def keyed_log(
+        self,
+        name: str,
+        schema: StructType,
+        key: Sequence[str],
+        combine: Callable[[DataFrame], DataFrame],
+    ) -> KeyedLog:
+        """State by key in the job's folder."""
+        stored = StructType([*schema, *schema_of("key_bucket", "batch_id")])
+        table = self.batch_table(name, stored, cluster_by=("key_bucket",))
+        return KeyedLog(table, key, combine, self._max_deltas)
+
     def has_started(self) -> bool:
         """Whether the job has been started on this warehouse before."""
         return files.exists(self.spark, self._checkpoint)

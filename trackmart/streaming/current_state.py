@@ -1,40 +1,50 @@
 """Tables that follow the change feed: a copy of the changed tracks, and the monthly genre mart."""
 
-from datetime import date
-from functools import cached_property
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType, LongType, StringType
 
+from trackmart.functions.arithmetic import rounded_quotient
 from trackmart.operators.aggregates import union_all
-from trackmart.operators.joins import balanced_join
-from trackmart.operators.rows import among, distinct_periods
-from trackmart.operators.skew import KeySkew, measure_skew
-from trackmart.schemas import MONTHLY_GENRE_TRENDS, STREAM_KEY, TRACK_COLUMNS, schema_of
-from trackmart.sources.scratch import cached
+from trackmart.operators.joins import join_on
+from trackmart.operators.key_sets import KeySet
+from trackmart.operators.rows import filter_not_null
+from trackmart.schemas import COLUMN_TYPES, STREAM_KEY, TRACK_COLUMNS, schema_of
+from trackmart.session import side_by_side
+from trackmart.sources.scratch import checkpointed
 from trackmart.streaming.base import StreamJob
-from trackmart.streaming.logs import DEFAULT_MAX_DELTAS, WinnerLog
+from trackmart.streaming.logs import BEFORE_FIRST_BATCH, DEFAULT_MAX_DELTAS
 from trackmart.warehouse import marts
-from trackmart.warehouse.build import stored_monthly_mart, years_of
-from trackmart.warehouse.changes import is_delete
+from trackmart.warehouse.build import stored_monthly_mart
+from trackmart.warehouse.changes import is_delete, winning_changes
+from trackmart.warehouse.marts import GENRE_MONTH, GENRE_MONTH_INPUTS, GENRE_MONTH_REACH
 from trackmart.warehouse.star import keyed_tracks
 from trackmart.warehouse.store import Warehouse
 
-_WINNERS = schema_of(*TRACK_COLUMNS, "change_id", "changed_at", "op", "batch_id")
-
+_WINNERS = schema_of(*TRACK_COLUMNS, "change_id", "changed_at", "op")
 
-def _winner_log(job: StreamJob, max_deltas: int) -> WinnerLog:
-    return WinnerLog(
-        job.batch_table("snapshots", _WINNERS), job.batch_table("deltas", _WINNERS), max_deltas
-    )
+_SUMMED = ("stream_count", *marts.GENRE_MONTH_MEANS)
+_SUM = DecimalType(34, 3)
+_VALUE = (*GENRE_MONTH, "figure", "value")
+_FACTS = schema_of(*GENRE_MONTH_INPUTS, rows=LongType())
+_VALUE_COUNTS = schema_of(*GENRE_MONTH, figure=StringType(), value=StringType(), rows=LongType())
+_TALLIES = {
+    "rows": LongType(),
+    **{f"{name}_sum": _SUM for name in _SUMMED},
+    **{f"{name}_values": LongType() for name in _SUMMED},
+    **dict.fromkeys(GENRE_MONTH_REACH, LongType()),
+}
 
 
 class CurrentTracks(StreamJob):
-    """Keeps the latest state of every track and country that the feed has mentioned."""
+    """Keeps the latest state of every track and country that the feed has mentioned.
+
+    Deletes stay as winners, so that an older change that comes late cannot revive its key.
+    """
 
     def __init__(self, warehouse: Warehouse, max_deltas: int = DEFAULT_MAX_DELTAS):
-        super().__init__(warehouse, "current_tracks")
-        self.winners = _winner_log(self, max_deltas)
+        super().__init__(warehouse, "current_tracks", max_deltas)
+        self.winners = self.keyed_log("winners", _WINNERS, STREAM_KEY, winning_changes)
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         self.winners.store(batch, batch_id)
@@ -48,60 +58,110 @@ class CurrentTracks(StreamJob):
 class LiveGenreTrends(StreamJob):
     """Keeps the warehouse's monthly genre mart equal to that of its fact with the feed applied.
 
-    The stored fact is only read, and must stay as it is while the job runs: changed keys live in
-    an overlay. Each batch counts again the months that its keys leave or enter, which keeps the
-    distinct counts exact, and carries the other months over from the batch before.
+    The stored fact is read once, when the job starts. After that, a batch takes back what its keys
+    contributed so far and adds what they contribute now. Sums and counts simply follow; a distinct
+    count moves when the rows of one of its values rise from zero or fall to it.
     """
 
     def __init__(self, warehouse: Warehouse, max_deltas: int = DEFAULT_MAX_DELTAS):
-        super().__init__(warehouse, "genre_trends")
-        self.overlay = _winner_log(self, max_deltas)
-        self.versions = self.batch_table(
-            "versions", schema_of(*MONTHLY_GENRE_TRENDS.names, "batch_id")
-        )
-
-    @cached_property
-    def _fact(self) -> DataFrame:
-        return self.warehouse.fact_streams.read()
-
-    @cached_property
-    def _key_skew(self) -> KeySkew:
-        return measure_skew(self._fact, STREAM_KEY)
+        super().__init__(warehouse, "genre_trends", max_deltas)
+        self.first_facts = self.keyed_log("first_facts", _FACTS, STREAM_KEY, _net_rows)
+        self.winners = self.keyed_log("winners", _WINNERS, STREAM_KEY, winning_changes)
+        self.value_counts = self.keyed_log("value_counts", _VALUE_COUNTS, _VALUE, _net_rows)
+        self.tallies = self.batch_table("tallies", schema_of(*GENRE_MONTH, "batch_id", **_TALLIES))
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        if not self.versions.partition_names():
-            self._store_version(self.warehouse.monthly_genre_trends.read(), batch_id - 1)
-        with cached(batch):
-            self.overlay.store(batch, batch_id)
-            months = self._touched_months(batch, batch_id)
-        recounted = marts.genre_month_totals(self._current_facts(months))
-        previous = self.versions.read_partitions([batch_id - 1]).select(*recounted.columns)
-        totals = recounted.unionByName(previous.where(~among("release_month", months)))
-        self._store_version(marts.with_share_and_growth(totals), batch_id)
-        latest = self.versions.read_partitions([batch_id])
-        self.warehouse.monthly_genre_trends.replace(marts.newest_month_first(latest))
+        if batch_id == 0:
+            self._start_from_fact()
+        changes = checkpointed(winning_changes(batch.select(*_WINNERS.names)))
+        signed = checkpointed(self._signed_facts(changes, batch_id))
+        counts = checkpointed(_value_counts(signed))
+        counts_before = self.value_counts.lookup(KeySet(counts, _VALUE), batch_id)
+        reach = _reach(_net_rows(counts.unionByName(counts_before)), 1), _reach(counts_before, -1)
+        tallies_before = self.tallies.read_partitions([batch_id - 1])
+        side_by_side(
+            self.spark,
+            lambda: self.winners.store(changes, batch_id),
+            lambda: self.value_counts.store(counts, batch_id),
+            lambda: self._store_tallies(batch_id, tallies_before, _sums(signed), *reach),
+        )
+        mart = marts.with_share_and_growth(_totals(self.tallies.read_partitions([batch_id])))
+        self.warehouse.monthly_genre_trends.replace(marts.newest_month_first(mart))
 
     def result(self) -> DataFrame:
         """The stored mart."""
         return stored_monthly_mart(self.warehouse)
 
-    def _store_version(self, mart: DataFrame, batch_id: int) -> None:
-        """Batches build on these copies, so a stop while the mart is replaced loses nothing."""
-        self.versions.replace_partitions(mart.withColumn("batch_id", F.lit(batch_id)))
-
-    def _match_keys(self, facts: DataFrame, changes: DataFrame, how: str) -> DataFrame:
-        keys = changes.select(*STREAM_KEY).distinct()
-        return balanced_join(facts, keys, STREAM_KEY, how, null_safe=True, skew=self._key_skew)
-
-    def _touched_months(self, batch: DataFrame, batch_id: int) -> list[date | None]:
-        known = union_all(self._fact, self.overlay.read(before_batch=batch_id))
-        replaced = self._match_keys(known.select(*STREAM_KEY, "release_date"), batch, "left_semi")
-        months = union_all(replaced, batch).select(F.trunc("release_date", "month").alias("month"))
-        return distinct_periods(months, "month")
-
-    def _current_facts(self, months: list[date | None]) -> DataFrame:
-        winners = self.overlay.read()
-        in_months = among("release_year", years_of(months)) & among("release_month", months)
-        stored = self._fact.where(in_months).select(*marts.GENRE_MONTH_INPUTS)
-        changed = keyed_tracks(winners.where(~is_delete())).where(in_months).select(*stored.columns)
-        return self._match_keys(stored, winners, "left_anti").unionByName(changed)
+    def _start_from_fact(self) -> None:
+        facts = _weighed(self.warehouse.fact_streams.read(), 1)
+        counts = _value_counts(facts)
+        side_by_side(
+            self.spark,
+            lambda: self.first_facts.store(facts, BEFORE_FIRST_BATCH),
+            lambda: self.value_counts.store(counts, BEFORE_FIRST_BATCH),
+            lambda: self._store_tallies(BEFORE_FIRST_BATCH, _sums(facts), _reach(counts, 1)),
+        )
+
+    def _signed_facts(self, changes: DataFrame, batch_id: int) -> DataFrame:
+        """The facts that a batch adds, and with negative `rows` those that it removes."""
+        keys = KeySet(changes, STREAM_KEY)
+        before = self.winners.lookup(keys, batch_id)
+        after = winning_changes(changes.unionByName(before))
+        first_facts = self.first_facts.lookup(keys, batch_id)
+        still_first = KeySet(before, STREAM_KEY).others(first_facts)
+        return union_all(
+            _weighed(keyed_tracks(after.where(~is_delete())), 1),
+            _weighed(keyed_tracks(before.where(~is_delete())), -1),
+            still_first.withColumn("rows", -F.col("rows")),
+        )
+
+    def _store_tallies(self, batch_id: int, *parts: DataFrame) -> None:
+        sums = (F.sum(name).cast(dtype).alias(name) for name, dtype in _TALLIES.items())
+        tallies = union_all(*parts).groupBy(*GENRE_MONTH).agg(*sums).where("rows > 0")
+        self.tallies.replace_partition(batch_id, tallies)
+
+
+def _weighed(facts: DataFrame, rows: int) -> DataFrame:
+    with_genre = filter_not_null(facts, "genre")
+    return with_genre.select(*GENRE_MONTH_INPUTS, F.lit(rows).cast("long").alias("rows"))
+
+
+def _net_rows(signed: DataFrame) -> DataFrame:
+    """Equal rows as one, with their `rows` added up. Those that cancel out go."""
+    others = [name for name in signed.columns if name != "rows"]
+    return signed.groupBy(*others).agg(F.sum("rows").alias("rows")).where("rows <> 0")
+
+
+def _value_counts(facts: DataFrame) -> DataFrame:
+    """The rows of each track, artist and country in each month and genre."""
+    counted = [F.col(column).alias(figure) for figure, column in GENRE_MONTH_REACH.items()]
+    values = facts.unpivot([*GENRE_MONTH, "rows"], counted, "figure", "value")
+    return _net_rows(filter_not_null(values, "value"))
+
+
+def _reach(counts: DataFrame, sign: int) -> DataFrame:
+    ones = (F.when(F.col("figure") == name, sign).alias(name) for name in GENRE_MONTH_REACH)
+    return counts.select(*GENRE_MONTH, *ones)
+
+
+def _sums(facts: DataFrame) -> DataFrame:
+    return facts.selectExpr(
+        *GENRE_MONTH,
+        "rows",
+        *(f"CAST(rows AS DECIMAL(14, 0)) * {name} AS {name}_sum" for name in _SUMMED),
+        *(f"IF({name} IS NULL, 0, rows) AS {name}_values" for name in _SUMMED),
+    )
+
+
+def _totals(tallies: DataFrame) -> DataFrame:
+    """What `marts.genre_month_totals` gives for the tallied facts."""
+    means = {
+        f"avg_{name}": rounded_quotient(
+            F.col(f"{name}_sum").cast("decimal(28,3)"),
+            F.col(f"{name}_values"),
+            COLUMN_TYPES[f"avg_{name}"],
+        )
+        for name in marts.GENRE_MONTH_MEANS
+    }
+    plays = F.expr("IF(stream_count_values > 0, CAST(stream_count_sum AS BIGINT), NULL)")
+    return tallies.fillna(0, list(GENRE_MONTH_REACH)).withColumns({"total_streams": plays, **means})

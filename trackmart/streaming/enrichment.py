@@ -6,6 +6,7 @@ from pyspark.sql.types import StringType
 
 from trackmart.functions.keys import surrogate_key
 from trackmart.operators.joins import left_lookup
+from trackmart.operators.key_sets import KeySet
 from trackmart.operators.rows import distinct_periods
 from trackmart.operators.skew import measure_skew
 from trackmart.schemas import ALBUM_KEY, STREAM_KEY, schema_of
@@ -30,6 +31,7 @@ _ENRICHED = schema_of(
 class ChangeEnricher(StreamJob):
     """Looks up the artist and album of every insert and update in the stored dimensions.
 
+    The dimensions are cut to a batch's names as they are scanned, so they are never shuffled.
     A change whose artist is not known yet is passed on with null keys, and is also written to
     `unknown_artists` so that it can be followed up.
     """
@@ -48,7 +50,8 @@ class ChangeEnricher(StreamJob):
             days = distinct_periods(changes, "change_date")
             rows = self.output.unseen(changes, days, batch_id)
             for dimension, key in ((artists, ["artist_name"]), (albums, ALBUM_KEY)):
-                rows = left_lookup(rows, dimension, key, measure_skew(changes, key))
+                wanted = KeySet(changes, key).matching(dimension)
+                rows = left_lookup(rows, wanted, key, measure_skew(changes, key))
             self.output.store(rows.withColumn("stream_id", surrogate_key(*STREAM_KEY)), batch_id)
         passed_on = self.output.table.read_partitions(days).where(F.col("batch_id") == batch_id)
         self.unknown_artists.replace_partition(batch_id, passed_on.where("artist_id IS NULL"))

@@ -1,6 +1,6 @@
-"""The two things that jobs on the change feed remember: each change once, and each key's last."""
+"""What jobs on the change feed remember: each change once, and some state for each key."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -8,10 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackmart.clock import utc_date
+from trackmart.operators.key_sets import KeySet, key_bucket
 from trackmart.sources.tables import Table
-from trackmart.warehouse.changes import winning_changes
 
-DEFAULT_MAX_DELTAS = 16
+DEFAULT_MAX_DELTAS = 15
+
+# The batch number under which a job stores what it starts from.
+BEFORE_FIRST_BATCH = -1
 
 
 def with_change_date(changes: DataFrame) -> DataFrame:
@@ -32,7 +35,8 @@ class ChangeLog:
     def unseen(self, changes: DataFrame, days: Sequence[date], batch_id: int) -> DataFrame:
         """The distinct changes of a batch, which fall on `days`, that no earlier batch had."""
         earlier = self.table.read_partitions(days).where(F.col("batch_id") < batch_id)
-        return changes.distinct().join(earlier.select("change_id"), "change_id", "left_anti")
+        repeats = KeySet(changes, ["change_id"]).matching(earlier.select("change_id"))
+        return changes.distinct().join(repeats, "change_id", "left_anti")
 
     def store(self, changes: DataFrame, batch_id: int) -> None:
         """Make these rows the batch's part of the log."""
@@ -40,45 +44,57 @@ class ChangeLog:
 
 
 @dataclass(frozen=True)
-class WinnerLog:
-    """The winning change of every key, in two tables partitioned by `batch_id`.
+class KeyedLog:
+    """State by key, in a table partitioned by `batch_id` and sorted by `key_bucket`.
 
-    A batch stores only its own winners as a delta, so its cost does not grow with the table.
-    Readers combine the last snapshot with the deltas after it; when those reach `max_deltas`,
-    the next batch writes a new snapshot, and older folders are no longer read. Deletes stay as
-    winners, so that an older change that comes late cannot revive its key.
+    A batch stores only the rows that it changes, and looks up only its own keys' buckets.
+    `combine` reduces the rows of several batches to what they mean together. After `max_deltas`
+    folders of one size, the next batch combines them into one, like a carry in counting. So there
+    are few folders to read, and a row is rewritten only a logarithmic number of times.
     """
 
-    snapshots: Table
-    deltas: Table
+    table: Table
+    key: Sequence[str]
+    combine: Callable[[DataFrame], DataFrame]
     max_deltas: int = DEFAULT_MAX_DELTAS
 
-    def read(self, before_batch: float = float("inf")) -> DataFrame:
-        """The winners as they stood before a batch, or by default as they stand now."""
-        snapshot, deltas = self._live_batches(before_batch)
-        rows = self._rows(snapshot, deltas)
-        return winning_changes(rows) if len(snapshot) + len(deltas) > 1 else rows
-
-    def store(self, changes: DataFrame, batch_id: int) -> None:
-        """Take a batch of changes into account."""
-        snapshot, deltas = self._live_batches(batch_id)
-        changes = changes.select(*(name for name in self.deltas.schema.names if name != "batch_id"))
-        if len(deltas) < self.max_deltas:
-            target = self.deltas
-        else:
-            target, changes = self.snapshots, changes.unionByName(self._rows(snapshot, deltas))
+    def read(self) -> DataFrame:
+        """The whole state as it stands now."""
+        latest = max(map(int, self.table.partition_names()), default=BEFORE_FIRST_BATCH)
+        return self.combine(self._own_columns(self._all_before(latest + 1)))
+
+    def lookup(self, keys: KeySet, before_batch: int) -> DataFrame:
+        """The state of some keys as it stood before a batch."""
+        nearby = self._all_before(before_batch).where(keys.in_buckets("key_bucket"))
+        return self.combine(keys.matching(self._own_columns(nearby)))
+
+    def store(self, rows: DataFrame, batch_id: int) -> None:
+        """Take a batch's rows into account. Every batch must call this, even without rows."""
+        rows = self._own_columns(rows)
+        if batch_id > 0 and (carried := self._folders(self._first_covered(batch_id), batch_id)):
+            rows = rows.union(self._own_columns(self.table.read_partitions(carried)))
+        placed = {"key_bucket": key_bucket(self.key), "batch_id": F.lit(batch_id)}
         # Written this way, a batch's folder appears only when it is complete.
-        target.replace_partitions(winning_changes(changes).withColumn("batch_id", F.lit(batch_id)))
-
-    def _live_batches(self, before_batch: float) -> tuple[list[int], list[int]]:
-        snapshots, deltas = (
-            sorted(batch for batch in map(int, table.partition_names()) if batch < before_batch)
-            for table in (self.snapshots, self.deltas)
-        )
-        return snapshots[-1:], [batch for batch in deltas if batch > max(snapshots, default=-1)]
-
-    def _rows(self, snapshot: list[int], deltas: list[int]) -> DataFrame:
-        rows = self.snapshots.read_partitions(snapshot).unionByName(
-            self.deltas.read_partitions(deltas)
-        )
-        return rows.drop("batch_id")
+        self.table.replace_partitions(self.combine(rows).withColumns(placed))
+
+    def _first_covered(self, batch_id: int) -> int:
+        """The first of the batches whose rows a batch's folder holds."""
+        covered = 1
+        while (batch_id + 1) % (covered * (self.max_deltas + 1)) == 0:
+            covered *= self.max_deltas + 1
+        return batch_id + 1 - covered
+
+    def _folders(self, first_batch: int, before_batch: int) -> list[int]:
+        folders = []
+        while before_batch > first_batch:
+            folders.append(before_batch - 1)
+            before_batch = self._first_covered(before_batch - 1)
+        return folders
+
+    def _all_before(self, batch_id: int) -> DataFrame:
+        start = [BEFORE_FIRST_BATCH] if batch_id > BEFORE_FIRST_BATCH else []
+        return self.table.read_partitions(start + self._folders(0, batch_id))
+
+    def _own_columns(self, rows: DataFrame) -> DataFrame:
+        names = self.table.schema.names
+        return rows.select(*(name for name in names if name not in ("key_bucket", "batch_id")))

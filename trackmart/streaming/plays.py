@@ -1,32 +1,32 @@
 """From the feed's cumulative play counts to plays gained, and to the artists gaining most."""
 
-from datetime import date, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, TimestampType
 
 from trackmart.clock import utc_date
-from trackmart.operators.rows import distinct_periods, filter_not_null, last_row_per_key
-from trackmart.operators.skew import measure_skew
+from trackmart.operators.aggregates import union_all
+from trackmart.operators.key_sets import KeySet
+from trackmart.operators.rows import among, distinct_periods, filter_not_null, last_row_per_key
 from trackmart.operators.windows import Previous, over_groups, top_n_per_group
 from trackmart.schemas import STREAM_KEY, schema_of
-from trackmart.sources.scratch import cached
-from trackmart.sources.tables import Table
+from trackmart.sources.scratch import checkpointed
 from trackmart.streaming.base import StreamJob
-from trackmart.streaming.logs import ChangeLog, with_change_date
+from trackmart.streaming.logs import DEFAULT_MAX_DELTAS
 from trackmart.warehouse.changes import CHANGE_ORDER, is_delete
 from trackmart.warehouse.store import Warehouse
 
 _LENGTH = "24 hours"
 _SLIDE = "6 hours"
-
-DEFAULT_SUMMARY_INTERVAL = timedelta(days=7)
+_DAY = timedelta(days=1)
 
 _IDENTITY = ("change_id", *STREAM_KEY, "artist_name", "changed_at")
-_READINGS = schema_of(*_IDENTITY, "stream_count", "change_date", "batch_id")
-_SUMMARIES = schema_of(*_READINGS.names, before_date=DateType())
-_GAINS = schema_of(*_IDENTITY, "change_date", plays_gained=LongType())
+_GAINS = schema_of(*_IDENTITY, "stream_count", plays_gained=LongType(), version=LongType())
+_STEPS = schema_of(
+    "artist_name", "change_date", "batch_id", step_start=TimestampType(), plays_gained=LongType()
+)
 _CHART = schema_of(
     "artist_name",
     window_start=TimestampType(),
@@ -39,93 +39,72 @@ _CHART = schema_of(
 class PlayGains(StreamJob):
     """Keeps the plays gained by every reading: its count minus that of its key's reading before.
 
-    A late reading changes the gain of the one after it, so each batch works out the gains again
-    from the day of its oldest reading. Earlier days only supply each key's last reading. Those
-    are stored as a summary every `summary_interval`, so a batch never reads the whole history.
+    A late reading changes the gain of the one after it. So a batch looks up the readings of its own
+    keys, and stores its new readings along with a new version of just the gains that they correct.
     """
 
     def __init__(
-        self,
-        warehouse: Warehouse,
-        name: str = "play_gains",
-        summary_interval: timedelta = DEFAULT_SUMMARY_INTERVAL,
+        self, warehouse: Warehouse, name: str = "play_gains", max_deltas: int = DEFAULT_MAX_DELTAS
     ):
-        super().__init__(warehouse, name)
-        self.summary_interval = summary_interval
-        self.readings = ChangeLog(self.table("readings", _READINGS, "change_date", "batch_id"))
-        self.summaries = self.table("summaries", _SUMMARIES, "before_date")
-        self.gains = self.table("gains", _GAINS, "change_date")
+        super().__init__(warehouse, name, max_deltas)
+        self.gains = self.keyed_log("gains", _GAINS, STREAM_KEY, _latest_versions)
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        counted = filter_not_null(batch.where(~is_delete()), "stream_count")
-        with cached(with_change_date(counted.select(*_IDENTITY, "stream_count"))) as readings:
-            days = distinct_periods(readings, "change_date")
-            self.readings.store(self.readings.unseen(readings, days, batch_id), batch_id)
-        if days:
-            self.refresh_from(days[0])
-
-    def refresh_from(self, first_day: date) -> None:
-        """Replace everything that depends on the readings of `first_day` and later."""
-        readings = self.readings.table.read()
-        is_recent = F.col("change_date") >= first_day
-        recent = readings.where(is_recent)
-        paired = over_groups(
-            recent.unionByName(self._last_readings_before(first_day, readings)),
-            STREAM_KEY,
-            CHANGE_ORDER,
-            measure_skew(recent, STREAM_KEY),
-            count_before=Previous("stream_count"),
-        )
-        gained = F.col("stream_count") - F.col("count_before")
-        self.gains.replace_partitions(paired.where(is_recent).withColumn("plays_gained", gained))
+        self.gains.store(self._revised_gains(batch, batch_id), batch_id)
 
     def result(self) -> DataFrame:
         """One row per reading. A key's first reading has no gain."""
-        return self.gains.read().drop("change_date")
-
-    def _last_readings_before(self, day: date, readings: DataFrame) -> DataFrame:
-        candidates = readings.where(F.col("change_date") < day)
-        usable = [summarised for summarised in _days_of(self.summaries) if summarised <= day]
-        start = usable[-1] if usable else _days_of(self.readings.table)[0]
-        if usable:
-            summary = self._summary(start)
-            (newest_batch,) = summary.agg(F.max("batch_id")).first()
-            # A summary lacks the later days, and what has come late for its own days since.
-            is_lacking = (F.col("change_date") >= start) | (F.col("batch_id") > newest_batch)
-            candidates = summary.unionByName(candidates.where(is_lacking))
-        last_readings = last_row_per_key(candidates, STREAM_KEY, CHANGE_ORDER)
-        if day - start < self.summary_interval:
-            return last_readings
-        self.summaries.replace_partitions(last_readings.withColumn("before_date", F.lit(day)))
-        return self._summary(day)
+        return self.gains.read().select(*_IDENTITY, "plays_gained")
 
-    def _summary(self, before_date: date) -> DataFrame:
-        return self.summaries.read_partitions([before_date]).drop("before_date")
+    def _revised_gains(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """The gains that a batch adds or corrects, each with the `old_gain` that it replaces."""
+        counted = filter_not_null(batch.where(~is_delete()), "stream_count")
+        readings = checkpointed(counted.select(*_IDENTITY, "stream_count").distinct())
+        known = checkpointed(self.gains.lookup(KeySet(readings, STREAM_KEY), batch_id))
+        # Of what precedes the batch's oldest reading, only each key's last one matters.
+        (oldest,) = readings.agg(F.unix_micros(F.min("changed_at"))).first()
+        is_older = F.unix_micros("changed_at") < F.lit(oldest)
+        in_play = union_all(
+            last_row_per_key(known.where(is_older), STREAM_KEY, CHANGE_ORDER),
+            known.where(~is_older),
+            readings.join(known.where(~is_older), "change_id", "left_anti"),
+        ).withColumnRenamed("plays_gained", "old_gain")
+        paired = over_groups(in_play, STREAM_KEY, CHANGE_ORDER, before=Previous("stream_count"))
+        revised = paired.withColumn("plays_gained", F.col("stream_count") - F.col("before")).where(
+            ~is_older & F.expr("version IS NULL OR plays_gained IS DISTINCT FROM old_gain")
+        )
+        return checkpointed(revised.withColumn("version", F.lit(batch_id).cast("long")))
 
 
-def _days_of(table: Table) -> list[date]:
-    return [date.fromisoformat(name) for name in table.partition_names()]
+def _latest_versions(gains: DataFrame) -> DataFrame:
+    return last_row_per_key(gains, ["change_id"], ["version"])
 
 
 class TrendingArtists(PlayGains):
-    """Keeps the artists who gained most in each 24-hour window; a window starts every 6 hours."""
+    """Keeps the artists who gained most in each 24-hour window; a window starts every 6 hours.
+
+    A batch adds its gains and corrections to the artists' 6-hour steps, and ranks again only the
+    windows that start on the days of those steps or on the days before.
+    """
 
     def __init__(self, warehouse: Warehouse, chart_size: int = 5):
         super().__init__(warehouse, "trending_artists")
         self.chart_size = chart_size
+        self.steps = self.table("steps", _STEPS, "change_date", "batch_id")
         self.chart = self.table("chart", _CHART, "window_date")
 
-    def refresh_from(self, first_day: date) -> None:
-        super().refresh_from(first_day)
-        # Windows that start on the day before still reach into the first day.
-        day_before = first_day - timedelta(days=1)
-        recent = self.gains.read().where(F.col("change_date") >= day_before)
-        gains = filter_not_null(recent, "artist_name", "plays_gained")
-        totals = _window_totals(gains).where(F.col("window_date") >= day_before)
-        window_start = F.window("changed_at", _LENGTH, _SLIDE)["start"].alias("window_start")
-        skew = measure_skew(gains.select(window_start), ["window_start"])
+    def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
+        revised = self._revised_gains(batch, batch_id)
+        self.gains.store(revised, batch_id)
+        steps = _step_changes(revised)
+        self.steps.replace_partitions(steps.withColumn("batch_id", F.lit(batch_id)))
+
+        days = set(distinct_periods(steps, "change_date"))
+        window_dates = days | {day - _DAY for day in days}
+        reached = self.steps.read_partitions(window_dates | {day + _DAY for day in days})
+        totals = _window_totals(reached).where(among("window_date", window_dates))
         self.chart.replace_partitions(
-            top_n_per_group(totals, ["window_start"], "plays_gained", self.chart_size, skew)
+            top_n_per_group(totals, ["window_start"], "plays_gained", self.chart_size)
         )
 
     def result(self) -> DataFrame:
@@ -133,10 +112,18 @@ class TrendingArtists(PlayGains):
         return self.chart.read().select("window_start", "artist_name", "plays_gained", "rank")
 
 
-def _window_totals(gains: DataFrame) -> DataFrame:
-    # Summed per step first, so that it is the steps and not the gains that enter four windows.
-    total = F.sum("plays_gained").alias("plays_gained")
-    steps = gains.groupBy(F.window("changed_at", _SLIDE).alias("step"), "artist_name").agg(total)
-    windows = steps.groupBy(F.window("step.start", _LENGTH, _SLIDE), "artist_name").agg(total)
+def _step_changes(revised: DataFrame) -> DataFrame:
+    step_start = F.window("changed_at", _SLIDE)["start"].alias("step_start")
+    gains = filter_not_null(revised, "artist_name", "plays_gained").select("*", step_start)
+    steps = gains.groupBy("step_start", "artist_name").agg(
+        F.expr("sum(plays_gained - nvl(old_gain, 0)) AS plays_gained")
+    )
+    return steps.withColumn("change_date", utc_date("step_start"))
+
+
+def _window_totals(steps: DataFrame) -> DataFrame:
+    windows = steps.groupBy(F.window("step_start", _LENGTH, _SLIDE), "artist_name").agg(
+        F.sum("plays_gained").alias("plays_gained")
+    )
     started = windows.withColumn("window_start", F.col("window.start")).drop("window")
     return started.withColumn("window_date", utc_date("window_start"))
