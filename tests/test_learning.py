@@ -161,6 +161,16 @@ def test_a_genre_is_predicted_whenever_there_is_a_training_row(spark, training,
     assert rows_of(predictions, "predicted_genre") == [(expected,)] * 2
 
 
+def test_every_one_of_many_genres_can_be_predicted(spark):
+    rows = [
+        track(genre=f"genre {n}", tempo=Decimal(60 + n), release_date=day)
+        for n in range(150)
+        for day in [RECENT, *[date(2020, 1, 1)] * (1 + n % 9)]
+    ]
+    known, others = genres.split_for_genres(staging_frame(spark, rows))
+    assert genres.accuracy(genres.predict_genres(genres.fit_genre_model(known), others)) == 1
+
+
 def test_hit_scores_rank_like_popularity_and_beat_the_base_rate(
     spark, larger_sample_dir, warehouse
 ):
@@ -169,10 +179,10 @@ def test_hit_scores_rank_like_popularity_and_beat_the_base_rate(
     stored = hits.HitModel.load(spark, warehouse.path("models/hits"))
     assert_same_rows(hits.score_hits(stored, recent.drop("stream_count")), scored)
 
-    rows = recent.withColumn("score", stored.probability()).toPandas()
+    rows = stored.scored(recent).withColumnRenamed("hit_score", "score").toPandas()
     area = area_under_curve(rows["score"], rows["is_hit"])
     assert area >= area_under_curve(rows["popularity"], rows["is_hit"]) - 0.01
-    assert hits.ranking_quality(scored) == pytest.approx(area, abs=1e-3)
+    assert hits.ranking_quality(scored) == pytest.approx(area, abs=1e-12)
     base_rate = training.toPandas()["is_hit"].mean()
     assert ((rows["score"] - rows["is_hit"]) ** 2).mean() < (
         (base_rate - rows["is_hit"]) ** 2
@@ -192,8 +202,16 @@ def test_hit_scores_with_little_to_learn_from(spark):
     assert 0 <= score(track(**bare), track(stream_count=10**6, popularity=99, **bare)) < 0.5
 
 
-@pytest.mark.parametrize("max_direct_countries", [100, 0], ids=["direct", "iterative"])
-def test_market_effects_are_the_ridge_minimum(spark, awkward_dir, max_direct_countries):
+def test_a_rare_market_has_an_effect_on_hits_that_grows_with_its_rows(spark):
+    common = [track(popularity=n % 100, stream_count=10**6 * (n % 7 == 0)) for n in range(4000)]
+    rare = [track(country=code, stream_count=10**6) for code in ["once", *["rare"] * 10]]
+    training, _ = hits.split_for_hits(staging_frame(spark, common + rare))
+    effects = dict(rows_of(hits.fit_hit_model(training).effects, "value", "effect"))
+    assert abs(effects["TH"]) < effects["once"] < 0.1 and 0.5 < effects["rare"] < 1
+
+
+@pytest.mark.parametrize("preconditioner_size", [100, 4])
+def test_market_effects_are_the_ridge_minimum(spark, awkward_dir, preconditioner_size):
     tracks = staged_tracks(spark, awkward_dir)
     rows = tracks.where("stream_count >= 0").dropna(subset=["artist_name", "country"]).toPandas()
     design = pd.concat(
@@ -203,7 +221,7 @@ def test_market_effects_are_the_ridge_minimum(spark, awkward_dir, max_direct_cou
     x, y = design.to_numpy(float), np.log1p(rows["stream_count"])
     effects = np.linalg.solve(x.T @ x + 5 * np.eye(x.shape[1]), x.T @ (y - y.mean()))
 
-    found = rows_of(artist_market_effects(tracks, max_direct_countries=max_direct_countries))
+    found = rows_of(artist_market_effects(tracks, preconditioner_size=preconditioner_size))
     assert [row[:3] for row in found] == [(*name, count) for name, count in design.sum().items()]
     assert np.allclose([row[3] for row in found], np.exp(effects), rtol=1e-8, atol=0)
 
@@ -237,6 +255,25 @@ def test_recommendations_find_held_out_markets_that_overall_popularity_misses(sp
     }
 
 
+def test_every_artist_gets_advice_however_many_markets_there_are(spark):
+    markets = 1100
+    rows = [
+        track(artist_name=f"A{n}", country=f"M{(n + step) % markets}")
+        for n in range(markets)
+        for step in (0, 1)
+    ]
+    advice = recommend_markets(staging_frame(spark, rows), per_artist=2)
+    found = rows_of(advice, "artist_name", "country")
+    neighbours = [(f"A{n}", f"M{(n + step) % markets}") for n in range(markets) for step in (-1, 2)]
+    assert len(found) == 2 * markets and len(set(found) & set(neighbours)) > 0.7 * len(found)
+    assert not set(found) & {(row["artist_name"], row["country"]) for row in rows}
+
+
+def test_advice_does_not_depend_on_the_blocks_of_markets(spark, awkward_dir):
+    tracks = staged_tracks(spark, awkward_dir)
+    assert_same_rows(recommend_markets(tracks, block_size=4), recommend_markets(tracks))
+
+
 def test_recommendations_are_new_ranked_markets_for_every_artist_with_plays(spark, sample_dir):
     played = staged_tracks(spark, sample_dir).where("stream_count > 0").toPandas()
     advice = (

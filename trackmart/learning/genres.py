@@ -1,46 +1,55 @@
 """Telling a track's genre from its sound, by linear discriminant analysis."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import date
+from itertools import islice
+from typing import Self
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType
 
 from trackmart.learning.features import (
     DEFAULT_TRAINING_CUTOFF,
-    StoredModel,
     covariance_matrix,
     linear_sql,
     moments_sql,
+    sql_double,
     with_sound,
 )
-from trackmart.operators.rows import top_k
-from trackmart.schemas import AUDIO_FEATURES
+from trackmart.schemas import AUDIO_FEATURES, schema_of
+from trackmart.sources.scratch import IterationStore, checkpointed
+from trackmart.sources.tables import Table, small_frame
 
-# The model chooses among the most frequent genres. Any further one has under 1% of the rows.
-MAX_GENRES = 100
+# The model is a table of any length. One pass over the rows scores this many of its genres.
+GENRES_PER_PASS = 128
 
 _SOUND = [f"CAST({name} AS DOUBLE)" for name in AUDIO_FEATURES]
+_LINES = schema_of("genre", intercept=DoubleType(), weights=ArrayType(DoubleType()))
 
 
 @dataclass(frozen=True)
-class GenreModel(StoredModel):
-    """One linear score per genre; the highest wins."""
+class GenreModel:
+    """One linear score per genre, as a table of `intercept` and `weights`; the highest wins."""
 
-    genres: list[str]
-    intercepts: list[float]
-    weights: list[list[float]]
+    lines: DataFrame
 
-    def prediction(self) -> Column:
-        """The likeliest genre of a row that has a sound; null if the model knows no genre."""
-        if not self.genres:
-            return F.lit(None).cast("string")
-        lines = (linear_sql(*line, _SOUND) for line in zip(self.intercepts, self.weights))
-        scores = F.expr(f"array({', '.join(lines)})")
-        return F.get(
-            F.lit(self.genres), (F.array_position(scores, F.array_max(scores)) - 1).cast("int")
-        )
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the table, replacing any model stored there."""
+        Table(spark, path, _LINES).replace(self.lines)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """Read a model written by `save`."""
+        return cls(Table(spark, path, _LINES).read())
+
+    def blocks(self) -> Iterator[list[Row]]:
+        """The lines in genre order, one pass's worth at a time."""
+        lines = self.lines.orderBy("genre").toLocalIterator()
+        while block := list(islice(lines, GENRES_PER_PASS)):
+            yield block
 
 
 def split_for_genres(
@@ -53,28 +62,61 @@ def split_for_genres(
 
 
 def fit_genre_model(training: DataFrame) -> GenreModel:
-    """Fit in one pass: each genre's frequency and mean sound, and the spread that they share."""
-    moments = training.groupBy("genre").agg(*map(F.expr, moments_sql(_SOUND)))
-    genres = top_k(moments, MAX_GENRES, ["rows"], ["genre"]).collect()
-    if not genres:
-        return GenreModel([], [], [])
-    rows = np.array([genre.rows for genre in genres])
-    means = np.array([genre.means for genre in genres])
-    within = np.average([genre.covariances for genre in genres], axis=0, weights=rows)
-    shared = covariance_matrix(within, len(_SOUND))
-    # A little of the overall variance keeps the matrix invertible when a feature hardly varies.
-    centre = np.average(means, axis=0, weights=rows)
-    offsets = means - centre
-    overall = np.diag(shared) + np.average(offsets**2, axis=0, weights=rows)
-    weights = np.linalg.solve(shared + np.diag(0.01 * overall + 1e-12), offsets.T).T
-    intercepts = np.log(rows / rows.sum()) - (weights * (centre + offsets / 2)).sum(axis=1)
-    return GenreModel([genre.genre for genre in genres], intercepts.tolist(), weights.tolist())
+    """Fit in one pass: each genre's frequency and mean sound, and the spread that they share.
+
+    Every genre gets a line. The mean of a rare one is drawn towards the overall centre, as far as
+    its few rows leave it uncertain.
+    """
+    size = len(_SOUND)
+    genres = checkpointed(training.groupBy("genre").agg(*map(F.expr, moments_sql(_SOUND))))
+    total, *pooled = genres.selectExpr(
+        "sum(rows)",
+        *(f"sum(rows * means[{i}])" for i in range(size)),
+        *(f"sum(rows * means[{i}] * means[{i}])" for i in range(size)),
+        *(f"sum(rows * covariances[{i}])" for i in range(size * (size + 1) // 2)),
+    ).first()
+    if not total:
+        return GenreModel(small_frame(training.sparkSession, [], _LINES))
+    centre, squares, within = np.split(np.array(pooled) / total, [size, 2 * size])
+    shared = covariance_matrix(within, size)
+    between = np.maximum(squares - centre**2, 1e-12)
+    # A trace of the overall variance keeps the matrix invertible when a feature hardly varies.
+    precision = np.linalg.inv(shared + np.diag(1e-6 * (np.diag(shared) + between) + 1e-12))
+
+    offsets = [
+        f"(means[{i}] - {sql_double(centre[i])}) * rows / (rows + {sql_double(doubt)})"
+        for i, doubt in enumerate(np.diag(shared) / between)
+    ]
+    weights = ", ".join(linear_sql(0, row, offsets) for row in precision)
+    at_midpoint = " + ".join(
+        f"weights[{i}] * ({sql_double(centre[i])} + {offsets[i]} / 2)" for i in range(size)
+    )
+    weighted = genres.selectExpr("*", f"array({weights}) AS weights")
+    intercept = f"ln(rows / {total}) - ({at_midpoint}) AS intercept"
+    return GenreModel(weighted.selectExpr("genre", intercept, "weights"))
 
 
 def predict_genres(model: GenreModel, rows: DataFrame) -> DataFrame:
-    """Each row's stated genre beside its `predicted_genre`."""
-    predicted = model.prediction().alias("predicted_genre")
-    return rows.select("track_id", "country", "release_date", "genre", predicted)
+    """Each row's stated genre beside its `predicted_genre`; null if the model knows none."""
+    store = IterationStore(rows.sparkSession, "genre_scores")
+    stated = ("track_id", "country", "release_date", "genre")
+    rows = rows.selectExpr(
+        *stated, *AUDIO_FEATURES, "double('-inf') AS best", "string(NULL) AS predicted_genre"
+    )
+    for number, block in enumerate(model.blocks()):
+        rows = (store.advance(rows) if number else rows).withColumn("scores", _scores(block))
+        top = F.array_max("scores")
+        place = (F.array_position("scores", top) - 1).cast("int")
+        challenger = F.get(F.lit([line.genre for line in block]), place)
+        leader = F.when(top > F.col("best"), challenger).otherwise(F.col("predicted_genre"))
+        rows = rows.withColumns({"predicted_genre": leader, "best": F.greatest("best", top)})
+        rows = rows.drop("scores")
+    return rows.select(*stated, "predicted_genre")
+
+
+def _scores(lines: list[Row]) -> Column:
+    scores = (linear_sql(line.intercept, line.weights, _SOUND) for line in lines)
+    return F.expr(f"array({', '.join(scores)})")
 
 
 def accuracy(predictions: DataFrame) -> float | None:

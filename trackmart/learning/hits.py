@@ -3,46 +3,78 @@
 import math
 from dataclasses import dataclass
 from datetime import date
-from itertools import islice
+from typing import Self
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType
 
 from trackmart.learning.features import DEFAULT_TRAINING_CUTOFF, StoredModel
+from trackmart.operators.aggregates import union_all
+from trackmart.operators.joins import left_lookup
 from trackmart.operators.rows import filter_not_null
-from trackmart.sources.scratch import checkpointed
+from trackmart.operators.skew import measure_skew
+from trackmart.operators.windows import RunningSum, over_groups
+from trackmart.schemas import schema_of
+from trackmart.sources.scratch import IterationStore
+from trackmart.sources.tables import Table, small_frame
 
 DEFAULT_HIT_STREAMS = 1_000_000
 
 _CATEGORIES = ("genre", "country")
-# A genre or market needs this share of the rows for an effect of its own: at most 200 of each.
-_MIN_CATEGORY_SHARE = 0.005
-# How strongly such an effect is pulled to zero until its own rows outweigh that.
+# How strongly the effect of a genre or market is pulled to zero until its own rows outweigh that.
 _PRIOR_STRENGTH = 10.0
-_SCORE_STEPS = 10_000
+_SWEEPS = 4
+
+_EFFECTS = schema_of(category=StringType(), value=StringType(), effect=DoubleType())
 
 
 @dataclass(frozen=True)
-class HitModel(StoredModel):
-    """Log odds of a hit: an intercept, a slope on popularity, and effects of genres and markets."""
+class PopularityOdds(StoredModel):
+    """The log odds of a hit by popularity alone."""
 
     intercept: float | None
     """None if there was nothing to learn from."""
-    popularity: float
-    effects: dict[str, dict[str, float]]
+    slope: float = 0.0
 
     def probability(self) -> Column:
-        """A row's chance of being a hit. It does not look at the row's play count."""
-        log_odds = F.lit(self.intercept).cast("double") + self.popularity * F.col("popularity")
-        for column, effects in self.effects.items():
-            values, weights = F.lit(list(effects)), F.lit(list(effects.values()))
-            lookup = F.map_from_arrays(values.cast("array<string>"), weights.cast("array<double>"))
-            log_odds += F.coalesce(F.try_element_at(lookup, column), F.lit(0.0))
+        """A row's chance of being a hit, given its `popularity` and its categories' effects."""
+        log_odds = F.lit(self.intercept).cast("double") + self.slope * F.col("popularity")
+        for category in _CATEGORIES:
+            log_odds += F.coalesce(f"{category}_effect", F.lit(0.0))
         return 1 / (1 + F.exp(-log_odds))
 
 
+@dataclass(frozen=True)
+class HitModel:
+    """The odds by popularity, and a table with the `effect` on them of every genre and market."""
+
+    odds: PopularityOdds
+    effects: DataFrame
+
+    def scored(self, rows: DataFrame) -> DataFrame:
+        """Add each row's chance of being a hit as `hit_score`. Its play count plays no part."""
+        columns = rows.columns
+        for category, skew in [(name, measure_skew(rows, [name])) for name in _CATEGORIES]:
+            own = self.effects.where(F.col("category") == category)
+            effects = own.selectExpr(f"value AS {category}", f"effect AS {category}_effect")
+            rows = left_lookup(rows, effects, [category], skew)
+        return rows.select(*columns, self.odds.probability().alias("hit_score"))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write both parts, replacing any model stored there."""
+        self.odds.save(spark, f"{path}/odds")
+        Table(spark, f"{path}/effects", _EFFECTS).replace(self.effects)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """Read a model written by `save`."""
+        effects = Table(spark, f"{path}/effects", _EFFECTS).read()
+        return cls(PopularityOdds.load(spark, f"{path}/odds"), effects)
+
+
 def split_for_hits(
     tracks: DataFrame,
     hit_streams: int = DEFAULT_HIT_STREAMS,
@@ -59,60 +91,59 @@ def split_for_hits(
 
 
 def fit_hit_model(training: DataFrame) -> HitModel:
-    """Fit on popularity, genre and market.
+    """Fit on popularity first, and then on what each genre and market adds to that.
 
-    Rows that look the same to the model are counted first, so the solver's many passes run over
-    a table that does not grow with the catalogue.
+    Rows that look the same to the model are counted first, so all later passes run over a table
+    that does not grow with the catalogue.
     """
-    cases = checkpointed(training.groupBy("popularity", *_CATEGORIES, "is_hit").count())
+    store = IterationStore(training.sparkSession, "hit_cases")
+    cases = store.advance(training.groupBy("popularity", *_CATEGORIES, "is_hit").count())
     outcomes = dict(cases.groupBy("is_hit").sum("count").collect())
     hits, others = outcomes.get(True, 0), outcomes.get(False, 0)
     if not hits or not others:
-        return HitModel(math.log((hits + 1) / (others + 1)) if outcomes else None, 0.0, {})
-
-    common = _common_values(cases, _MIN_CATEGORY_SHARE * (hits + others))
-    indicators = (
-        F.transform(
-            F.lit(values).cast("array<string>"), lambda value: value.eqNullSafe(F.col(column))
-        )
-        for column, values in common.items()
-    )
-    parts = (part.cast("array<double>") for part in (F.array("popularity"), *indicators))
-    features = array_to_vector(F.concat(*parts)).alias("features")
+        odds = PopularityOdds(math.log((hits + 1) / (others + 1)) if outcomes else None)
+        return HitModel(odds, small_frame(training.sparkSession, [], _EFFECTS))
+
     solver = LogisticRegression(
         weightCol="count", regParam=_PRIOR_STRENGTH / (hits + others), standardization=False
     )
+    features = array_to_vector(F.array(F.col("popularity").cast("double"))).alias("features")
     fit = solver.fit(cases.select(features, F.col("is_hit").cast("double").alias("label"), "count"))
-    weights = iter(fit.coefficients.toArray().tolist())
-    slope = next(weights)
-    effects = {
-        column: dict(zip(values, islice(weights, len(values)))) for column, values in common.items()
-    }
-    return HitModel(fit.intercept, slope, effects)
+    odds = PopularityOdds(fit.intercept, float(fit.coefficients[0]))
+
+    skews = {category: measure_skew(cases, [category]) for category in _CATEGORIES}
+    cases = cases.withColumns({f"{category}_effect": F.lit(0.0) for category in _CATEGORIES})
+    for category in _CATEGORIES * _SWEEPS:
+        effects, rest = _improved_effects(cases, odds, category), cases.drop(f"{category}_effect")
+        cases = store.advance(left_lookup(rest, effects, [category], skews[category]))
+    listed = (
+        cases.select(F.lit(category), category, f"{category}_effect").toDF(*_EFFECTS.names)
+        for category in _CATEGORIES
+    )
+    return HitModel(odds, store.advance(filter_not_null(union_all(*listed), "value").distinct()))
 
 
-def _common_values(cases: DataFrame, min_rows: float) -> dict[str, list[str]]:
-    values = filter_not_null(
-        cases.unpivot("count", list(_CATEGORIES), "category", "value"), "value"
-    )
-    totals = values.groupBy("category", "value").agg(F.sum("count").alias("rows"))
-    common = sorted(totals.where(F.col("rows") >= min_rows).collect())
-    return {name: [row.value for row in common if row.category == name] for name in _CATEGORIES}
+def _improved_effects(cases: DataFrame, odds: PopularityOdds, category: str) -> DataFrame:
+    """A Newton step for each value of a category, of at most 1 so that it cannot overshoot far."""
+    chance, effect = odds.probability(), F.max(f"{category}_effect")
+    surplus = F.sum(F.col("count") * (F.col("is_hit").cast("double") - chance))
+    curvature = F.sum(F.col("count") * chance * (1 - chance)) + _PRIOR_STRENGTH
+    step = (surplus - _PRIOR_STRENGTH * effect) / curvature
+    improved = effect + step / F.greatest(F.abs(step), F.lit(1.0))
+    values = filter_not_null(cases, category).groupBy(category)
+    return values.agg(improved.alias(f"{category}_effect"))
 
 
 def score_hits(model: HitModel, rows: DataFrame) -> DataFrame:
     """Each row's outcome so far beside its `hit_score`."""
-    score = model.probability().alias("hit_score")
-    return rows.select("track_id", "country", "release_date", "is_hit", score)
+    shown = ("track_id", "country", "release_date", "is_hit")
+    return model.scored(rows.select(*shown, "genre", "popularity")).select(*shown, "hit_score")
 
 
 def ranking_quality(scored: DataFrame) -> float | None:
-    """The area under the ROC curve, on scores cut to four places; None without both outcomes."""
-    steps = filter_not_null(scored, "hit_score").groupBy(F.floor(F.col("hit_score") * _SCORE_STEPS))
-    counts = steps.agg(F.count_if("is_hit"), F.count_if(~F.col("is_hit"))).collect()
-    area = hits_below = others_below = 0
-    for _, hits, others in sorted(counts):
-        area += hits * (others_below + others / 2)
-        hits_below += hits
-        others_below += others
-    return area / (hits_below * others_below) if hits_below and others_below else None
+    """The exact area under the ROC curve, ties counting half; None without both outcomes."""
+    scores = filter_not_null(scored, "hit_score").groupBy("hit_score")
+    counts = scores.agg(F.expr("count_if(is_hit) AS hits"), F.expr("count_if(NOT is_hit) AS others"))
+    ranked = over_groups(counts, [], ["hit_score"], others_so_far=RunningSum("others"))
+    pairs_won = "sum(hits * (others_so_far - others / 2))"
+    return ranked.selectExpr(f"try_divide({pairs_won}, double(sum(hits)) * sum(others))").first()[0]

@@ -2,95 +2,113 @@
 
 An artist is described by their log plays in each market and each genre, and two artists are as
 similar as the cosine of those profiles. Summing all other artists' market profiles by similarity
-is the same as multiplying by the profiles' Gram matrix, so no pair of artists is ever formed.
+is the same as multiplying by one matrix of affinities, so no pair of artists is ever formed.
+
+Every market and genre takes part, however rare. Markets are scored in blocks of a fixed size, and
+if there are more traits than a profile has places, the rarer ones share places with others.
 """
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StringType
+from pyspark.sql.types import DoubleType
 
-from trackmart.operators.linear import MAX_GRAM_SIZE, dense_reader, gram_matrix
-from trackmart.operators.rows import filter_not_null
+from trackmart.operators.joins import left_lookup
+from trackmart.operators.linear import MAX_DENSE_SIZE, dense_reader, outer_product_sum
+from trackmart.operators.rows import filter_not_null, first_rows_per_key
+from trackmart.operators.windows import RowNumber, over_groups
 from trackmart.schemas import schema_of
-from trackmart.sources.scratch import checkpointed
-from trackmart.sources.tables import small_frame
-
-# A market or genre is established if it has this share of the played rows. That keeps misspelt
-# codes from being recommended, and lets both kinds together fit in a Gram matrix.
-MIN_TRAIT_SHARE = 2 / (MAX_GRAM_SIZE - 1)
+from trackmart.sources.scratch import checkpointed, new_folder
+from trackmart.sources.tables import Table
 
 # A shared genre says more about two artists than a shared market does.
 _GENRE_WEIGHT = 4
 
-_ADVICE = "artist_name string, rank int, country string, score double"
+_CANDIDATES = schema_of("artist_name", "country", score=DoubleType())
 
 
-def recommend_markets(tracks: DataFrame, per_artist: int = 3) -> DataFrame:
-    """For every artist with plays, the most promising established markets where they have none.
+def recommend_markets(
+    tracks: DataFrame, per_artist: int = 3, block_size: int = MAX_DENSE_SIZE - 1
+) -> DataFrame:
+    """For every artist with plays, the most promising markets where they have none.
 
-    `score` is the market's share of the success of artists like them, from 0 to 1.
+    `score` is the market's share of the success of artists like them, from 0 to 1. A market with
+    few plays, such as a misspelt code, has a small share and so comes last.
     """
+    spark = tracks.sparkSession
     played = filter_not_null(tracks, "artist_name").where("stream_count > 0")
     traits = played.unpivot(["artist_name", "stream_count"], ["country", "genre"], "kind", "trait")
-    counts = filter_not_null(traits, "trait").groupBy("kind", "trait").count()
-    needed = played.agg(F.count("*") * MIN_TRAIT_SHARE).scalar()
-    established = sorted(counts.where(F.col("count") >= needed).select("kind", "trait").collect())
-    markets = [row.trait for row in established if row.kind == "country"]
-
-    profiles = checkpointed(_profiles(traits, established))
-    affinity = gram_matrix(profiles, len(established) + 1)[:, : len(markets)]
-    return profiles.mapInArrow(_adviser(affinity, markets, per_artist), _ADVICE)
-
-
-def _profiles(traits: DataFrame, established: list[Row]) -> DataFrame:
-    """Each artist's unit vector over the established traits, markets first."""
-    schema = schema_of(kind=StringType(), trait=StringType(), index=IntegerType())
-    numbered = ({**row.asDict(), "index": index} for index, row in enumerate(established))
-    # MIN_TRAIT_SHARE allows fewer than MAX_GRAM_SIZE traits, which also bounds each artist's list.
-    numbers = F.broadcast(small_frame(traits.sparkSession, numbered, schema))
-    log_plays = F.log1p(F.sum(F.col("stream_count").cast("double")))
     weight = F.when(F.col("kind") == "genre", _GENRE_WEIGHT).otherwise(1)
-    strengths = (
-        traits.join(numbers, ["kind", "trait"], "left")
-        .groupBy("artist_name", "kind", "index")
-        .agg((weight * log_plays).alias("value"))
+    log_plays = F.log1p(F.sum(F.col("stream_count").cast("double")))
+    strengths = checkpointed(
+        traits.groupBy("artist_name", "kind", "trait").agg((weight * log_plays).alias("value"))
     )
-    # A faint trait that all artists share gives those with no other one the overall best markets.
-    shared = F.struct(F.lit(len(established)).alias("index"), F.lit(1.0).alias("value"))
-    own = F.collect_list(F.when(F.isnotnull("index"), F.struct("index", "value")))
-    length = F.sqrt(
-        F.aggregate("entries", F.lit(0.0), lambda total, entry: total + entry["value"] ** 2)
+    # Traits are numbered from 1, markets first.
+    counts = filter_not_null(strengths, "trait").groupBy("kind", "trait").count()
+    numbers = over_groups(counts, [], ["kind", F.desc("count"), "trait"], number=RowNumber())
+    trait_count, market_count = numbers.selectExpr("count(*)", "count_if(kind = 'country')").first()
+    numbered = left_lookup(strengths, numbers.drop("count"), ["kind", "trait"])
+
+    places = min(trait_count, MAX_DENSE_SIZE - 1)
+    candidates = Table(spark, new_folder(spark, "market_advice"), _CANDIDATES, starts_empty=True)
+    for first in range(1, market_count + 1, block_size):
+        block = range(first, min(first + block_size, market_count + 1))
+        listed = numbers.where(F.col("number").between(block[0], block[-1]))
+        markets = [market for _, market in sorted(listed.select("number", "trait").collect())]
+        profiles = checkpointed(_profiles(numbered, places, block))
+        affinity = outer_product_sum(profiles, "traits", "success", (places + 1, len(block) + 1))
+        candidates.append(profiles.mapInArrow(_adviser(affinity, markets, per_artist), _CANDIDATES))
+    order = [F.desc("score"), "country"]
+    best = first_rows_per_key(candidates.read(), ["artist_name"], order, per_artist)
+    return best.select("artist_name", "rank", "country", "score")
+
+
+def _profiles(numbered: DataFrame, places: int, block: range) -> DataFrame:
+    """Each artist's unit vector of `traits`, and on that scale their `success` in some markets.
+
+    The last trait is a faint one that all artists share, so that those with no other get the
+    overall best markets. The last success is that in all markets together.
+    """
+    in_block = f"number BETWEEN {block[0]} AND {block[-1]}"
+    by_place = numbered.groupBy("artist_name", F.expr(f"(number - 1) % {places} AS index")).agg(
+        F.expr(f"collect_list(IF({in_block}, struct(number - {block[0]} AS index, value), NULL))")
+        .alias("success"),
+        F.expr("sum(IF(kind = 'country' AND number IS NOT NULL, value, 0)) AS in_markets"),
+        F.sum("value").alias("value"),
     )
-    unit = F.transform(
-        "entries", lambda entry: entry.withField("value", entry["value"] / F.col("length"))
+    artists = by_place.groupBy("artist_name").agg(
+        F.expr("collect_list(IF(index IS NULL, NULL, struct(index, value))) AS traits"),
+        F.expr("flatten(collect_list(success)) AS success"),
+        F.expr("sum(in_markets) AS in_markets"),
+        F.expr("sqrt(1 + sum(IF(index IS NULL, 0, value * value))) AS length"),
     )
-    return (
-        strengths.groupBy("artist_name")
-        .agg(F.array_append(own, shared).alias("entries"))
-        .withColumn("length", length)
-        .select("artist_name", unit.alias("entries"))
+
+    def scaled(name: str, last_index: int, last_value: str) -> str:
+        entries = f"array_append({name}, struct({last_index}L AS index, {last_value} AS value))"
+        return f"transform({entries}, x -> struct(x.index, x.value / length AS value)) AS {name}"
+
+    return artists.selectExpr(
+        "artist_name", scaled("traits", places, "1D"), scaled("success", len(block), "in_markets")
     )
 
 
 def _adviser(affinity: np.ndarray, markets: list[str], per_artist: int):
-    to_dense = dense_reader(len(affinity))
+    read_traits = dense_reader("traits", affinity.shape[0])
+    read_success = dense_reader("success", affinity.shape[1])
 
     def advise(batches):
         countries = pa.array(markets, pa.string())
         for batch in batches:
-            profiles = to_dense(batch)
-            success = profiles @ affinity
-            scores = success / success.sum(axis=1, keepdims=True)
-            scores[profiles[:, : len(markets)] > 0] = 0
+            expected = read_traits(batch) @ affinity
+            scores = expected[:, :-1] / expected[:, -1:]
+            scores[read_success(batch)[:, :-1] > 0] = 0
             best = np.argsort(-scores, axis=1, kind="stable")[:, :per_artist]
             artist, place = np.nonzero(np.take_along_axis(scores, best, axis=1))
             market = best[artist, place]
             yield pa.record_batch(
                 {
                     "artist_name": batch.column("artist_name").take(artist),
-                    "rank": (place + 1).astype(np.int32),
                     "country": countries.take(market),
                     "score": scores[artist, market],
                 }

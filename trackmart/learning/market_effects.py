@@ -2,103 +2,121 @@
 
 Log plays are modelled as a mean plus an artist effect plus a country effect, with a ridge penalty
 on the effects. An effect is reported as the factor by which it multiplies plays.
+
+Given the country effects, each artist's follows from their own rows alone. Substituting that leaves
+one equation per country, and conjugate gradients solve those in tables, however many they are.
 """
 
+from collections.abc import Callable
+
 import numpy as np
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType
+from pyspark.sql.types import DoubleType, IntegerType
 
-from trackmart.operators.linear import MAX_GRAM_SIZE, gram_matrix, solve_sparse
-from trackmart.operators.rows import filter_not_null
+from trackmart.operators.joins import balanced_join
+from trackmart.operators.linear import MAX_DENSE_SIZE, conjugate_gradients, outer_product_sum
+from trackmart.operators.rows import filter_not_null, top_k
+from trackmart.operators.skew import measure_skew
 from trackmart.schemas import schema_of
 from trackmart.sources.scratch import checkpointed
 from trackmart.sources.tables import small_frame
 
-_EFFECTS = schema_of(
-    kind=StringType(), name=StringType(), row_count=LongType(), effect=DoubleType()
-)
-
 
 def artist_market_effects(
-    tracks: DataFrame, penalty: float = 5.0, max_direct_countries: int = MAX_GRAM_SIZE - 1
+    tracks: DataFrame, penalty: float = 5.0, preconditioner_size: int = MAX_DENSE_SIZE
 ) -> DataFrame:
     """One row per artist and per country, with its rows and its `multiplier`.
 
-    With few countries the minimum is found directly in one pass; with more, by iteration.
-    """
-    rows = filter_not_null(tracks, "artist_name", "country").where("stream_count >= 0")
-    log_plays = F.log1p("stream_count")
-    excess = log_plays - rows.agg(F.avg(log_plays)).scalar()
-    pairs = checkpointed(
-        rows.withColumn("excess", excess)
-        .groupBy("artist_name", "country")
-        .agg(F.count("*").alias("rows"), F.sum("excess").alias("excess"))
-    )
-    countries = _totals(pairs, "country").limit(max_direct_countries + 1).collect()
-    if len(countries) <= max_direct_countries:
-        effects = _solve_through_countries(pairs, countries, penalty)
-    else:
-        effects = _solve_iteratively(pairs, penalty)
-    return effects.select("kind", "name", "row_count", F.exp("effect").alias("multiplier"))
-
-
-def _totals(pairs: DataFrame, key: str, *more: Column) -> DataFrame:
-    return pairs.groupBy(key).agg(
-        F.sum("rows").alias("row_count"), F.sum("excess").alias("excess"), *more
-    )
-
-
-def _solve_through_countries(pairs: DataFrame, countries: list[Row], penalty: float) -> DataFrame:
-    """Given the country effects, each artist's follows from their own rows alone.
-
-    Substituting that leaves one equation per country, whose coefficients are a sum over artists.
+    `preconditioner_size` bears only on the number of steps, not on the result.
     """
-    spark, size = pairs.sparkSession, len(countries)
-    numbered = [{"country": row.country, "index": index} for index, row in enumerate(countries)]
-    # The caller has checked the number of countries, which also bounds each artist's list.
-    numbers = F.broadcast(small_frame(spark, numbered, schema_of("country", index=IntegerType())))
-    markets = F.collect_list(F.struct("index", F.col("rows").cast("double").alias("value")))
-    artists = _totals(pairs.join(numbers, "country"), "artist_name", markets.alias("markets"))
-
-    resistance = F.col("row_count") + penalty
-    own_excess = F.struct(F.lit(size).alias("index"), F.col("excess").alias("value"))
-    entries = F.transform(
-        F.array_append("markets", own_excess),
-        lambda entry: entry.withField("value", entry["value"] / F.sqrt(resistance)),
-    )
-    absorbed = gram_matrix(artists.select(entries.alias("entries")), size + 1)
-    country_effects = np.linalg.solve(
-        np.diag([row.row_count + penalty for row in countries]) - absorbed[:size, :size],
-        [row.excess for row in countries] - absorbed[:size, size],
-    ).tolist()
-
-    effect_of = F.lit(country_effects).cast("array<double>")
-    explained = F.aggregate(
-        "markets",
-        F.lit(0.0),
-        lambda total, market: total + market["value"] * effect_of[market["index"]],
+    if penalty <= 0:
+        raise ValueError("without a positive penalty the effects are not unique")
+    plays = _Plays(tracks, penalty)
+
+    def multiply(state: DataFrame) -> DataFrame:
+        directions = plays.with_values(state.select("country", "direction"), "country")
+        absorbed = plays.absorbed_by_artists(directions, "rows * direction")
+        image = (F.col("row_count") + penalty) * F.col("direction") - F.col("absorbed")
+        joined = state.join(absorbed.select("country", "absorbed"), "country")
+        return joined.withColumn("image", image).drop("absorbed")
+
+    equations = plays.absorbed_by_artists(plays.pairs, "excess").selectExpr(
+        "country", "row_count", "excess - absorbed AS target"
     )
-    artist_effects = artists.select(
-        F.lit("artist"), "artist_name", "row_count", (F.col("excess") - explained) / resistance
+    solved = conjugate_gradients(equations, multiply, _preconditioner(plays, preconditioner_size))
+    explained = plays.with_values(solved.select("country", "solution"), "country")
+    artists = plays.artist_effects(explained, "excess - rows * solution")
+    return artists.selectExpr(
+        "'artist' AS kind", "artist_name AS name", "row_count", "exp(effect) AS multiplier"
+    ).union(solved.selectExpr("'country'", "country", "row_count", "exp(solution)"))
+
+
+class _Plays:
+    """The `rows` of each artist in each country, and the `excess` of their log plays."""
+
+    def __init__(self, tracks: DataFrame, penalty: float):
+        rows = filter_not_null(tracks, "artist_name", "country").where("stream_count >= 0")
+        log_plays = F.log1p("stream_count")
+        self.penalty = penalty
+        self.pairs = checkpointed(
+            rows.withColumn("excess", log_plays - rows.agg(F.avg(log_plays)).scalar())
+            .groupBy("artist_name", "country")
+            .agg(F.count("*").alias("rows"), F.sum("excess").alias("excess"))
+        )
+        self._skew = {key: measure_skew(self.pairs, [key]) for key in ("artist_name", "country")}
+
+    def with_values(self, values: DataFrame, key: str) -> DataFrame:
+        """The pairs with the values of their artist or their country."""
+        return balanced_join(self.pairs, values, [key], skew=self._skew[key])
+
+    def artist_effects(self, pairs: DataFrame, amount: str) -> DataFrame:
+        """The `effect` with which each artist best explains an amount of their pairs."""
+        effect = F.sum(F.expr(amount)) / (F.sum("rows") + self.penalty)
+        totals = (F.sum("rows").alias("row_count"), effect.alias("effect"))
+        return pairs.groupBy("artist_name").agg(*totals)
+
+    def absorbed_by_artists(self, pairs: DataFrame, amount: str) -> DataFrame:
+        """Each country's totals, and how much of an amount in it those effects have `absorbed`."""
+        effects = self.artist_effects(pairs, amount).drop("row_count")
+        return (
+            self.with_values(effects, "artist_name")
+            .groupBy("country")
+            .agg(
+                F.sum("rows").alias("row_count"),
+                F.sum("excess").alias("excess"),
+                F.expr("sum(rows * effect) AS absorbed"),
+            )
+        )
+
+
+def _preconditioner(plays: _Plays, size: int) -> Callable[[DataFrame], DataFrame]:
+    """Inverts the equations of the largest countries together, and each further one by itself."""
+    spark = plays.pairs.sparkSession
+    totals = plays.pairs.groupBy("country").agg(F.sum("rows").alias("rows"))
+    largest = dict(top_k(totals, size, ["rows"], ["country"]).collect())
+
+    def per_country(name: str, values, dtype) -> DataFrame:
+        records = ({"country": country, name: value} for country, value in zip(largest, values))
+        return F.broadcast(small_frame(spark, records, schema_of("country", **{name: dtype})))
+
+    numbers = per_country("index", range(len(largest)), IntegerType())
+    # Only the largest countries enter an artist's list, which bounds it.
+    own = F.collect_list(F.when(F.isnotnull("index"), F.struct("index", "rows"))).alias("own")
+    artists = (
+        plays.pairs.join(numbers, "country", "left")
+        .groupBy("artist_name")
+        .agg(own, F.sqrt(F.sum("rows") + plays.penalty).alias("scale"))
+        .selectExpr("transform(own, x -> struct(x.index, x.rows / scale AS value)) AS entries")
     )
-    records = (
-        {"kind": "country", "name": row.country, "row_count": row.row_count, "effect": effect}
-        for row, effect in zip(countries, country_effects)
-    )
-    return small_frame(spark, records, _EFFECTS).union(artist_effects)
+    absorbed = outer_product_sum(artists, "entries", "entries", (len(largest), len(largest)))
+    inverse = np.linalg.inv(np.diag([rows + plays.penalty for rows in largest.values()]) - absorbed)
 
+    def precondition(state: DataFrame) -> DataFrame:
+        residuals = dict(state.join(numbers, "country").select("country", "residual").collect())
+        guesses = inverse @ [residuals[country] for country in largest]
+        alone = F.col("residual") / (F.col("row_count") + plays.penalty)
+        guessed = state.join(per_country("guess", guesses, DoubleType()), "country", "left")
+        return guessed.withColumn("guess", F.coalesce("guess", alone))
 
-def _solve_iteratively(pairs: DataFrame, penalty: float) -> DataFrame:
-    artist = "named_struct('kind', 'artist', 'name', artist_name)"
-    country = "named_struct('kind', 'country', 'name', country)"
-    both_ways = pairs.selectExpr(
-        f"stack(2, {artist}, {country}, {country}, {artist}) AS (unknown, other)", "rows", "excess"
-    )
-    equations = _totals(both_ways, "unknown").withColumns(
-        {"diagonal": F.col("row_count") + F.lit(float(penalty)), "target": F.col("excess")}
-    )
-    solved = solve_sparse(equations, both_ways.selectExpr("unknown", "other", "rows AS weight"))
-    return equations.join(solved, "unknown").selectExpr(
-        "unknown.*", "row_count", "solution AS effect"
-    )
+    return precondition

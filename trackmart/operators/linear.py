@@ -1,26 +1,26 @@
-"""Linear algebra over tables: Gram matrices of sparse rows, and large sparse systems."""
+"""Linear algebra over tables: products of sparse rows, and large symmetric systems."""
+
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackmart.operators.joins import balanced_join
-from trackmart.operators.skew import measure_skew
 from trackmart.sources.scratch import IterationStore
 
-# The widest vectors whose Gram matrix (8 MB) is worked with as a local array.
-MAX_GRAM_SIZE = 1024
+# The longest side of a matrix (8 MB) that is worked with as a local array.
+MAX_DENSE_SIZE = 1024
 
 
-def dense_reader(size: int):
-    """A function that turns an Arrow batch's sparse `entries` (index, value) into a dense matrix.
+def dense_reader(column: str, size: int):
+    """A function that turns an Arrow batch's sparse vectors (index, value) into a dense matrix.
 
     It is a closure, so tasks receive it by value and need not have this package installed.
     """
 
     def to_dense(batch: pa.RecordBatch) -> np.ndarray:
-        vectors = batch.column("entries")
+        vectors = batch.column(column)
         entries = vectors.flatten()
         rows = np.repeat(np.arange(len(vectors)), vectors.value_lengths().to_numpy())
         matrix = np.zeros((len(vectors), size))
@@ -30,68 +30,54 @@ def dense_reader(size: int):
     return to_dense
 
 
-def gram_matrix(vectors: DataFrame, size: int) -> np.ndarray:
-    """The sum of the outer products of all rows' sparse `entries`, added up task by task."""
-    if size > MAX_GRAM_SIZE:
-        raise ValueError(f"vectors of {size} entries are wider than {MAX_GRAM_SIZE}")
-    to_dense = dense_reader(size)
+def outer_product_sum(rows: DataFrame, left: str, right: str, shape: tuple[int, int]) -> np.ndarray:
+    """The sum over all rows of the outer product of two sparse vectors, added up task by task."""
+    if max(shape) > MAX_DENSE_SIZE:
+        raise ValueError(f"a matrix of {shape} has a side of over {MAX_DENSE_SIZE}")
+    read_left, read_right = dense_reader(left, shape[0]), dense_reader(right, shape[1])
 
     def partial_sums(batches):
-        total = np.zeros((size, size))
+        total = np.zeros(shape)
         for batch in batches:
-            matrix = to_dense(batch)
-            total += matrix.T @ matrix
+            total += read_left(batch).T @ read_right(batch)
         cells = np.flatnonzero(total)
         yield pa.record_batch({"cell": cells, "value": total.ravel()[cells]})
 
-    parts = vectors.select("entries").mapInArrow(partial_sums, "cell long, value double")
+    parts = rows.select(*{left, right}).mapInArrow(partial_sums, "cell long, value double")
     sums = parts.groupBy("cell").agg(F.sum("value").alias("value")).toArrow()
-    gram = np.zeros(size * size)
-    gram[sums["cell"].to_numpy()] = sums["value"].to_numpy()
-    return gram.reshape(size, size)
+    matrix = np.zeros(shape)
+    matrix.flat[sums["cell"].to_numpy()] = sums["value"].to_numpy()
+    return matrix
 
 
-def solve_sparse(
-    equations: DataFrame, couplings: DataFrame, tolerance: float = 1e-10, max_steps: int = 1000
+def conjugate_gradients(
+    equations: DataFrame,
+    multiply: Callable[[DataFrame], DataFrame],
+    precondition: Callable[[DataFrame], DataFrame],
+    tolerance: float = 1e-10,
 ) -> DataFrame:
-    """Solve a symmetric positive definite system by preconditioned conjugate gradients.
+    """Add the `solution` of a symmetric positive definite system to its table of `target` values.
 
-    `equations` has one row per `unknown`, with its `diagonal` coefficient and its `target`.
-    `couplings` has the other coefficients, in both directions: `unknown`, `other` and `weight`.
-    Returns each `unknown` with its `solution`. Only sums leave the executors.
+    `multiply` adds `image` to such a table: the matrix times its column `direction`.
+    `precondition` adds `guess`: a rough inverse of the matrix times its column `residual`. The
+    better that inverse, the fewer the steps; an exact one takes a single step.
     """
     store = IterationStore(equations.sparkSession, "conjugate_gradients")
-    skew = measure_skew(couplings, ["other"])
-    diagonal, residual, direction = map(F.col, ("diagonal", "residual", "direction"))
-    state = equations.selectExpr(
-        "unknown",
-        "diagonal",
-        "0D AS solution",
-        "target AS residual",
-        "target / diagonal AS direction"
-    )
-    error = first_error = _total(state, residual * residual / diagonal)
-    for _ in range(max_steps):
-        if error <= tolerance**2 * first_error:
-            return state.select("unknown", "solution")
-        directions = state.selectExpr("unknown AS other", "direction")
-        pulls = (
-            balanced_join(couplings, directions, ["other"], skew=skew)
-            .groupBy("unknown")
-            .agg(F.sum(F.col("weight") * direction).alias("pull"))
-        )
-        state = store.advance(state.join(pulls, "unknown", "left"))
-        image = diagonal * direction + F.coalesce("pull", F.lit(0.0))
-        step = error / _total(state, direction * image)
-        state = state.withColumns(
-            {"solution": F.col("solution") + step * direction, "residual": residual - step * image}
-        ).drop("pull")
-        error, error_before = _total(state, residual * residual / diagonal), error
-        state = state.withColumn(
-            "direction", residual / diagonal + error / error_before * direction
-        )
-    raise ArithmeticError(f"no convergence in {max_steps} steps")
-
-
-def _total(rows: DataFrame, term) -> float:
-    return rows.agg(F.sum(term)).first()[0] or 0.0
+    start = {"solution": F.lit(0.0), "residual": F.col("target"), "direction": F.lit(0.0)}
+    state = precondition(store.advance(equations.withColumns(start)))
+    error = error_before = first_error = _total(state, "residual * guess")
+    while error > tolerance**2 * first_error:
+        direction = F.col("guess") + error / error_before * F.col("direction")
+        state = store.advance(multiply(state.withColumn("direction", direction).drop("guess")))
+        step = error / _total(state, "direction * image")
+        moved = {
+            "solution": F.col("solution") + step * F.col("direction"),
+            "residual": F.col("residual") - step * F.col("image"),
+        }
+        state = precondition(state.withColumns(moved).drop("image"))
+        error, error_before = _total(state, "residual * guess"), error
+    return state.select(*equations.columns, "solution")
+
+
+def _total(rows: DataFrame, term: str) -> float:
+    return rows.selectExpr(f"sum({term})").first()[0] or 0.0
