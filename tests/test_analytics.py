@@ -7,8 +7,9 @@ import numpy as np
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from tests.builders import session_settings, staging_frame, track
+from tests.builders import many_tracks, session_settings, staging_frame, track
 from tests.compare import rows_of
+from tests.traffic import traffic
 from trackmart.analytics import charts, jobs, sketches
 from trackmart.sources.inputs import staged_tracks
 
@@ -25,6 +26,14 @@ def test_the_export_is_in_order_when_its_files_are_read_by_name(spark, awkward_d
     )
 
 
+def test_the_export_adds_no_shuffle_to_those_of_the_chart(spark, tmp_path):
+    with traffic(spark) as for_chart:
+        charts.all_time_chart(many_tracks(spark, 5000)).collect()
+    with traffic(spark) as moved:
+        charts.export_all_time_chart(many_tracks(spark, 5000), str(tmp_path / "chart"))
+    assert 5000 <= moved["shuffled"] <= for_chart["shuffled"]
+
+
 def test_genre_reach_is_close_to_the_exact_counts(spark, larger_sample_dir):
     periods = (
         "stack(3, 'month', trunc(release_date, 'MM'),"

@@ -1,10 +1,11 @@
 """Name and recording matching against brute force. The names are made up for the tests."""
 
+from collections import Counter
 from itertools import combinations, product
 
-from tests.builders import staging_frame, track
+from tests.builders import SIXTEEN_FILES, frame, session_settings, staging_frame, track
 from tests.compare import rows_of
-from trackmart.matching.artist_names import identity_groups, similar_names
+from trackmart.matching.artist_names import identity_groups, one_edit_candidates, similar_names
 from trackmart.matching.recordings import duplicate_recordings
 
 
@@ -25,6 +26,14 @@ def test_similar_names_are_all_pairs_one_edit_apart(spark):
     assert rows_of(found, "name_a", "name_b") == expected
 
 
+def test_the_pairs_of_many_like_names_are_made_by_many_tasks(spark):
+    names = frame(spark, [(f"dj {chr(0x4E00 + n)}",) for n in range(500)], "name string")
+    with session_settings(spark, SIXTEEN_FILES):
+        pairs = one_edit_candidates(names.selectExpr("*", "xxhash64(name) AS id"))
+        per_task = Counter(pairs.selectExpr("spark_partition_id()").toArrow()[0].to_pylist())
+    assert per_task.total() == 500 * 499 / 2 and max(per_task.values()) < per_task.total() / 3
+
+
 def test_identity_follows_chains_of_shared_ids_and_folded_names(spark):
     credits = [
         ("1", "Zed"),

@@ -29,10 +29,14 @@ def test_validation_runs_each_rule_once_in_the_jvm_without_a_shuffle(spark, samp
     assert "Python" not in plan and "Exchange" not in plan
 
 
-def test_csv_files_are_split_by_a_single_scan(spark, tmp_path):
+def test_csv_files_are_parsed_once_whoever_reads_the_records(spark, tmp_path):
     records = read_landing_csv(spark, deliver(tmp_path, RUN_DATE, [raw(), raw(track_name="a\nb")]))
-    records.collect()
-    assert plan_of(records).count("FileScan text") == 1
+    assert len(records.collect()) == 2
+    assert not any(step in plan_of(records) for step in ("FileScan text", "from_csv", "hashpart"))
+
+
+def test_both_outcomes_are_counted_from_one_validation(spark, sample_dir):
+    assert plan_of(JOBS["tracks_per_outcome"](spark, sample_dir)).count("FileScan") == 1
 
 
 def test_filters_and_column_choice_reach_the_scan(spark, sample_dir):

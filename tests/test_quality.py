@@ -9,8 +9,10 @@ from tests.builders import RUN_TIME, staging_frame, track
 from tests.compare import assert_same_rows, rows_of
 from trackmart.quality import audits, repair, review
 from trackmart.quality.gate import QualityGateError, enforce_gate
+from trackmart.quality.jobs import quality_gate_per_market
 from trackmart.schemas import STREAM_KEY, TRACK_COLUMNS
 from trackmart.sources.inputs import staged_tracks
+from trackmart.sources.tables import Table
 from trackmart.warehouse.star import star_schema
 
 THREE_MARKETS = [track(country=country) for country in ("TH", "US", "JP")]
@@ -104,3 +106,10 @@ def test_another_salt_draws_another_sample_of_the_same_weight(spark):
     first, second = (review.audit_sample(tracks, 4, salt).collect() for salt in ("a", "b"))
     assert {row.track_id for row in first} != {row.track_id for row in second}
     assert sum(row.weight for row in first) == sum(row.weight for row in second) == 90
+
+
+def test_the_gate_per_market_notices_rows_lost_in_storing(spark, sample_dir, monkeypatch):
+    replace = Table.replace
+    monkeypatch.setattr(Table, "replace", lambda table, rows: replace(table, rows.limit(5)))
+    report = quality_gate_per_market(spark, sample_dir).where("check_name = 'row_count_match'")
+    assert rows_of(report, "actual", "passed") == [(5, False)]

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from trackmart.functions.arithmetic import fraction, widened
 from trackmart.operators.aggregates import sum_or_zero, sums
 from trackmart.operators.rows import filter_not_null
-from trackmart.operators.skew import measure_skew, shuffle_tasks
+from trackmart.operators.skew import measure_skew
 from trackmart.operators.windows import (
     Rank,
     RowNumber,
@@ -20,9 +20,6 @@ from trackmart.operators.windows import (
 from trackmart.schemas import ALBUM_KEY
 from trackmart.sources.tables import full_refresh
 
-# Spark numbers part files with five digits; beyond that, name order is no longer number order.
-_MAX_ORDERED_FILES = 100_000
-
 
 def top_tracks_per_market(tracks: DataFrame, n: int = 5) -> DataFrame:
     """The `n` most played tracks of every country and genre, ties included."""
@@ -42,9 +39,7 @@ def all_time_chart(tracks: DataFrame) -> DataFrame:
 
 def export_all_time_chart(tracks: DataFrame, path: str) -> DataFrame:
     """Write `all_time_chart` as files that hold it in order when they are read in name order."""
-    file_count = min(shuffle_tasks(tracks.sparkSession), _MAX_ORDERED_FILES)
-    ranges = all_time_chart(tracks).repartitionByRange(file_count, "position")
-    return full_refresh(ranges.sortWithinPartitions("position"), path)
+    return full_refresh(all_time_chart(tracks).sortWithinPartitions("position"), path)
 
 
 def artist_rank_movement(tracks: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Artist names that the dimension keeps apart although they probably mean the same artist."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trackmart.functions.text import folded
@@ -10,6 +10,8 @@ from trackmart.operators.rows import distinct_values, filter_not_null
 from trackmart.operators.skew import KeySkew, measure_skew
 from trackmart.sources.scratch import checkpointed
 
+_NAMES_PER_SALT = 32
+
 
 def _spellings(tracks: DataFrame) -> DataFrame:
     """Each name with its rows and its folded form. Names are counted first and folded once each."""
@@ -34,18 +36,32 @@ def name_variants(tracks: DataFrame) -> DataFrame:
 
 
 def similar_names(tracks: DataFrame) -> DataFrame:
-    """All pairs of folded names that are one inserted, deleted or replaced character apart.
-
-    Every name is listed with each character taken out in turn. Two names are one edit apart
-    exactly if that leaves the same text at the same position, or leaves the other name. So the
-    join forms only pairs of the result, and it carries hashes, whatever the names' length.
-    """
+    """All pairs of folded names that are one inserted, deleted or replaced character apart."""
     names = checkpointed(
         _spellings(tracks)
         .groupBy(F.col("folded_name").alias("name"))
         .agg(F.sum("row_count").alias("rows"))
         .withColumn("id", F.xxhash64("name"))
     ).where("name <> ''")
+    candidates = one_edit_candidates(names).distinct()
+    entries = names.select("id", F.struct("name", "rows").alias("entry"))
+    pairs = candidates.join(entries, "id").join(entries.toDF("other_id", "other"), "other_id")
+    # Comparing the names themselves removes whatever met only through a hash collision.
+    return (
+        pairs.where(F.levenshtein("entry.name", "other.name", 1) == 1)
+        .selectExpr("least(entry, other) AS a", "greatest(entry, other) AS b")
+        .selectExpr("a.name AS name_a", "b.name AS name_b", "a.rows AS rows_a", "b.rows AS rows_b")
+        .distinct()
+    )
+
+
+def one_edit_candidates(names: DataFrame) -> DataFrame:
+    """For names with their hash as `id`: the `id` and `other_id` of those one edit apart.
+
+    Every name is listed with each character taken out in turn. Two names are one edit apart
+    exactly if that leaves the same text at the same position, or leaves the other name. So the
+    join forms only pairs of the result, and it carries hashes, whatever the names' length.
+    """
     # Position 0 takes nothing out, and so lists the name itself.
     positions = names.selectExpr("id", "name", "explode(sequence(0, length(name))) AS position")
     gaps = positions.selectExpr(
@@ -54,22 +70,17 @@ def similar_names(tracks: DataFrame) -> DataFrame:
         "substring(name, position, 1) AS taken",
         "IF(position = 0, id, xxhash64(overlay(name, '', position, 1))) AS rest",
     )
+    # The alphabet bounds the names that leave one rest, but their pairs are its square. So they
+    # are salted on one side, and copied to each salt on the other.
+    crowd = F.count("*").over(Window.partitionBy("rest"))
+    shared = gaps.withColumn("crowd", crowd).where("crowd > 1")
+    salts = F.ceil(F.col("crowd") / _NAMES_PER_SALT)
+    salted = shared.withColumn("salt", F.pmod("id", salts)).alias("a")
+    copied = shared.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1))).alias("b")
     replaced = "a.position = b.position AND a.taken < b.taken"
     inserted = "a.position = 0 AND b.position > 0"
-    matches = gaps.alias("a").join(gaps.alias("b").hint("merge"), "rest")
-    candidates = (
-        matches.where(f"{replaced} OR {inserted}").selectExpr("a.id", "b.id AS other_id").distinct()
-    )
-
-    entries = names.select("id", F.struct("name", "rows").alias("entry"))
-    pairs = candidates.join(entries, "id").join(entries.toDF("other_id", "other"), "other_id")
-    # Comparing the names themselves removes whatever met only through a hash collision.
-    return (
-        pairs.where(F.levenshtein("entry.name", "other.name", 1) == 1)
-        .selectExpr("least(entry, other) AS a", "greatest(entry, other) AS b")
-        .selectExpr("a.name AS name_a", "b.name AS name_b", "a.rows AS rows_a", "b.rows AS rows_b")
-        .distinct()
-    )
+    matches = salted.join(copied.hint("merge"), ["rest", "salt"])
+    return matches.where(f"{replaced} OR {inserted}").selectExpr("a.id", "b.id AS other_id")
 
 
 def identity_groups(tracks: DataFrame) -> DataFrame:

@@ -25,6 +25,8 @@ _POSITION = "_position"
 # they are worked on alone, but never into more than a few slices for each task that it has.
 _SLICES_PER_SHARE = 8
 _SLICES_PER_TASK = 2
+# Spark numbers part files with five digits, so up to this many sort by name as the slices do.
+_MAX_SLICES = 100_000
 
 
 def _up_to_here(window: WindowSpec) -> WindowSpec:
@@ -164,10 +166,11 @@ def over_groups(
 ) -> DataFrame:
     """Add one column per measure, over the groups of `keys` in the given order.
 
-    No keys make the whole table one group. `skew` saves computing `rows` twice: measure it on
-    the table that they are aggregated from, whose groups are at least as large.
+    No keys make the whole table one group, whose partitions then follow each other in that order.
+    `skew` saves computing `rows` twice: measure it on the table that they are aggregated from,
+    whose groups are at least as large.
     """
-    most_slices = shuffle_tasks(rows.sparkSession) * _SLICES_PER_TASK
+    most_slices = min(shuffle_tasks(rows.sparkSession) * _SLICES_PER_TASK, _MAX_SLICES)
     if not keys:
         whole = rows.withColumn("_whole", F.lit(True))
         return _over_slices(whole, ["_whole"], order, measures, most_slices).drop("_whole")
@@ -195,6 +198,7 @@ def _over_slices(
         rows.withColumn("_tie", F.hash(F.spark_partition_id(), *rows.columns))
         .repartitionByRange(slice_count, *keys, *order, "_tie")
         .select(*rows.columns, F.spark_partition_id().alias(_SLICE))
+        .repartitionById(slice_count, _SLICE)
         .withColumns(
             {name: m.within(part) for name, m in {_POSITION: RowNumber(), **measures}.items()}
         )

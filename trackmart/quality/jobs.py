@@ -34,10 +34,11 @@ def _store_staging(
     return staging.read(), tracks.count()
 
 
-def quality_gate_per_market(spark: SparkSession, data_dir: str) -> DataFrame:
+def quality_gate_per_market(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """The gate for catalogues that list a track once per country instead of once in all."""
-    tracks = staged_tracks(spark, data_dir)
-    return gate.gate_report(tracks, tracks.count(), STREAM_KEY)
+    return gate.gate_report(*_store_staging(spark, data_dir, warehouse_dir), STREAM_KEY)
 
 
 def null_key_count(spark: SparkSession, data_dir: str) -> DataFrame:

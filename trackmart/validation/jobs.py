@@ -5,11 +5,11 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trackmart.operators.aggregates import distinct_counts, union_all
+from trackmart.operators.aggregates import distinct_counts
 from trackmart.sources.inputs import landing_tracks
 from trackmart.validation import diagnostics
 from trackmart.validation.checks import check_numeric
-from trackmart.validation.routing import collect_errors, outcome_counts, split_valid_rejected
+from trackmart.validation.routing import collect_errors, outcome_counts
 from trackmart.validation.rules import FLAG_RULE, NAME_RULES, NUMBER_RULES, rules_for
 
 
@@ -25,11 +25,8 @@ def validation_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tracks_per_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows, tracks and artists on the valid and on the rejected side of each drop."""
-    valid, rejected = split_valid_rejected(judged_tracks(spark, data_dir))
-    sides = union_all(
-        valid.withColumn("outcome", F.lit("valid")),
-        rejected.withColumn("outcome", F.lit("rejected"))
-    )
+    outcome = F.when(F.isnull("error_reason"), "valid").otherwise("rejected")
+    sides = judged_tracks(spark, data_dir).withColumn("outcome", outcome)
     return sides.groupBy("drop_date", "outcome").agg(
         F.count("*").alias("row_count"), *distinct_counts(tracks="track_id", artists="artist_name")
     )
