@@ -35,6 +35,8 @@ LAYOUTS = {
     f'<div class="post-body">{TITLE}{BODY}</div><div class="sidebar">{OTHER}</div>',
     "unnamed boxes": f"<div>{LINKS}</div><div><div>{TITLE}{BODY}</div></div>"
     f"<div>{LINKS}<div>(c) 2020 Site</div></div>",
+    "unnamed sentences around": f"<div><p>{prose(12, 5)}.</p></div><div><div>{TITLE}{BODY}</div>"
+    f"</div><div><div><p>{prose(15, 6)}.</p></div><div><p>{prose(9, 7)}.</p></div></div>",
     "a layout table": f"<table><tr><td>{LINKS}<td>{TITLE}{BODY}<tr><td><a href=/>Home</a></table>",
     "lines in one box": f"<div>{LINKS}</div><div>{TITLE}{'<br>'.join(LINES[1:])}</div>{LINKS}",
     "long comments": f"<article>{TITLE}{BODY}</article>"

@@ -46,7 +46,8 @@ class Region(enum.Enum):
 
     FURNITURE = -14.0
     BESIDE_ARTICLE = -5.0
-    UNMARKED = 0.0
+    BESIDE_FULLEST_BOX = -3.0
+    IN_FULLEST_BOX = 0.5
     ARTICLE = 4.0
 
 
@@ -148,7 +149,8 @@ def _capacity(classifier: BlockClassifier, shape: Shape, tag: str, region: Regio
 def _regions(blocks: list[Block]) -> list[Region]:
     """The article is the plainest claim that covers the title or a quarter of the free text.
 
-    That keeps teasers in `<article>` tags from displacing a main text without one.
+    That keeps teasers in `<article>` tags from displacing a main text without one. On a page
+    without any claim, the element that holds the most text gives a weaker hint.
     """
     furniture = furniture_flags(blocks)
     free = [block for block, marked in zip(blocks, furniture) if not marked]
@@ -161,10 +163,25 @@ def _regions(blocks: list[Block]) -> list[Region]:
         titled = (block.box.claims & claim for block in free if block.box.tag == "h1")
         return covered > 0 and (4 * covered >= chars.total() or any(titled))
 
-    claim = next(filter(is_article, CLAIMS), 0)
-    outside = Region.BESIDE_ARTICLE if claim else Region.UNMARKED
-    claimed = [Region.ARTICLE if block.box.claims & claim else outside for block in blocks]
-    return [Region.FURNITURE if marked else own for own, marked in zip(claimed, furniture)]
+    if claim := next(filter(is_article, CLAIMS), 0):
+        inside, outside = Region.ARTICLE, Region.BESIDE_ARTICLE
+        held = [block.box.claims & claim for block in blocks]
+    else:
+        inside, outside = Region.IN_FULLEST_BOX, Region.BESIDE_FULLEST_BOX
+        fullest = _fullest_box(free)
+        held = [block.box.tag == "h1" or fullest and fullest.holds(block.box) for block in blocks]
+    own_regions = (inside if is_held else outside for is_held in held)
+    return [Region.FURNITURE if marked else own for own, marked in zip(own_regions, furniture)]
+
+
+def _fullest_box(blocks: list[Block]) -> Element | None:
+    """The element with the most unlinked text in its children, and half that in theirs."""
+    chars = Counter()
+    for block in blocks:
+        parent, unlinked = block.box.parent or block.box, len(block.text) * (1 - block.link_share)
+        chars[parent] += unlinked
+        chars[parent.parent or parent] += unlinked / 2
+    return max(chars, key=chars.get, default=None)
 
 
 def _smoothness_edges(blocks: list[Block]) -> Iterator[tuple[int, int, int]]:

@@ -1,5 +1,6 @@
 """A page's visible text as blocks, each with its place in the DOM and what its markup says."""
 
+import math
 import re
 from collections import Counter
 from dataclasses import dataclass
@@ -57,6 +58,13 @@ class Element:
     # The nearest element, itself included, that starts a block, and that is marked as furniture.
     box: "Element | None" = None
     furniture: "Element | None" = None
+    # Elements are numbered as they start; `last_inside` is set when this one ends.
+    number: int = 0
+    last_inside: float = math.inf
+
+    def holds(self, other: "Element") -> bool:
+        """Whether the other element is this one or lies inside it."""
+        return self.number <= other.number <= self.last_inside
 
 
 @dataclass(slots=True)
@@ -85,6 +93,7 @@ class _BlockParser(HTMLParser):
         self._top = Element("")
         self._top.box = self._top
         self._open = Counter()
+        self._started = 0
         self._parts: list[str] = []
         self._link_chars = 0
 
@@ -100,6 +109,7 @@ class _BlockParser(HTMLParser):
         element = _child(self._top, tag, dict(attrs))
         if element.box is element and not element.unseen:
             self.end_block()
+        element.number = self._started = self._started + 1
         self._top = element
         self._open[tag] += 1
 
@@ -108,6 +118,7 @@ class _BlockParser(HTMLParser):
             element = self._top
             if element.box is element and not element.unseen:
                 self.end_block()
+            element.last_inside = self._started
             self._top = element.parent
             self._open[element.tag] -= 1
             if element.tag == tag:
