@@ -1,9 +1,10 @@
-"""Ready-made jobs over a folder with the tables `documents`, `embeddings` and `pages`."""
+"""Ready-made jobs over a folder of `documents`, `embeddings`, `pages` and `conversations`."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackmart.llm.bpe import encode_documents
+from trackmart.llm.chat import format_conversations
 from trackmart.llm.extraction import extract_main_text, fit_classifier
 from trackmart.llm.language import identify_languages, learn_profiles
 from trackmart.llm.line_dedup import remove_repeated_lines
@@ -93,6 +94,11 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return texts.withColumn("n_chars", F.length("text").cast("long"))
 
 
+def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each conversation as training text, with the spans that the assistant says."""
+    return format_conversations(read_table(spark, data_dir, "conversations"))
+
+
 def top_scoring_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact 5 highest quantised inner products of every vector whose id divides by 50."""
     vectors = read_table(spark, data_dir, "embeddings")
