@@ -4,6 +4,7 @@ import html
 import itertools
 import random
 import re
+import time
 
 import pytest
 
@@ -103,6 +104,13 @@ def test_markup_becomes_clean_blocks(markup, blocks):
     assert [block.text for block in text_blocks(markup)] == blocks
 
 
+@pytest.mark.parametrize("piece", ["<a ", '<p class="', "<!--", "</", "<script>", "<![", "9"])
+def test_a_long_page_of_unclosed_markup_is_read_at_once(piece):
+    began = time.process_time()
+    assert text_blocks(f"<p>text<p>&#{piece * 100_000}")[0].text == "text"
+    assert time.process_time() - began < 2
+
+
 def test_the_sample_pages_give_their_articles(spark, larger_sample_dir):
     expected = []
     for page_id, url, page in table_rows(larger_sample_dir, "pages", "page_id", "url", "html"):

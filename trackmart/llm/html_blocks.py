@@ -4,7 +4,20 @@ import math
 import re
 from collections import Counter
 from dataclasses import dataclass
-from html.parser import HTMLParser
+from html import unescape
+
+# A comment, a tag or a declaration. As in browsers, one that is never closed runs to the end,
+# so no text is scanned twice. Python's own parser can take quadratic time on such pages.
+_QUOTED = r""" "[^"]*+"? | '[^']*+'? """
+_MARKUP = re.compile(
+    rf"""<(?: !-- (?: -?> | .*? (?: --!?> | \Z) )
+            | (?P<slash> /?) (?P<tag> [a-zA-Z][^\s/>]*+)
+              (?P<attributes> (?: [^>=]++ | =\s*+(?:{_QUOTED})? )*+) >?
+            | [!?/] [^>]*+ >? )""",
+    re.VERBOSE | re.DOTALL,
+)
+_ATTRIBUTE = re.compile(rf"([^\s=/]++) (?: \s*+=\s*+ ({_QUOTED} | \S*+) )?", re.VERBOSE)
+_BEYOND_UNICODE = re.compile(r"&#\d{100,}+;?")
 
 # HTML elements, by how they bear on a page's text.
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -16,6 +29,10 @@ _UNSEEN = set(
     "audio button canvas datalist iframe noscript object script select style svg template "
     "textarea title video".split()
 )
+_RAW_TEXT = {
+    tag: re.compile(rf"</{tag}[\s/>]|\Z", re.IGNORECASE)
+    for tag in ("script", "style", "textarea", "title")
+}
 _FURNITURE_TAGS = set("aside dialog footer header menu nav".split())
 # Start tags that end an open element whose own end tag may be left out.
 _ENDS = {
@@ -78,17 +95,31 @@ class Block:
 
 def text_blocks(html: str) -> list[Block]:
     """The non-blank blocks in page order, with references decoded and white space collapsed."""
-    parser = _BlockParser()
-    # Browsers read marked sections as comments, while the parser raises on unknown ones.
-    parser.feed(html.replace("<![", "<! ["))
-    parser.close()
-    parser.end_block()
-    return parser.blocks
-
+    page, position = _Page(), 0
+    while markup := _MARKUP.search(html, position):
+        page.add_text(html[position : markup.start()])
+        position = markup.end()
+        if not markup["tag"]:
+            continue
+        tag, attributes = markup["tag"].lower(), markup["attributes"]
+        closes_itself = attributes == "/" or attributes.endswith((" /", '"/', "'/"))
+        if markup["slash"]:
+            page.end(tag)
+        elif tag in _RAW_TEXT and not closes_itself:
+            position = _RAW_TEXT[tag].search(html, position).start()
+        else:
+            page.start(tag, attributes)
+            if closes_itself:
+                page.end(tag)
+    page.add_text(html[position:])
+    page.end_block()
+    return page.blocks
+
+
+class _Page:
+    """The blocks so far, and the elements that are still open."""
 
-class _BlockParser(HTMLParser):
     def __init__(self):
-        super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
         self._top = Element("")
         self._top.box = self._top
@@ -97,23 +128,19 @@ class _BlockParser(HTMLParser):
         self._parts: list[str] = []
         self._link_chars = 0
 
-    def handle_starttag(self, tag, attrs):
-        if tag not in _INLINE and tag not in _UNSEEN and not self._top.unseen:
-            self.end_block()
-        if tag in _VOID:
-            return
+    def start(self, tag: str, attributes: str) -> None:
         if tag not in _INLINE and tag not in _UNSEEN:
-            ended = _ENDS.get(tag, ())
-            while (box := self._top.box).tag == "p" or box.tag in ended:
-                self.handle_endtag(box.tag)
-        element = _child(self._top, tag, dict(attrs))
-        if element.box is element and not element.unseen:
-            self.end_block()
-        element.number = self._started = self._started + 1
-        self._top = element
-        self._open[tag] += 1
-
-    def handle_endtag(self, tag):
+            ended = () if tag in _VOID else ("p", *_ENDS.get(tag, ()))
+            while self._top.box.tag in ended:
+                self.end(self._top.box.tag)
+            if not self._top.unseen:
+                self.end_block()
+        if tag not in _VOID:
+            self._top = _child(self._top, tag, attributes)
+            self._top.number = self._started = self._started + 1
+            self._open[tag] += 1
+
+    def end(self, tag: str) -> None:
         while self._open[tag]:
             element = self._top
             if element.box is element and not element.unseen:
@@ -124,10 +151,12 @@ class _BlockParser(HTMLParser):
             if element.tag == tag:
                 break
 
-    def handle_data(self, data):
-        if not self._top.unseen:
-            self._parts.append(data)
-            self._link_chars += len(data.strip()) if self._top.linked else 0
+    def add_text(self, text: str) -> None:
+        if text and not self._top.unseen:
+            if "&" in text:
+                text = unescape(_BEYOND_UNICODE.sub("\N{REPLACEMENT CHARACTER}", text))
+            self._parts.append(text)
+            self._link_chars += len(text.strip()) if self._top.linked else 0
 
     def end_block(self) -> None:
         if self._parts:
@@ -136,12 +165,14 @@ class _BlockParser(HTMLParser):
             self._parts, self._link_chars = [], 0
 
 
-def _child(parent: Element, tag: str, attributes: dict[str, str | None]) -> Element:
+def _child(parent: Element, tag: str, attribute_text: str) -> Element:
+    found = _ATTRIBUTE.findall(attribute_text) if attribute_text else ()
+    attributes = {name.lower(): value.strip("\"'") for name, value in found}
     words, hidden = set(), False
     if attributes and tag not in ("html", "body"):
-        names = " ".join(attributes.get(key) or "" for key in ("class", "id", "role", "itemprop"))
+        names = " ".join(attributes.get(key, "") for key in ("class", "id", "role", "itemprop"))
         words = {word.lower() for word in _NAME_WORD.findall(_DESCRIBING_CLASS.sub(" ", names))}
-        hidden = "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
+        hidden = "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))
     element = Element(tag, parent, parent.depth + 1, parent.claims)
     element.linked = parent.linked or (tag == "a" and "href" in attributes)
     element.unseen = parent.unseen or hidden or tag in _UNSEEN
