@@ -7,6 +7,7 @@ import pytest
 
 from tests.builders import frame
 from tests.llm.corpus import prose, table_rows, with_clashing_columns
+from tests.test_physical_plans import plan_of
 from trackmart.llm import jobs, language
 from trackmart.llm.language import Hyperspace, identify_languages, learn_profiles
 
@@ -63,6 +64,12 @@ def test_odd_rows_are_judged_by_their_text_alone(spark):
     assert {row.best for row in rows} == {"mine"}
 
 
+def test_a_filter_on_the_result_does_not_judge_the_texts_again(spark):
+    docs = frame(spark, labelled(1), COLUMNS)
+    confident = identify_languages(docs, learn_profiles(docs)).where("score > 0.5")
+    assert plan_of(confident).count("ArrowEvalPython") == 1
+
+
 def test_without_labels_every_text_is_undetermined(spark):
     nothing = frame(spark, [], COLUMNS)
     profiles = learn_profiles(nothing)

@@ -154,7 +154,8 @@ def identify_languages(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame
         fields = [pa.array(languages, pa.string()), pa.array(scores, pa.float64())]
         return pa.StructArray.from_arrays(fields, ["language", "score"])
 
-    judged = docs.select(whole_row(docs), nearest("text").alias("best"))
+    # Otherwise Spark would copy the call into every filter on its result, and judge texts twice.
+    judged = docs.select(whole_row(docs), nearest.asNondeterministic()("text").alias("best"))
     has_letter = F.col("row.text").rlike(_LETTER)
     language = F.when(has_letter, F.col("best.language")).otherwise(UNDETERMINED)
     score = F.when(has_letter, F.col("best.score")).otherwise(0.0)

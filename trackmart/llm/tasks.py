@@ -51,6 +51,8 @@ def map_batches(
     def run(batches: Batches) -> Batches:
         for columns in work(batches):
             yield pa.RecordBatch.from_pydict(columns, arrow_schema)
+            # Arrow would keep what it has freed, in a worker that outlives the task.
+            pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, struct)
 
