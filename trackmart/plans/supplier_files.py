@@ -67,14 +67,14 @@ class SupplierIngest(StreamJob):
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         parsed = ParsedCsv(self.spark, new_folder(self.spark, "supplier_files"), TRACK_COLUMNS)
         earlier = self.loaded_files.read().where(F.col("batch_id") < batch_id)
-        arrived = self._locations(self._parse(parsed, batch))
+        names = ({"location": location} for location in self._parse(parsed, batch))
+        arrived = small_frame(self.spark, names, schema_of("location"))
         if loads := earlier.join(arrived, "location").select("location", "batch_id").collect():
             locations, batch_ids = map(set, zip(*loads))
-            continued = self._locations(locations)
-            others = batch.join(continued, landing.file_location() == F.col("location"), "anti")
+            others = batch.where(~landing.file_location().isin(locations))
             self._parse(parsed, others.union(landing.lines_at(self.spark, locations)))
             for table in (self.staging, self.rejected_rows, self.rejected_files):
-                _take_back(table, continued, batch_ids)
+                _take_back(table, locations, batch_ids)
         self._route(as_checked(parsed.records()), batch_id)
         files.remove_own_folder(self.spark, parsed.folder)
 
@@ -83,9 +83,6 @@ class SupplierIngest(StreamJob):
         latest = last_row_per_key(self.loaded_files.read(), ["location"], ["batch_id"])
         return latest.select("file_name", *FILE_FIGURES)
 
-    def _locations(self, locations: Collection[str]) -> DataFrame:
-        return small_frame(self.spark, ({"location": x} for x in locations), schema_of("location"))
-
     def _parse(self, parsed: ParsedCsv, lines: DataFrame) -> Collection[str]:
         """Parse and judge some lines, and return the locations of their files."""
         identity = landing.file_identity()
@@ -107,8 +104,8 @@ class SupplierIngest(StreamJob):
         self.loaded_files.replace_partition(batch_id, _file_figures(checked))
 
 
-def _take_back(table: Table, locations: DataFrame, batch_ids: Collection[int]) -> None:
-    others = table.read_partitions(batch_ids).join(locations, "location", "left_anti")
+def _take_back(table: Table, locations: set[str], batch_ids: set[int]) -> None:
+    others = table.read_partitions(batch_ids).where(~F.col("location").isin(locations))
     table.replace_partitions(others, batch_ids)
 
 

@@ -77,9 +77,10 @@ class ParsedCsv:
     ) -> dict[str, bool]:
         """Replace the content with some `positioned_lines`. Returns whether each header is right.
 
-        `location` gives the file that a `path` belongs to; a file with several paths is read in
-        path order. The `derived` columns are stored with each record. They are computed in turn
-        from its `path`, `location`, fields and `record_text`.
+        The lines must come as they were scanned, without a shuffle. `location` gives the file that
+        a `path` belongs to; a file with several paths is read in path order. The `derived` columns
+        are stored with each record. They are computed in turn from its `path`, `location`, fields
+        and `record_text`.
         """
         derived = {"location": location, **(derived or {})}
         text = F.col("value")

@@ -15,7 +15,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from trackmart.session import side_by_side
 from trackmart.sources import files
 
-SEGMENT = "_segment"
+SEGMENT = "segment"
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 

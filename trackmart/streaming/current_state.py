@@ -94,13 +94,13 @@ class LiveGenreTrends(StreamJob):
 
     def _start_from_fact(self) -> None:
         facts = _weighed(self.warehouse.fact_streams.read(), 1)
-        counts = _value_counts(facts)
         side_by_side(
             self.spark,
             lambda: self.first_facts.store(facts, BEFORE_FIRST_BATCH),
-            lambda: self.value_counts.store(counts, BEFORE_FIRST_BATCH),
-            lambda: self._store_tallies(BEFORE_FIRST_BATCH, _sums(facts), _reach(counts, 1)),
+            lambda: self.value_counts.store(_value_counts(facts), BEFORE_FIRST_BATCH),
         )
+        counts = self.value_counts.table.read_partitions([BEFORE_FIRST_BATCH]).drop("rows")
+        self._store_tallies(BEFORE_FIRST_BATCH, _sums(facts), _reach(counts, 1))
 
     def _signed_facts(self, changes: DataFrame, batch_id: int) -> DataFrame:
         """The facts that a batch adds, and with negative `rows` those that it removes."""

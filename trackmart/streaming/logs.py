@@ -60,8 +60,9 @@ class KeyedLog:
 
     def read(self) -> DataFrame:
         """The whole state as it stands now."""
-        latest = max(map(int, self.table.partition_names()), default=BEFORE_FIRST_BATCH)
-        return self.combine(self._own_columns(self._all_before(latest + 1)))
+        batches = list(map(int, self.table.partition_names()))
+        rows = self._own_columns(self._all_before(max(batches, default=BEFORE_FIRST_BATCH) + 1))
+        return self.combine(rows) if len(batches) > 1 else rows
 
     def lookup(self, keys: KeySet, before_batch: int) -> DataFrame:
         """The state of some keys as it stood before a batch."""
