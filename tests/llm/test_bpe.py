@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import re
 
 import numpy as np
 import pytest
@@ -111,7 +112,7 @@ def test_shared_passages_are_reused_and_give_exact_ids(spark, cluster_plans, nam
     )
     sharing = [row for row in found if row.doc_id in range(len(texts))]
     assert min(row.reused_bytes for row in sharing) > 0.7 * len(passage)
-    assert "ReusedExchange" in plan_of(encoded)
+    assert re.search(r"ReusedExchange \[key#\d+, text_bytes", plan_of(encoded))
 
     with_null = [*((row.doc_id, row.ids) for row in found), (-1, None)]
     stored = frame(spark, with_null, "doc_id long, ids binary")

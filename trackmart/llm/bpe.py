@@ -187,7 +187,9 @@ def _compressed(texts: DataFrame) -> DataFrame:
             yield {"key": batch["key"], "text_bytes": sizes, "packed": packed}
 
     schema = f"{same_fields(texts, 'key')}, text_bytes long, packed binary"
-    return map_batches(texts, compress, schema)
+    # No key is null. Saying so keeps an inner join from adding that filter on its own side only,
+    # after which Spark would no longer see that both joins can read one shuffle.
+    return map_batches(texts, compress, schema).where(F.isnotnull("key"))
 
 
 def _encode_shared(packed: DataFrame, places: DataFrame, tokenizer: Broadcast) -> DataFrame:
