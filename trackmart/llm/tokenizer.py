@@ -6,6 +6,7 @@ Token ids travel as bytes, four per id and little-endian: `np.frombuffer(ids, ID
 import functools
 import itertools
 import os
+import struct
 from collections.abc import Sequence
 
 import numpy as np
@@ -19,8 +20,8 @@ from trackmart.sources import files
 
 ID_TYPE = np.dtype("<u4")
 
-_MAX_REMEMBERED_WORDS = 600_000
-_MAX_REMEMBERED_BYTES = 32 << 20
+_REMEMBERED = pa.schema({"word": pa.binary(), "ids": pa.large_binary()})
+_MAX_REMEMBERED_BYTES = 64 << 20
 
 # Characters beyond ASCII that a tokenizer may take for white space.
 _WIDE_SPACES = "\x85\xa0\u1680\u180e\u2028\u2029\u202f\u205f\u3000" + "".join(
@@ -64,8 +65,7 @@ class Codec:
         tokenizer.no_truncation()
         tokenizer.no_padding()
         self._tokenizer = tokenizer
-        self._words: dict[bytes, bytes] = {}
-        self._remembered_bytes = 0
+        self._remembered: list[pa.RecordBatch] = []
         self._is_separator = np.zeros(256, bool)
         self._is_separator[[ord(space) for space in " \n" if self._splits_before(space)]] = True
 
@@ -85,7 +85,7 @@ class Codec:
     def encode_one(self, text: bytes) -> bytes:
         """The ids of one UTF-8 text, straight from the library."""
         ids = self._tokenizer.encode(text.decode(), add_special_tokens=False).ids
-        return np.array(ids, ID_TYPE).tobytes()
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def encode(self, texts: Sequence[bytes]) -> list[bytes]:
         """The ids of each UTF-8 text."""
@@ -94,9 +94,9 @@ class Codec:
         is_cut = np.zeros(len(joined) + 1, bool)
         is_cut[edges] = is_cut[self.borders(joined)] = True
         cuts = np.flatnonzero(is_cut)
-        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(joined)]
-        words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
-        ids = self._encode_words(words.dictionary.to_numpy(zero_copy_only=False))
+        buffers = [None, pa.py_buffer(cuts.astype(np.int32)), pa.py_buffer(joined)]
+        words = pa.Array.from_buffers(pa.binary(), len(cuts) - 1, buffers).dictionary_encode()
+        ids = self._encode_words(words.dictionary)
         by_text = pa.LargeListArray.from_arrays(cuts.searchsorted(edges), ids.take(words.indices))
         return pc.binary_join(by_text, pa.scalar(b"", pa.large_binary())).to_pylist()
 
@@ -117,15 +117,28 @@ class Codec:
     def _tokens(self) -> pa.Array:
         return pa.array(map(self._tokenizer.id_to_token, range(self.id_count)), pa.string())
 
-    def _encode_words(self, words: Sequence[bytes]) -> pa.Array:
-        known = self._words
-        for word in itertools.filterfalse(known.__contains__, words):
-            known[word] = ids = self.encode_one(word)
-            self._remembered_bytes += len(word) + len(ids)
-        encoded = pa.array([known[word] for word in words], pa.large_binary())
-        if len(known) > _MAX_REMEMBERED_WORDS or self._remembered_bytes > _MAX_REMEMBERED_BYTES:
-            self._words, self._remembered_bytes = {}, 0
-        return encoded
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words. Those met before are looked up in compact Arrow columns."""
+        known = pa.Table.from_batches(self._remembered, _REMEMBERED)
+        places = pc.index_in(known["word"], words)
+        found = places.drop_null().to_numpy()
+        missing = np.delete(np.arange(len(words)), found)
+        new_words = words.take(missing)
+        new_ids = list(map(self.encode_one, new_words.to_numpy(zero_copy_only=False)))
+        learned = pa.record_batch([new_words, new_ids], _REMEMBERED)
+        ids = pa.concat_arrays([*known["ids"].filter(places.is_valid()).chunks, learned["ids"]])
+        self._remember(learned)
+        return ids.take(np.argsort(np.concatenate([found, missing])))
+
+    def _remember(self, learned: pa.RecordBatch) -> None:
+        batches = self._remembered
+        if batches and batches[-1].nbytes < _MAX_REMEMBERED_BYTES // 64:
+            learned = pa.concat_batches([batches.pop(), learned])
+        batches.append(learned)
+        # Common words turn up early, so it is the latest ones that make room.
+        if sum(batch.nbytes for batch in batches) > _MAX_REMEMBERED_BYTES:
+            while sum(batch.nbytes for batch in batches) > _MAX_REMEMBERED_BYTES * 3 // 4:
+                batches.pop()
 
     def _splits_before(self, space: str) -> bool:
         """Whether this white space, after any kind of word, starts a part that is encoded alone."""
