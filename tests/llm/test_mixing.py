@@ -68,14 +68,16 @@ def test_odd_rows_are_planned_alike_under_any_partitioning(spark, cluster_plans)
     docs = with_clashing_columns(frame(spark, odd_rows(), COLUMNS), "Copies")
     plan = plan_mix(docs, jobs.MIX).collect()
     assert_follows_the_standard_recipe(plan, odd_rows())
-    assert {row["a.b"] for row in plan} == {"mine"}
 
     mixed = mix_sources(docs.repartition(5), jobs.MIX)
     assert mixed.dtypes == docs.dtypes
     planned = Counter()
     for row in plan:
-        planned[row.doc_id, row.text, row.source] += row.copies
-    assert Counter(map(tuple, mixed.select("doc_id", "text", "source").collect())) == +planned
+        planned[row.doc_id, row.size, row.source] += row.copies
+    taken = mixed.collect()
+    assert set(taken) <= set(docs.collect())
+    sized = ((row.doc_id, len((row.text or "").encode().split()), row.source) for row in taken)
+    assert Counter(sized) == +planned
 
 
 @pytest.mark.parametrize(

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trackmart.llm.documents import row_columns, row_key, whole_row, word_count
+from trackmart.llm.documents import row_key, whole_row, word_count
 from trackmart.operators.windows import RowNumber, RunningSum, over_groups
 from trackmart.sources.scratch import checkpointed
 
@@ -22,8 +22,9 @@ Weighting = Callable[[DataFrame], DataFrame]
 # Expected copies are counted in whole units of this fraction, so that prefix sums are exact.
 _UNITS_PER_COPY = 10**12
 
-# Documents of one source and size are spread over this many cells.
-_SALTS = 1 << 16
+# The order of the line. Two salts spread the documents of one source and size over 65,536 cells.
+_LINE_ORDER = ("origin", "size", "salt", "finer_salt", "key")
+_SALTS = 256
 
 
 def named_weights(weights: Mapping[str | None, float]) -> Weighting:
@@ -89,21 +90,38 @@ def source_targets(sources: DataFrame, recipe: Recipe) -> DataFrame:
 
 
 def plan_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
-    """Add to each document its `size` in words, `source_size`, `target`, and `copies` in the mix.
+    """Each row's `doc_id`, `source`, `size` in words, `source_size`, `target`, and `copies`.
 
     A null source is a source of its own. Null and blank texts have size 0 and are copied at their
     source's rate; a source without words gets no copies. Repeated rows and null ids count as
     documents, and ties in size are ordered by a seeded hash of the id, so reruns agree whatever
-    the partitioning. Other columns are kept, unless they bear a result's name. No rows give none.
+    the partitioning. Other columns are ignored, and no text is shuffled. No rows give none.
     """
+    plan = _planned(docs, recipe)
+    return plan.select("key.doc_id", "origin.source", "size", "source_size", "target", "copies")
+
+
+def mix_sources(docs: DataFrame, recipe: Recipe) -> DataFrame:
+    """The mix itself: each whole row of `docs`, unchanged, as many times as `plan_mix` takes it."""
+    repeats = F.explode(F.array_repeat(F.lit(True), F.col("copies").cast("int")))
+    return _planned(docs, recipe, whole_row(docs)).select("row", repeats).select("row.*")
+
+
+def _planned(docs: DataFrame, recipe: Recipe, *carried: Column) -> DataFrame:
     # As a struct, a null source joins like any other, and joins share their shuffles with windows.
     origin = F.struct("source").alias("origin")
-    salt = F.pmod(F.xxhash64(F.lit(recipe.seed), "doc_id"), F.lit(_SALTS)).alias("salt")
-    rows = docs.select(whole_row(docs), row_key(), origin, word_count("text").alias("size"), salt)
-
-    cells = checkpointed(rows.groupBy("origin", "size", "salt").agg(F.count("*").alias("docs")))
-    strata = cells.groupBy("origin", "size").agg(F.sum("docs").alias("docs"))
-    sources = strata.groupBy(F.col("origin.source").alias("source")).agg(
+    draw = F.xxhash64(F.lit(recipe.seed), "doc_id")
+    rows = docs.select(
+        *carried,
+        origin,
+        word_count("text").alias("size"),
+        F.pmod(draw, F.lit(_SALTS)).alias("salt"),
+        F.pmod(F.shiftright(draw, 32), F.lit(_SALTS)).alias("finer_salt"),
+        row_key(),
+        F.lit(1).alias("docs"),
+    )
+    cells = checkpointed(_counted(rows, _LINE_ORDER[:-1]))
+    sources = cells.groupBy(F.col("origin.source").alias("source")).agg(
         F.sum(F.col("size") * F.col("docs")).alias("source_size")
     )
     rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
@@ -116,32 +134,21 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
         offset.alias("start"),
     )
 
-    # The prefix sum is refined in three steps, so no window holds a source's documents: only its
-    # distinct sizes, the cells of one size, or the documents of one cell.
-    line = _subdivided(line, strata, ["origin"], "size")
-    line = _subdivided(line, cells, ["origin", "size"], "salt")
-    line = _subdivided(line, rows.withColumn("docs", F.lit(1)), ["origin", "size", "salt"], "key")
+    # The prefix sum is refined one column at a time, so no window holds a source's documents:
+    # only its distinct sizes, the salts of one size, or the documents of one cell.
+    for depth in range(2, len(_LINE_ORDER)):
+        line = _subdivided(line, _counted(cells, _LINE_ORDER[:depth]), _LINE_ORDER[:depth])
     copies = F.expr(f"(start + expected) DIV {_UNITS_PER_COPY} - start DIV {_UNITS_PER_COPY}")
-    results = {name: F.col(name) for name in ("size", "source_size", "target")}
-    return line.select(row_columns(docs.columns, **results, copies=copies))
+    return _subdivided(line, rows, _LINE_ORDER).withColumn("copies", copies)
 
 
-def mix_sources(docs: DataFrame, recipe: Recipe) -> DataFrame:
-    """The mix itself: each row of `docs`, unchanged, as many times as `plan_mix` takes it."""
-    plan = plan_mix(docs.select(whole_row(docs), "doc_id", "text", "source"), recipe)
-    repeats = F.explode(F.array_repeat(F.lit(True), F.col("copies").cast("int")))
-    return plan.select("row", repeats).select("row.*")
-
-
-def _subdivided(line: DataFrame, parts: DataFrame, keys: list[str], order: str) -> DataFrame:
-    """Give each part of a stretch of the line its own `start`."""
-    return (
-        parts.join(line, keys)
-        .withColumn("start", F.col("start") + _sum_before(F.expr("expected * docs"), keys, order))
-        .drop("docs")
-    )
+def _counted(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return rows.groupBy(*columns).agg(F.sum("docs").alias("docs"))
 
 
-def _sum_before(value: Column, keys: list[str], order: str) -> Column:
+def _subdivided(line: DataFrame, parts: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Give each part of a stretch of the line its own `start`, in the order of the last column."""
+    *keys, order = columns
     earlier = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    return F.coalesce(F.sum(value).over(earlier), F.lit(0))
+    before = F.coalesce(F.sum(F.expr("expected * docs")).over(earlier), F.lit(0))
+    return parts.join(line, keys).withColumn("start", F.col("start") + before).drop("docs")
