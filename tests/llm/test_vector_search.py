@@ -13,6 +13,7 @@ from tests.compare import assert_same_table
 from tests.llm.corpus import table_rows, with_clashing_columns
 from trackmart.llm import jobs
 from trackmart.llm.multi_index import (
+    HammingBall,
     HashingSettings,
     Quantizer,
     SubstringTables,
@@ -56,8 +57,9 @@ def test_probing_retrieves_every_code_within_each_radius():
     bits = rng.random((3000, 64)) < rng.random((3000, 1))
     codes = np.packbits(bits, axis=1).view(np.uint16)
     distances, seen = (bits != bits[7]).sum(axis=1), []
-    for radius, ring in SubstringTables(codes).rings(codes[7]):
-        seen += ring.tolist()
+    ball = HammingBall(SubstringTables(codes), codes[7])
+    for radius in [*range(40), 47, 63, 64]:
+        seen += ball.widen(radius).tolist()
         assert sorted(seen) == np.flatnonzero(distances <= radius).tolist()
     assert len(seen) == len(codes)
 
@@ -128,7 +130,8 @@ def test_a_score_beyond_64_bits_is_an_error(size):
 
 def test_exact_search_over_shards_on_odd_rows_and_many_copies(spark):
     rows = list(enumerate((np.random.default_rng(3).normal(size=(400, 6)) / 100).tolist()))
-    rows += [*((i, [0.02] * 6) for i in range(400, 600)), (-50, [0.0]), (610, []), (611, [1.0, 1.0])]
+    rows += [(i, [0.02] * 6) for i in range(400, 600)]
+    rows += [(-50, [0.0]), (610, []), (611, [1.0, 1.0])]
     table = with_clashing_columns(vectors(spark, [*rows, *UNUSABLE, rows[-1]]), "score", "query_id")
     found = exact_top_k(table, table.where("vec_id % 10 = 0"), 5, shard_components=6 * 50)
     assert sorted(map(tuple, found.collect())) == by_brute_force(rows, 10, 5, quantised)

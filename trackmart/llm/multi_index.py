@@ -12,6 +12,7 @@ import math
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -74,28 +75,47 @@ class SubstringTables:
     """For each substring of a code, the rows that have each of its values."""
 
     def __init__(self, codes: np.ndarray):
-        self._codes = codes
-        self._first_keys = np.arange(codes.shape[1], dtype=np.int32) << SUBSTRING_BITS
-        keys = (codes + self._first_keys).ravel()
-        self._rows = (np.argsort(keys, kind="stable") // codes.shape[1]).astype(np.int32)
-        sizes = np.bincount(keys, minlength=codes.shape[1] << SUBSTRING_BITS)
-        self._sizes = sizes.astype(np.int32)
-        self._starts = (np.cumsum(sizes) - sizes).astype(np.int32)
-
-    def rings(self, code: np.ndarray):
-        """Yields a growing radius and the rows that it adds: all codes within it, and no other."""
-        rows, tables = self._codes.shape
-        unknown = tables * (SUBSTRING_BITS + 1)
-        distances = np.full(rows, unknown, np.int16)
-        for flips, masks in enumerate(_FLIPS):
-            keys = ((code + self._first_keys)[:, None] ^ masks).ravel()
-            entries = concatenated_ranges(self._starts.take(keys), self._sizes.take(keys))
-            probed = np.zeros(rows, bool)
-            probed[self._rows.take(entries)] = True
-            fresh = np.flatnonzero(probed & (distances == unknown))
-            differing = np.bitwise_count(self._codes.take(fresh, axis=0) ^ code)
-            distances[fresh] = np.einsum("rs->r", differing, dtype=np.int16)
-            yield (flips + 1) * tables - 1, np.flatnonzero(distances // tables == flips)
+        self.rows, self.tables = codes.shape
+        self._words = np.ascontiguousarray(_as_words(codes).T)
+        keys = (codes + (np.arange(self.tables) << SUBSTRING_BITS)).ravel()
+        ends = np.cumsum(np.bincount(keys, minlength=self.tables << SUBSTRING_BITS))
+        by_key = (np.argsort(keys, kind="stable") // self.tables).astype(np.int32)
+        self._postings = pa.ListArray.from_arrays(np.r_[0, ends].astype(np.int32), by_key)
+
+    def probe(self, code: np.ndarray, radii: range) -> np.ndarray:
+        """The rows that must be looked at for each of these radii but for no smaller one.
+
+        Radius `flips * tables + table` is reached by also probing that table with that many flips.
+        """
+        own_keys = [table << SUBSTRING_BITS | part for table, part in enumerate(code.tolist())]
+        steps = (divmod(radius, self.tables) for radius in radii)
+        keys = [_FLIPS[flips] ^ own_keys[table] for flips, table in steps]
+        return self._postings.take(np.concatenate(keys)).values.to_numpy()
+
+    def distances(self, code: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """The Hamming distance of some rows' whole codes from a code."""
+        differing = (words.take(rows) ^ own for words, own in zip(self._words, _as_words(code)))
+        return sum(np.bitwise_count(bits).astype(np.int16) for bits in differing)
+
+
+class HammingBall:
+    """The rows whose codes lie within a growing `radius` of one code."""
+
+    def __init__(self, index: SubstringTables, code: np.ndarray):
+        self.radius = -1
+        self._index, self._code = index, code
+        self._seen = np.zeros(index.rows, bool)
+        self._distances = np.full(index.rows, -1, np.int16)
+
+    def widen(self, radius: int) -> np.ndarray:
+        """Grow to a larger radius, and return exactly the rows that this adds."""
+        seen_before = self._seen.copy()
+        self._seen[self._index.probe(self._code, range(self.radius + 1, radius + 1))] = True
+        fresh = np.flatnonzero(self._seen ^ seen_before)
+        self._distances[fresh] = self._index.distances(self._code, fresh)
+        added = np.flatnonzero((self._distances > self.radius) & (self._distances <= radius))
+        self.radius = radius
+        return added
 
 
 class MultiIndex:
@@ -103,6 +123,7 @@ class MultiIndex:
 
     def __init__(self, quantizer: Quantizer, margin: float, vectors: np.ndarray):
         self._quantizer, self._margin, self._vectors = quantizer, margin, vectors
+        self._bits = quantizer.rotation.shape[1]
         # Centring the candidates shifts all of a query's scores alike, and balances the bits.
         centred = vectors - quantizer.centre
         lengths = np.linalg.norm(centred, axis=1)
@@ -111,23 +132,27 @@ class MultiIndex:
 
     def best(self, query: np.ndarray, k: int, barred: slice) -> tuple[np.ndarray, np.ndarray]:
         """Widen the radius until a better vector than the `k`th is unlikely to lie beyond it."""
+        ball = HammingBall(self._tables, self._quantizer.codes(query))
         rows, scores = np.empty(0, np.int64), np.empty(0)
-        for radius, ring in self._tables.rings(self._quantizer.codes(query)):
-            ring = ring[(ring < barred.start) | (ring >= barred.stop)]
-            rows = np.concatenate([rows, ring])
-            scores = np.concatenate([scores, _inner_products(self._vectors[ring], query)])
-            rows, scores = _top(rows, scores, k)
-            if len(rows) == k and radius >= self._radius_for(query, scores[-1]):
-                break
+        needed = self._bits
+        while ball.radius < needed:
+            # Small radii take few probes, so the first step is a long one.
+            radius = min(max(ball.radius + self._tables.tables, self._bits // 4), needed)
+            added = ball.widen(radius)
+            added = added[(added < barred.start) | (added >= barred.stop)]
+            exact = _inner_products(self._vectors.take(added, axis=0), query)
+            rows, scores = _top(np.concatenate([rows, added]), np.concatenate([scores, exact]), k)
+            if len(rows) == k:
+                needed = self._radius_for(query, scores[-1])
         return rows, scores
 
-    def _radius_for(self, query: np.ndarray, score: float) -> float:
+    def _radius_for(self, query: np.ndarray, score: float) -> int:
         """Each bit of two codes differs with a chance of their angle over pi."""
         needed = score - query @ self._quantizer.centre
         most = np.linalg.norm(query) * (self._longest if needed > 0 else self._shortest)
         chance = math.acos(np.clip(needed / most, -1, 1)) / math.pi if most else 1.0
-        bits = self._quantizer.rotation.shape[1]
-        return bits * chance + self._margin * math.sqrt(bits * chance * (1 - chance))
+        deviation = math.sqrt(self._bits * chance * (1 - chance))
+        return min(math.ceil(self._bits * chance + self._margin * deviation), self._bits)
 
 
 class _FullScan:
@@ -172,13 +197,19 @@ def _directed(table: DataFrame) -> Vectors:
     return Vectors.usable(table, F.exists("embedding", lambda x: x != 0))
 
 
-def _sample(vectors: Vectors, settings: HashingSettings):
+def _sample(vectors: Vectors, settings: HashingSettings) -> pa.Table:
     """At most `sample_rows` vectors by hash. A filter first spares the tasks from sending more."""
     draw = F.pmod(F.xxhash64(F.lit(settings.seed), "vec_id"), F.lit(vectors.count or 1))
     drawn = vectors.rows.where(draw < settings.sample_rows).orderBy(draw, "vec_id", "embedding")
     return drawn.limit(settings.sample_rows).toArrow()
 
 
+def _as_words(codes: np.ndarray) -> np.ndarray:
+    """Codes as 64-bit words, the last one filled up with zeros."""
+    filling = np.zeros((*codes.shape[:-1], -codes.shape[-1] % 4), np.uint16)
+    return np.concatenate([codes, filling], axis=-1).view(np.uint64)
+
+
 def _nearest_orthogonal(matrix: np.ndarray) -> np.ndarray:
     left, _, right = np.linalg.svd(matrix, full_matrices=False)
     return left @ right
