@@ -72,6 +72,10 @@ def test_odd_rows_make_one_stream_that_can_be_read_anywhere(spark, tmp_path, man
     assert 0 <= spare_bytes < stored.blocks.count()
     for start, stop in [(0, 1), (13, 9001), (777, 777), (len(stream) - 3, len(stream) + 9)]:
         assert stored.ids_between(start, stop).tolist() == stream[start:stop]
+    for doc_id, ids in expected[::60]:
+        assert stored.ids_of(doc_id).tolist() == ids
+    with pytest.raises(KeyError):
+        stored.ids_of(499)
 
 
 def test_no_documents_give_an_empty_folder_that_is_never_overwritten(spark, tmp_path):

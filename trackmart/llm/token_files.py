@@ -70,6 +70,14 @@ class TokenFiles:
         spread = self.blocks.repartition(tasks, "file", "byte_offset")
         return map_batches(spread, read, "doc_id long, start long, n_tokens long, ids binary")
 
+    def ids_of(self, doc_id: int) -> np.ndarray:
+        """The ids of the first document with this id. Only their bytes are read."""
+        block = self.blocks.where(F.array_contains("doc_ids", doc_id)).orderBy("start").first()
+        if block is None:
+            raise KeyError(doc_id)
+        *before, length = block.lengths[: block.doc_ids.index(doc_id) + 1]
+        return _read_ids(self.folder, self.bits, block.asDict(), sum(before), sum(before) + length)
+
     def ids_between(self, start: int, stop: int) -> np.ndarray:
         """The stream's ids from `start` up to `stop`, or to its end. Only their bytes are read."""
         touched = self.blocks.where(f"start < {stop:d} AND start + n_ids > {start:d}")
