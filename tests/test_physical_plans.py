@@ -1,11 +1,9 @@
 """Properties of the plans that matter on a large cluster and that results alone do not show."""
 
-import contextlib
-import io
-
 import pytest
 
 from tests.builders import RUN_DATE, RUN_TIME, deliver, raw
+from tests.traffic import plan_of
 from trackmart.registry import JOBS
 from trackmart.sources.inputs import landing_tracks, staged_tracks
 from trackmart.sources.landing import read_landing_csv
@@ -13,12 +11,6 @@ from trackmart.validation.routing import loadable_tracks
 from trackmart.warehouse.star import stream_facts
 
 
-def plan_of(rows) -> str:
-    with contextlib.redirect_stdout(io.StringIO()) as text:
-        rows.explain()
-    return text.getvalue().partition("== Initial Plan ==")[0]
-
-
 def test_the_fact_is_built_without_a_shuffle(spark, sample_dir):
     assert "Exchange" not in plan_of(stream_facts(staged_tracks(spark, sample_dir), RUN_TIME))
 

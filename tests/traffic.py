@@ -1,9 +1,17 @@
-"""Measuring how many rows some Spark actions move."""
+"""How Spark computes a result: its plan, and the rows that it moves."""
 
+import io
 import uuid
 from collections import Counter
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
+
+
+def plan_of(rows) -> str:
+    """The physical plan; after an action, as it was finally run."""
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain()
+    return text.getvalue().partition("== Initial Plan ==")[0]
 
 
 @contextmanager
