@@ -143,7 +143,8 @@ def score_hits(model: HitModel, rows: DataFrame) -> DataFrame:
 def ranking_quality(scored: DataFrame) -> float | None:
     """The exact area under the ROC curve, ties counting half; None without both outcomes."""
     scores = filter_not_null(scored, "hit_score").groupBy("hit_score")
-    counts = scores.agg(F.expr("count_if(is_hit) AS hits"), F.expr("count_if(NOT is_hit) AS others"))
+    is_hit = F.col("is_hit")
+    counts = scores.agg(F.count_if(is_hit).alias("hits"), F.count_if(~is_hit).alias("others"))
     ranked = over_groups(counts, [], ["hit_score"], others_so_far=RunningSum("others"))
     pairs_won = "sum(hits * (others_so_far - others / 2))"
     return ranked.selectExpr(f"try_divide({pairs_won}, double(sum(hits)) * sum(others))").first()[0]

@@ -6,7 +6,6 @@ from pyspark.sql.types import DecimalType, LongType, StringType
 
 from trackmart.functions.arithmetic import rounded_quotient
 from trackmart.operators.aggregates import union_all
-from trackmart.operators.joins import join_on
 from trackmart.operators.key_sets import KeySet
 from trackmart.operators.rows import filter_not_null
 from trackmart.schemas import COLUMN_TYPES, STREAM_KEY, TRACK_COLUMNS, schema_of
