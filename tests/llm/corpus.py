@@ -15,10 +15,10 @@ ODD_TEXTS = [
     " \t\r\n\x0b\x0c",
     "One",
     "two WORDS",
-    "ÉCOLE École école İstanbul ΟΔΟΣ straße",
-    "no\xa0break　 wide   line\x85 \x1c nul\x00 end ",
+    "ÉCOLE École e\u0301cole İstanbul ΟΔΟΣ straße",
+    "no\xa0break\u3000 wide\u2028  line\x85 \x1c nul\x00 end ",
     "日本語のテキスト。" * 40,
-    "it's 'twas I'LL 12345 🙂🙂 ́x",
+    "it's 'twas I'LL 12345 🙂🙂 \u0301x",
     "a <|endoftext|> b<|startoftext|>\n<|endoftext|>  <|ENDOFTEXT|>",
     "tabs\t\tand  runs   of \n\n \n spaces\r\n",
     "x" * 3000,

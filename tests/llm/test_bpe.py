@@ -21,15 +21,15 @@ from tests.llm.corpus import (
     table_rows,
     with_clashing_columns,
 )
-from tests.test_physical_plans import plan_of
+from tests.traffic import plan_of
 from trackmart.llm import jobs
 from trackmart.llm.bpe import Piece, decode_documents, encode_around, encode_documents
 from trackmart.llm.chunking import Chunking
 from trackmart.llm.tokenizer import ID_TYPE, Codec, tokenizer_file
 
 FRAGMENTS = [
-    *(" ", " ", " ", "\n", "\t", "\xa0", " ", "\x85", "\x1c", "'", "s", "'ll", ".", "12"),
-    *("the", "Th", "ing", "e", "́", "é", "Σ", "İ", "ᄒ", "ᅡ", "日本", "🙂"),
+    *(" ", " ", " ", "\n", "\t", "\xa0", "\u2003", "\x85", "\x1c", "'", "s", "'ll", ".", "12"),
+    *("the", "Th", "ing", "e", "\u0301", "é", "Σ", "İ", "\u1112", "\u1161", "日本", "🙂"),
     *("<|endoftext|>", "<|end", "oftext|>"),
 ]
 AWKWARD_TEXT = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=2), max_size=40).map("".join)

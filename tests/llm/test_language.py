@@ -7,7 +7,7 @@ import pytest
 
 from tests.builders import frame
 from tests.llm.corpus import prose, table_rows, with_clashing_columns
-from tests.test_physical_plans import plan_of
+from tests.traffic import plan_of
 from trackmart.llm import jobs, language
 from trackmart.llm.language import Hyperspace, identify_languages, learn_profiles
 
@@ -50,7 +50,7 @@ def test_a_very_long_text_is_read_to_its_end():
 
 
 def test_odd_rows_are_judged_by_their_text_alone(spark):
-    odd = [(None, None, "zz"), (900, "", "aa"), (901, "12 ́ !?", "zz"), (902, "ble", None)]
+    odd = [(None, None, "zz"), (900, "", "aa"), (901, "12 \u0301 !?", "zz"), (902, "ble", None)]
     profiles = learn_profiles(frame(spark, labelled() + odd, COLUMNS))
     assert profiles.languages == ("aa", "bb", "cc")
     again = learn_profiles(frame(spark, odd + labelled()[::-1], COLUMNS).repartition(7))

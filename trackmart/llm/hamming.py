@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackmart.llm.bit_planes import ALL_LANES, LANES, bit_planes, carry_save_add, set_positions
-from trackmart.llm.tasks import Batches, Columns, concatenated_ranges, map_batches
+from trackmart.llm.tasks import Batches, Columns, map_batches
 from trackmart.operators.joins import balanced_join
 
 BITS = 64
@@ -71,7 +71,7 @@ def near_pairs(
     cuts = np.flatnonzero(np.diff(np.cumsum(block_counts) // _BLOCKS_PER_STEP)) + 1
     for step in np.split(np.arange(len(values)), cuts):
         probes = np.repeat(step, block_counts[step])
-        blocks = concatenated_ranges(nexts[step] // LANES, block_counts[step])
+        blocks = _concatenated_ranges(nexts[step] // LANES, block_counts[step])
         lanes = _lanes_from(nexts[probes], blocks) & ~_lanes_from(ends[probes], blocks)
         kept, near = _within_radius(planes, values[probes], blocks, lanes, radius)
         hit, lane = np.divmod(set_positions(near), LANES)
@@ -105,6 +105,11 @@ def _within_radius(
     return kept, lanes
 
 
+def _concatenated_ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """`counts[i]` consecutive integers from each `starts[i]`, in one array."""
+    return np.repeat(starts - (np.cumsum(counts) - counts), counts) + np.arange(counts.sum())
+
+
 def _lanes_from(positions: np.ndarray, blocks: np.ndarray) -> np.ndarray:
     """The lanes of each block that lie at or after a position."""
     skipped = (positions - blocks * LANES).clip(0, LANES).astype(np.uint64)

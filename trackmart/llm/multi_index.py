@@ -16,7 +16,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackmart.llm.tasks import concatenated_ranges
 from trackmart.llm.vector_search import (
     DEFAULT_SHARD_COMPONENTS,
     Vectors,

@@ -82,8 +82,3 @@ def small_batches(batches: Batches, column: str, max_bytes: int, max_rows: int =
 def utf8_values(texts: pa.Array) -> list[bytes]:
     """Texts as UTF-8, with null as empty."""
     return texts.cast(pa.large_binary()).fill_null(b"").to_pylist()
-
-
-def concatenated_ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """`counts[i]` consecutive integers from each `starts[i]`, in one array."""
-    return np.repeat(starts - (np.cumsum(counts) - counts), counts) + np.arange(counts.sum())
