@@ -212,6 +212,5 @@ def _encode_shared(packed: DataFrame, places: DataFrame, tokenizer: Broadcast) -
             ids = codec.encode(list(chunks.values()))
             yield {"digest": list(chunks), "ids": list(map(shrink, ids))}
 
-    encoded = map_batches(packed.join(orders, "key"), encode, "digest binary, ids binary")
-    # A repeated row that spans two batches answers its order twice.
-    return encoded.dropDuplicates(["digest"])
+    donors = packed.join(orders, "key").dropDuplicates(["key"])
+    return map_batches(donors, encode, "digest binary, ids binary")
