@@ -48,6 +48,8 @@ LAYOUTS = {
     "a form around everything": f"<form><nav>{LINKS}</nav><div>{TITLE}{BODY}</div></form>",
     "a wrapper named after its sidebar": f'<body class="nav-open"><div class="sidebar-layout">'
     f'<article class="tag-social">{TITLE}{BODY}</article><div class="widget">{OTHER}</div></div>',
+    "an article named after its comments": f'<main><article class="post comments-open">'
+    f'<div class="post-header">{TITLE}</div>{BODY}</article><div id="reply">{OTHER}</div></main>',
     "teasers in article tags": f'<div id="content">{TITLE}{BODY}</div>'
     "<div><article><h3><a href=/x>Next</a></h3><p>A short teaser.</p></article></div>",
     "an unnamed notice": f"<div>We keep small files about you.</div><main>{TITLE}{BODY}</main>",
@@ -130,10 +132,10 @@ def test_fitting_follows_the_labels_that_the_markup_gives(spark):
 
 def test_odd_rows_and_a_very_long_page(spark):
     long_page = f"<nav>{LINKS}</nav><article>{BODY * 4000}</article>"
-    rows = [(1, None, None), (2, "u", ""), (None, "u", "<"), (3, "u", LINKS), (4, "u", long_page)]
-    rows += [(5, "u", LINES[1])] * 2
+    rows = [(1, None, None), (2, "u", ""), (None, "u", "<p>Hi"), (3, "u", LINKS)]
+    rows += [(4, "u", long_page), *[(5, "u", LINES[1])] * 2]
     pages = with_clashing_columns(frame(spark, rows, COLUMNS), "text", "draw")
-    texts = ["", "", "", "", "\n".join(LINES[1:] * 4000), LINES[1], LINES[1]]
+    texts = ["", "", "Hi", "", "\n".join(LINES[1:] * 4000), LINES[1], LINES[1]]
     expected = [(*row[:2], text) for row, text in zip(rows, texts)]
     found = extract_main_text(pages, fit_classifier(pages)).collect()
     assert in_any_order(found) == in_any_order(expected)

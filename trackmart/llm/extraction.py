@@ -130,11 +130,21 @@ def extract_main_text(pages: DataFrame, classifier: BlockClassifier) -> DataFram
 
 
 def main_text(html: str, classifier: BlockClassifier) -> str:
-    """The blocks of one page that the minimum cut leaves on the side of content."""
+    """The blocks of one page that the minimum cut leaves on the side of content.
+
+    If it leaves none, the page may be just a few short lines, so its fullest box is taken for the
+    article and the cut is made again.
+    """
     blocks = text_blocks(html)
+    regions = _regions(blocks)
+    bolder = [Region.ARTICLE if region is Region.IN_FULLEST_BOX else region for region in regions]
+    return _content(blocks, regions, classifier) or _content(blocks, bolder, classifier)
+
+
+def _content(blocks: list[Block], regions: list[Region], classifier: BlockClassifier) -> str:
     terminals = [
         _capacity(classifier, Shape.of(block), block.box.tag, region)
-        for block, region in zip(blocks, _regions(blocks))
+        for block, region in zip(blocks, regions)
     ]
     is_content = source_side(terminals, _smoothness_edges(blocks))
     return "\n".join(block.text for block, content in zip(blocks, is_content) if content)

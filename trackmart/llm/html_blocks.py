@@ -193,11 +193,11 @@ def furniture_flags(blocks: list[Block]) -> list[bool]:
     element holds most of the text and also the title or `<main>`, and its mark does not count.
     Nor does that of an article's own header count against the title in it.
     """
-    chars, leading = Counter(), set()
+    chars, titles, in_main = Counter(), Counter(), Counter()
     for block in blocks:
         chars[block.box.furniture] += len(block.text)
-        if block.box.tag == "h1" or block.box.claims & AS_MAIN:
-            leading.add(block.box.furniture)
+        titles[block.box.furniture] += block.box.tag == "h1"
+        in_main[block.box.furniture] += block.box.claims & AS_MAIN
     total = sum(chars.values())
 
     marked = set()
@@ -207,20 +207,18 @@ def furniture_flags(blocks: list[Block]) -> list[bool]:
             element = element.parent.furniture
     inner_first = sorted(marked, key=lambda element: -element.depth)
     for element in inner_first:
-        chars[element.parent.furniture] += chars[element]
-        if element in leading:
-            leading.add(element.parent.furniture)
+        for inside in (chars, titles, in_main):
+            inside[element.parent.furniture] += inside[element]
 
     counts = {None: False}
     for element in reversed(inner_first):
-        in_content = element.parent.claims & (AS_MAIN | AS_ARTICLE)
-        may_wrap = element.tag not in _FURNITURE_TAGS and not in_content
-        wraps = may_wrap and element in leading and 2 * chars[element] > total
+        leads = titles[element] or (in_main[element] and not element.parent.claims & AS_MAIN)
+        wraps = leads and 2 * chars[element] > total and element.tag not in _FURNITURE_TAGS
         counts[element] = counts[element.parent.furniture] or not wraps
 
     def is_furniture(box: Element) -> bool:
         mark = box.furniture
-        if mark and box.tag == "h1" and mark.parent.claims & AS_ARTICLE:
+        if mark and box.tag == "h1" and mark.parent.claims:
             mark = mark.parent.furniture
         return counts[mark]
 
