@@ -31,10 +31,10 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     profiles = learn_profiles(docs)
     if not profiles.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    judged = identify_languages(docs.select(whole_row(docs), "text"), profiles)
+    judged = identify_languages(docs.select(whole_row(docs.drop("text")), "text"), profiles)
     known = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE)
     language = F.coalesce("row.lang", "lang_pred")
-    return judged.where(known).select(row_columns(docs.columns, lang=language))
+    return judged.where(known).select(row_columns(docs.columns, text=F.col("text"), lang=language))
 
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,7 +42,7 @@ def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
     A document that this leaves without a word goes; one that came null or blank stays.
     """
-    rows = docs.select(whole_row(docs), "doc_id", "text")
+    rows = docs.select(whole_row(docs.drop("text")), "doc_id", "text")
     cleaned = remove_repeated_lines(rows, jobs.WINDOW_LINES)
     kept = cleaned.where((F.col("removed_lines") == 0) | F.col("text").rlike(WORD))
     length = F.length("text").cast("long")
