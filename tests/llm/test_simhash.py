@@ -18,6 +18,7 @@ from tests.llm.corpus import (
     table_rows,
     with_clashing_columns,
 )
+from tests.traffic import plan_of
 from trackmart.llm import jobs
 from trackmart.llm.hamming import near_links, near_pairs
 from trackmart.llm.simhash import drop_near_duplicates, fingerprint, near_duplicate_groups
@@ -109,6 +110,7 @@ def test_odd_rows_and_a_large_group_of_near_copies(spark, cluster_plans):
     assert kept.dtypes == docs.dtypes
     leaders = [(leader,) for leader in [4, *{row[2] for row in expected}]]
     assert in_any_order(kept.select("doc_id").collect()) == in_any_order(leaders)
+    assert "Exchange" not in plan_of(kept).partition("Join")[0]
 
 
 def test_no_documents_give_no_groups(spark):

@@ -69,7 +69,9 @@ def drop_near_duplicates(
     """
     leaders = _leaders(_fingerprints(docs, shingle_words), max_distance)
     wanted = leaders.select(F.col("leader").alias("key")).distinct()
-    rows = docs.select(row_key(), whole_row(docs))
+    # Stored keys have nullable fields. Left to the join, this cast would cost a second shuffle.
+    key = row_key().cast(wanted.schema["key"].dataType).alias("key")
+    rows = docs.select(key, whole_row(docs))
     return rows.join(wanted, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
 
 
