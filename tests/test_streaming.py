@@ -1,14 +1,25 @@
 """Streams end the same whatever the batches, the arrival order, the stops and the crashes."""
 
+import itertools
 import os
 import random
+from datetime import timedelta
 from functools import partial
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
-
-from tests.builders import change, feed_frame, many_tracks, read_rows, staging_frame, write_parquet
+from pyspark.sql import functions as F
+
+from tests.builders import (
+    RUN_TIME,
+    change,
+    feed_frame,
+    many_tracks,
+    read_rows,
+    staging_frame,
+    write_parquet,
+)
 from tests.compare import assert_same_table, rows_of, run_in_duckdb
 from tests.together import check_together
 from tests.traffic import traffic
@@ -89,9 +100,16 @@ def with_a_large_state(request, spark):
         warehouse, tracks = Warehouse(spark), many_tracks(spark, 5000)
         build.build_star(warehouse, tracks, DEFAULT_BUILD_TIME)
         job = kind(warehouse)
-        long_ago = "TIMESTAMP '2026-01-01' AS changed_at"
-        inserts = tracks.selectExpr("*", "xxhash64(track_id) AS change_id", "'insert' op", long_ago)
-        job.apply_batch(inserts.union(inserts.withColumn("change_id", -inserts.change_id)), 0)
+        number = F.expr("bigint(substring(track_id, 2))")
+        two_readings = tracks.withColumn("nth", F.explode(F.lit([0, 1]))).withColumns(
+            {
+                "change_id": 10 + 2 * number + F.col("nth"),
+                "op": F.lit("update"),
+                "changed_at": F.lit(RUN_TIME - timedelta(hours=1)),
+                "stream_count": number * F.col("nth"),
+            }
+        )
+        job.apply_batch(two_readings, 0)
         with traffic(spark) as moved:
             job.apply_batch(feed_frame(spark, [change(n, n, f"T{n}") for n in range(3)]), 1)
         assert 0 < moved["shuffled"] < 500 and 0 < moved["written"] < 100
@@ -134,6 +152,23 @@ def test_a_late_reading_corrects_its_successor_and_leaves_earlier_days_alone(spa
     assert rows_of(job.gains.table.read_partitions([1]), "change_id") == [(2,), (3,)]
 
 
+def test_an_artist_outside_the_chart_moves_up_when_the_leader_falls(spark, warehouse):
+    job, numbers = TrendingArtists(warehouse, chart_size=1), itertools.count()
+
+    def leaders_after(batch_id: int, *readings: tuple[str, int]) -> set[tuple]:
+        changes = [
+            change(next(numbers), 1, artist, artist_name=artist, stream_count=count)
+            for artist, count in readings
+        ]
+        for _ in range(2):
+            job.apply_batch(feed_frame(spark, changes), batch_id)
+        return set(rows_of(job.result(), "artist_name", "plays_gained"))
+
+    assert leaders_after(0, ("A", 0), ("B", 0), ("C", 0), ("A", 9), ("B", 5)) == {("A", 9)}
+    assert leaders_after(1, ("C", 9)) == {("A", 9), ("C", 9)}
+    assert leaders_after(2, ("A", 1), ("C", 2)) == {("B", 5)}
+
+
 def test_a_late_reading_corrects_gains_whose_batches_were_combined(spark, warehouse):
     job = PlayGains(warehouse, max_deltas=1)
     readings = [(0, 10), (4 * 24, 50), (2 * 24, 30), (4 * 24 + 1, 51), (8 * 24, 60)]

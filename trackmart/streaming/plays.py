@@ -83,8 +83,9 @@ def _latest_versions(gains: DataFrame) -> DataFrame:
 class TrendingArtists(PlayGains):
     """Keeps the artists who gained most in each 24-hour window; a window starts every 6 hours.
 
-    A batch adds its gains and corrections to the artists' 6-hour steps, and ranks again only the
-    windows that start on the days of those steps or on the days before.
+    A batch adds its gains and corrections to the artists' 6-hour steps. Its own artists then
+    compete with those on the chart. Only a window in which one of the latter has lost plays is
+    ranked again in full, since anyone might move up there.
     """
 
     def __init__(self, warehouse: Warehouse, chart_size: int = 5):
@@ -98,18 +99,37 @@ class TrendingArtists(PlayGains):
         self.gains.store(revised, batch_id)
         steps = _step_changes(revised)
         self.steps.replace_partitions(steps.withColumn("batch_id", F.lit(batch_id)))
+        self._update_chart(steps)
 
+    def result(self) -> DataFrame:
+        """The chart of every window, ties included."""
+        return self.chart.read().select("window_start", "artist_name", "plays_gained", "rank")
+
+    def _update_chart(self, steps: DataFrame) -> None:
         days = set(distinct_periods(steps, "change_date"))
         window_dates = days | {day - _DAY for day in days}
         reached = self.steps.read_partitions(window_dates | {day + _DAY for day in days})
-        totals = _window_totals(reached).where(among("window_date", window_dates))
-        self.chart.replace_partitions(
-            top_n_per_group(totals, ["window_start"], "plays_gained", self.chart_size)
+        artists = KeySet(steps, ["artist_name"])
+        moved = _window_totals(artists.matching(reached))
+        charted = self.chart.read_partitions(window_dates).drop("rank")
+        is_steady = F.unix_seconds("window_start").isin(_windows_without_a_fall(charted, moved))
+        contenders = union_all(
+            union_all(moved, artists.others(charted)).where(is_steady),
+            _window_totals(reached).where(among("window_date", window_dates) & ~is_steady),
+        )
+        ranked = top_n_per_group(
+            checkpointed(contenders), ["window_start"], "plays_gained", self.chart_size
         )
+        self.chart.replace_partitions(ranked)
 
-    def result(self) -> DataFrame:
-        """The chart of every window, ties included."""
-        return self.chart.read().select("window_start", "artist_name", "plays_gained", "rank")
+
+def _windows_without_a_fall(charted: DataFrame, moved: DataFrame) -> list[int]:
+    """The charted windows, by their start in seconds, in which no listed artist has lost plays."""
+    now = moved.select("window_start", "artist_name", F.col("plays_gained").alias("now"))
+    compared = charted.join(now, ["window_start", "artist_name"], "left")
+    falls = F.count_if(F.col("now") < F.col("plays_gained"))
+    windows = compared.groupBy(F.unix_seconds("window_start")).agg(falls).collect()
+    return [start for start, fallen in windows if not fallen]
 
 
 def _step_changes(revised: DataFrame) -> DataFrame:
