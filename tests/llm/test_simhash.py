@@ -20,7 +20,7 @@ from tests.llm.corpus import (
 )
 from tests.traffic import plan_of
 from trackmart.llm import jobs
-from trackmart.llm.hamming import near_links, near_pairs
+from trackmart.llm.hamming import candidate_buckets, near_links, near_pairs
 from trackmart.llm.simhash import drop_near_duplicates, fingerprint, near_duplicate_groups
 
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
@@ -85,14 +85,21 @@ def test_bit_sliced_comparison_finds_exactly_the_near_pairs_of_each_cell(radius)
     assert expected.any() and (found == expected).all()
 
 
-def test_crowded_buckets_are_tiled_without_losing_a_link(spark, cluster_plans):
+def test_crowded_buckets_are_divided_without_losing_a_link(spark, cluster_plans):
     values = clouds(500, seed=1)
     table = frame(spark, [(value,) for value in values.tolist()], "fingerprint long")
-    links = near_links(table, radius=3, tile_size=16).collect()
+    links = near_links(table, radius=3, max_bucket_size=16).collect()
     all_pairs = values[np.argwhere(distances(values) <= 3)].tolist()
     assert groups_of(values.tolist(), links) == groups_of(values.tolist(), all_pairs)
 
 
+def test_even_the_densest_cloud_ends_in_buckets_of_bounded_size(spark):
+    every_low_value = spark.range(1 << 10).toDF("fingerprint")
+    buckets = candidate_buckets(every_low_value, radius=1, max_size=2).collect()
+    found = {frozenset(row.members) for row in buckets}
+    assert found == {frozenset([n, n ^ 1 << bit]) for n in range(1 << 10) for bit in range(10)}
+
+
 def test_the_sample_corpus_against_brute_force(spark, larger_sample_dir):
     expected = by_brute_force(table_rows(larger_sample_dir, "documents", "doc_id", "text"))
     assert in_any_order(jobs.near_duplicates(spark, larger_sample_dir).collect()) == expected

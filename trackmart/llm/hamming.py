@@ -11,40 +11,34 @@ from collections.abc import Iterator
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from trackmart.llm.bit_planes import ALL_LANES, LANES, bit_planes, carry_save_add, set_positions
+from trackmart.llm.documents import written
 from trackmart.llm.tasks import Batches, Columns, map_batches
+from trackmart.operators.aggregates import union_all
 from trackmart.operators.joins import balanced_join
+from trackmart.operators.skew import measure_skew
+from trackmart.schemas import schema_of
+from trackmart.sources.tables import small_frame
 
 BITS = 64
-DEFAULT_TILE_SIZE = 4096
+DEFAULT_MAX_BUCKET_SIZE = 4096
 
+_SIGNED_BITS = [*(1 << bit for bit in range(BITS - 1)), -(1 << BITS - 1)]
+_FINER_MASKS = schema_of(mask=LongType(), finer=LongType())
 _BLOCKS_PER_STEP = 1 << 16
 _PLANES_BETWEEN_CHECKS = 8
 
 
 def near_links(
-    fingerprints: DataFrame, radius: int, tile_size: int = DEFAULT_TILE_SIZE
+    fingerprints: DataFrame, radius: int, max_bucket_size: int = DEFAULT_MAX_BUCKET_SIZE
 ) -> DataFrame:
     """Links `left` to `right` that connect the same distinct fingerprints as all near pairs do.
 
-    Of `radius + 2` parts, near fingerprints agree in at least two, so each pair of parts is one
-    way to bucket them. A bucket of over `tile_size` is cut into tiles, and each pair of tiles is
-    compared on its own. Tasks return spanning links, at most one per fingerprint that they saw.
+    Tasks return spanning links, at most one per fingerprint that they saw, and never all pairs.
     """
-    if not 0 <= radius <= BITS - 2:
-        raise ValueError(f"radius must be from 0 to {BITS - 2}")
-    keys = F.array(*(F.col("fingerprint").bitwiseAND(mask) for mask in _bucket_masks(radius)))
-    entries = fingerprints.select("fingerprint", F.posexplode(keys).alias("table", "bucket"))
-    tiles = F.ceil(F.col("count") / tile_size).alias("tiles")
-    shared = entries.groupBy("table", "bucket").count().where("count > 1")
-    members = balanced_join(entries, shared.select("table", "bucket", tiles), ["table", "bucket"])
-    cells = (
-        members.withColumn("own", F.pmod(F.xxhash64("fingerprint"), "tiles"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
-        .groupBy("table", "bucket", F.least("own", "other"), F.greatest("own", "other"))
-        .agg(F.collect_list("fingerprint").alias("members"))
-    )
+    cells = candidate_buckets(fingerprints, radius, max_bucket_size)
 
     def link(batches: Batches) -> Iterator[Columns]:
         for batch in batches:
@@ -59,6 +53,44 @@ def near_links(
     return map_batches(cells.select("members"), link, "left long, right long")
 
 
+def candidate_buckets(fingerprints: DataFrame, radius: int, max_size: int) -> DataFrame:
+    """Lists of `members`, such that any two of the distinct fingerprints that are near share one.
+
+    Of `radius + 2` parts, near fingerprints agree in at least two, so each pair of parts is one
+    way to bucket them. In a bucket of over `max_size`, they also agree in one of `radius + 1` parts
+    of the remaining bits, so it is divided those ways, again and again. That loses no pair, and it
+    ends at the latest when too few bits remain for so many distinct members.
+    """
+    if not 0 <= radius <= BITS - 2:
+        raise ValueError(f"radius must be from 0 to {BITS - 2}")
+    # A bucket with no more than `radius` bits left cannot be divided any further.
+    max_size = max(max_size, 1 << radius)
+    bucket = F.expr("fingerprint & mask")
+    masks = [F.lit(a | b).cast("long") for a, b in itertools.combinations(_parts(0, radius + 2), 2)]
+    entries = fingerprints.select("fingerprint", F.explode(F.array(*masks)).alias("mask"))
+    entries, keys, settled = entries.withColumn("bucket", bucket), ["mask", "bucket"], []
+    while True:
+        sizes = entries.groupBy(*keys).count()
+        crowded = written(sizes.where(F.col("count") > max_size).select(*keys), "crowded_buckets")
+        # Masks follow from the radius alone, which bounds their number.
+        finer = [
+            {"mask": mask, "finer": mask | part}
+            for (mask,) in crowded.select("mask").distinct().collect()
+            for part in _parts(mask, radius + 1)
+        ]
+        if not finer:
+            break
+        skew = measure_skew(entries, keys)
+        settled.append(balanced_join(entries, crowded, keys, "left_anti", skew=skew))
+        divided = balanced_join(entries, crowded, keys, "left_semi", skew=skew).join(
+            small_frame(entries.sparkSession, finer, _FINER_MASKS), "mask"
+        )
+        refined = divided.selectExpr("fingerprint", "finer AS mask").distinct()
+        entries = written(refined, "finer_buckets").withColumn("bucket", bucket)
+    members = F.collect_set("fingerprint").alias("members")
+    return union_all(entries, *settled).groupBy(*keys).agg(members).where("size(members) > 1")
+
+
 def near_pairs(
     values: np.ndarray, sizes: np.ndarray, radius: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -131,9 +163,7 @@ def _spanning_links(values: np.ndarray, sizes: np.ndarray, radius: int) -> Colum
     return {"left": nodes[linked], "right": nodes[roots[linked]]}
 
 
-def _bucket_masks(radius: int) -> list[int]:
-    """For each pair of parts, its bits as a signed integer. Parts take their bits in turn."""
-    count = radius + 2
-    parts = [sum(1 << bit for bit in range(part, BITS, count)) for part in range(count)]
-    masks = [first | second for first, second in itertools.combinations(parts, 2)]
-    return np.array(masks, np.uint64).view(np.int64).tolist()
+def _parts(mask: int, count: int) -> list[int]:
+    """The bits outside a mask, dealt out in turn. Like the mask, parts are signed integers."""
+    free = [bit for bit in _SIGNED_BITS if not bit & mask]
+    return [sum(free[part::count]) for part in range(count)]
