@@ -77,6 +77,15 @@ def test_joins_are_repaired_wherever_they_fall(codec, library, text, seed):
     assert encode_around(codec, [data], [pieces]) == [as_bytes(library_ids(library, text))]
 
 
+def test_forgetting_words_keeps_memory_bounded_and_ids_exact(library, monkeypatch):
+    monkeypatch.setattr("trackmart.llm.tokenizer._MAX_REMEMBERED_BYTES", 20_000)
+    codec = Codec(library)
+    for number in range(40):
+        text = prose(5 ** (number % 6), number)
+        assert codec.encode([text.encode()]) == [as_bytes(library_ids(library, text))]
+        assert sum(batch.nbytes for batch in codec._remembered) <= 20_000
+
+
 def test_texts_are_cut_only_where_the_tokenizer_splits(codec):
     assert codec.borders("é b  c\nd\xa0 e".encode()).tolist() == [2, 4, 7]
     unsplit = library_tokenizer(jobs.BYTE_TOKENIZER)
