@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from trackmart.llm import jobs
 from trackmart.llm.bpe import encode_documents
 from trackmart.llm.documents import WORD, row_columns, whole_row
-from trackmart.llm.language import UNDETERMINED, identify_languages, learn_profiles
+from trackmart.llm.language import UNDETERMINED, has_letters, identify_languages, learn_profiles
 from trackmart.llm.line_dedup import remove_repeated_lines
 from trackmart.llm.mixing import mix_sources
 from trackmart.llm.simhash import drop_near_duplicates
@@ -20,21 +20,26 @@ from trackmart.sources.scratch import IterationStore
 
 # A text that shares no trigram with a language has a cosine of 0 with it, give or take 0.022.
 MIN_LANGUAGE_SCORE = 0.08
+# A word or two of a known language may have rare trigrams only, so their low score proves nothing.
+MIN_TELLING_LETTERS = 16
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in a language that the corpus has labels for, with a missing `lang` filled in.
 
-    Texts that are null, have no letter or resemble no language go. If there are no labels to learn
-    from, only those without a letter go.
+    Texts that are null, have no letter or resemble no language go. One with too few letters to
+    tell stays, with its `lang` as it was. If there are no labels to learn from, only texts without
+    a letter go.
     """
     profiles = learn_profiles(docs)
     if not profiles.languages:
-        return docs.where(F.col("text").rlike(r"\p{L}"))
+        return docs.where(has_letters("text"))
     judged = identify_languages(docs.select(whole_row(docs.drop("text")), "text"), profiles)
     known = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE)
-    language = F.coalesce("row.lang", "lang_pred")
-    return judged.where(known).select(row_columns(docs.columns, text=F.col("text"), lang=language))
+    too_short = has_letters("text") & ~has_letters("text", MIN_TELLING_LETTERS)
+    language = F.coalesce("row.lang", F.when(known, F.col("lang_pred")))
+    kept = judged.where(known | too_short)
+    return kept.select(row_columns(docs.columns, text=F.col("text"), lang=language))
 
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -59,6 +59,16 @@ def test_each_stage_acts_on_what_was_planted_for_it_and_spares_the_rest(spark):
     )
 
 
+def test_a_text_too_short_to_tell_stays_and_is_given_no_language(spark):
+    short = {50: "Q.", 51: "Xyz?", 52: "1234567890 " * 50_000 + "km", 53: "жщ" * 7 + "ж"}
+    rejected = {60: "жщ" * 8, 61: "1234567890", 62: "", 63: None}
+    texts = {i: lines(5, i) for i in range(10)} | short | rejected
+    docs = corpus(spark, texts, unlabelled=[51, 52, 53, *rejected])
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "unused")
+    languages = dict(kept.select("doc_id", "lang").collect())
+    assert languages == dict.fromkeys([*range(10), 50], "aa") | dict.fromkeys([51, 52, 53])
+
+
 @pytest.mark.parametrize(
     "name, rows_out",
     [

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackmart.llm.documents import row_columns, whole_row
@@ -26,7 +26,6 @@ UNDETERMINED = "und"
 # Prototypes are collected and broadcast, so a label column that would exceed this is refused.
 MAX_MODEL_BYTES = 128 << 20
 
-_LETTER = r"\p{L}"
 _GAP = 0
 _SYMBOL_BITS = 21
 
@@ -101,6 +100,11 @@ class LanguageProfiles:
         return [self.languages[i] for i in cosines.argmax(axis=1)], cosines.max(axis=1).clip(0, 1)
 
 
+def has_letters(column: str, count: int = 1) -> Column:
+    """Whether a text has at least so many letters, in any script; null for null."""
+    return F.col(column).rlike(rf"^(?:\P{{L}}*+\p{{L}}){{{count:d}}}")
+
+
 def learn_profiles(docs: DataFrame, space: Hyperspace = Hyperspace()) -> LanguageProfiles:
     """Bundle all of every `text` that has a letter and a `lang` into that language's prototype.
 
@@ -123,7 +127,7 @@ def learn_profiles(docs: DataFrame, space: Hyperspace = Hyperspace()) -> Languag
         yield {"lang": list(sums), "vector": list(sums.values())}
 
     partial = map_batches(
-        labelled.where(F.col("text").rlike(_LETTER)), bundle, "lang string, vector array<long>"
+        labelled.where(has_letters("text")), bundle, "lang string, vector array<long>"
     )
     components = partial.select("lang", F.posexplode("vector")).groupBy("lang", "pos")
     in_order = F.sort_array(F.collect_list(F.struct("pos", "total")))["total"]
@@ -156,7 +160,7 @@ def identify_languages(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame
 
     # Otherwise Spark would copy the call into every filter on its result, and judge texts twice.
     judged = docs.select(whole_row(docs), nearest.asNondeterministic()("text").alias("best"))
-    has_letter = F.col("row.text").rlike(_LETTER)
+    has_letter = has_letters("row.text")
     language = F.when(has_letter, F.col("best.language")).otherwise(UNDETERMINED)
     score = F.when(has_letter, F.col("best.score")).otherwise(0.0)
     return judged.select(row_columns(docs.columns, lang_pred=language, score=score))
