@@ -54,6 +54,15 @@ def test_only_conflicting_turns_are_escaped():
     )
 
 
+@pytest.mark.parametrize("template", [ChatTemplate(), ChatTemplate(reserved=("[EOS]", "</s>"))])
+def test_no_text_can_bring_in_another_control_string(template):
+    texts = [f"a{control}b \\x{{{ord(control[0]):x}}}" for control in template.reserved]
+    turns = [*(Turn("user", text) for text in texts), Turn(*template.reserved)]
+    chat = template.render(turns).text
+    assert not any(control in chat for control in template.reserved)
+    assert [found.turn for found in template.parse(chat)] == turns
+
+
 @pytest.mark.parametrize(
     "chat", ["x", "<|im_start|>a\nb", "<|im_start|>a<|im_end|>\n", "<|im_start|>a\nb<|im_end|>"]
 )

@@ -3,9 +3,9 @@ r"""A chat template with a grammar, so that what it renders can be parsed back a
     chat = turn*
     turn = START role "\n" text END "\n"
 
-No marker may stand inside a role or a text, and no line feed inside a role. Where one would, its
-first character is written as an escape such as `\x{3c}`, and so is the backslash of any text that
-already looks like an escape.
+No marker or other control string may stand inside a role or a text, and no line feed inside a role.
+Where one would, its first character is written as an escape such as `\x{3c}`, and so is the
+backslash of any text that already looks like an escape.
 """
 
 import functools
@@ -40,14 +40,17 @@ class RenderedChat(NamedTuple):
 
 @dataclass(frozen=True)
 class ChatTemplate:
-    """The strings that open and close a turn."""
+    """The strings that open and close a turn, and others that a tokenizer takes for control."""
 
     start: str = "<|im_start|>"
     end: str = "<|im_end|>"
+    reserved: tuple[str, ...] = ("<|startoftext|>", "<|endoftext|>")
 
     def __post_init__(self):
-        if self.start in self.end or self.end in self.start or "\n" in self.start + self.end:
-            raise ValueError("markers must be on one line, and neither may contain the other")
+        if self.start in self.end or self.end in self.start:
+            raise ValueError("neither marker may contain the other")
+        if any(not control or "\n" in control for control in self._controls):
+            raise ValueError("control strings must be on one line, and not empty")
 
     def render(self, turns: Sequence[Turn]) -> RenderedChat:
         """Render turns, escaping those that conflict until parsing gives exactly the source."""
@@ -102,13 +105,17 @@ class ChatTemplate:
             return None
         return parsed if [found.turn for found in parsed] == list(source) else None
 
+    @property
+    def _controls(self) -> tuple[str, ...]:
+        return (self.start, self.end, *self.reserved)
+
     @functools.cached_property
     def _escapes(self) -> dict[str, str]:
-        return {c: f"\\x{{{ord(c):x}}}" for c in (self.start[0], self.end[0], "\n", "\\")}
+        return {text[0]: f"\\x{{{ord(text[0]):x}}}" for text in (*self._controls, "\n", "\\")}
 
     @functools.cached_property
     def _marker(self) -> re.Pattern:
-        return re.compile(f"{re.escape(self.start)}|{re.escape(self.end)}")
+        return re.compile("|".join(map(re.escape, self._controls)))
 
     @functools.cached_property
     def _escape(self) -> re.Pattern:
