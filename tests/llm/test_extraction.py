@@ -53,6 +53,25 @@ LAYOUTS = {
     "teasers in article tags": f'<div id="content">{TITLE}{BODY}</div>'
     "<div><article><h3><a href=/x>Next</a></h3><p>A short teaser.</p></article></div>",
     "an unnamed notice": f"<div>We keep small files about you.</div><main>{TITLE}{BODY}</main>",
+    "comments known by their heading": f"<article>{TITLE}{BODY}<section><h2>2 Comments</h2>"
+    f"<div><h3>Someone</h3>{OTHER}</div>{OTHER}<h2>Leave a reply</h2></section></article>{LINKS}",
+    "comments as inner articles": f"<article>{TITLE}{BODY}"
+    f"<section>{f'<article>{OTHER}</article>' * 3}</section></article>",
+    "long teasers in article tags": f"<main><article>{TITLE}{BODY}</article>"
+    f"<div>{f'<article><h3><a href=/x>Next</a></h3>{OTHER}</article>' * 3}</div></main>",
+    "long unnamed comments": f"<div>{TITLE}{BODY}</div><div>{OTHER * 4}</div>",
+    "adverts in inline tags": f'<article>{TITLE}<span class="ad">{prose(30, 8)}.</span>{BODY}'
+    f'<div aria-label="Advertisement">{OTHER}</div></article>',
+}
+
+# Markup inside an article that looks like furniture, and the lines that it must give.
+ARTICLE_PARTS = {
+    "a heading's id": ('<h2 id="social-history">Social history</h2>', ["Social history"]),
+    "a section's header": ("<section><header><h2>Part</h2></header>Hi</section>", ["Part", "Hi"]),
+    "a comments chapter": ("<h2>Comments</h2><p>#</p><h2>Loops</h2>", ["Comments", "#", "Loops"]),
+    "a linked item": ("<ul><li>one<li>two<li><a href=/x>three</a></ul>", ["one", "two", "three"]),
+    "rare inline tags": ("<p>a <label>b</label> <x-term>c</x-term> d</p>", ["a b c d"]),
+    "a comment in code": ('<pre>x = 1 <span class="comment"># one</span></pre>', ["x = 1 # one"]),
 }
 
 
@@ -81,6 +100,21 @@ def test_the_article_is_found_in_any_layout(fitted, layout):
         assert main_text(LAYOUTS[layout], classifier).split("\n") == LINES
 
 
+@pytest.mark.parametrize("part", ARTICLE_PARTS)
+def test_parts_that_only_resemble_furniture_stay(fitted, part):
+    markup, lines = ARTICLE_PARTS[part]
+    page = f"<nav>{LINKS}</nav><article>{TITLE}{BODY}{markup}{BODY}</article>"
+    for classifier in (BlockClassifier(), fitted):
+        assert main_text(page, classifier).split("\n") == [*LINES, *lines, *LINES[1:]]
+
+
+@pytest.mark.parametrize("tag", ["div", "article"])
+def test_a_body_in_several_boxes_under_one_title_is_kept_whole(fitted, tag):
+    boxes = f'<{tag}>{BODY}</{tag}><div class="ad">Buy</div><{tag}><p>{LINES[5]}</p></{tag}>'
+    page = f"{LINKS}<{tag}>{TITLE}{boxes}</{tag}><div>(c) 2020 Site</div>"
+    assert main_text(page, fitted).split("\n") == [*LINES, LINES[5]]
+
+
 def test_neighbours_overrule_a_weak_verdict_of_the_classifier():
     classifier = BlockClassifier()
     stray = "<li>A sentence that stands alone among the links of a long menu, far from any article."

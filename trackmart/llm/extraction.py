@@ -6,7 +6,6 @@ stronger the closer they are in the DOM. So a short line amid paragraphs stays,
 links goes. The classifier is fitted on the corpus, with the pages' own markup as labels.
 """
 
-import enum
 import functools
 from collections import Counter
 from collections.abc import Iterator
@@ -17,7 +16,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackmart.llm.html_blocks import CLAIMS, Block, Element, furniture_flags, text_blocks
+from trackmart.llm.html_blocks import SUBHEADINGS, Block, Element, text_blocks
+from trackmart.llm.html_regions import Region, page_regions
 from trackmart.llm.min_cut import source_side
 from trackmart.llm.tasks import Batches, Columns, map_batches, same_fields, small_batches
 
@@ -28,29 +28,22 @@ _SENTENCE_ENDS = tuple(".!?…。！？\"”»")
 
 # The log-odds that a block's own tag adds. They are not fitted: since the labels come from
 # markup too, a corpus with one dominant template would teach that only its tags hold content.
-_TAG_ODDS = {"p": 1.2, "blockquote": 1.2, "pre": 1.2, **{f"h{level}": 2.0 for level in range(1, 7)}}
+_TAG_ODDS = {"li": 0.5, "p": 1.2, "blockquote": 1.2, "pre": 1.2}
+_TAG_ODDS |= dict.fromkeys(("h1", *SUBHEADINGS), 2.0)
 
 # Capacities are whole numbers, in tenths of a unit of log-odds.
 _CAPACITY_PER_ODDS = 10
 # The cost of parting blocks that follow each other, by the DOM steps between their elements.
 _NEIGHBOUR_CAPACITIES = (30, 15, 15, 8, 4, 2)
+# The cost of parting siblings with the same tag. A list or a table row mostly goes as a whole.
 _SIBLING_CAPACITY = 5
+_ITEM_CAPACITIES = dict.fromkeys(("dd", "li", "td", "th"), 20)
 # The shape of a text never outweighs markup that calls it furniture.
 _MAX_SHAPE_ODDS = 7.0
 _PRIOR_STRENGTH = 0.1
 _NEWTON_STEPS = 25
 
 
-class Region(enum.Enum):
-    """Where a page's markup puts a block, and the log-odds that this adds."""
-
-    FURNITURE = -14.0
-    BESIDE_ARTICLE = -5.0
-    BESIDE_FULLEST_BOX = -3.0
-    IN_FULLEST_BOX = 0.5
-    ARTICLE = 4.0
-
-
 class Shape(NamedTuple):
     """What a block's text looks like, in steps so coarse that there are only sixty."""
 
@@ -99,7 +92,7 @@ def fit_classifier(pages: DataFrame, sample_pages: int = DEFAULT_SAMPLE_PAGES) -
             for blocks in map(text_blocks, batch["html"].fill_null("").to_pylist()):
                 counts.update(
                     (int(region is Region.ARTICLE), *Shape.of(block))
-                    for block, region in zip(blocks, _regions(blocks))
+                    for block, region in zip(blocks, page_regions(blocks))
                     if region in (Region.ARTICLE, Region.FURNITURE)
                 )
         yield {"example": list(counts), "blocks": list(counts.values())}
@@ -136,7 +129,7 @@ def main_text(html: str, classifier: BlockClassifier) -> str:
     article and the cut is made again.
     """
     blocks = text_blocks(html)
-    regions = _regions(blocks)
+    regions = page_regions(blocks)
     bolder = [Region.ARTICLE if region is Region.IN_FULLEST_BOX else region for region in regions]
     return _content(blocks, regions, classifier) or _content(blocks, bolder, classifier)
 
@@ -156,44 +149,6 @@ def _capacity(classifier: BlockClassifier, shape: Shape, tag: str, region: Regio
     return round(_CAPACITY_PER_ODDS * odds)
 
 
-def _regions(blocks: list[Block]) -> list[Region]:
-    """The article is the plainest claim that covers the title or a quarter of the free text.
-
-    That keeps teasers in `<article>` tags from displacing a main text without one. On a page
-    without any claim, the element that holds the most text gives a weaker hint.
-    """
-    furniture = furniture_flags(blocks)
-    free = [block for block, marked in zip(blocks, furniture) if not marked]
-    chars = Counter()
-    for block in free:
-        chars[block.box.claims] += len(block.text) * (1 - block.link_share)
-
-    def is_article(claim: int) -> bool:
-        covered = sum(count for claims, count in chars.items() if claims & claim)
-        titled = (block.box.claims & claim for block in free if block.box.tag == "h1")
-        return covered > 0 and (4 * covered >= chars.total() or any(titled))
-
-    if claim := next(filter(is_article, CLAIMS), 0):
-        inside, outside = Region.ARTICLE, Region.BESIDE_ARTICLE
-        held = [block.box.claims & claim for block in blocks]
-    else:
-        inside, outside = Region.IN_FULLEST_BOX, Region.BESIDE_FULLEST_BOX
-        fullest = _fullest_box(free)
-        held = [block.box.tag == "h1" or fullest and fullest.holds(block.box) for block in blocks]
-    own_regions = (inside if is_held else outside for is_held in held)
-    return [Region.FURNITURE if marked else own for own, marked in zip(own_regions, furniture)]
-
-
-def _fullest_box(blocks: list[Block]) -> Element | None:
-    """The element with the most unlinked text in its children, and half that in theirs."""
-    chars = Counter()
-    for block in blocks:
-        parent, unlinked = block.box.parent or block.box, len(block.text) * (1 - block.link_share)
-        chars[parent] += unlinked
-        chars[parent.parent or parent] += unlinked / 2
-    return max(chars, key=chars.get, default=None)
-
-
 def _smoothness_edges(blocks: list[Block]) -> Iterator[tuple[int, int, int]]:
     last_of_kind = {}
     for number, block in enumerate(blocks):
@@ -202,7 +157,7 @@ def _smoothness_edges(blocks: list[Block]) -> Iterator[tuple[int, int, int]]:
             yield number - 1, number, _NEIGHBOUR_CAPACITIES[steps]
         kind = (block.box.parent, block.box.tag)
         if kind in last_of_kind:
-            yield last_of_kind[kind], number, _SIBLING_CAPACITY
+            yield last_of_kind[kind], number, _ITEM_CAPACITIES.get(block.box.tag, _SIBLING_CAPACITY)
         last_of_kind[kind] = number
 
 

@@ -22,9 +22,11 @@ _BEYOND_UNICODE = re.compile(r"&#\d{100,}+;?")
 # HTML elements, by how they bear on a page's text.
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _INLINE = set(
-    "a abbr b bdi bdo big cite code data del dfn em font i img ins kbd mark nobr q ruby s samp "
-    "small span strike strong sub sup time tt u var wbr".split()
+    "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark nobr "
+    "output picture q rp rt ruby s samp small source span strike strong sub sup time tt u var "
+    "wbr".split()
 )
+SUBHEADINGS = ("h2", "h3", "h4", "h5", "h6")
 _UNSEEN = set(
     "audio button canvas datalist iframe noscript object script select style svg template "
     "textarea title video".split()
@@ -33,7 +35,7 @@ _RAW_TEXT = {
     tag: re.compile(rf"</{tag}[\s/>]|\Z", re.IGNORECASE)
     for tag in ("script", "style", "textarea", "title")
 }
-_FURNITURE_TAGS = set("aside dialog footer header menu nav".split())
+FURNITURE_TAGS = set("aside dialog footer header menu nav".split())
 # Start tags that end an open element whose own end tag may be left out.
 _ENDS = {
     "li": {"li"},
@@ -44,13 +46,14 @@ _ENDS = {
     "tr": {"td", "th", "tr"},
 }
 
-# Words in a class, id or role that name what surrounds an article, or the article itself.
-_FURNITURE_WORDS = set(
-    "ad ads adsense advert advertisement advertising adverts alert banner breadcrumb breadcrumbs "
-    "comment comments complementary consent contentinfo cookie cookies copyright dialog discussion "
-    "disqus foot footer gdpr header login masthead menu modal nav navbar navigation newsletter "
-    "notice pager pagination popup promo recommended related replies reply respond search share "
-    "sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
+# Words in a class, id or role that name adverts, all else around an article, or the article itself.
+_ADVERT_WORDS = set("ad ads adsbygoogle adsense advert advertisement advertising adverts".split())
+_FURNITURE_WORDS = _ADVERT_WORDS | set(
+    "alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie "
+    "cookies copyright dialog discussion disqus foot footer gdpr header login masthead menu modal "
+    "nav navbar navigation newsletter notice pager pagination popup promo recommended related "
+    "replies reply respond search share sharing side sidebar signup social sponsor sponsored "
+    "subscribe toolbar topbar widget".split()
 )
 _CONTENT_WORDS = set("article articlebody content entry main post story".split())
 # Classes such as "has-sidebar" or "tag-social" describe an element without naming it.
@@ -72,9 +75,10 @@ class Element:
     claims: int = 0
     linked: bool = False
     unseen: bool = False
-    # The nearest element, itself included, that starts a block, and that is marked as furniture.
+    # The nearest element, itself included, that starts a block, is furniture, or is an `<article>`.
     box: "Element | None" = None
     furniture: "Element | None" = None
+    article: "Element | None" = None
     # Elements are numbered as they start; `last_inside` is set when this one ends.
     number: int = 0
     last_inside: float = math.inf
@@ -129,7 +133,7 @@ class _Page:
         self._link_chars = 0
 
     def start(self, tag: str, attributes: str) -> None:
-        if tag not in _INLINE and tag not in _UNSEEN:
+        if not _is_inline(tag, self._top) and tag not in _UNSEEN:
             ended = () if tag in _VOID else ("p", *_ENDS.get(tag, ()))
             while self._top.box.tag in ended:
                 self.end(self._top.box.tag)
@@ -165,61 +169,38 @@ class _Page:
             self._parts, self._link_chars = [], 0
 
 
+def _is_inline(tag: str, parent: Element) -> bool:
+    """Custom elements, whose names hold a hyphen, are boxes except inside a paragraph."""
+    return tag in _INLINE or ("-" in tag and parent.box.tag == "p")
+
+
 def _child(parent: Element, tag: str, attribute_text: str) -> Element:
     found = _ATTRIBUTE.findall(attribute_text) if attribute_text else ()
     attributes = {name.lower(): value.strip("\"'") for name, value in found}
     words, hidden = set(), False
     if attributes and tag not in ("html", "body"):
-        names = " ".join(attributes.get(key, "") for key in ("class", "id", "role", "itemprop"))
-        words = {word.lower() for word in _NAME_WORD.findall(_DESCRIBING_CLASS.sub(" ", names))}
+        words = _naming_words(tag, attributes)
         hidden = "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))
     element = Element(tag, parent, parent.depth + 1, parent.claims)
     element.linked = parent.linked or (tag == "a" and "href" in attributes)
     element.unseen = parent.unseen or hidden or tag in _UNSEEN
     element.box, element.furniture = parent.box, parent.furniture
-    if tag not in _INLINE:
+    element.article = element if tag == "article" else parent.article
+    if _is_inline(tag, parent):
+        # An advert inside a block cannot be labelled by itself, so its text is not read at all.
+        element.unseen |= not words.isdisjoint(_ADVERT_WORDS)
+    else:
         element.box = element
-        if tag in _FURNITURE_TAGS or tag == "form" or not words.isdisjoint(_FURNITURE_WORDS):
+        if tag in FURNITURE_TAGS or tag == "form" or not words.isdisjoint(_FURNITURE_WORDS):
             element.furniture = element
         element.claims |= 0 if words.isdisjoint(_CONTENT_WORDS) else BY_NAME
         element.claims |= {"main": AS_MAIN, "article": AS_ARTICLE}.get(tag, 0)
     return element
 
 
-def furniture_flags(blocks: list[Block]) -> list[bool]:
-    """Whether markup puts each block into a menu, advert, form, comment or the like.
-
-    Some sites wrap the whole page in a form, or in an element named after its sidebar. Such an
-    element holds most of the text and also the title or `<main>`, and its mark does not count.
-    Nor does that of an article's own header count against the title in it.
-    """
-    chars, titles, in_main = Counter(), Counter(), Counter()
-    for block in blocks:
-        chars[block.box.furniture] += len(block.text)
-        titles[block.box.furniture] += block.box.tag == "h1"
-        in_main[block.box.furniture] += block.box.claims & AS_MAIN
-    total = sum(chars.values())
-
-    marked = set()
-    for element in list(chars):
-        while element is not None and element not in marked:
-            marked.add(element)
-            element = element.parent.furniture
-    inner_first = sorted(marked, key=lambda element: -element.depth)
-    for element in inner_first:
-        for inside in (chars, titles, in_main):
-            inside[element.parent.furniture] += inside[element]
-
-    counts = {None: False}
-    for element in reversed(inner_first):
-        leads = titles[element] or (in_main[element] and not element.parent.claims & AS_MAIN)
-        wraps = leads and 2 * chars[element] > total and element.tag not in _FURNITURE_TAGS
-        counts[element] = counts[element.parent.furniture] or not wraps
-
-    def is_furniture(box: Element) -> bool:
-        mark = box.furniture
-        if mark and box.tag == "h1" and mark.parent.claims:
-            mark = mark.parent.furniture
-        return counts[mark]
-
-    return [is_furniture(block.box) for block in blocks]
+def _naming_words(tag: str, attributes: dict[str, str]) -> set[str]:
+    """The words that say what an element is for. A heading's id only repeats its text."""
+    keys = ("class", "role", "itemprop", *(() if tag == "h1" or tag in SUBHEADINGS else ("id",)))
+    names = " ".join(attributes.get(key, "") for key in keys)
+    words = {word.lower() for word in _NAME_WORD.findall(_DESCRIBING_CLASS.sub(" ", names))}
+    return words | ({attributes.get("aria-label", "").lower()} & _ADVERT_WORDS)
