@@ -96,5 +96,14 @@ def test_odd_rows_and_a_conversation_too_long_for_one_part(spark, cluster_plans)
     assert len(lengths) > 10 and max(lengths) < 5300
 
 
+def test_only_a_conversation_in_one_part_is_whole(spark):
+    rows = [(1, 0, "user", "a"), (1, 1, "assistant", "b" * 500), (3, 0, None, None)]
+    rows += [(2, 0, "assistant", "a" * 500), (2, 1, "assistant", "b")]
+    formatted = format_conversations(frame(spark, rows, COLUMNS), part_bytes=100)
+    parts = sorted(formatted.select("conv_id", "whole").collect())
+    assert parts == [(1, True), (2, False), (2, False), (3, True)]
+    assert in_any_order(conversation_digests(formatted).collect()) == expected_digests(rows)
+
+
 def test_no_turns_give_no_conversations(spark):
     assert conversation_digests(format_conversations(frame(spark, [], COLUMNS))).collect() == []

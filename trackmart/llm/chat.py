@@ -2,6 +2,7 @@
 
 import hashlib
 import itertools
+from collections import Counter
 from collections.abc import Collection, Iterable, Iterator
 from operator import itemgetter
 
@@ -11,13 +12,17 @@ from pyspark.sql import functions as F
 from trackmart.llm.chat_template import ChatTemplate, Turn
 from trackmart.llm.tasks import Batches, Columns, map_batches, same_fields, small_batches
 from trackmart.operators.skew import measure_skew
-from trackmart.operators.windows import RunningSum, over_groups
+from trackmart.operators.windows import RunningSum, Total, over_groups
 
 DEFAULT_PART_BYTES = 4 << 20
 
 _STEP_BYTES = 4 << 20
 _STEP_CONVERSATIONS = 1000
 
+# What an audit adds up over a conversation's parts, and what it hashes.
+_COUNTED = ("n_turns", "loss_chars", "formatted_chars")
+_HASHED = ("turns", "loss")
+
 
 def format_conversations(
     turns: DataFrame,
@@ -30,7 +35,7 @@ def format_conversations(
     Returns `conv_id`, `part`, `formatted`, `escaped_turns`, and `loss_spans`: the `start` and `end`
     in code points of each text by one of `loss_roles`. A conversation of over `part_bytes` is cut
     between turns into several rows, which in the order of `part` make up its whole text; so even
-    a huge one is spread over many tasks. Any other is the single part 0.
+    a huge one is spread over many tasks. Any other is the single part 0, marked as `whole`.
 
     Turns are ordered by `turn`, null last, then by role and text. Null roles and texts are empty,
     repeated rows are repeated turns, and null ids form one conversation. Other columns are ignored.
@@ -42,10 +47,11 @@ def format_conversations(
     rows = turns.select("conv_id", "turn", role, text).withColumn("size", size)
     order = [F.asc_nulls_last("turn"), "role", "text"]
     skew = measure_skew(turns, ["conv_id"])
-    placed = over_groups(rows, ["conv_id"], order, skew, stop=RunningSum("size"))
+    placed = over_groups(rows, ["conv_id"], order, skew, stop=RunningSum("size"), end=Total("size"))
     part = F.expr(f"(stop - size) DIV {part_bytes:d}").alias("part")
     in_order = F.sort_array(F.collect_list(F.struct("stop", "role", "text"))).alias("turns")
-    parts = placed.groupBy("conv_id", part).agg(in_order, F.sum("size").alias("size"))
+    whole = (F.sum("size") == F.max("end")).alias("whole")
+    parts = placed.groupBy("conv_id", part).agg(in_order, whole, F.sum("size").alias("size"))
 
     def render(batches: Batches) -> Iterator[Columns]:
         for batch in small_batches(batches, "size", _STEP_BYTES):
@@ -56,6 +62,7 @@ def format_conversations(
             yield {
                 "conv_id": batch["conv_id"],
                 "part": batch["part"],
+                "whole": batch["whole"],
                 "formatted": [chat.text for chat in chats],
                 "escaped_turns": [chat.escaped_turns for chat in chats],
                 "loss_spans": [
@@ -65,7 +72,7 @@ def format_conversations(
             }
 
     added = "formatted string, escaped_turns long, loss_spans array<struct<start:long,end:long>>"
-    return map_batches(parts, render, f"{same_fields(parts, 'conv_id', 'part')}, {added}")
+    return map_batches(parts, render, f"{same_fields(parts, 'conv_id', 'part', 'whole')}, {added}")
 
 
 def conversation_digests(
@@ -75,40 +82,62 @@ def conversation_digests(
 
     Returns `conv_id`; `n_turns` and `turns_sha256`, over each turn's role and text, both followed
     by a line feed; `loss_chars` and `loss_sha256` of the unescaped text under the loss mask; and
-    `formatted_chars`. SHA-256 cannot be split, so a conversation's parts stream through one task,
-    which holds only a few of them at a time.
+    `formatted_chars`. Parts are parsed where they lie, and of a `whole` one only the digests are
+    shuffled. SHA-256 cannot be split, so the bytes of any other conversation stream through one
+    task, which holds only a few parts at a time.
     """
 
-    def digest(batches: Batches) -> Iterator[Columns]:
-        steps = small_batches(batches, "formatted", _STEP_BYTES)
+    def read_back(batches: Batches) -> Iterator[Columns]:
+        for batch in small_batches(batches, "formatted", _STEP_BYTES):
+            yield _as_columns([_read_back(part, template) for part in batch.to_pylist()])
+
+    def sum_up(batches: Batches) -> Iterator[Columns]:
+        steps = small_batches(batches, "turns", _STEP_BYTES)
         parts = itertools.chain.from_iterable(batch.to_pylist() for batch in steps)
-        rows = (
-            {"conv_id": conv_id, **_digest(own, template)}
-            for conv_id, own in itertools.groupby(parts, itemgetter("conv_id"))
-        )
+        rows = (_summed(own) for _, own in itertools.groupby(parts, itemgetter("conv_id")))
         while some := list(itertools.islice(rows, _STEP_CONVERSATIONS)):
-            yield {name: [row[name] for row in some] for name in some[0]}
-
-    needed = formatted.select("conv_id", "part", "formatted", "loss_spans")
-    ordered = needed.repartition("conv_id").sortWithinPartitions("conv_id", "part")
+            yield _as_columns(some)
+
+    keys = ("conv_id", "part", "whole")
+    fields = [*(f"{name} long" for name in _COUNTED), *(f"{name} binary" for name in _HASHED)]
+    parsed = map_batches(
+        formatted.select(*keys, "formatted", "loss_spans"),
+        read_back,
+        ", ".join([same_fields(formatted, *keys), *fields]),
+    )
+    ordered = parsed.repartition("conv_id").sortWithinPartitions("conv_id", "part")
     schema = (
         f"{same_fields(formatted, 'conv_id')}, n_turns long, turns_sha256 string, "
         "loss_chars long, loss_sha256 string, formatted_chars long"
     )
-    return map_batches(ordered, digest, schema)
+    return map_batches(ordered, sum_up, schema)
+
+
+def _read_back(part: dict, template: ChatTemplate) -> dict:
+    """A part with its counts and the bytes to hash; with their digests if it is `whole`."""
+    chat, spans = part.pop("formatted"), part.pop("loss_spans")
+    turns = [f"{role}\n{text}\n" for (role, text), _, _ in template.parse(chat)]
+    loss = "".join(template.unescape(chat[span["start"] : span["end"]]) for span in spans)
+    hashed = {"turns": "".join(turns).encode(), "loss": loss.encode()}
+    if part["whole"]:
+        hashed = {name: hashlib.sha256(content).digest() for name, content in hashed.items()}
+    counted = {"n_turns": len(turns), "loss_chars": len(loss), "formatted_chars": len(chat)}
+    return part | counted | hashed
 
 
-def _digest(parts: Iterable[dict], template: ChatTemplate) -> dict:
-    turns, loss = hashlib.sha256(), hashlib.sha256()
-    counts = {"n_turns": 0, "loss_chars": 0, "formatted_chars": 0}
+def _summed(parts: Iterable[dict]) -> dict:
+    """One conversation's row, from its parts in order."""
+    counts, hashes = Counter(), {name: hashlib.sha256() for name in _HASHED}
     for part in parts:
-        chat = part["formatted"]
-        counts["formatted_chars"] += len(chat)
-        for (role, text), _, _ in template.parse(chat):
-            turns.update(f"{role}\n{text}\n".encode())
-            counts["n_turns"] += 1
-        for span in part["loss_spans"]:
-            masked = template.unescape(chat[span["start"] : span["end"]])
-            loss.update(masked.encode())
-            counts["loss_chars"] += len(masked)
-    return {**counts, "turns_sha256": turns.hexdigest(), "loss_sha256": loss.hexdigest()}
+        counts.update({name: part[name] for name in _COUNTED})
+        for name, running in hashes.items():
+            running.update(part[name])
+    digests = {
+        f"{name}_sha256": part[name].hex() if part["whole"] else running.hexdigest()
+        for name, running in hashes.items()
+    }
+    return {"conv_id": part["conv_id"], **counts, **digests}
+
+
+def _as_columns(rows: list[dict]) -> Columns:
+    return {name: [row[name] for row in rows] for name in rows[0]}
