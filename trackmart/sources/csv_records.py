@@ -11,7 +11,7 @@ span lines are shuffled, to be put together and parsed again.
 import itertools
 import json
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -212,19 +212,20 @@ def _traced(lines: DataFrame, header: str) -> DataFrame:
     )
     has_quote = text.contains('"')
     sized = lines.withColumn("size", F.octet_length(text).cast("long") + 1)
-    hints = {
-        "split_id": F.xxhash64("path", "split"),
-        "opens": has_quote & text.rlike(_ENDS_INSIDE_QUOTES),
-        "stays_open": ~has_quote | F.concat(F.lit('"'), text).rlike(_ENDS_INSIDE_QUOTES),
-    }
-    schema = f"{sized.schema.toDDL()}, line long, from_outside {_PLACE}, from_inside {_PLACE}"
-    return sized.withColumns(hints).mapInArrow(_tracer(list(hints)), schema)
+    hints = F.struct(
+        F.xxhash64("path", "split").alias("split_id"),
+        (has_quote & text.rlike(_ENDS_INSIDE_QUOTES)).alias("opens"),
+        (~has_quote | F.concat(F.lit('"'), text).rlike(_ENDS_INSIDE_QUOTES)).alias("stays_open"),
+        "size",
+    )
+    return sized.withColumn("trace", _trace(hints)).select(*sized.columns, "trace.*")
 
 
-def _tracer(hints: list[str]):
-    """Follows the quotes through a task's lines in the order read, which SQL does only by sorting.
+def _trace(hints: Column) -> Column:
+    """Follow the quotes through a task's lines in the order read, which SQL does only by sorting.
 
-    It is a closure, so tasks receive it by value and need not have this package installed.
+    Only the hints reach Python, never the text. The functions are closures, so tasks receive them
+    by value and need not have this package installed.
     """
 
     def follow(lines: pa.RecordBatch, ended: int, held: int, was_open: bool):
@@ -239,22 +240,23 @@ def _tracer(hints: list[str]):
         places = pa.record_batch({"ended": ends[:-1], "held": holds[:-1], "open": is_open})
         return places.to_struct_array(), (ends[-1], holds[-1], is_open[-1])
 
-    def trace(batches):
+    @F.arrow_udf(f"line long, from_outside {_PLACE}, from_inside {_PLACE}")
+    def trace(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         split_id = None
-        for batch in filter(len, batches):
+        for batch in map(pa.RecordBatch.from_struct_array, filter(len, batches)):
             ids = batch["split_id"].to_numpy()
             borders = [0, *np.flatnonzero(ids[1:] != ids[:-1]) + 1, len(ids)]
             for start, stop in itertools.pairwise(borders):
                 if ids[start] != split_id:
                     split_id, count, states = ids[start], 0, [(0, 0, False), (0, 0, True)]
                 lines = batch.slice(start, stop - start)
-                (outside, inside), states = zip(*(follow(lines, *state) for state in states))
-                lines = lines.drop_columns(hints)
+                places, states = zip(*(follow(lines, *state) for state in states))
                 numbers = pa.array(np.arange(count, count := count + len(lines)))
-                names = [*lines.schema.names, "line", "from_outside", "from_inside"]
-                yield pa.record_batch([*lines.columns, numbers, outside, inside], names)
+                names = ["line", "from_outside", "from_inside"]
+                yield pa.StructArray.from_arrays([numbers, *places], names)
 
-    return trace
+    # A result depends on the lines before, so no filter may be moved ahead of the call.
+    return trace.asNondeterministic()(hints)
 
 
 def _settle(lines: DataFrame) -> list[dict]:
