@@ -56,3 +56,10 @@ def test_group_limits_apply_before_the_shuffle(spark, sample_dir, name):
 def test_jobs_that_pair_rows_use_no_cross_join(spark, larger_sample_dir, name):
     plan = plan_of(JOBS[name](spark, larger_sample_dir))
     assert "CartesianProduct" not in plan and "NestedLoop" not in plan
+
+
+def test_the_cube_keeps_no_entry_per_value_and_grouping(spark, sample_dir):
+    lines = plan_of(JOBS["streams_cube"](spark, sample_dir)).splitlines()
+    per_grouping = [line for line in lines if "Aggregate" in line and "rolled_up" in line]
+    assert per_grouping
+    assert not any("track_id" in line or "artist_name" in line for line in per_grouping)

@@ -1,30 +1,39 @@
 """Plays and reach over every combination of release year, genre and country."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trackmart.operators.aggregates import sum_or_zero, sums, union_all
 from trackmart.operators.rows import filter_not_null
+from trackmart.operators.skew import shuffle_tasks
 
 # Each dimension with the amount that it adds to `rolled_up` when it is left out.
 DIMENSIONS = {"release_year": 4, "genre": 2, "country": 1}
 _CELL = ("rolled_up", *DIMENSIONS)
+# The dimensions of every grouping come first in one of these orders.
+_SORT_ORDERS = (
+    ("release_year", "genre", "country"),
+    ("genre", "country"),
+    ("country", "release_year"),
+)
+_ROWS_PER_SORT = 250_000
 
 
 def streams_cube(tracks: DataFrame) -> DataFrame:
     """Rows, plays and exact distinct tracks and artists for all eight groupings.
 
-    A plain `cube` with two distinct counts would shuffle 24 copies of every row. Here rows are
-    copied only after they are aggregated, or after all rows of a counted value are in one task.
+    A plain `cube` with two distinct counts would shuffle 24 copies of every row. Here only the
+    totals of the finest cells are copied.
     """
     rows = tracks.withColumn("release_year", F.year("release_date"))
     finest = rows.groupBy(*DIMENSIONS).agg(
         F.count("*").alias("row_count"), *sums(total_streams="stream_count")
     )
+    tasks = max(shuffle_tasks(rows.sparkSession), rows.count() // _ROWS_PER_SORT)
     parts = union_all(
         _in_every_grouping(finest),
-        _distinct_per_cell(rows, "track_id", "unique_tracks"),
-        _distinct_per_cell(rows, "artist_name", "unique_artists"),
+        _distinct_per_cell(rows, "track_id", "unique_tracks", tasks),
+        _distinct_per_cell(rows, "artist_name", "unique_artists", tasks),
     )
     return parts.groupBy(*_CELL).agg(
         *sums(row_count="row_count", total_streams="total_streams"),
@@ -41,8 +50,21 @@ def _in_every_grouping(rows: DataFrame) -> DataFrame:
     return rows.withColumn("rolled_up", groupings).withColumns(kept)
 
 
-def _distinct_per_cell(rows: DataFrame, column: str, name: str) -> DataFrame:
+def _distinct_per_cell(rows: DataFrame, column: str, name: str, tasks: int) -> DataFrame:
+    """Counts that add up to each cell's distinct values: a value counts where it first appears."""
     # Deduplicated first, a value has at most one row per finest cell, however hot it is.
     appearances = filter_not_null(rows, column).select(*DIMENSIONS, column).distinct()
-    in_cells = _in_every_grouping(appearances.repartition(column)).distinct()
-    return in_cells.groupBy(*_CELL).agg(F.count("*").alias(name))
+    appearances, is_first = appearances.repartition(tasks, column), {}
+    for order in _SORT_ORDERS:
+        before = f"before_by_{order[0]}"
+        of_value = Window.partitionBy(column).orderBy(*order)
+        appearances = appearances.withColumn(before, F.lag(F.struct(*order)).over(of_value))
+        rolled_up, differs = sum(DIMENSIONS.values()), F.isnull(before)
+        is_first[rolled_up] = differs
+        for dimension in order:
+            rolled_up -= DIMENSIONS[dimension]
+            differs = differs | ~F.col(before)[dimension].eqNullSafe(F.col(dimension))
+            is_first[rolled_up] = differs
+    firsts = F.array(*(F.count_if(is_first[rolled_up]) for rolled_up in sorted(is_first)))
+    finest = appearances.groupBy(*DIMENSIONS).agg(firsts.alias("firsts"))
+    return _in_every_grouping(finest).select(*_CELL, F.get("firsts", "rolled_up").alias(name))
