@@ -78,6 +78,32 @@ def test_daily_mart(star):
     ]
 
 
+def test_the_daily_mart_shuffles_each_fact_and_each_total_once(spark, warehouse):
+    build.build_star(warehouse, many_tracks(spark, 8000), RUN_TIME)
+    stored = build.stored_star(warehouse)
+    mart = marts.daily_top_artists(stored.fact, stored.artists)
+    with traffic(spark) as moved:
+        assert len(mart.collect()) == 8000
+    assert moved["shuffled"] <= 2 * 8000
+
+
+def test_hot_and_ordinary_artists_count_repeats_and_nulls_alike(spark, cluster_plans):
+    keys = [("T1", "TH"), ("T1", "US"), ("T2", "US"), ("T3", None), (None, None), ("T1", "TH")]
+    rows = [
+        track(track_id, country=country, artist_name=artist)
+        for artist in ["Ordinary", *["Hot"] * 9]
+        for track_id, country in keys
+    ]
+    rows.append(track(None, country=None, artist_name="Blank"))
+    star = star_schema(staging_frame(spark, rows), RUN_TIME)
+    mart = marts.daily_top_artists(star.fact, star.artists)
+    assert rows_of(mart, "artist_name", "total_streams", "track_count", "country_reach") == [
+        ("Blank", 1000, 0, 0),
+        ("Hot", 54000, 3, 2),
+        ("Ordinary", 6000, 3, 2),
+    ]
+
+
 def test_genre_growth_skips_missing_months_and_zero_bases(star):
     assert reports.genre_growth(marts.monthly_genre_trends(star.fact)).collect() == [
         ("2023-04", "Pop", 200, Decimal("95.24"), Decimal("-66.67")),

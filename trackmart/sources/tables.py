@@ -33,6 +33,10 @@ class FileFormat:
 
 
 PARQUET = FileFormat("parquet")
+# For tables full of hex digests, which the default codec cannot shrink at all.
+DENSE_PARQUET = FileFormat(
+    "parquet", {"compression": "zstd", "parquet.compression.codec.zstd.level": 1}
+)
 
 # Headed UTF-8 CSV after RFC 4180. Spark's defaults would give backslashes and NUL characters a
 # meaning, trim values, and split records at quoted line breaks.
@@ -64,6 +68,8 @@ class Table:
 
     `partition_by` gives one subfolder per value. `cluster_by` gives each file its own sorted
     range of those columns, so that filters on them skip whole files by their statistics.
+    `derived` columns follow from the others. They are computed as the files are written, in place
+    of any given values, so that no shuffle on the way there carries them.
     The methods on partitions take values of the first partition column: dates, numbers or digits.
     """
 
@@ -74,6 +80,7 @@ class Table:
     cluster_by: tuple[str | Column, ...] = ()
     format: FileFormat = PARQUET
     starts_empty: bool = False
+    derived: Mapping[str, Column] = dataclasses.field(default_factory=dict)
 
     @property
     def folder_columns(self) -> tuple[str, ...]:
@@ -204,6 +211,8 @@ class Table:
         return rows.sortWithinPartitions(*self.folder_columns, *self.cluster_by)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        if self.derived:
+            rows = rows.withColumns(dict(self.derived))
         writer = rows.write.format(self.format.source).options(**self.format.options)
         return writer.partitionBy(*self.folder_columns) if self.folder_columns else writer
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trackmart import schemas
@@ -11,7 +11,10 @@ from trackmart.operators.aggregates import distinct_counts, means, sums
 from trackmart.operators.rows import filter_not_null, sort_rows
 from trackmart.operators.skew import measure_skew
 from trackmart.operators.windows import lag_previous, rank_within, share_of_total
+from trackmart.session import side_by_side
 
+ARTIST_DAY = ("artist_id", "release_date")
+ARTIST_DAY_REACH = {"track_count": "track_id", "country_reach": "country"}
 GENRE_MONTH = ("release_month", "release_year", "genre")
 GENRE_MONTH_MEANS = ("popularity", "danceability", "energy", "tempo")
 GENRE_MONTH_REACH = {
@@ -36,18 +39,46 @@ def published_means(*columns: str) -> list[Column]:
 
 def daily_top_artists(fact: DataFrame, artists: DataFrame) -> DataFrame:
     """Plays, popularity and reach of every artist on every release date, ranked by plays."""
-    totals = fact.groupBy("release_date", "artist_id").agg(
-        *sums(total_streams="stream_count"),
-        *published_means("popularity"),
-        *distinct_counts(track_count="track_id", country_reach="country"),
+    date_skew, artist_skew = side_by_side(
+        fact.sparkSession,
+        lambda: measure_skew(fact, ["release_date"]),
+        lambda: measure_skew(filter_not_null(fact, "artist_id"), ["artist_id"]),
     )
-    # Names are joined after aggregating, when even the largest artist has one row per date.
-    named = totals.join(artists.select("artist_id", "artist_name"), "artist_id")
-    date_skew = measure_skew(fact, ["release_date"])
+    names = artists.select("artist_id", "artist_name")
+    is_hot = artist_skew.is_hot()
+    named = _totals_by_artist(fact.where(~is_hot)).join(names, "artist_id")
+    if artist_skew.has_hot_keys:
+        # Names are joined after aggregating, when even the largest artist has one row per date.
+        hot = _spread_totals(fact.where(is_hot)).join(names.where(is_hot), "artist_id")
+        named = named.unionByName(hot)
     ranked = rank_within(named, ["release_date"], "total_streams", "rank_by_streams", date_skew)
     return ranked.select(*schemas.DAILY_TOP_ARTISTS.names)
 
 
+def _artist_day_totals(fact: DataFrame, *reach: Column) -> DataFrame:
+    return fact.groupBy(*ARTIST_DAY).agg(
+        *sums(total_streams="stream_count"), *published_means("popularity"), *reach
+    )
+
+
+def _totals_by_artist(fact: DataFrame) -> DataFrame:
+    """One shuffle by artist serves both distinct counts, and the join with the names after it."""
+    rows = fact.repartition("artist_id")
+    for name, column in ARTIST_DAY_REACH.items():
+        values = Window.partitionBy(*ARTIST_DAY).orderBy(F.asc_nulls_last(column))
+        rows = rows.withColumn(name, F.dense_rank().over(values))
+    counts = (
+        F.max(F.when(F.isnull(column), 0).otherwise(F.col(name))).cast("long").alias(name)
+        for name, column in ARTIST_DAY_REACH.items()
+    )
+    return _artist_day_totals(rows, *counts)
+
+
+def _spread_totals(fact: DataFrame) -> DataFrame:
+    """The same for artists too large for one task, at the price of shuffling copies of each row."""
+    return _artist_day_totals(fact, *distinct_counts(**ARTIST_DAY_REACH))
+
+
 def genre_month_totals(fact: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """The part of the monthly mart that depends only on a month's own facts."""
     return (

@@ -4,11 +4,14 @@ import re
 from typing import Any
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from trackmart import schemas
+from trackmart.functions.arithmetic import duration_minutes
+from trackmart.functions.keys import surrogate_key
 from trackmart.sources.scratch import new_folder
-from trackmart.sources.tables import CSV, SegmentedTable, Table
+from trackmart.sources.tables import CSV, DENSE_PARQUET, SegmentedTable, Table
 
 CORE = "core"
 MARTS = "marts"
@@ -37,8 +40,8 @@ class Warehouse:
         self.archive = self.table("archive", schemas.ARCHIVE, partition_by=("run_date",))
 
         self.staging = self.table(f"{CORE}/stg_tracks", schemas.STAGING)
-        self.dim_artist = self.table(f"{CORE}/dim_artist", schemas.DIM_ARTIST)
-        self.dim_album = self.table(f"{CORE}/dim_album", schemas.DIM_ALBUM)
+        self.dim_artist = self.table(f"{CORE}/dim_artist", schemas.DIM_ARTIST, format=DENSE_PARQUET)
+        self.dim_album = self.table(f"{CORE}/dim_album", schemas.DIM_ALBUM, format=DENSE_PARQUET)
         self.dim_date = self.table(f"{CORE}/dim_date", schemas.DIM_DATE)
         self.fact_streams = SegmentedTable(
             spark,
@@ -46,6 +49,11 @@ class Warehouse:
             schemas.FACT_STREAMS,
             partition_by=("release_year",),
             cluster_by=("release_date", "artist_id"),
+            format=DENSE_PARQUET,
+            derived={
+                "stream_id": surrogate_key(*schemas.STREAM_KEY),
+                "duration_min": duration_minutes(F.col("duration_ms")),
+            },
         )
 
         # Stored with its year, so that reading some dates skips the other years' folders.
@@ -55,6 +63,8 @@ class Warehouse:
             schemas.schema_of(*schemas.DAILY_TOP_ARTISTS.names, "release_year"),
             partition_by=("release_year",),
             cluster_by=("release_date", "rank_by_streams"),
+            format=DENSE_PARQUET,
+            derived={"artist_id": surrogate_key("artist_name")},
         )
         self.monthly_genre_trends = self.table(
             f"{MARTS}/monthly_genre_trends", schemas.MONTHLY_GENRE_TRENDS
