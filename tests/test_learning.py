@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import staging_frame, track
 from tests.compare import assert_same_rows, rows_of
+from tests.traffic import traffic
 from trackmart.learning import genres, hits, jobs, popularity, sound
 from trackmart.learning.features import with_sound
 from trackmart.learning.market_advice import recommend_markets
@@ -285,3 +286,23 @@ def test_recommendations_are_new_ranked_markets_for_every_artist_with_plays(spar
     assert list(advice["rank"]) == [1, 2, 3] * played["artist_name"].nunique()
     assert advice["score"].between(0, 1).all()
     assert advice.groupby("artist_name")["score"].is_monotonic_decreasing.all()
+
+
+def test_few_tracks_leave_their_cell_to_find_similar_ones(spark):
+    count = 20_000
+    features = {name: F.expr(f"pmod(xxhash64(id, '{name}'), 1000) / 1000") for name in FEATURES}
+    tracks = spark.range(count).withColumns({"track_id": F.col("id").cast("string"), **features})
+    with traffic(spark) as moved:
+        assert len(sound.similar_tracks(tracks).toArrow()) == 5 * count
+    assert moved["shuffled"] < 10 * count
+
+
+def test_equally_similar_tracks_are_taken_in_order_of_their_ids(spark):
+    ids = [f"T{number:04}" for number in range(1200)]
+    rows = [track(id_, tempo=Decimal(100 + place % 2)) for place, id_ in enumerate(ids)]
+    found = sound.similar_tracks(staging_frame(spark, rows))
+    assert rows_of(found, "track_id", "neighbor_id") == [
+        (id_, neighbour)
+        for place, id_ in enumerate(ids)
+        for neighbour in [other for other in ids[place % 2 : 12 : 2] if other != id_][:5]
+    ]

@@ -1,9 +1,11 @@
 """Exact nearest neighbours of every point, in a few dimensions.
 
 Space is cut into slabs along the first coordinate, each slab along the second, and so on, until
-the cells hold about a thousand points each. A point first finds neighbours in its own cell, which
+the cells hold tens of thousands of points. A point first finds neighbours in its own cell, which
 bounds how far the true ones can be, and then visits only the other cells within that distance.
-The work per point and the size of a task therefore stay the same as the table grows.
+Cells are large, so that few points lie near a border and have to be shuffled again. Within a cell,
+the same bound confines the comparisons to a few small boxes of points.
+The work per point and the size of a task therefore stay bounded as the table grows.
 """
 
 from collections.abc import Sequence
@@ -18,13 +20,14 @@ from trackmart.operators.rows import first_rows_per_key
 from trackmart.operators.skew import shuffle_tasks
 from trackmart.sources.scratch import checkpointed
 
-DEFAULT_CELL_SIZE = 1024
+DEFAULT_CELL_SIZE = 32_768
 
 # Cell borders come from this many points per cell. They decide the balance, never the result.
 _SAMPLED_PER_CELL = 128
 # Points are shifted by less than this when cells are cut, so that equal points can be separated.
 _JITTER = 1e-7
-_QUERIES_PER_STEP = 256
+_POINTS_PER_BOX = 256
+_QUERIES_PER_STEP = 1024
 _MAX_BROADCAST_CUTS = 1_000_000
 
 
@@ -142,6 +145,19 @@ def _visit_slabs(visitors: DataFrame, level: _Level) -> DataFrame:
 def _cell_search(axes: Sequence[str], k: int):
     """The search within one cell. It is a closure, so that tasks receive it by value."""
 
+    def boxes(points: np.ndarray, members: np.ndarray, rows: np.ndarray, enter):
+        """Halve `members` down to small boxes, each with the `rows` that `enter` lets into it."""
+        rows = enter(rows, members)
+        if not len(rows):
+            return
+        if len(members) <= _POINTS_PER_BOX:
+            for start in range(0, len(rows), _QUERIES_PER_STEP):
+                yield members, rows[start : start + _QUERIES_PER_STEP]
+            return
+        widest = points[members].std(axis=0).argmax()
+        for half in np.array_split(members[points[members, widest].argsort(kind="stable")], 2):
+            yield from boxes(points, np.sort(half), rows, enter)
+
     def search(
         queries: pa.Table, hosts: pa.Table, reach: np.ndarray
     ) -> tuple[pa.Array, np.ndarray]:
@@ -149,24 +165,47 @@ def _cell_search(axes: Sequence[str], k: int):
         here, there = (
             np.column_stack([side[axis].to_numpy() for axis in axes]) for side in (queries, hosts)
         )
-        centre = there.mean(axis=0)
-        centred = there - centre
-        half_norms = (centred**2).sum(axis=1) / 2
-        nearest = np.empty((len(here), k), dtype=np.int64)
-        exists = np.empty((len(here), k), dtype=bool)
-        for start in range(0, len(here), _QUERIES_PER_STEP):
-            step = slice(start, start + _QUERIES_PER_STEP)
+        all_queries, all_hosts, nobody = np.arange(len(here)), np.arange(len(there)), len(there)
+        # Nearest first, and of equally near hosts the earlier one.
+        nearest, distances = np.full((len(here), k), nobody), np.repeat(reach[:, None], k, axis=1)
+
+        def improves(rows: np.ndarray, distance: np.ndarray, host: np.ndarray) -> np.ndarray:
+            worst = distances[rows, -1]
+            return (distance < worst) | ((distance == worst) & (host < nearest[rows, -1]))
+
+        def in_reach(rows: np.ndarray, box: np.ndarray) -> np.ndarray:
+            points, inside = here[rows], there[box]
+            gaps = points - points.clip(inside.min(axis=0), inside.max(axis=0))
+            return rows[improves(rows, np.linalg.norm(gaps, axis=1), box[0])]
+
+        def compare(rows: np.ndarray, box: np.ndarray) -> None:
+            centre = there[box].mean(axis=0)
+            centred = there[box] - centre
             # Orders the hosts like their distance, less a term that is the same for all of them.
-            remoteness = half_norms - (here[step] - centre) @ centred.T
-            rows = np.arange(len(remoteness))
-            if queries is hosts:
-                remoteness[rows, start + rows] = np.inf
-            for place in range(k):
-                best = nearest[step, place] = remoteness.argmin(axis=1)
-                exists[step, place] = np.isfinite(remoteness[rows, best])
-                remoteness[rows, best] = np.inf
-        distances = np.where(exists, np.linalg.norm(here[:, None] - there[nearest], axis=2), np.inf)
-        wanted = exists & (distances <= reach[:, None])
+            remoteness = (centre - here[rows]) @ centred.T
+            remoteness += (centred**2).sum(axis=1) / 2
+            if rows is box:
+                np.fill_diagonal(remoteness, np.inf)
+            while len(rows):
+                each, best = np.arange(len(rows)), remoteness.argmin(axis=1)
+                host = box[best]
+                distance = np.linalg.norm(here[rows] - there[host], axis=1)
+                taken = np.isfinite(remoteness[each, best]) & improves(rows, distance, host)
+                remoteness[each, best] = np.inf
+                rows, remoteness = rows[taken], remoteness[taken]
+                nearest[rows, -1], distances[rows, -1] = host[taken], distance[taken]
+                in_order = rows[:, None], np.lexsort((nearest[rows], distances[rows]))
+                nearest[rows], distances[rows] = nearest[in_order], distances[in_order]
+
+        own_box = np.full(len(here), nobody)
+        if queries is hosts:
+            for box, _ in boxes(there, all_hosts, all_queries, lambda _, members: members):
+                own_box[box] = box[0]
+                compare(box, box)
+        for box, rows in boxes(there, all_hosts, all_queries, in_reach):
+            compare(rows[own_box[rows] != box[0]], box)
+
+        wanted = nearest != nobody
         neighbours = pa.StructArray.from_arrays(
             [hosts["id"].combine_chunks().take(nearest[wanted]), pa.array(distances[wanted])],
             ["neighbor_id", "distance"],
