@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.builders import (
+    CLUSTER_PLANS,
     RUN_TIME,
     SIXTEEN_FILES,
     change,
@@ -24,6 +25,7 @@ from tests.compare import assert_same_rows, assert_same_table, rows_of, run_in_d
 from tests.traffic import traffic
 from trackmart.clock import DEFAULT_MERGE_TIME
 from trackmart.operators.joins import left_lookup
+from trackmart.operators.key_sets import MAX_BROADCAST_SETTING
 from trackmart.quality.audits import integrity_tests
 from trackmart.schemas import ALBUM_KEY
 from trackmart.sources.inputs import staged_tracks
@@ -216,6 +218,26 @@ def test_a_change_of_one_key_rewrites_one_file_of_its_year(spark, warehouse):
     assert 0 < max(moved.values()) < 1000
 
 
+@pytest.mark.parametrize(
+    ("broadcast_bytes", "shuffles_per_row"),
+    # Without any broadcast, the fact's keys and both dimensions move once and its rows twice.
+    [(1_000_000, 0), (20_000, 1), (0, 5)],
+    ids=["keys fit", "only places fit", "nothing fits"],
+)
+def test_a_merge_moves_stored_rows_only_if_it_must(
+    spark, warehouse, broadcast_bytes, shuffles_per_row
+):
+    count = 30_000
+    build.build_star(warehouse, many_tracks(spark, count), RUN_TIME)
+    feed = [change(n, 1, f"T{n}", stream_count=7) for n in range(0, count, 60)]
+    settings = {MAX_BROADCAST_SETTING: str(broadcast_bytes)}
+    with session_settings(spark, CLUSTER_PLANS | settings), traffic(spark) as moved:
+        incremental.merge_into_fact(warehouse, feed_frame(spark, feed), RUN_TIME)
+    assert moved["shuffled"] < (shuffles_per_row + 0.75) * count
+    merged = warehouse.fact_streams.read().select("track_id", "stream_count").collect()
+    assert sorted(merged) == sorted((f"T{n}", 1000 if n % 60 else 7) for n in range(count))
+
+
 def test_a_feed_in_shuffled_parts_gives_the_rows_of_one_merge(spark, awkward_dir, warehouse):
     feed = read_rows(awkward_dir, "track_changes")
     random.Random(4).shuffle(feed)

@@ -2,11 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trackmart.functions.arithmetic import whole_quotient
 from trackmart.operators.joins import balanced_join, join_on
 from trackmart.operators.rows import among
+from trackmart.sources.scratch import checkpointed
 
 # Keys are sent to every executor only if they are measured to take no more room than this.
 MAX_BROADCAST_SETTING = "spark.trackmart.keys.maxBroadcastBytes"
@@ -15,12 +17,25 @@ DEFAULT_MAX_BROADCAST_BYTES = 64 << 20
 KEY_BUCKETS = 4096
 _BYTES_PER_ENTRY = 64
 
+_ROWS_PER_BLOCK = 1024
+_BYTES_PER_OFFSET = 2
+
 
 def key_bucket(columns: Sequence[str]) -> Column:
     """A key's hash bucket. Files that are sorted by it let a lookup skip most of their pages."""
     return F.pmod(F.xxhash64(*columns), F.lit(KEY_BUCKETS)).cast("int")
 
 
+def _entry_bytes(columns: Sequence[str]) -> Column:
+    text = F.concat_ws("", *(F.col(name).cast("string") for name in columns))
+    return F.octet_length(text) + _BYTES_PER_ENTRY
+
+
+def _may_broadcast(spark: SparkSession, size: int | None) -> bool:
+    limit = spark.conf.get(MAX_BROADCAST_SETTING, str(DEFAULT_MAX_BROADCAST_BYTES))
+    return (size or 0) <= int(limit)
+
+
 class KeySet:
     """The keys of some rows, measured once. Null matches null.
 
@@ -30,12 +45,10 @@ class KeySet:
     def __init__(self, rows: DataFrame, columns: Sequence[str]):
         self._columns = list(columns)
         self._keys = rows.select(*columns).distinct()
-        text = F.concat_ws("", *(F.col(name).cast("string") for name in columns))
         size, self._buckets = self._keys.agg(
-            F.sum(F.octet_length(text) + _BYTES_PER_ENTRY), F.collect_set(key_bucket(columns))
+            F.sum(_entry_bytes(columns)), F.collect_set(key_bucket(columns))
         ).first()
-        limit = rows.sparkSession.conf.get(MAX_BROADCAST_SETTING, str(DEFAULT_MAX_BROADCAST_BYTES))
-        self._is_small = (size or 0) <= int(limit)
+        self._is_small = _may_broadcast(rows.sparkSession, size)
 
     def in_buckets(self, column: str) -> Column:
         """Whether a stored `key_bucket` is one that these keys fall in."""
@@ -53,3 +66,29 @@ class KeySet:
         if self._is_small:
             return join_on(rows, F.broadcast(self._keys), self._columns, how, null_safe=True)
         return balanced_join(rows, self._keys, self._columns, how, null_safe=True)
+
+
+class RowSet:
+    """Some stored rows, known by the columns that give their folder, file and number in that file.
+
+    Listed block by block, a row takes two bytes, so far more rows than keys can be broadcast.
+    """
+
+    def __init__(self, rows: DataFrame, folders: Sequence[str], file: str, number: str):
+        self._folders, self._keys = folders, [*folders, file, "_block"]
+        self._block = whole_quotient(F.col(number), _ROWS_PER_BLOCK)
+        self._offset = (F.col(number) % _ROWS_PER_BLOCK).cast("short")
+        blocks = rows.withColumn("_block", self._block).groupBy(*self._keys)
+        self._blocks = checkpointed(blocks.agg(F.collect_list(self._offset).alias("_offsets")))
+        block_bytes = _entry_bytes(self._keys) + _BYTES_PER_OFFSET * F.size("_offsets")
+        (size,) = self._blocks.agg(F.sum(block_bytes)).first()
+        self._is_small = _may_broadcast(rows.sparkSession, size)
+
+    def others(self, rows: DataFrame) -> DataFrame:
+        """The rows that are not in the set, in the tasks that read them or else by folder."""
+        blocks = F.broadcast(self._blocks) if self._is_small else self._blocks
+        in_blocks = rows.withColumn("_block", self._block)
+        paired = join_on(in_blocks, blocks, self._keys, "left", null_safe=True)
+        is_other = F.isnull("_offsets") | ~F.array_contains("_offsets", self._offset)
+        others = paired.where(is_other).drop("_block", "_offsets")
+        return others if self._is_small else others.repartition(*self._folders)

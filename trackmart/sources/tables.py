@@ -16,6 +16,8 @@ from trackmart.session import side_by_side
 from trackmart.sources import files
 
 SEGMENT = "segment"
+# Where a stored row lies within its folder.
+FILE, ROW = "_file", "_row"
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -236,6 +238,13 @@ class SegmentedTable(Table):
         """The rows of some or all segments, with the column `SEGMENT`."""
         return self._load([self.path] if segments is None else list(map(self._folder, segments)))
 
+    def read_placed(self, segments: Iterable[Sequence[Any]] | None = None) -> DataFrame:
+        """`read_segments`, with the name of each row's `FILE` and its `ROW` number there."""
+        rows = self.read_segments(segments)
+        if not rows.inputFiles():
+            return rows.withColumns({FILE: F.lit(""), ROW: F.lit(0).cast("long")})
+        return rows.selectExpr("*", f"_metadata.file_name {FILE}", f"_metadata.row_index {ROW}")
+
     def segments_of(self, rows: DataFrame) -> list[Sequence[Any]]:
         """The segments that some of the stored rows lie in. The table's files bound the list."""
         return rows.select(*self.folder_columns).distinct().collect()
@@ -248,9 +257,10 @@ class SegmentedTable(Table):
     ) -> None:
         """Cut some segments down to the rows that `keep` returns, and add rows in new segments.
 
-        No other file is read or written, and only the added rows are sorted into ranges.
+        No other file is read or written, and only the added rows are shuffled. `keep` gets the rows
+        of `read_placed`; a segment gets a file for each task that then holds some of its rows.
         """
-        kept = keep(self.read_segments(segments)).repartition(*self.folder_columns)
+        kept = keep(self.read_placed(segments)).drop(FILE, ROW)
         rows = self._in_ranges(self._own_columns(added)).unionByName(kept)
         self._swap_in(self._sorted(rows), list(map(self._folder, segments)))
 

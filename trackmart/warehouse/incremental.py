@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackmart.operators.joins import join_on
-from trackmart.operators.key_sets import KeySet
+from trackmart.operators.key_sets import KeySet, RowSet
 from trackmart.operators.rows import among, distinct_periods
 from trackmart.schemas import ALBUM_KEY, STREAM_KEY, schema_of
 from trackmart.session import side_by_side
 from trackmart.sources.scratch import cached, checkpointed
-from trackmart.sources.tables import Table
+from trackmart.sources.tables import FILE, ROW, Table
 from trackmart.warehouse import marts
 from trackmart.warehouse.build import build_monthly_mart, with_release_year, years_of
 from trackmart.warehouse.catalog import publish_names
@@ -97,19 +97,21 @@ def merge_into_fact(warehouse: Warehouse, changes: DataFrame, merge_time: dateti
     change no newer than one merged before is ignored, so a feed may come in any parts and order.
     """
     fact, applied = warehouse.fact_streams, _applied_changes(warehouse)
-    stored = fact.read_segments().select(*STREAM_KEY, "release_date", *fact.folder_columns)
+    stored = fact.read_placed().select(*STREAM_KEY, "release_date", *fact.folder_columns, FILE, ROW)
     winners = _newer_than_applied(checkpointed(winning_changes(changes)), applied)
     incoming = star_schema(winners.where(~is_delete()), merge_time)
     changed = KeySet(winners, STREAM_KEY)
     removed, _ = side_by_side(
         warehouse.spark,
-        lambda: checkpointed(changed.matching(stored).drop(*STREAM_KEY).distinct()),
+        lambda: checkpointed(changed.matching(stored).drop(*STREAM_KEY)),
         lambda: add_new_members(warehouse, incoming),
     )
     # Noted first: once the fact is merged, nothing else tells which dates have lost rows.
     moved = removed.select("release_date").union(incoming.fact.select("release_date"))
     _stale_dates(warehouse).append(moved.distinct())
-    fact.patch(fact.segments_of(removed), changed.others, incoming.fact)
+    # Only the key columns have met the feed. Whole rows are dropped by their place, where they lie.
+    outdated = RowSet(removed, fact.folder_columns, FILE, ROW)
+    fact.patch(fact.segments_of(removed), outdated.others, incoming.fact)
     # Noted last, so that a merge that dies is done in full when it is repeated.
     applied.append(winners)
 
