@@ -6,9 +6,9 @@ from tests.builders import RUN_DATE, RUN_TIME, deliver, raw
 from tests.traffic import plan_of
 from trackmart.registry import JOBS
 from trackmart.sources.inputs import landing_tracks, staged_tracks
-from trackmart.sources.landing import read_landing_csv
+from trackmart.sources.landing import drop_path, parse_drop, read_landing_csv
 from trackmart.validation.routing import loadable_tracks
-from trackmart.warehouse.star import stream_facts
+from trackmart.warehouse.star import album_dimension, stream_facts
 
 
 def test_the_fact_is_built_without_a_shuffle(spark, sample_dir):
@@ -27,6 +27,19 @@ def test_csv_files_are_parsed_once_whoever_reads_the_records(spark, tmp_path):
     assert not any(step in plan_of(records) for step in ("FileScan text", "from_csv", "hashpart"))
 
 
+def test_a_parsed_file_stores_its_path_once_per_split(spark, tmp_path):
+    landing_dir = deliver(tmp_path / "landing", RUN_DATE, [raw(f"T{n}") for n in range(5)])
+    parsed = parse_drop(spark, drop_path(spark, landing_dir, RUN_DATE), str(tmp_path / "parsed"))
+    lines = spark.read.parquet(f"{parsed.folder}/lines")
+    assert lines.where("path IS NOT NULL OR location IS NOT NULL").count() == 1
+    assert parsed.records().where("location LIKE '%/landing/%'").count() == 6
+
+
+def test_albums_are_picked_as_plain_rows_before_the_shuffle(spark, sample_dir):
+    plan = plan_of(album_dimension(staged_tracks(spark, sample_dir), RUN_TIME))
+    assert "SortAggregate" not in plan and "WindowGroupLimit" in plan.partition("Exchange")[2]
+
+
 def test_both_outcomes_are_counted_from_one_validation(spark, sample_dir):
     assert plan_of(JOBS["tracks_per_outcome"](spark, sample_dir)).count("FileScan") == 1
 

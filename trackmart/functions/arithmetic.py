@@ -38,10 +38,20 @@ def rounded_quotient(total: Column, whole: Column, dtype: DecimalType) -> Column
     divisor = F.nullif(whole, F.lit(0)).cast("decimal(30,0)")
     # Doubling the remainder reaches the next multiple exactly when it is at least a half.
     nudged = dividend + dividend % divisor
-    units = ((nudged - nudged % divisor) / divisor).try_cast(DecimalType(dtype.precision, 0))
+    digits = DecimalType(dtype.precision, 0)
+    any_size = ((nudged - nudged % divisor) / divisor).try_cast(digits)
+    # Dividing decimals is slow, so it is left to the values that 64 bits cannot hold.
+    doubled = F.when(F.abs(dividend) < 2**61, (dividend * F.lit(Decimal(2))).cast("long"))
+    halves = whole_quotient(doubled, F.nullif(whole.try_cast("long"), F.lit(0)))
+    units = F.coalesce(_rounded_halves(halves).try_cast(digits), any_size)
     return (units / unit).cast(dtype)
 
 
+def _rounded_halves(halves: Column) -> Column:
+    """A number of halves as whole units. An odd half counts as a full unit."""
+    return halves - whole_quotient(halves, 2)
+
+
 def percentage(part: Column, whole: Column, dtype: DecimalType = PERCENT) -> Column:
     """100 * part / whole for two whole numbers; null when the whole is null or 0."""
     return rounded_quotient(widened(part) * 100, whole, dtype)
@@ -64,7 +74,5 @@ def whole_quotient(dividend: Column, divisor: Column | int) -> Column:
 
 def duration_minutes(milliseconds: Column) -> Column:
     """Milliseconds as minutes to two places; 300 of them are half a hundredth."""
-    halves = whole_quotient(milliseconds, 300)
-    # An odd half counts as a full hundredth.
-    hundredths = halves - whole_quotient(halves, 2)
+    hundredths = _rounded_halves(whole_quotient(milliseconds, 300))
     return (widened(hundredths) * F.lit(Decimal("0.01"))).cast(DecimalType(22, 2))

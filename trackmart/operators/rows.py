@@ -1,6 +1,6 @@
 """Projections, filters, deduplication and ordering shared by the models and reports."""
 
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, Window
@@ -62,37 +62,33 @@ def sort_key(order: Sequence[str]) -> Column:
 def first_row_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's whole first row by ascending `order`, nulls last.
 
-    It is an aggregate, so each task passes on one row per key however often the key repeats.
+    Each task passes on one row per key, however often the key repeats.
     """
-    return _row_per_key(rows, keys, order, F.min_by)
+    return _row_per_key(rows, keys, [F.asc_nulls_last(name) for name in order])
 
 
 def last_row_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's whole last row, in the order of `first_row_per_key`."""
-    return _row_per_key(rows, keys, order, F.max_by)
+    return _row_per_key(rows, keys, [F.desc_nulls_first(name) for name in order])
 
 
-def _row_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick: Callable[..., Column]
-) -> DataFrame:
-    rest = F.struct(*(name for name in rows.columns if name not in keys))
-    picked = rows.groupBy(*keys).agg(pick(rest, sort_key(order)).alias("_row"))
-    return picked.select(*keys, "_row.*").select(*rows.columns)
+def _row_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
+    return first_rows_per_key(rows, keys, order, 1, "_place").drop("_place")
 
 
 def first_rows_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], n: int
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], n: int, name: str = "rank"
 ) -> DataFrame:
-    """Each key's first `n` rows, numbered by `rank`.
+    """Each key's first `n` rows, numbered in the column `name`.
 
     For a small `n`, Spark keeps only `n` rows per key and task before it shuffles, so a hot key
     does no harm. Beyond the limit for that, hot keys are split.
     """
     if n <= int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
         number = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-        return rows.withColumn("rank", number).where(F.col("rank") <= n)
-    first = over_groups(rows, keys, order, rank=RowNumber()).where(F.col("rank") <= n)
-    return first.withColumn("rank", F.col("rank").cast("int"))
+        return rows.withColumn(name, number).where(F.col(name) <= n)
+    first = over_groups(rows, keys, order, **{name: RowNumber()}).where(F.col(name) <= n)
+    return first.withColumn(name, F.col(name).cast("int"))
 
 
 def sort_rows(

@@ -13,6 +13,7 @@ import json
 import re
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -42,7 +43,11 @@ _ENDS_INSIDE_QUOTES = rf'^(?:{_FIELD},)*+"{_QUOTED_TEXT}\z'
 # A line's place in its split: the records that have ended before it, the bytes of its own record
 # before it, and whether that record is still open at the line's end.
 _PLACE = "struct<ended:long,held:long,open:boolean>"
+# The same for all lines of a split and longer than most, so only its first line is stored with them.
+_ORIGIN = ("location", "path", "split")
 _SPLITS = schema_of(
+    split_id=LongType(),
+    location=StringType(),
     path=StringType(),
     split=LongType(),
     header_ok=BooleanType(),
@@ -89,6 +94,7 @@ class ParsedCsv:
         # Most lines are just their fields with commas between, and need not be stored twice.
         is_plain = F.isnull("record_text") & ~text.contains('"')
         slim = {"has_return": text.endswith("\r"), "value": F.when(~is_plain, text)}
+        slim |= {name: F.when(F.col("line") == 0, F.col(name)) for name in _ORIGIN}
         parsed = self._with_fields(traced, F.lit(True), derived).withColumns(slim)
         stored = full_refresh(parsed, f"{self.folder}/lines")
 
@@ -177,7 +183,7 @@ class ParsedCsv:
             "fits": f"{held} + size <= {self.max_record_bytes}",
             "closes": f"NOT {place}.open",
         }
-        joined = lines.join(small_frame(self.spark, splits, _SPLITS), ["path", "split"])
+        joined = lines.drop(*_ORIGIN).join(small_frame(self.spark, splits, _SPLITS), "split_id")
         return joined.withColumns({name: F.expr(sql) for name, sql in columns.items()})
 
     def _mended(self, fragments: DataFrame, derived: Mapping[str, Column]) -> DataFrame:
@@ -203,7 +209,7 @@ def _bare() -> Column:
 
 
 def _traced(lines: DataFrame, header: str) -> DataFrame:
-    """Each line with its number in its split, and its places `from_outside` and `from_inside`."""
+    """Each line with its `split_id`, number there, and places `from_outside` and `from_inside`."""
     text = F.col("value")
     # A file whose lines end in bare carriage returns comes as one line, which starts with a header.
     line_end = F.when(text.rlike(rf"(?s){header}\r."), "\r").otherwise("\n")
@@ -211,9 +217,11 @@ def _traced(lines: DataFrame, header: str) -> DataFrame:
         "value", F.expr(r"explode(IF(line_end = '\r', split(value, '\r'), array(value)))")
     )
     has_quote = text.contains('"')
-    sized = lines.withColumn("size", F.octet_length(text).cast("long") + 1)
+    sized = lines.withColumns(
+        {"size": F.octet_length(text).cast("long") + 1, "split_id": F.xxhash64("path", "split")}
+    )
     hints = F.struct(
-        F.xxhash64("path", "split").alias("split_id"),
+        "split_id",
         (has_quote & text.rlike(_ENDS_INSIDE_QUOTES)).alias("opens"),
         (~has_quote | F.concat(F.lit('"'), text).rlike(_ENDS_INSIDE_QUOTES)).alias("stays_open"),
         "size",
@@ -261,8 +269,8 @@ def _trace(hints: Column) -> Column:
 
 def _settle(lines: DataFrame) -> list[dict]:
     """What precedes each split in its file. It fetches a row per split, as planning a scan does."""
-    summaries = lines.groupBy("location", "path", "split").agg(
-        F.bool_or("like_header").alias("like_header"),
+    starts = lines.where("line = 0").select("split_id", *_ORIGIN, "like_header")
+    ends = lines.groupBy("split_id").agg(
         F.max_by("size", "line").alias("size"),
         *(
             F.max_by(f"{side}.{part}", "line").alias(f"{side}_{part}")
@@ -270,8 +278,11 @@ def _settle(lines: DataFrame) -> list[dict]:
             for part in ("ended", "held", "open")
         ),
     )
+    summaries = sorted(starts.join(ends, "split_id").collect(), key=itemgetter(*_ORIGIN))
+    if len({split.split_id for split in summaries}) < len(summaries):
+        raise ValueError("two splits of the CSV files have the same id")
     settled = []
-    for _, splits in itertools.groupby(sorted(summaries.collect()), lambda split: split.location):
+    for _, splits in itertools.groupby(summaries, lambda split: split.location):
         settled += _settle_file(list(splits))
     return settled
 
@@ -280,7 +291,7 @@ def _settle_file(splits: list[Row]) -> list[dict]:
     settled, ended, held = [], 0, 0
     for split in splits:
         known = {"header_ok": splits[0].like_header, "ended_before": ended, "held_before": held}
-        settled.append({name: split[name] for name in ("location", "path", "split")} | known)
+        settled.append({name: split[name] for name in ("split_id", *_ORIGIN)} | known)
         side = "from_inside" if held else "from_outside"
         own_ended, own_held, is_open = (split[f"{side}_{p}"] for p in ("ended", "held", "open"))
         ended += own_ended + (not is_open)
