@@ -1,6 +1,7 @@
 """Removing repeated runs of lines."""
 
 import random
+import re
 
 import duckdb
 import pyarrow as pa
@@ -63,6 +64,16 @@ def test_repeated_rows_are_one_document_and_null_ids_come_last(spark):
     assert cleaned(documents(spark, rows)) == in_any_order(expected)
 
 
+def test_the_tasks_that_cut_texts_neither_sort_nor_aggregate(spark, cluster_plans):
+    rows = [(1, "a\nb\nc"), (None, "a\nb\nc\nx"), (None, "y\na\nb\nc")]
+    docs = documents(spark, rows)
+    plan = plan_of(remove_repeated_lines(docs))
+    steps = re.findall(r"- (\w+Join|Exchange|Sort|\w+Aggregate)\b", plan)
+    assert steps[:3] == ["ShuffledHashJoin", "Exchange", "Exchange"]
+    assert "LeftOuter, BuildRight" in plan
+    assert cleaned(docs) == in_any_order([(1, "a\nb\nc", 0), (None, "x", 3), (None, "y", 3)])
+
+
 def test_other_columns_pass_through_whatever_their_names(spark):
     rows = [(1, "a\nb\nc"), (2, "a\nb\nc")]
     docs = with_clashing_columns(documents(spark, rows), "removed_lines")

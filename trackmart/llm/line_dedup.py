@@ -2,7 +2,8 @@
 
 Every window of consecutive lines is hashed. A window's first occurrence in the corpus stays; the
 lines that its later occurrences cover are merged into spans and cut out. Only hashes are compared
-across documents, and the texts are shuffled once, to meet their spans.
+across documents, and the texts are shuffled once, to meet their spans. There a task keeps only its
+share of the spans in memory, and the texts stream past them unsorted.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -29,8 +30,7 @@ def remove_repeated_lines(docs: DataFrame, window_lines: int = 3) -> DataFrame:
     if window_lines < 1:
         raise ValueError("a window needs at least one line")
     windows = docs.select(row_key(), "text").select("key", F.inline(_windows(window_lines)))
-    covered = F.sort_array(F.collect_set(F.struct("first_line", "last_line")))
-    cuts = _later_occurrences(windows).groupBy("key").agg(let(covered, _merged).alias("spans"))
+    cuts = _spans_by_document(_later_occurrences(windows)).hint("shuffle_hash")
 
     text, spans = F.col("row.text"), F.coalesce("spans", F.array().cast(_SPANS))
     columns = row_columns(
@@ -84,6 +84,22 @@ def _later_occurrences(windows: DataFrame) -> DataFrame:
     )
 
 
+def _spans_by_document(windows: DataFrame) -> DataFrame:
+    """Each `key` with the `spans` that its windows cover.
+
+    Grouping by the key's fields, not by the key that the texts are joined on, gives the merging a
+    stage of its own. Its buffers then take no memory from the tasks that handle the texts.
+    """
+    fields = windows.select("key.*").columns
+    covered = F.sort_array(F.collect_set(F.struct("first_line", "last_line")))
+    return (
+        windows.select("key.*", "first_line", "last_line")
+        .groupBy(fields)
+        .agg(let(covered, _merged).alias("spans"))
+        .select(F.struct(*fields).alias("key"), "spans")
+    )
+
+
 def _merged(covered: Column) -> Column:
     """Sorted windows, whose first and last lines both rise, as spans that do not touch."""
 
